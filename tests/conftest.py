@@ -6,6 +6,7 @@ import pytest
 
 from hazecast.operators.skew import MIN_HOT_ROWS_SETTING
 from hazecast.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,13 @@ def tiny_dir(data_root):
     return f"{data_root}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd tables")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
