@@ -75,9 +75,8 @@ class ObservationStore:
         self._readings.append(accepted, until)
 
         unaligned = self._readings.read().where(_received_after(self._aligned.last_batch))
-        self._aligned.merge(
-            unaligned, lambda _: align_pollutants(self._readings.read_near(unaligned)), until
-        )
+        periods = self._readings.partitions_of(unaligned)
+        self._aligned.replace(periods, align_pollutants(self._readings.read(periods)), until)
 
     def _describe(self) -> dict:
         summary = self._aligned.read().agg(

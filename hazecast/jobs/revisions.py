@@ -41,11 +41,9 @@ class CurrentReadings:
         """Merge a batch of revisions, rewriting only the periods that it touches."""
         if not self._table.has_applied(_INITIAL_LOAD):
             raise RuntimeError("load the readings before revising them")
-        changes = revisions.withColumn("valeur", finite_or_null("valeur")).select(*_STORED.names)
+        changes = revisions.withColumn("valeur", finite_or_null("valeur"))
         precedence = [F.desc_nulls_last("revised_at"), F.desc("revision_id")]
-        self._table.merge(
-            changes, lambda stored: first_rows(stored.union(changes), _KEY, precedence, 1)
-        )
+        self._table.upsert(changes, _KEY, lambda rows: first_rows(rows, _KEY, precedence, 1))
 
     def read(self) -> DataFrame:
         """The current readings; ``revision_id`` is null where none was ever revised."""

@@ -3,12 +3,12 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.dates import CALENDAR
 from hazecast.operators.grid import TRAINING_GRID, FeatureGrid
-from hazecast.operators.reshape import stack_pollutants
+from hazecast.operators.reshape import as_array, stack_pollutants
 from hazecast.schema import POLLUTANTS
 from hazecast.sources import files
 from hazecast.sources.tables import small_table
@@ -83,16 +83,12 @@ def load_manifest(spark: SparkSession, path: str) -> Manifest:
 
 def stack_inputs(rows: DataFrame, keep: Sequence[str], manifest: Manifest) -> DataFrame:
     """One row per input row and ``pollutant``, with that model's inputs as ``features``."""
-    return stack_pollutants(rows, keep, lambda p: {"features": _as_array(manifest[p])}, manifest)
+    return stack_pollutants(rows, keep, lambda p: {"features": as_array(manifest[p])}, manifest)
 
 
 def stack_examples(matrix: DataFrame, keep: Sequence[str], manifest: Manifest) -> DataFrame:
     """Like ``stack_inputs``, with the same row's value of the pollutant as ``label``."""
     stacked = stack_pollutants(
-        matrix, keep, lambda p: {"label": F.col(p), "features": _as_array(manifest[p])}, manifest
+        matrix, keep, lambda p: {"label": F.col(p), "features": as_array(manifest[p])}, manifest
     )
     return stacked.select("pollutant", *keep, "label", "features")
-
-
-def _as_array(inputs: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(inputs)})").cast("array<double>")

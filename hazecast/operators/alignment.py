@@ -22,7 +22,8 @@ def align_pollutants(
     """
     readings = accepted.select(*keys, "pollutant", "valeur")
     readings = readings.where(F.col("pollutant").isin(*pollutants))
-    hot = find_hot_keys(readings, keys)
+    # A hot key is also hot in its leading columns, which are cheaper to scan.
+    hot = find_hot_keys(readings, keys[:2])
     if hot:
         ordinary = readings.where(~hot.matches).groupBy(*keys).agg(*_value_lists(pollutants))
         crowded = _gather_in_pieces(readings.where(hot.matches), keys, pollutants, hot.row_limit)

@@ -1,18 +1,18 @@
 """Lags, differences, trailing statistics and exponential means at every row of a series.
 
-All features are window expressions over one partitioning, so they share a single shuffle. They
-are written as SQL text, which builds a plan of 170 columns far faster than Column objects do.
+All features come from windows over one partitioning, so they share a single shuffle.
 """
 
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from hazecast.functions.dates import with_calendar
-from hazecast.operators.grid import TRAINING_GRID, WINDOW_STATISTICS, FeatureGrid, decay
+from hazecast.operators.formulas import derive_features
+from hazecast.operators.grid import TRAINING_GRID, FeatureGrid, decay
 from hazecast.operators.ordering import ascending
+from hazecast.operators.reshape import as_array
 from hazecast.operators.series import BLOCK, cut_blocks, own_rows, series_blocks
 from hazecast.operators.splits import Split, is_usable
 from hazecast.schema import OBSERVATION_COLUMNS, POLLUTANTS, ROW_ORDER
@@ -27,7 +27,7 @@ _LARGEST_GAIN = 1e150
 
 def history_needed(grid: FeatureGrid) -> int:
     """How many earlier rows can influence a row's features."""
-    return max([grid.reach, *(_memory(span) + grid.delay for span in grid.spans)])
+    return max([*grid.distances, *map(_memory, grid.spans)]) + grid.delay
 
 
 def add_features(
@@ -41,28 +41,19 @@ def add_features(
     The blocks must borrow ``history_needed(grid)`` rows.
     """
     partition = ", ".join((*keys, BLOCK))
-    window = f"PARTITION BY {partition} ORDER BY seq"
-
-    def earlier(column: str, rows: int) -> str:
-        return f"lag({column}, {rows}) OVER ({window})" if rows else column
-
-    features = {}
-    for value in values:
-        newest = earlier(value, grid.delay)
-        for size in grid.lags:
-            features[f"{value}_lag{size}"] = earlier(value, size)
-        for size in grid.diffs:
-            features[f"{value}_diff{size}"] = f"{newest} - {earlier(value, size + grid.delay)}"
-        for size in grid.windows:
-            frame = f"ROWS BETWEEN {size - 1 + grid.delay} PRECEDING AND {grid.delay} PRECEDING"
-            for family, function in WINDOW_STATISTICS.items():
-                features[f"{value}_{family}{size}"] = f"{function}({value}) OVER ({window} {frame})"
-        for span in grid.spans:
-            features[f"{value}_ewm{span}"] = earlier(f"_{value}_mean{span}", grid.delay)
-
-    return _with_exponential_means(blocks, partition, grid.spans, values).selectExpr(
-        *blocks.columns, *(f"{features[name]} AS {name}" for name in grid.names(*values))
+
+    def visible(sql: str, distance: int = 0) -> str:
+        offset = distance + grid.delay
+        return f"lag({sql}, {offset}) OVER (PARTITION BY {partition} ORDER BY seq)" if offset else sql
+
+    row = f"struct({', '.join(values)})"
+    fetched = _with_exponential_means(blocks, partition, grid.spans, values).selectExpr(
+        *blocks.columns,
+        *(f"{visible(row, k)} AS _back{k}" for k in grid.distances),
+        *(f"{visible(f'_{v}_mean{span}')} AS {v}_ewm{span}" for v in values for span in grid.spans),
     )
+    n_seen = f"seq - {grid.delay}"
+    return derive_features(fetched, blocks.columns, values, grid, "_back{1}.{0}".format, n_seen)
 
 
 def _memory(span: int) -> int:
@@ -136,4 +127,4 @@ def split_feature_matrix(split: Split, grid: FeatureGrid = TRAINING_GRID) -> Dat
 
 def feature_arrays(grid: FeatureGrid, values: Sequence[str] = POLLUTANTS) -> list[Column]:
     """Each value's features as one array, ``<value>_features``, in model input order."""
-    return [F.expr(f"array({', '.join(grid.names(v))})").alias(f"{v}_features") for v in values]
+    return [as_array(grid.names(value)).alias(f"{value}_features") for value in values]

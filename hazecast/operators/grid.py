@@ -2,8 +2,8 @@
 
 from dataclasses import dataclass, replace
 
-# The families of trailing statistics, in model input order, with the aggregate behind each.
-WINDOW_STATISTICS = {"rolling": "avg", "std": "stddev_samp", "max": "max", "min": "min"}
+# The trailing mean, sample standard deviation, maximum and minimum, in model input order.
+WINDOW_STATISTICS = ("rolling", "std", "max", "min")
 
 
 @dataclass(frozen=True)
@@ -53,10 +53,10 @@ class FeatureGrid:
         return max((*self.lags, max((*self.diffs, deviation)) + self.delay))
 
     @property
-    def reach(self) -> int:
-        """How many earlier rows the lags, differences and trailing statistics look at."""
-        trailing = (size - 1 for size in self.windows)
-        return max((*self.lags, max((0, *self.diffs, *trailing)) + self.delay))
+    def distances(self) -> list[int]:
+        """How far before the newest visible value lags, differences and windows look."""
+        lags = (size - self.delay for size in self.lags)
+        return sorted({*lags, *self.diffs, *range(max(self.windows, default=1))})
 
 
 def decay(span: int) -> float:

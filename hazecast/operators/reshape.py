@@ -41,3 +41,8 @@ def conform_features(
     present = set(rows.columns)
     features = (name if name in present else f"double({fill!r}) AS {name}" for name in expected)
     return rows.selectExpr(*keep, *features)
+
+
+def as_array(names: Sequence[str]) -> Column:
+    """The numeric columns ``names`` as one array, of doubles if any of them is one."""
+    return F.expr(f"array({', '.join(names)})")

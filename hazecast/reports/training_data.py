@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.statistics import variance
 from hazecast.operators.features import add_features, history_needed, site_feature_blocks
 from hazecast.operators.grid import SERVING_GRID, TRAINING_GRID, FeatureGrid
-from hazecast.operators.reshape import conform_features, stack, stack_pollutants
+from hazecast.operators.reshape import as_array, conform_features, stack, stack_pollutants
 from hazecast.operators.series import block_window, cut_blocks, first_rows, own_rows
 from hazecast.operators.sites import site_snapshot
 from hazecast.operators.splits import Split
@@ -81,12 +81,8 @@ def baseline_scores(split: Split) -> DataFrame:
 
 def feature_ranges(matrix: DataFrame, features: list[str]) -> DataFrame:
     """The ``lowest`` and ``highest`` value of each ``feature``; null for an empty matrix."""
-    ranges = ", ".join(
-        f"named_struct('feature', '{name}', 'lowest', double(min({name})),"
-        f" 'highest', double(max({name})))"
-        for name in features
-    )
-    return matrix.selectExpr(f"array({ranges}) AS ranges").select(F.inline("ranges"))
+    lowest, highest = F.min("value").alias("lowest"), F.max("value").alias("highest")
+    return _per_feature(matrix, as_array(features), features, [lowest, highest])
 
 
 def serving_gaps(
@@ -100,7 +96,7 @@ def serving_gaps(
     where training follows the code.
     """
     features = trained_on.names(*POLLUTANTS)
-    values = F.expr(f"array({', '.join(features)})")
+    values = as_array(features)
     site = ["site_name", "site_code"]
 
     # Only a row after which the name changes can be a name's last, which spares a wide sort.
@@ -113,17 +109,25 @@ def serving_gaps(
     snapshot = conform_features(site_snapshot(observations, served_with), features, keep=site)
     served = snapshot.select(*site, values.alias("served"))
 
-    differences = F.zip_with("trained", "served", _gap)
-    gaps = trained.join(served, site).select(F.posexplode(differences).alias("index", "gap"))
-    summary = gaps.groupBy("index").agg(
-        F.count("gap").alias("n_sites"),
-        F.count_if(F.col("gap") > 0).alias("n_different"),
-        F.avg("gap").alias("mean_gap"),
-        F.max("gap").alias("max_gap"),
-    )
+    summary = [
+        F.count("value").alias("n_sites"),
+        F.count_if(F.col("value") > 0).alias("n_different"),
+        F.avg("value").alias("mean_gap"),
+        F.max("value").alias("max_gap"),
+    ]
+    gaps = F.zip_with("trained", "served", _gap)
+    report = _per_feature(trained.join(served, site), gaps, features, summary)
+    return report.fillna(0, ["n_sites", "n_different"])
+
+
+def _per_feature(
+    rows: DataFrame, values: Column, features: list[str], aggregates: list[Column]
+) -> DataFrame:
+    """One row per feature, with ``aggregates`` of its ``value`` in the array ``values``."""
+    cells = rows.select(F.posexplode(values).alias("index", "value"))
     records = ({"index": index, "feature": name} for index, name in enumerate(features))
-    names = small_table(observations.sparkSession, records, "index int, feature string")
-    return names.join(summary, "index", "left").drop("index").fillna(0, ["n_sites", "n_different"])
+    names = small_table(rows.sparkSession, records, "index int, feature string")
+    return names.join(cells.groupBy("index").agg(*aggregates), "index", "left").drop("index")
 
 
 def _gap(trained: Column, served: Column) -> Column:

@@ -56,10 +56,11 @@ class LiveFeatures(BatchedTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = cut_lineage(latest_deliveries(measured_readings(batch)))
-        self._history.merge(
-            arrived, lambda stored: latest_deliveries(stored.unionByName(arrived)), batch_id
-        )
-        self._summaries.merge(arrived, lambda stored: self._advance(stored, arrived), batch_id)
+        self._history.upsert(arrived, [*SERIES, "date_start"], latest_deliveries, batch_id)
+        if not self._summaries.has_applied(batch_id):
+            buckets = self._summaries.partitions_of(arrived)
+            advanced = self._advance(self._summaries.read(buckets), arrived)
+            self._summaries.replace(buckets, advanced, batch_id)
 
     def _advance(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         """The ``stored`` summaries after the readings that have ``arrived``."""

@@ -52,7 +52,8 @@ class ReadingIngest(BatchedTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         accepted = accepted_readings(batch)
-        unseen = accepted.distinct().subtract(self._table.read_near(accepted))
+        periods = () if self._table.is_empty else self._table.partitions_of(accepted)
+        unseen = accepted.distinct().subtract(self._table.read(periods))
         self._table.append(unseen, batch_id)
 
     def read(self) -> DataFrame:

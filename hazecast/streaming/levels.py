@@ -11,9 +11,9 @@ from hazecast.schema import POLLUTANTS, SERIES, schema_of
 from hazecast.sources.stored_table import StoredTable
 from hazecast.streaming.base import BatchedTable
 
+_SITE_TIME = ("site_code", "date_start")
 _SIDE_BY_SIDE = schema_of(
-    "site_code",
-    "date_start",
+    *_SITE_TIME,
     *POLLUTANTS,
     **{f"{pollutant}_received_at": T.TimestampNTZType() for pollutant in POLLUTANTS},
 )
@@ -43,33 +43,33 @@ class LiveAlignment(BatchedTable):
         self._table = StoredTable(spark, f"{folder}/aligned", _SIDE_BY_SIDE, partition)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        placed, winners = {}, []
+        placed = {}
         for pollutant in POLLUTANTS:
-            arrival = f"{pollutant}_received_at"
             matches = F.col("pollutant") == pollutant
             placed[pollutant] = F.when(matches, F.col("valeur"))
-            placed[arrival] = F.when(matches, F.col("received_at"))
-            winners.append(F.max(F.struct(arrival, pollutant))[pollutant].alias(pollutant))
-            winners.append(F.max(arrival).alias(arrival))
+            placed[f"{pollutant}_received_at"] = F.when(matches, F.col("received_at"))
         readings = measured_readings(batch).where(F.col("pollutant").isin(*POLLUTANTS))
-        changes = readings.withColumns(placed).select(*_SIDE_BY_SIDE.names)
-
-        def upsert(stored: DataFrame) -> DataFrame:
-            return stored.union(changes).groupBy("site_code", "date_start").agg(*winners)
-
-        self._table.merge(changes, upsert, batch_id)
+        self._table.upsert(readings.withColumns(placed), _SITE_TIME, _latest_of_each, batch_id)
 
     def read(self) -> DataFrame:
         present = sum(F.col(pollutant).isNotNull().cast("int") for pollutant in POLLUTANTS)
         return self._table.read().select(
-            "site_code",
-            "date_start",
+            *_SITE_TIME,
             *POLLUTANTS,
             present.alias("n_pollutants"),
             F.greatest(*(f"{p}_received_at" for p in POLLUTANTS)).alias("updated_at"),
         )
 
 
+def _latest_of_each(rows: DataFrame) -> DataFrame:
+    winners = []
+    for pollutant in POLLUTANTS:
+        arrival = f"{pollutant}_received_at"
+        winners.append(F.max(F.struct(arrival, pollutant))[pollutant].alias(pollutant))
+        winners.append(F.max(arrival).alias(arrival))
+    return rows.groupBy(*_SITE_TIME).agg(*winners)
+
+
 class LiveExceedances(BatchedTable):
     """The sites and days whose mean is above the threshold.
 
@@ -93,22 +93,20 @@ class LiveExceedances(BatchedTable):
             F.col("valeur").alias("total"),
             F.col("valeur").alias("day_max"),
         )
+        self._totals.upsert(changes, _DAY, _add_up, batch_id)
 
-        def add_up(stored: DataFrame) -> DataFrame:
-            days = stored.unionByName(changes).groupBy(*_DAY)
-            return days.agg(
-                F.sum("n_readings").alias("n_readings"),
-                F.sum("total").alias("total"),
-                F.max("day_max").alias("day_max"),
-            )
-
-        def judge_again(_: DataFrame) -> DataFrame:
-            days = with_threshold(self._totals.read_near(changes), self._thresholds)
-            means = days.withColumn("day_mean", F.col("total") / F.col("n_readings"))
-            return means.where(mean_exceeds("day_mean"))
-
-        self._totals.merge(changes, add_up, batch_id)
-        self._alerts.merge(changes, judge_again, batch_id)
+        periods = self._totals.partitions_of(changes)
+        days = with_threshold(self._totals.read(periods), self._thresholds)
+        means = days.withColumn("day_mean", F.col("total") / F.col("n_readings"))
+        self._alerts.replace(periods, means.where(mean_exceeds("day_mean")), batch_id)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
+
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*_DAY).agg(
+        F.sum("n_readings").alias("n_readings"),
+        F.sum("total").alias("total"),
+        F.max("day_max").alias("day_max"),
+    )

@@ -158,7 +158,7 @@ def export_files() -> list[dict]:
     reordered = 'note;Longitude;Latitude;"code qualité";unité de mesure;valeur;nom site;code site;'
     texts = [
         ("pm2_5.csv", "\n".join([HEADER, *good, *BROKEN_LINES, *good]) + "\n"),
-        ("pm10.csv", "﻿" + "\r\n".join([HEADER, *good]) + "\r\n\r\n"),
+        ("pm10.csv", "\N{BOM}" + "\r\n".join([HEADER, *good]) + "\r\n\r\n"),
         ("no2.csv", f"{reordered}Date de début\n;2;1;A;u;9;Pont;E1;2025/02/01 00:00:00"),
         ("o3.csv", "\n".join([HEADER, *good])),
         ("o3.csv", "\n".join([HEADER, *good])),

@@ -22,7 +22,7 @@ from tests.odd_tables import HEADER, export_files
 from tests.plan_checks import plan_of
 from tests.rows import column, table
 
-AWKWARD_TEXT = st.text(st.sampled_from(list('ab ,;"\\\r\n\t#é\U0001f3ed﻿\'')), max_size=6)
+AWKWARD_TEXT = st.text(st.sampled_from(list('ab ,;"\\\r\n\t#é\U0001f3ed\N{BOM}\'')), max_size=6)
 
 
 @settings(max_examples=4, deadline=None, database=None)
@@ -123,10 +123,11 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     def reopened():
         return StoredTable(spark, str(tmp_path), spark.range(1).schema, F.col("id") % 3)
 
+    changes = spark.range(8).where("id IN (1, 2, 5, 7)")
     reopened().append(spark.range(6), batch=0)
     reopened().append(spark.range(6), batch=0)
-    reopened().merge(spark.range(1, 3), lambda stored: stored.where("id = 4"), batch=1)
-    assert column(reopened().read(), "id", "id") == [0, 3, 4]
+    reopened().upsert(changes, ["id"], lambda rows: rows.where("id = 7"), batch=1)
+    assert column(reopened().read(), "id", "id") == [0, 3, 4, 7]
     rewritten = Path(versions.current(spark, str(tmp_path)).path("rows"))
     assert [part.name for part in rewritten.glob("part=*")] == ["part=1"]
 
