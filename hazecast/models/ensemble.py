@@ -4,6 +4,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,8 @@ from hazecast.operators.reshape import stack_pollutants
 from hazecast.schema import require_columns
 from hazecast.sources import files, versions
 
+Trees = GBTRegressionModel | RandomForestRegressionModel
+
 
 @dataclass(frozen=True)
 class Ensemble:
@@ -26,7 +29,7 @@ class Ensemble:
     inputs: tuple[str, ...]
     settings: Settings
     train_mean: float
-    parts: tuple[GBTRegressionModel | RandomForestRegressionModel, ...]
+    parts: tuple[Trees, ...]
 
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the input vector. Inputs are taken by name, and a missing one is an error."""
@@ -61,11 +64,13 @@ Models = Mapping[str, Ensemble]
 def fit_ensemble(examples: Examples, settings: Settings, only: Column | None = None) -> Ensemble:
     """Fit on the training rows of all sites together, or ``only`` on some of their folds."""
     rows = examples.rows if only is None else examples.rows.where(only)
-    estimators = [
-        estimator.setPredictionCol(f"_part{number}")
-        for number, estimator in enumerate(settings.estimators())
-    ]
-    parts = map_concurrently(rows.sparkSession, lambda estimator: estimator.fit(rows), estimators)
+
+    def fit(numbered: tuple[int, Estimator]) -> Trees:
+        number, estimator = numbered
+        with examples.fit_slots:
+            return estimator.setPredictionCol(f"_part{number}").fit(rows)
+
+    parts = map_concurrently(rows.sparkSession, fit, enumerate(settings.estimators()))
     train_mean = rows.agg(F.avg(LABEL)).first()[0]
     return Ensemble(examples.pollutant, examples.inputs, settings, train_mean, tuple(parts))
 
@@ -100,28 +105,29 @@ def scored_pairs(models: Models, rows: DataFrame, **features: str) -> DataFrame:
     return stack_pollutants(predict_all(models, rows), [], pair_of, models)
 
 
-def write_models(spark: SparkSession, models: Models, version: versions.Version) -> None:
-    """Write the trees, settings and input names into a version that is being published."""
-    parts = [
-        (part, version.path("models", pollutant, f"part{number}"))
-        for pollutant, model in models.items()
-        for number, part in enumerate(model.parts)
-    ]
-    map_concurrently(spark, lambda placed: placed[0].save(placed[1]), parts)
-    for pollutant, model in models.items():
-        card = {
-            "settings": to_record(model.settings),
-            "train_mean": model.train_mean,
-            "n_parts": len(model.parts),
-        }
-        files.create_text(spark, version.path("models", pollutant, "card.json"), json.dumps(card))
+def write_model(spark: SparkSession, model: Ensemble, version: versions.Version) -> None:
+    """Write one model's trees and settings into a version that is being published."""
+    folder = version.path("models", model.pollutant)
+    numbers = range(len(model.parts))
+    map_concurrently(spark, lambda n: model.parts[n].save(f"{folder}/part{n}"), numbers)
+    card = {
+        "settings": to_record(model.settings),
+        "train_mean": model.train_mean,
+        "n_parts": len(model.parts),
+    }
+    files.create_text(spark, f"{folder}/card.json", json.dumps(card, indent=1))
+
+
+def write_inputs(spark: SparkSession, models: Models, version: versions.Version) -> None:
+    """Write which models a version holds, and the ordered inputs of each."""
     save_manifest(spark, manifest_of(models), version.path("inputs.json"))
 
 
 def save_models(spark: SparkSession, models: Models, folder: str, **details: object) -> None:
     """Publish ``models`` as the current content of a model folder, noting ``details`` with them."""
     with versions.publish(spark, folder, **details) as version:
-        write_models(spark, models, version)
+        map_concurrently(spark, lambda model: write_model(spark, model, version), models.values())
+        write_inputs(spark, models, version)
 
 
 def load_models(spark: SparkSession, folder: str) -> Models:

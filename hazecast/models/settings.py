@@ -56,7 +56,7 @@ class Forest:
     seed: int = 42
 
     # A forest's groves already run side by side, and a fitted forest is large.
-    concurrent_fits: ClassVar[int] = 1
+    concurrent_fits: ClassVar[int] = 2
 
     def estimators(self) -> list[Estimator]:
         """One estimator per grove of trees, each of which sees all rows.

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import asdict, dataclass
+from threading import BoundedSemaphore
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,10 @@ from hazecast.sources.scratch import cut_lineage
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 500_000
 
+# Fits overlap to hide the pauses between their jobs, but each caches its own copy of the rows.
+_CACHED_ROWS_PER_CORE = 1_000_000
+_FEWEST_FITS, _MOST_FITS = 2, 40
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -28,17 +33,22 @@ class Examples:
     inputs: tuple[str, ...]
     rows: DataFrame
     n_folds: int
+    fit_slots: BoundedSemaphore
 
 
 @dataclass(frozen=True)
 class TrainingTable:
-    """The usable observations with ``row_no``, ``split``, ``fold`` and every feature by name."""
+    """The usable observations with ``row_no``, ``split``, ``fold`` and every feature by name.
+
+    Every fit on the table holds one of the ``fit_slots`` while it runs.
+    """
 
     rows: DataFrame
     grid: FeatureGrid
     n_train: int
     n_test: int
     n_folds: int
+    fit_slots: BoundedSemaphore
 
     @property
     def holdout(self) -> DataFrame:
@@ -61,7 +71,7 @@ class TrainingTable:
             .sortWithinPartitions("row_no")
             .selectExpr("fold", "date_start", f"{pollutant} AS {LABEL}", VECTOR)
         )
-        return Examples(pollutant, inputs, cut_lineage(rows), self.n_folds)
+        return Examples(pollutant, inputs, cut_lineage(rows), self.n_folds, self.fit_slots)
 
     def _n_tasks(self) -> int:
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
@@ -91,5 +101,8 @@ def load_training_table(spark: SparkSession, folder: str) -> TrainingTable:
         name: tuple(value) if isinstance(value, list) else value
         for name, value in version.details["grid"].items()
     }
+    sizes = version.details["sizes"]
+    cache_rows = spark.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE
+    n_slots = min(max(cache_rows // max(sizes["n_train"], 1), _FEWEST_FITS), _MOST_FITS)
     rows = spark.read.parquet(version.path("rows"))
-    return TrainingTable(rows, FeatureGrid(**grid), **version.details["sizes"])
+    return TrainingTable(rows, FeatureGrid(**grid), **sizes, fit_slots=BoundedSemaphore(n_slots))
