@@ -74,8 +74,7 @@ class ObservationStore:
         accepted = accepted_readings(readings.where(arrived), keep=["received_at"])
         self._readings.append(accepted, until)
 
-        unaligned = self._readings.read().where(_received_after(self._aligned.last_batch))
-        periods = self._readings.partitions_of(unaligned)
+        periods = self._readings.written_since(self._aligned.last_batch)
         self._aligned.replace(periods, align_pollutants(self._readings.read(periods)), until)
 
     def _describe(self) -> dict:

@@ -13,7 +13,7 @@ from hazecast.operators.formulas import derive_features
 from hazecast.operators.grid import TRAINING_GRID, FeatureGrid, decay
 from hazecast.operators.ordering import ascending
 from hazecast.operators.reshape import as_array
-from hazecast.operators.series import BLOCK, cut_blocks, own_rows, series_blocks
+from hazecast.operators.series import BLOCK, numbered_blocks, own_rows, series_blocks
 from hazecast.operators.splits import Split, is_usable
 from hazecast.schema import OBSERVATION_COLUMNS, POLLUTANTS, ROW_ORDER
 
@@ -41,10 +41,11 @@ def add_features(
     The blocks must borrow ``history_needed(grid)`` rows.
     """
     partition = ", ".join((*keys, BLOCK))
+    window = f"PARTITION BY {partition} ORDER BY seq"
 
     def visible(sql: str, distance: int = 0) -> str:
         offset = distance + grid.delay
-        return f"lag({sql}, {offset}) OVER (PARTITION BY {partition} ORDER BY seq)" if offset else sql
+        return f"lag({sql}, {offset}) OVER ({window})" if offset else sql
 
     row = f"struct({', '.join(values)})"
     fetched = _with_exponential_means(blocks, partition, grid.spans, values).selectExpr(
@@ -118,7 +119,7 @@ def feature_matrix(observations: DataFrame, grid: FeatureGrid = TRAINING_GRID) -
 
 def split_feature_matrix(split: Split, grid: FeatureGrid = TRAINING_GRID) -> DataFrame:
     """The feature matrix of observations that are already split, with their sides and folds."""
-    blocks = cut_blocks(split.rows, history_needed(grid))
+    blocks = numbered_blocks(split.rows, ["site_code"], history_needed(grid))
     usable = own_rows(add_features(blocks, ["site_code"], grid)).where("row_no IS NOT NULL")
     return with_calendar(usable).selectExpr(
         "row_no", "split", "fold", *MATRIX_COLUMNS, *grid.names(*POLLUTANTS)

@@ -40,9 +40,9 @@ def derive_features(
             partials |= _band(value, size, earlier(0), [earlier(k) for k in range(start, size)])
             statistics |= _window(value, [band for band in sizes if band <= size])
 
-    return rows.selectExpr(
-        *keep, *(f"{sql} AS {name}" for name, sql in partials.items())
-    ).selectExpr(*keep, *(f"{statistics.get(name, name)} AS {name}" for name in grid.names(*values)))
+    halfway = rows.selectExpr(*keep, *(f"{sql} AS {name}" for name, sql in partials.items()))
+    features = (f"{statistics.get(name, name)} AS {name}" for name in grid.names(*values))
+    return halfway.selectExpr(*keep, *features)
 
 
 def _band(value: str, size: int, newest: str, members: list[str]) -> dict[str, str]:

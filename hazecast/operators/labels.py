@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.operators.ordering import ascending, number_rows
-from hazecast.operators.skew import lookup
+from hazecast.operators.skew import find_hot_keys, lookup
 
 
 def fit_labels(rows: DataFrame, column: str) -> DataFrame:
@@ -29,15 +29,17 @@ def store_labels(rows: DataFrame, column: str, path: str) -> DataFrame:
 
 def encode_labels(rows: DataFrame, mappings: Sequence[DataFrame]) -> DataFrame:
     """Replace each mapping's text column by its id; null and unknown text give null."""
-    for mapping in mappings:
-        text, _ = mapping.columns
-        rows = lookup(rows, mapping, [text], "left").drop(text)
-    return rows
+    by_text = {mapping.columns[0]: mapping for mapping in mappings}
+    return _translate(rows, by_text).drop(*by_text)
 
 
 def decode_labels(rows: DataFrame, mappings: Sequence[DataFrame]) -> DataFrame:
     """Add the text that each mapping's id column stands for."""
-    for mapping in mappings:
-        _, label_id = mapping.columns
-        rows = lookup(rows, mapping, [label_id], "left")
-    return rows
+    return _translate(rows, {mapping.columns[1]: mapping for mapping in mappings})
+
+
+def _translate(rows: DataFrame, mappings: dict[str, DataFrame]) -> DataFrame:
+    translated = rows
+    for key, mapping in mappings.items():
+        translated = lookup(translated, mapping, [key], "left", find_hot_keys(rows, [key]))
+    return translated

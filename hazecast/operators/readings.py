@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.statistics import finite_or_null, is_finite
 from hazecast.operators.ordering import ascending
 from hazecast.operators.series import series_blocks
-from hazecast.operators.skew import find_hot_keys
+from hazecast.operators.skew import find_hot_keys, lookup_small
 from hazecast.schema import ACCEPTED_QUALITY, POLLUTANTS, READING_COLUMNS, SERIES, require_columns
 
 
@@ -52,6 +52,11 @@ def reading_blocks(measured: DataFrame, history: int, keep: Sequence[str] = ())
     return series_blocks(points, SERIES, ascending(["date_start"]), history, hot)
 
 
-def with_threshold(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Add the ``threshold`` of each row's pollutant, and drop pollutants that have none."""
-    return rows.join(thresholds.select("pollutant", "threshold"), "pollutant")
+def with_threshold(rows: DataFrame, thresholds: DataFrame, unit: bool = False) -> DataFrame:
+    """Add the ``threshold`` of each row's pollutant, and drop pollutants that have none.
+
+    With ``unit``, the threshold's ``unit_measure`` is added too.
+    """
+    added = ["threshold", "unit_measure"] if unit else ["threshold"]
+    joined = lookup_small(rows, thresholds.select("pollutant", *added), ["pollutant"])
+    return joined.select(*rows.columns, *added)

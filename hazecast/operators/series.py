@@ -17,13 +17,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.operators.ordering import ascending, number_rows
-from hazecast.operators.skew import HotKeys, find_hot_keys, lookup
+from hazecast.operators.skew import HotKeys, find_hot_keys, lookup, min_hot_rows
 
 BLOCK = "_block"
 BORROWED = "_borrowed"
-_LENGTH = "_length"
-
-_BLOCK_ROWS = 20_000
 
 
 def series_blocks(
@@ -38,43 +35,60 @@ def series_blocks(
     Rows with a null key belong to no series and are left out. Pass ``hot`` if the hot keys are
     cheaper to find on an earlier form of the rows.
     """
+    ordinary, long_series = _set_apart_long_series(rows, keys, order, hot)
+    blocks = ordinary.withColumns(
+        {"seq": F.lit(None).cast("long"), BLOCK: F.lit(0).cast("long"), BORROWED: F.lit(False)}
+    )
+    if long_series is not None:
+        blocks = blocks.unionByName(_cut_blocks(long_series.drop("series_length"), history))
+    # Ordinary series are numbered here, after the same shuffle that the caller's windows need.
+    position = F.row_number().over(Window.partitionBy(*keys, BLOCK).orderBy(*order))
+    return blocks.withColumn("seq", F.coalesce("seq", position))
+
+
+def number_series(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], hot: HotKeys | None = None
+) -> DataFrame:
+    """Add each row's position ``seq`` in its series, from 1, and the ``series_length``."""
+    ordinary, long_series = _set_apart_long_series(rows, keys, order, hot)
+    series = Window.partitionBy(*keys).orderBy(*order)
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = ordinary.withColumns(
+        {"seq": F.row_number().over(series).cast("long"), "series_length": F.count("*").over(whole)}
+    )
+    return numbered if long_series is None else numbered.unionByName(long_series)
+
+
+def _set_apart_long_series(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], hot: HotKeys | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of series that fit into one task, and those of the others, already numbered."""
     rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     if hot is None:
         hot = find_hot_keys(rows, keys)
-
-    unknown = F.lit(None).cast("long")
-    blocks = rows.withColumns(
-        {"seq": unknown, _LENGTH: unknown, BLOCK: F.lit(0).cast("long"), BORROWED: F.lit(False)}
-    )
-    if hot:
-        long_series = _number_long_series(rows.where(hot.matches), keys, order)
-        block_rows = min(hot.row_limit, _BLOCK_ROWS)
-        blocks = blocks.where(~hot.matches).unionByName(
-            cut_blocks(long_series, history, block_rows)
-        )
-
-    block = Window.partitionBy(*keys, BLOCK)
-    return blocks.withColumns(
-        {
-            "seq": F.coalesce("seq", F.row_number().over(block.orderBy(*order))),
-            _LENGTH: F.coalesce(_LENGTH, F.count("*").over(block)),
-        }
-    )
+    if not hot:
+        return rows, None
+    return rows.where(~hot.matches), _number_long_series(rows.where(hot.matches), keys, order)
 
 
 def _number_long_series(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Lay the series end to end in one global order, then count from each one's first position."""
     placed = number_rows(rows, [*ascending(keys), *order], "_position").rows
     extents = placed.groupBy(*keys).agg(
-        F.min("_position").alias("_first"), F.count("*").alias(_LENGTH)
+        F.min("_position").alias("_first"), F.count("*").alias("series_length")
     )
     seq = F.col("_position") - F.col("_first") + 1
     return lookup(placed, extents, keys).withColumn("seq", seq).drop("_position", "_first")
 
 
-def cut_blocks(numbered: DataFrame, history: int, block_rows: int = _BLOCK_ROWS) -> DataFrame:
-    """Cut series that already have their ``seq`` into blocks that borrow ``history`` rows."""
-    block_rows = max(block_rows, 4 * history)
+def numbered_blocks(numbered: DataFrame, keys: Sequence[str], history: int) -> DataFrame:
+    """Like ``series_blocks``, for series that already have their ``seq``."""
+    return _cut_blocks(numbered, history).repartition(*keys, BLOCK)
+
+
+def _cut_blocks(numbered: DataFrame, history: int) -> DataFrame:
+    """Give each row its own block, and a copy to each block that starts within ``history`` rows."""
+    block_rows = max(min_hot_rows(numbered.sparkSession), 4 * history)
     home = F.expr(f"(seq - 1) div {block_rows}")
     furthest = F.expr(f"(seq - 1 + {history}) div {block_rows}")
     blocks = numbered.withColumn(BLOCK, F.explode(F.sequence(home, furthest)))
@@ -88,15 +102,7 @@ def block_window(keys: Sequence[str]) -> WindowSpec:
 
 def own_rows(blocks: DataFrame) -> DataFrame:
     """Drop the borrowed copies once the windows are computed."""
-    return blocks.where(~F.col(BORROWED)).drop(BLOCK, BORROWED, _LENGTH)
-
-
-def number_series(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], hot: HotKeys | None = None
-) -> DataFrame:
-    """Add each row's position ``seq`` in its series, from 1, and the ``series_length``."""
-    blocks = series_blocks(rows, keys, order, history=0, hot=hot)
-    return own_rows(blocks.withColumnRenamed(_LENGTH, "series_length"))
+    return blocks.where(~F.col(BORROWED)).drop(BLOCK, BORROWED)
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting: no key with this many rows or fewer is worth splitting.
@@ -14,6 +14,8 @@ _MIN_HOT_ROWS = 20_000
 _MIN_BUCKETS = 4096
 _BUCKETS_PER_TASK = 4
 
+_SMALL_TABLE_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -47,37 +49,55 @@ class HotKeys:
         return F.when(self.matches, F.expr(f"map({entries})")[self.bucket]).otherwise(1)
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    """The number of rows that is never too much for one task."""
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the keys that hold more than a shuffle partition's fair share of ``rows``.
 
     This scans the key columns once. Rows are counted per hash bucket rather than per key, so what
     is shuffled and collected depends on the number of partitions, not on the data.
     """
-    conf = rows.sparkSession.conf
-    n_tasks = int(conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(_MIN_BUCKETS, _BUCKETS_PER_TASK * n_tasks)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
     sizes = dict(rows.groupBy(bucket).count().collect())
-    row_limit = max(
-        int(conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))),
-        math.ceil(_BUCKETS_PER_TASK * sum(sizes.values()) / n_buckets),
-    )
+    fair_share = math.ceil(_BUCKETS_PER_TASK * sum(sizes.values()) / n_buckets)
+    row_limit = max(min_hot_rows(spark), fair_share)
     crowded = {number: size for number, size in sorted(sizes.items()) if size > row_limit}
     return HotKeys(bucket, row_limit, crowded)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
     The table may be of any size, so it is left to Spark to broadcast it when it measures small.
     For the other case, a hot key's rows are salted and its table rows repeated once per salt.
+    Pass ``hot`` if the hot keys are known, or are cheaper to find on an earlier form of the rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    hot = find_hot_keys(rows, keys)
+    if hot is None:
+        hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
     # The partition number separates identical rows and, unlike a random salt, survives a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), hot.pieces)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_small(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join to a narrow ``table`` that should be tiny: broadcast it if it is, else look it up."""
+    if table.offset(_SMALL_TABLE_ROWS).isEmpty():
+        return rows.join(F.broadcast(table), list(keys))
+    return lookup(rows, table, keys)

@@ -45,7 +45,7 @@ def calendar(moment: str, day_of_year: bool = True) -> str:
 
 def accepted(source: str = "readings") -> str:
     """The accepted readings of the five pollutants, with non-finite numbers as null."""
-    numbers = each("CASE WHEN isfinite({0}) THEN {0} END AS {0}", ("latitude", "longitude", "valeur"))
+    numbers = each("if(isfinite({0}), {0}, NULL) AS {0}", ("latitude", "longitude", "valeur"))
     return f"""
         SELECT pollutant, date_start, site_code, site_name, unit_measure, code_quality, {numbers}
         FROM {source} WHERE code_quality = 'A' AND pollutant IN {FIVE}"""
@@ -127,7 +127,7 @@ def split(series: str, warmup: int = 28) -> str:
 
 
 MEASURED = """
-    SELECT * FROM readings WHERE code_quality = 'A' AND isfinite(valeur) AND site_code IS NOT NULL"""
+    FROM readings WHERE code_quality = 'A' AND isfinite(valeur) AND site_code IS NOT NULL"""
 
 LATEST_DELIVERIES = f"""{MEASURED}
     QUALIFY row_number() OVER (

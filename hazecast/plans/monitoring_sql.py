@@ -73,7 +73,8 @@ EPISODES = f"""
     GROUP BY site_code, pollutant, episode"""
 
 CALENDAR_PROFILE = f"""
-    SELECT pollutant, coalesce(r.saison, -1) AS saison, coalesce(r.jour_semaine, -1) AS jour_semaine,
+    SELECT pollutant, coalesce(r.saison, -1) AS saison,
+           coalesce(r.jour_semaine, -1) AS jour_semaine,
            count(*) AS n_readings, count(DISTINCT site_code) AS n_sites, avg(valeur) AS mean_level,
            avg((valeur > threshold)::INT) AS exceeded_share
     FROM (SELECT *, {calendar("date_start")} FROM ({LATEST_DELIVERIES})) r

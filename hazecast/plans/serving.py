@@ -9,7 +9,7 @@ from hazecast.operators.grid import SERVING_GRID
 from hazecast.operators.reshape import conform_features
 from hazecast.reports.training_data import serving_gaps
 from hazecast.schema import POLLUTANTS
-from hazecast.sources.scratch import fresh_folder
+from hazecast.sources.scratch import cut_lineage, fresh_folder
 from hazecast.sources.tables import read_table
 
 
@@ -34,7 +34,7 @@ def encode_site_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         labels.store_labels(rows, column, f"{folder}/{column}")
         for column in ("site_name", "site_code")
     ]
-    decoded = labels.decode_labels(labels.encode_labels(rows, mappings), mappings)
+    decoded = labels.decode_labels(cut_lineage(labels.encode_labels(rows, mappings)), mappings)
     return decoded.select("date_start", "site_name_id", "site_code_id", "site_name", "site_code")
 
 

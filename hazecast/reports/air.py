@@ -26,14 +26,7 @@ def latest_means(observations: DataFrame, thresholds: DataFrame, n_rows: int = 7
         F.max("date_start").alias("latest_at"), *(F.avg(p).alias(p) for p in POLLUTANTS)
     )
     means = sites.unpivot(["site_code", "latest_at"], list(POLLUTANTS), "pollutant", mean)
-    return means.join(thresholds, "pollutant").select(
-        *SERIES,
-        "latest_at",
-        mean,
-        "threshold",
-        "unit_measure",
-        mean_exceeds(mean).alias("exceeded"),
-    )
+    return with_threshold(means, thresholds, unit=True).withColumn("exceeded", mean_exceeds(mean))
 
 
 def daily_levels(points: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from hazecast.functions.statistics import variance
 from hazecast.operators.features import add_features, history_needed, site_feature_blocks
 from hazecast.operators.grid import SERVING_GRID, TRAINING_GRID, FeatureGrid
 from hazecast.operators.reshape import as_array, conform_features, stack, stack_pollutants
-from hazecast.operators.series import block_window, cut_blocks, first_rows, own_rows
+from hazecast.operators.series import block_window, first_rows, numbered_blocks, own_rows
 from hazecast.operators.sites import site_snapshot
 from hazecast.operators.splits import Split
 from hazecast.reports.accuracy import error_summary
@@ -64,7 +64,7 @@ def label_profile(split: Split) -> DataFrame:
 
 def baseline_scores(split: Split) -> DataFrame:
     """Holdout scores of forecasts that merely repeat the past: the bar for a trained model."""
-    blocks = cut_blocks(split.rows, history_needed(_BASELINE_GRID))
+    blocks = numbered_blocks(split.rows, ["site_code"], history_needed(_BASELINE_GRID))
     held_out = own_rows(add_features(blocks, ["site_code"], _BASELINE_GRID)).where("split = 'test'")
     forecasts = (
         {

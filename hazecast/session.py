@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Long-running streams would otherwise pile up intermediate results.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Boosting submits thousands of small stages, and each one allocates a whole block.

@@ -9,26 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
-    """The application's own folder below the shared one."""
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only on a single machine may a temporary one stand in."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="hazecast-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hazecast-"))
+        return context.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, so that every later use and every retried task sees the same rows."""
-    _checkpoint_folder(rows.sparkSession)
+    _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def application_folder(spark: SparkSession, name: str) -> str:
     """A folder that every call with this ``name`` shares while the application lives."""
-    return f"{_checkpoint_folder(spark)}/hazecast/{name}"
+    return f"{_shared_folder(spark)}/hazecast/{spark.sparkContext.applicationId}/{name}"
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:

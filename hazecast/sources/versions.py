@@ -1,13 +1,13 @@
 """Output folders that change in one step.
 
-Every run writes a new numbered version, ``<root>/v000001`` and so on, and ends by creating a
-marker file in it. Readers take the highest marked version. A rerun thus replaces the earlier
-output for every reader, a stopped run leaves it in place, and nothing is ever deleted. A folder
-has one writer at a time.
+Every run writes a new numbered version, such as ``<root>/v000001-9f2c41``, and ends by creating
+a marker file in it. Readers take the highest marked version. A rerun thus replaces the earlier
+output for every reader, a stopped run leaves it in place, and nothing is ever deleted.
 """
 
 import json
 import re
+import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from hazecast.sources import files
 
 _MARKER = "_FINISHED.json"
+_NAME = re.compile(r"v([0-9]+)-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,11 @@ class Version:
 
 def version_names(spark: SparkSession, root: str) -> list[str]:
     """The names of all versions, finished or not, oldest first."""
-    names = [name for name in files.list_names(spark, root) if re.fullmatch(r"v[0-9]{6,}", name)]
-    return sorted(names, key=lambda name: int(name[1:]))
+    return sorted(filter(_NAME.fullmatch, files.list_names(spark, root)), key=_number)
+
+
+def _number(name: str) -> int:
+    return int(_NAME.fullmatch(name)[1])
 
 
 def latest(spark: SparkSession, root: str) -> Version | None:
@@ -60,8 +64,9 @@ def current(spark: SparkSession, root: str) -> Version:
 def publish(spark: SparkSession, root: str, **details: Any) -> Iterator[Version]:
     """Yield a new version to write into. It becomes current if the block ends without error."""
     names = version_names(spark, root)
-    number = int(names[-1][1:]) + 1 if names else 1
-    version = Version(root, f"v{number:06d}", details)
+    number = _number(names[-1]) + 1 if names else 1
+    # The random part keeps two runs that start together out of each other's files.
+    version = Version(root, f"v{number:06d}-{secrets.token_hex(3)}", details)
     yield version
     files.create_text(spark, version.path(_MARKER), json.dumps(version.details, indent=1))
 

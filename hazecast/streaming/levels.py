@@ -95,7 +95,7 @@ class LiveExceedances(BatchedTable):
         )
         self._totals.upsert(changes, _DAY, _add_up, batch_id)
 
-        periods = self._totals.partitions_of(changes)
+        periods = self._totals.written_since(self._alerts.last_batch)
         days = with_threshold(self._totals.read(periods), self._thresholds)
         means = days.withColumn("day_mean", F.col("total") / F.col("n_readings"))
         self._alerts.replace(periods, means.where(mean_exceeds("day_mean")), batch_id)

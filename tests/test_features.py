@@ -67,7 +67,10 @@ def test_a_site_loses_its_first_28_rows(spark):
 
 
 def test_all_features_share_one_shuffle(spark):
-    assert plan_of(feature_matrix(series(spark, noise(30)))).count("Exchange") == 1
+    observations = series(spark, noise(30))
+    split = split_observations(observations, TRAINING_GRID.warmup)
+    for matrix in (feature_matrix(observations), split_feature_matrix(split)):
+        assert plan_of(matrix).count("Exchange hashpartitioning") == 1
 
 
 def test_causal_features_ignore_the_rows_own_value_and_equal_the_snapshot_before_it(spark):
@@ -106,7 +109,8 @@ def test_conforming_adds_zeros_but_keeps_nulls(spark):
 def test_model_inputs():
     sizes = {pollutant: len(inputs) for pollutant, inputs in default_manifest().items()}
     assert sizes == {"pm2_5": 40, "pm10": 52, "no2": 40, "o3": 40, "co": 40}
-    assert model_inputs("pm10", FeatureGrid(lags=(1,)))[6:] == ("pm10_lag1", "pm2_5_lag1", "no2_lag1")
+    only_lag1 = model_inputs("pm10", FeatureGrid(lags=(1,)))
+    assert only_lag1[6:] == ("pm10_lag1", "pm2_5_lag1", "no2_lag1")
     assert len(set(TRAINING_GRID.suffixes) - set(SERVING_GRID.suffixes)) == 7
 
 

@@ -79,7 +79,8 @@ def test_late_readings_join_their_keys_and_move_the_fill_value(spark, tmp_path):
     store = ObservationStore(spark, str(tmp_path))
 
     store.refresh(table(spark, "readings", [reading("so2", 1.0, at=-5), *first]))
-    assert sorted(store.read().select("no2", "o3", "co").collect()) == [(1, 10, None), (2, 10, None)]
+    levels = store.read().select("no2", "o3", "co")
+    assert sorted(levels.collect()) == [(1, 10, None), (2, 10, None)]
     store.refresh(table(spark, "readings", first + late))
     assert sorted(store.read().select("no2", "o3").collect()) == [(1, 10), (1, 30), (2, 20)]
     assert column(store.history(), "n_observations", "batch_start") == [0, 2, 3]

@@ -83,7 +83,8 @@ def test_cross_validation_reports_every_fold(spark, odd_dir):
     folds = models.cross_validate_models(spark, odd_dir, settings)
     profile = f"""
         SELECT pollutant, segment[5:]::INT AS fold, n_rows AS n_scored, label_variance
-        FROM ({features_sql.LABEL_PROFILE}) WHERE segment != 'test' AND pollutant IN ('pm10', 'co')"""
+        FROM ({features_sql.LABEL_PROFILE})
+        WHERE segment != 'test' AND pollutant IN ('pm10', 'co')"""
     expected = run_sql(profile, odd_dir)
     assert_same_rows(folds.select(*expected.column_names), expected)
 
@@ -141,7 +142,7 @@ def test_every_allowed_request_gets_a_status(forecasts, odd_dir):
 
 
 @pytest.mark.parametrize("pollutant", ["pm10", "o3"])
-def test_forecasts_are_the_models_values_for_the_request_inputs(spark, forecasts, odd_dir, pollutant):
+def test_forecasts_come_from_the_request_inputs(spark, forecasts, odd_dir, pollutant):
     model = models.archive_models(spark, odd_dir, QUICK_SETTINGS).load([pollutant])[pollutant]
     records = (
         {"request_id": row["request_id"], **dict(zip(model.inputs, row["features"], strict=True))}

@@ -70,7 +70,7 @@ def test_equal_times_stay_on_one_side_of_the_training_period(spark):
 
 
 def test_a_pollutant_without_any_value_is_named(spark):
-    records = [reading("pm2_5", 1.0), reading("pm10", 1.0), reading("no2", None), reading("o3", 1.0)]
+    records = [reading("no2", None), *(reading(p, 1.0) for p in ("pm2_5", "pm10", "o3"))]
     with pytest.raises(UnmeasuredPollutantError, match="for no2, co$"):
         prepare_observations(table(spark, "readings", records))
 
