@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import importlib
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -21,6 +22,7 @@ from hazecast.schema import TABLES
 from hazecast.session import build_session
 from hazecast.sources import versions
 from hazecast.sources.feed import FORMS, Feed
+from hazecast.sources.stored_table import obsolete_paths
 from hazecast.sources.tables import read_parquet, read_thresholds
 from hazecast.streaming.base import LiveTable, stream_parquet
 from hazecast.streaming.features import LiveFeatures
@@ -42,6 +44,15 @@ _STREAMS = {
     "scores": "prediction_log",
 }
 
+
+def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"hazecast.plans.{module}"), function)
+    except (ImportError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name!r}") from None
+
+
 _OPTIONS = {
     "feed": {"help": "the raw readings"},
     "readings": {"help": "Parquet table of readings, with their arrival times"},
@@ -52,6 +63,9 @@ _OPTIONS = {
     "output": {"help": "folder to publish the result in"},
     "kind": {"choices": _STREAMS, "help": "which live table to keep"},
     "source": {"help": "folder in which Parquet files arrive"},
+    "query": {"type": _ready_made_query, "help": "such as monitoring.exceedance_episodes"},
+    "tables": {"help": "folder of the Parquet input tables"},
+    "folder": {"help": "a folder that holds versions"},
     "--form": {"choices": FORMS, "default": "readings", "help": "how the readings are delivered"},
     "--thresholds": {"help": "Parquet table of thresholds, in place of the built-in ones"},
     "--candidates": {"type": Path, "help": "JSON file of the settings to try per pollutant"},
@@ -131,6 +145,19 @@ def serve(spark: SparkSession, args: Arguments) -> None:
     _follow(table, args, "forecast_requests")
 
 
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query and publish its result as Parquet."""
+    with versions.publish(spark, args.output) as version:
+        args.query(spark, args.tables).write.parquet(version.path("rows"))
+    print(version.path("rows"))
+
+
+def obsolete(spark: SparkSession, args: Arguments) -> None:
+    """List what a versioned folder no longer needs, without deleting it."""
+    for path in obsolete_paths(spark, args.folder):
+        print(path)
+
+
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     prepare: "feed output --form",
     train: "feed models --form --candidates --causal",
@@ -140,6 +167,8 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     revise: "readings revisions output --period",
     stream: "kind source output --thresholds --period --every",
     serve: "models observations source output --thresholds --features --every",
+    query: "query tables output",
+    obsolete: "folder",
 }
 
 

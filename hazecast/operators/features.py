@@ -99,16 +99,15 @@ def _with_exponential_means(
     return positioned.selectExpr("*", *sums).selectExpr(*blocks.columns, *means)
 
 
-def site_feature_blocks(observations: DataFrame, grid: FeatureGrid) -> DataFrame:
-    """Each site code's observations with their features, still in blocks."""
+def site_blocks(observations: DataFrame, grid: FeatureGrid) -> DataFrame:
+    """Each site code's observations, in blocks that have the history which ``grid`` needs."""
     rows = observations.select(*ROW_ORDER)
-    blocks = series_blocks(rows, ["site_code"], ascending(ROW_ORDER), history_needed(grid))
-    return add_features(blocks, ["site_code"], grid)
+    return series_blocks(rows, ["site_code"], ascending(ROW_ORDER), history_needed(grid))
 
 
 def site_features(observations: DataFrame, grid: FeatureGrid = TRAINING_GRID) -> DataFrame:
     """Every observation that has a site code, with its ``seq`` and its site's features."""
-    return own_rows(site_feature_blocks(observations, grid))
+    return own_rows(add_features(site_blocks(observations, grid), ["site_code"], grid))
 
 
 def feature_matrix(observations: DataFrame, grid: FeatureGrid = TRAINING_GRID) -> DataFrame:

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.statistics import finite_or_null, is_finite
-from hazecast.operators.ordering import ascending
+from hazecast.operators.ordering import descending
 from hazecast.operators.series import series_blocks
 from hazecast.operators.skew import find_hot_keys, lookup_small
 from hazecast.schema import ACCEPTED_QUALITY, POLLUTANTS, READING_COLUMNS, SERIES, require_columns
 
+_POINT = (*SERIES, "date_start")
+_PRECEDENCE = ("received_at", "valeur")
+
 
 def filter_quality(readings: DataFrame, code: str = ACCEPTED_QUALITY) -> DataFrame:
     """Keep the readings whose quality is exactly ``code``."""
@@ -35,21 +38,17 @@ def measured_readings(readings: DataFrame, site: str = "site_code") -> DataFrame
     return filter_quality(readings).where(is_finite("valeur") & F.col(site).isNotNull())
 
 
-def latest_deliveries(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One value per series and time: the one received last, and of those the greatest.
-
-    The winning reading's ``received_at`` and its columns ``keep`` come along.
-    """
-    winner = F.max(F.struct("received_at", "valeur", *keep)).alias("winner")
-    point = (*SERIES, "date_start")
-    return readings.groupBy(*point).agg(winner).select(*point, "winner.*")
+def latest_deliveries(measured: DataFrame) -> DataFrame:
+    """One reading per series and time: the one received last, and of those the greatest."""
+    winner = F.max(F.struct(*_PRECEDENCE)).alias("winner")
+    return measured.groupBy(*_POINT).agg(winner).select(*_POINT, "winner.*")
 
 
-def reading_blocks(measured: DataFrame, history: int, keep: Sequence[str] = ()) -> DataFrame:
+def reading_blocks(measured: DataFrame, history: int) -> DataFrame:
     """The latest deliveries as time-ordered series blocks that borrow ``history`` readings."""
-    hot = find_hot_keys(measured, SERIES)
-    points = latest_deliveries(measured, keep).drop("received_at")
-    return series_blocks(points, SERIES, ascending(["date_start"]), history, hot)
+    order = [F.asc("date_start"), *descending(_PRECEDENCE)]
+    rows = measured.select(*_POINT, *_PRECEDENCE)
+    return series_blocks(rows, SERIES, order, history, one_per="date_start")
 
 
 def with_threshold(rows: DataFrame, thresholds: DataFrame, unit: bool = False) -> DataFrame:

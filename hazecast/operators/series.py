@@ -8,7 +8,8 @@ a window looking back a fixed number of rows gives the same values as on the unc
     previous = F.lag("valeur").over(block_window(["site_code"]))
     result = own_rows(blocks.withColumn("previous", previous))
 
-A series of ordinary length is one block, and its rows are shuffled once.
+A series of ordinary length is one block, and its rows are shuffled once. Rows with a null key
+belong to no series and are left out.
 """
 
 from collections.abc import Sequence
@@ -28,47 +29,85 @@ def series_blocks(
     keys: Sequence[str],
     order: Sequence[Column],
     history: int,
-    hot: HotKeys | None = None,
+    one_per: str | None = None,
 ) -> DataFrame:
     """Number each series from 1 as ``seq``, and cut it into blocks that borrow ``history`` rows.
 
-    Rows with a null key belong to no series and are left out. Pass ``hot`` if the hot keys are
-    cheaper to find on an earlier form of the rows.
+    ``one_per`` may name the non-null column that leads the ``order``. Each series then keeps only
+    its first row per value of that column, which costs an ordinary series no further shuffle.
     """
-    ordinary, long_series = _set_apart_long_series(rows, keys, order, hot)
-    blocks = ordinary.withColumns(
+    rows = _in_some_series(rows, keys)
+    hot = find_hot_keys(rows, keys)
+    blocks = rows.where(~hot.matches).withColumns(
         {"seq": F.lit(None).cast("long"), BLOCK: F.lit(0).cast("long"), BORROWED: F.lit(False)}
     )
-    if long_series is not None:
-        blocks = blocks.unionByName(_cut_blocks(long_series.drop("series_length"), history))
-    # Ordinary series are numbered here, after the same shuffle that the caller's windows need.
-    position = F.row_number().over(Window.partitionBy(*keys, BLOCK).orderBy(*order))
-    return blocks.withColumn("seq", F.coalesce("seq", position))
+    if hot:
+        long_series = rows.where(hot.matches)
+        if one_per:
+            long_series = first_rows(long_series, [*keys, one_per], order, 1).drop("seq")
+        numbered = _number_long_series(long_series, keys, order).drop("series_length")
+        blocks = blocks.unionByName(_cut_blocks(numbered, history))
+
+    # Ordinary series are numbered only now, after the shuffle that the caller's windows need too.
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    if one_per:
+        is_repeat = F.lag(one_per).over(in_block).eqNullSafe(F.col(one_per))
+        blocks = blocks.withColumn("_repeat", is_repeat).where("NOT _repeat").drop("_repeat")
+    return blocks.withColumn("seq", F.coalesce("seq", F.row_number().over(in_block)))
+
+
+def numbered_blocks(numbered: DataFrame, keys: Sequence[str], history: int) -> DataFrame:
+    """Like ``series_blocks``, for series that already have their ``seq``."""
+    return _cut_blocks(numbered, history).repartition(*keys, BLOCK)
+
+
+def block_window(keys: Sequence[str]) -> WindowSpec:
+    """The window over one block, in series order."""
+    return Window.partitionBy(*keys, BLOCK).orderBy("seq")
+
+
+def own_rows(blocks: DataFrame) -> DataFrame:
+    """Drop the borrowed copies once the windows are computed."""
+    return blocks.where(~F.col(BORROWED)).drop(BLOCK, BORROWED)
+
+
+def ends_run(value: Column, keys: Sequence[str]) -> Column:
+    """Whether a row's ``value`` differs from the next row's; also true at the end of a block."""
+    return ~F.lead(value).over(block_window(keys)).eqNullSafe(value)
 
 
 def number_series(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], hot: HotKeys | None = None
 ) -> DataFrame:
-    """Add each row's position ``seq`` in its series, from 1, and the ``series_length``."""
-    ordinary, long_series = _set_apart_long_series(rows, keys, order, hot)
+    """Add each row's position ``seq`` in its series, from 1, and the ``series_length``.
+
+    Pass ``hot`` if the hot keys are known, or are cheaper to find on an earlier form of the rows.
+    """
+    rows = _in_some_series(rows, keys)
+    if hot is None:
+        hot = find_hot_keys(rows, keys)
     series = Window.partitionBy(*keys).orderBy(*order)
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = ordinary.withColumns(
+    numbered = rows.where(~hot.matches).withColumns(
         {"seq": F.row_number().over(series).cast("long"), "series_length": F.count("*").over(whole)}
     )
-    return numbered if long_series is None else numbered.unionByName(long_series)
+    if hot:
+        numbered = numbered.unionByName(_number_long_series(rows.where(hot.matches), keys, order))
+    return numbered
 
 
-def _set_apart_long_series(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], hot: HotKeys | None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of series that fit into one task, and those of the others, already numbered."""
-    rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    if hot is None:
-        hot = find_hot_keys(rows, keys)
-    if not hot:
-        return rows, None
-    return rows.where(~hot.matches), _number_long_series(rows.where(hot.matches), keys, order)
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of each series, with their ``seq``. Reverse the order for the last."""
+    # Up to this limit Spark trims every group before the shuffle, which defuses hot keys.
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return number_series(rows, keys, order).where(F.col("seq") <= n).drop("series_length")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    ranked = _in_some_series(rows, keys).withColumn("seq", rank).where(F.col("seq") <= n)
+    return ranked.withColumn("seq", F.col("seq").cast("long"))
+
+
+def _in_some_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
 
 
 def _number_long_series(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -81,35 +120,10 @@ def _number_long_series(rows: DataFrame, keys: Sequence[str], order: Sequence[Co
     return lookup(placed, extents, keys).withColumn("seq", seq).drop("_position", "_first")
 
 
-def numbered_blocks(numbered: DataFrame, keys: Sequence[str], history: int) -> DataFrame:
-    """Like ``series_blocks``, for series that already have their ``seq``."""
-    return _cut_blocks(numbered, history).repartition(*keys, BLOCK)
-
-
 def _cut_blocks(numbered: DataFrame, history: int) -> DataFrame:
-    """Give each row its own block, and a copy to each block that starts within ``history`` rows."""
+    """Put each row into its own block, and a copy into any that starts within ``history`` rows."""
     block_rows = max(min_hot_rows(numbered.sparkSession), 4 * history)
     home = F.expr(f"(seq - 1) div {block_rows}")
     furthest = F.expr(f"(seq - 1 + {history}) div {block_rows}")
     blocks = numbered.withColumn(BLOCK, F.explode(F.sequence(home, furthest)))
     return blocks.withColumn(BORROWED, F.col(BLOCK) != home)
-
-
-def block_window(keys: Sequence[str]) -> WindowSpec:
-    """The window over one block, in series order."""
-    return Window.partitionBy(*keys, BLOCK).orderBy("seq")
-
-
-def own_rows(blocks: DataFrame) -> DataFrame:
-    """Drop the borrowed copies once the windows are computed."""
-    return blocks.where(~F.col(BORROWED)).drop(BLOCK, BORROWED)
-
-
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` rows of each series, with their ``seq``. Reverse the order for the last."""
-    # Up to this limit Spark trims every group before the shuffle, which defuses hot keys.
-    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        return number_series(rows, keys, order).where(F.col("seq") <= n).drop("series_length")
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    ranked = rows.dropna(subset=list(keys)).withColumn("seq", rank).where(F.col("seq") <= n)
-    return ranked.withColumn("seq", F.col("seq").cast("long"))

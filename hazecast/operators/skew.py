@@ -35,7 +35,7 @@ class HotKeys:
     @property
     def matches(self) -> Column:
         """Whether a row's key lies in a hot bucket."""
-        return self.bucket.isin(list(self.rows_by_bucket))
+        return self.bucket.isin(list(self.rows_by_bucket)) if self else F.lit(False)
 
     @property
     def pieces(self) -> Column:

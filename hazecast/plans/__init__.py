@@ -1,6 +1,8 @@
 """Ready-made queries. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds one Parquet table per name in ``hazecast.schema.TABLES``. What a query stores
-on its way goes below the folder that ``spark.checkpoint.dir`` names. The ``*_sql`` modules state
-the same results in plain DuckDB SQL, against which the tests compare the queries.
+on its way goes to its optional ``output`` folder, or else below ``spark.checkpoint.dir``.
+
+The ``*_sql`` modules state the same results in plain DuckDB SQL, against which the tests compare
+the queries.
 """

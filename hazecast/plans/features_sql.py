@@ -101,8 +101,12 @@ BASELINE_SCORES = f"""
         FROM ({numbered()})),
     guessed AS (
         SELECT *, [lag(actual, 1) OVER w, lag(actual, 7) OVER w,
-                   avg(actual) OVER (w ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)] AS guesses
-        FROM series WINDOW w AS (PARTITION BY site_code, pollutant ORDER BY seq))
+                   -- avg can miss the mean of equal values in its last bit, which R² would notice.
+                   if(min(actual) OVER past = max(actual) OVER past,
+                      min(actual) OVER past, avg(actual) OVER past)] AS guesses
+        FROM series
+        WINDOW w AS (PARTITION BY site_code, pollutant ORDER BY seq),
+               past AS (w ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
     SELECT pollutant, baseline, count(*) AS n_rows, {RMSE} AS rmse, {R2} AS r2
     FROM (SELECT *, unnest(['lag1', 'lag7', 'mean28']) AS baseline, unnest(guesses) AS predicted
           FROM guessed SEMI JOIN (FROM ({_SPLIT}) WHERE split = 'test') USING (site_code, seq))

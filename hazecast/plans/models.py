@@ -28,7 +28,7 @@ from hazecast.reports.accuracy import verify_forecasts
 from hazecast.schema import POLLUTANTS
 from hazecast.sources import files
 from hazecast.sources.feed import Feed
-from hazecast.sources.scratch import application_folder, fresh_folder
+from hazecast.sources.scratch import application_folder, fresh_folder, output_folder
 from hazecast.sources.tables import read_table, small_table, table_path
 
 SettingsByPollutant = Mapping[str, Settings]
@@ -119,12 +119,13 @@ def grid_search_boosted(
     data_dir: str,
     pollutant: str = "o3",
     candidates: Sequence[Boosting] = BOOSTING_CANDIDATES,
+    output: str | None = None,
 ) -> DataFrame:
     """All candidates' fold scores. The winner is refitted, scored on the holdout and saved."""
     table = archive_models(spark, data_dir).table()
     search = validation.grid_search(table.examples(pollutant), candidates)
     test_r2 = search.model.predict(table.holdout).agg(r2(pollutant)).first()[0]
-    folder = fresh_folder(spark, f"tuned-{pollutant}")
+    folder = output_folder(spark, output, f"tuned-{pollutant}")
     save_models(spark, {pollutant: search.model}, folder, cv_r2=search.best.cv_r2, test_r2=test_r2)
     records = (
         {

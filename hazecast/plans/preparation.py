@@ -12,9 +12,9 @@ from hazecast.operators.observations import count_by_site
 from hazecast.operators.readings import accepted_readings
 from hazecast.reports import feed
 from hazecast.schema import KEYS
-from hazecast.sources import csv_files, exports, versions
+from hazecast.sources import csv_files, exports
 from hazecast.sources.feed import Feed
-from hazecast.sources.scratch import cut_lineage, fresh_folder
+from hazecast.sources.scratch import cut_lineage, output_folder
 from hazecast.sources.tables import read_table, table_path
 
 
@@ -34,18 +34,22 @@ def align_pollutants_any_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.align_pollutants(filter_readings(spark, data_dir), keys)
 
 
-def prepare_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_observations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the preparation job on the readings, and return the observations that it wrote."""
-    return _prepare(spark, Feed(table_path(data_dir, "readings")))
+    return _prepare(spark, Feed(table_path(data_dir, "readings")), output)
 
 
-def prepare_observations_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_observations_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the preparation job on the raw exports, and return the observations that it wrote."""
-    return _prepare(spark, _export_feed(data_dir))
+    return _prepare(spark, _export_feed(data_dir), output)
 
 
-def _prepare(spark: SparkSession, source: Feed) -> DataFrame:
-    folder = fresh_folder(spark, "observations")
+def _prepare(spark: SparkSession, source: Feed, output: str | None) -> DataFrame:
+    folder = output_folder(spark, output, "observations")
     run_preparation(spark, source, folder)
     return load_observations(spark, folder)
 
@@ -54,9 +58,9 @@ def _export_feed(data_dir: str) -> Feed:
     return Feed(table_path(data_dir, "export_files"), "export-table")
 
 
-def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The well-formed lines of the raw exports as typed readings; the others are quarantined."""
-    return _export_feed(data_dir).read(spark, fresh_folder(spark, "quarantine"))
+    return _export_feed(data_dir).read(spark, output_folder(spark, output, "quarantine"))
 
 
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +74,14 @@ def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.audit_exports(read_table(spark, data_dir, "export_files"))
 
 
-def impute_from_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_from_training_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Fill gaps with the means of the training period alone, and save those means."""
     aligned = cut_lineage(align_pollutants(spark, data_dir))
     marked = imputation.mark_training_period(aligned)
     means = imputation.fit_means(marked.where("is_train"))
-    versions.record(spark, fresh_folder(spark, "fill-values"), fill_values=means)
+    imputation.save_means(spark, means, output_folder(spark, output, "fill-values"))
     return imputation.fill_gaps(marked, means)
 
 
@@ -91,9 +97,11 @@ def observation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def observations_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def observations_csv_round_trip(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The archive after a hand-over between stages: written as CSV and read back."""
-    folder = fresh_folder(spark, "handover")
+    folder = output_folder(spark, output, "handover")
     archive = read_table(spark, data_dir, "observation_archive")
     csv_files.write_observations(with_calendar(archive), folder)
     return csv_files.read_observations(spark, folder)
@@ -109,16 +117,20 @@ def imputed_share_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.imputed_shares(align_pollutants(spark, data_dir))
 
 
-def upsert_reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_reading_revisions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the current readings, merge all revisions into them, and return what is left."""
-    table = CurrentReadings(spark, fresh_folder(spark, "current-readings"))
+    table = CurrentReadings(spark, output_folder(spark, output, "current-readings"))
     table.load(read_table(spark, data_dir, "readings"))
     table.revise(read_table(spark, data_dir, "reading_revisions"))
     return table.read()
 
 
-def refresh_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_observations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Feed an observation store quarter by quarter of arrival, and describe it after each."""
-    store = ObservationStore(spark, fresh_folder(spark, "observation-store"))
+    store = ObservationStore(spark, output_folder(spark, output, "observation-store"))
     store.refresh(read_table(spark, data_dir, "readings"))
     return store.history()

@@ -26,7 +26,8 @@ def latest_means(observations: DataFrame, thresholds: DataFrame, n_rows: int = 7
         F.max("date_start").alias("latest_at"), *(F.avg(p).alias(p) for p in POLLUTANTS)
     )
     means = sites.unpivot(["site_code", "latest_at"], list(POLLUTANTS), "pollutant", mean)
-    return with_threshold(means, thresholds, unit=True).withColumn("exceeded", mean_exceeds(mean))
+    limited = with_threshold(means.select(*SERIES, "latest_at", mean), thresholds, unit=True)
+    return limited.withColumn("exceeded", mean_exceeds(mean))
 
 
 def daily_levels(points: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def rank_by_exceedance_days(points: DataFrame, thresholds: DataFrame) -> DataFra
 
 def episodes(measured: DataFrame, thresholds: DataFrame, max_gap_hours: int = 24) -> DataFrame:
     """The unbroken runs of readings above the threshold, with their extent and peak."""
-    blocks = reading_blocks(with_threshold(measured, thresholds), history=1, keep=["threshold"])
+    blocks = with_threshold(reading_blocks(measured, history=1), thresholds)
     window = block_window(SERIES)
     gap = F.col("date_start") - F.lag("date_start").over(window)
     goes_on = (F.lag("valeur").over(window) > F.col("threshold")) & (

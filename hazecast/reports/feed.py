@@ -9,7 +9,7 @@ from hazecast.operators.alignment import key_multiplicities
 from hazecast.operators.ordering import ascending
 from hazecast.operators.reshape import stack_pollutants
 from hazecast.operators.series import block_window, own_rows, series_blocks
-from hazecast.operators.skew import find_hot_keys, lookup
+from hazecast.operators.skew import lookup
 from hazecast.schema import ACCEPTED_QUALITY, POLLUTANTS, SERIES
 from hazecast.sources.exports import parse_export_table
 from hazecast.sources.scratch import cut_lineage
@@ -94,9 +94,8 @@ def quality_coverage(readings: DataFrame) -> DataFrame:
 
 def cadence_and_gaps(measured: DataFrame) -> DataFrame:
     """Per series: its most frequent step between readings, and the steps longer than that."""
-    times = measured.select(*SERIES, "date_start").distinct()
-    hot = find_hot_keys(measured, SERIES)
-    blocks = series_blocks(times, SERIES, ascending(["date_start"]), history=1, hot=hot)
+    times = measured.select(*SERIES, "date_start")
+    blocks = series_blocks(times, SERIES, ascending(["date_start"]), history=1, one_per="date_start")
     steps = own_rows(blocks.withColumn("previous", F.lag("date_start").over(block_window(SERIES))))
 
     # Different steps must add up to the series' span, so even a dense series has few of them.

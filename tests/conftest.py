@@ -14,6 +14,11 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Hundreds of tiny jobs: keep no history of them, and write no checksum files.
+        "spark.driver.memory": "2g",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # A zone with daylight saving time, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "Europe/Paris",
     }

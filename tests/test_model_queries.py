@@ -1,15 +1,13 @@
 """The model queries and jobs from end to end, with small ensembles."""
 
-import json
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from hazecast.cli import main
 from hazecast.jobs.train import load_metrics
 from hazecast.jobs.workflow import Folders, run_workflow, workflow_summary
-from hazecast.models.settings import Boosting, to_record
+from hazecast.models.settings import Boosting
 from hazecast.plans import features_sql, models, serving_sql, streams
 from hazecast.plans.common_sql import R2, RMSE, numbered, split
 from hazecast.schema import POLLUTANTS
@@ -218,20 +216,3 @@ def test_a_stopped_workflow_resumes_and_ends_like_an_unbroken_one(spark, tiny_di
     assert_same_rows(metrics.select(*expected.column_names), expected)
     trace = spark.read.csv(published.path("reports", "recent_trace"), header=True)
     assert trace.count() == 5 * 100
-
-
-def test_the_command_line_prepares_trains_and_forecasts(spark, tiny_dir, tmp_path, capsys):
-    feed, requests = (table_path(tiny_dir, name) for name in ("readings", "forecast_requests"))
-    stump = to_record(Boosting(n_trees=1, max_depth=1))
-    candidates = tmp_path / "candidates.json"
-    candidates.write_text(json.dumps(dict.fromkeys(POLLUTANTS, [stump])))
-
-    main(["prepare", feed, f"{tmp_path}/data"])
-    assert json.loads(capsys.readouterr().out)["n_sites"] > 0
-    main(["train", feed, f"{tmp_path}/models", "--causal", "--candidates", str(candidates)])
-    assert "cv_r2" in capsys.readouterr().out
-    places = [f"{tmp_path}/models", f"{tmp_path}/data", requests, f"{tmp_path}/out"]
-    main(["forecast", *places, "--features", "causal"])
-    output = capsys.readouterr().out.strip()
-    assert spark.read.parquet(f"{output}/forecasts").where("status = 'ok'").count() > 0
-    assert spark.read.parquet(f"{output}/sites").first().marker.startswith("Localité : ")

@@ -11,11 +11,13 @@ from hazecast.operators.imputation import (
     UnmeasuredPollutantError,
     fill_gaps,
     fit_means,
+    load_means,
     mark_training_period,
 )
 from hazecast.operators.labels import decode_labels, encode_labels, fit_labels
 from hazecast.operators.observations import count_by_site, prepare_observations
 from hazecast.operators.readings import accepted_readings
+from hazecast.plans import preparation
 from hazecast.schema import KEYS, MissingColumnsError
 from tests.rows import column, observation, reading, table
 
@@ -69,6 +71,11 @@ def test_equal_times_stay_on_one_side_of_the_training_period(spark):
     assert column(marked, "is_train", "date_start") == [True, True, True, False, False]
 
 
+def test_the_saved_means_are_those_that_filled_the_gaps(spark, odd_dir, tmp_path):
+    filled = preparation.impute_from_training_rows(spark, odd_dir, str(tmp_path))
+    assert load_means(spark, str(tmp_path)) == pytest.approx(fit_means(filled.where("is_train")))
+
+
 def test_a_pollutant_without_any_value_is_named(spark):
     records = [reading("no2", None), *(reading(p, 1.0) for p in ("pm2_5", "pm10", "o3"))]
     with pytest.raises(UnmeasuredPollutantError, match="for no2, co$"):

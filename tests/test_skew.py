@@ -17,9 +17,10 @@ from hazecast.operators.series import (
     own_rows,
     series_blocks,
 )
-from hazecast.operators.skew import MIN_HOT_ROWS_SETTING, find_hot_keys, lookup
+from hazecast.operators.skew import MIN_HOT_ROWS_SETTING, find_hot_keys, lookup, lookup_small
 from hazecast.sources.tables import small_table
 from tests.comparison import assert_same_rows
+from tests.plan_checks import plan_of
 from tests.rows import column, hour
 
 N_ROWS = 9000
@@ -58,6 +59,12 @@ def test_lookup_spreads_the_hot_key(spark, skewed):
     assert largest_share(lookup(skewed, table, ["key"])) < 1 / 4
 
 
+def test_a_table_is_broadcast_only_if_it_proves_small(spark, skewed):
+    small, large = (spark.range(n).toDF("key") for n in (100, 50_000))
+    assert "BroadcastHashJoin" in plan_of(lookup_small(skewed, small, ["key"]))
+    assert "BroadcastHashJoin" not in plan_of(lookup_small(skewed, large, ["key"]))
+
+
 def test_rows_are_numbered_in_order_without_overloading_a_task(skewed):
     order = ascending(["key", "value"])
     numbered, total = number_rows(skewed, order, "n")

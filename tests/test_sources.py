@@ -14,7 +14,7 @@ from hazecast.schema import READINGS, MissingColumnsError
 from hazecast.sources import exports, files, versions
 from hazecast.sources.csv_files import read_csv, write_csv
 from hazecast.sources.scratch import fresh_folder
-from hazecast.sources.stored_table import StoredTable
+from hazecast.sources.stored_table import StoredTable, obsolete_paths
 from hazecast.sources.tables import read_parquet, read_table, read_thresholds, small_table
 from tests.comparison import assert_same_rows
 from tests.faults import stopped_before_marking
@@ -130,6 +130,19 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert column(reopened().read(), "id", "id") == [0, 3, 4, 7]
     rewritten = Path(versions.current(spark, str(tmp_path)).path("rows"))
     assert [part.name for part in rewritten.glob("part=*")] == ["part=1"]
+    obsolete = obsolete_paths(spark, str(tmp_path))
+    assert [Path(path).name for path in obsolete] == ["part=1", "part=2"]
+
+
+def test_a_second_writer_is_refused_rather_than_overwritten(spark, tmp_path):
+    first, second = (
+        StoredTable(spark, str(tmp_path), spark.range(1).schema, F.lit(0)) for _ in range(2)
+    )
+    first.append(spark.range(2))
+    with pytest.raises(RuntimeError, match="another job"):
+        second.append(spark.range(5))
+    first.append(spark.range(1))
+    assert column(first.read(), "id", "id") == [0, 0, 1]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
