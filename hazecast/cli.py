@@ -9,15 +9,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.jobs.forecast import ForecastOrder, run_forecast
+from hazecast.jobs.forecast import run_forecast
 from hazecast.jobs.prepare import load_observations, run_preparation
 from hazecast.jobs.refresh import ObservationStore
 from hazecast.jobs.revisions import CurrentReadings
 from hazecast.jobs.train import DEFAULT_RECIPE, Recipe, load_metrics, run_training
 from hazecast.jobs.workflow import Folders, run_workflow, workflow_summary
-from hazecast.models.ensemble import load_models
+from hazecast.models.forecasting import Forecaster
 from hazecast.models.settings import from_record
-from hazecast.operators.grid import CAUSAL_GRID, SERVING_GRID, TRAINING_GRID
+from hazecast.models.storage import load_models
+from hazecast.operators.grid import CAUSAL_GRID, TRAINING_GRID
 from hazecast.schema import TABLES
 from hazecast.session import build_session
 from hazecast.sources import versions
@@ -32,8 +33,6 @@ from hazecast.streaming.serving import LiveForecasts, LiveScores
 
 Arguments = argparse.Namespace
 
-_GRIDS = {"serving": SERVING_GRID, "training": TRAINING_GRID, "causal": CAUSAL_GRID}
-
 # What each streaming job reads.
 _STREAMS = {
     "exports": "export_files",
@@ -67,10 +66,11 @@ _OPTIONS = {
     "tables": {"help": "folder of the Parquet input tables"},
     "folder": {"help": "a folder that holds versions"},
     "--form": {"choices": FORMS, "default": "readings", "help": "how the readings are delivered"},
+    "--time-format": {"help": "Spark pattern of the exports' times, such as 'dd/MM/yyyy HH:mm'"},
     "--thresholds": {"help": "Parquet table of thresholds, in place of the built-in ones"},
     "--candidates": {"type": Path, "help": "JSON file of the settings to try per pollutant"},
     "--causal": {"action": "store_true", "help": "keep each row's own value out of its features"},
-    "--features": {"choices": _GRIDS, "default": "serving", "help": "which features to compute"},
+    "--all-inputs": {"action": "store_true", "help": "compute every model input; set none to 0"},
     "--period": {"choices": ("day", "week", "month"), "default": "month", "help": "partition size"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
 }
@@ -78,32 +78,33 @@ _OPTIONS = {
 
 def prepare(spark: SparkSession, args: Arguments) -> None:
     """Turn raw readings into the observation table."""
-    version = run_preparation(spark, Feed(args.feed, args.form), args.output)
+    version = run_preparation(spark, _feed(args), args.output)
     print(json.dumps({"output": version.path(), **version.details}, indent=1))
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
     """Cross-validate, fit and save one model per pollutant."""
-    run_training(spark, Feed(args.feed, args.form), args.models, _recipe(args))
+    run_training(spark, _feed(args), args.models, _recipe(args))
     load_metrics(spark, args.models).show(truncate=False, vertical=True)
 
 
 def forecast(spark: SparkSession, args: Arguments) -> None:
     """Answer forecast requests with saved models."""
-    order = ForecastOrder(
-        read_parquet(spark, args.requests, TABLES["forecast_requests"]),
+    version = run_forecast(
+        args.models,
         _observations(spark, args.observations),
+        read_parquet(spark, args.requests, TABLES["forecast_requests"]),
         read_thresholds(spark, args.thresholds),
-        _GRIDS[args.features],
+        args.output,
+        zero_fill=not args.all_inputs,
     )
-    print(run_forecast(args.models, order, args.output).path())
+    print(version.path())
 
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Prepare, train and forecast, skipping the stages that are up to date."""
     folders = Folders(*(f"{args.output}/{stage}" for stage in ("data", "models", "forecasts")))
-    feed = Feed(args.feed, args.form)
-    run_workflow(spark, feed, args.requests, folders, args.thresholds, _recipe(args))
+    run_workflow(spark, _feed(args), args.requests, folders, args.thresholds, _recipe(args))
     workflow_summary(spark, folders).orderBy("pollutant", "status").show()
 
 
@@ -138,9 +139,8 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 def serve(spark: SparkSession, args: Arguments) -> None:
     """Answer forecast requests as their files arrive."""
     thresholds = read_thresholds(spark, args.thresholds)
-    table = LiveForecasts(
-        spark, args.output, load_models(spark, args.models), thresholds, _GRIDS[args.features]
-    )
+    forecaster = Forecaster(load_models(spark, args.models), thresholds, not args.all_inputs)
+    table = LiveForecasts(spark, args.output, forecaster)
     table.publish_snapshot(_observations(spark, args.observations))
     _follow(table, args, "forecast_requests")
 
@@ -159,19 +159,23 @@ def obsolete(spark: SparkSession, args: Arguments) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
-    prepare: "feed output --form",
-    train: "feed models --form --candidates --causal",
-    forecast: "models observations requests output --thresholds --features",
-    run: "feed requests output --form --thresholds --candidates --causal",
+    prepare: "feed output --form --time-format",
+    train: "feed models --form --time-format --candidates --causal",
+    forecast: "models observations requests output --thresholds --all-inputs",
+    run: "feed requests output --form --time-format --thresholds --candidates --causal",
     refresh: "readings output --period",
     revise: "readings revisions output --period",
     stream: "kind source output --thresholds --period --every",
-    serve: "models observations source output --thresholds --features --every",
+    serve: "models observations source output --thresholds --all-inputs --every",
     query: "query tables output",
     obsolete: "folder",
 }
 
 
+def _feed(args: Arguments) -> Feed:
+    return Feed(args.feed, args.form, args.time_format)
+
+
 def _follow(table: LiveTable, args: Arguments, source_table: str) -> None:
     arriving = stream_parquet(table.spark, args.source, TABLES[source_table])
     table.start(arriving, args.every).awaitTermination()

@@ -1,7 +1,7 @@
 """Calendar values and time arithmetic. None of them depends on the session's time zone."""
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # Weekdays as forecasts show them, from Monday.
 DAY_NAMES = ("Lundi", "Mardi", "Mercredi", "Jeudi", "Vendredi", "Samedi", "Dimanche")
 
+_MICROSECOND = timedelta(microseconds=1)
 _EXPORT_TIME = r"\A(?!0000)[0-9]{4}[/-][0-9]{2}[/-][0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -38,8 +39,15 @@ def with_calendar(
     return rows.withColumns({name: CALENDAR[name](moment) for name in names})
 
 
-def parse_timestamp(text: Column) -> Column:
-    """Read ``yyyy/MM/dd HH:mm:ss``, with slashes or dashes. Anything else gives null."""
+def parse_timestamp(text: Column, time_format: str | None = None) -> Column:
+    """Read a real time in ``time_format``; anything else gives null.
+
+    The default is ``yyyy/MM/dd HH:mm:ss``, with slashes or dashes.
+    """
+    if time_format:
+        # Only the zoned parser is lenient, so the text is read as UTC and the zone taken off again.
+        instant = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{time_format}|X"))
+        return timestamp_literal("1970-01-01") + F.unix_micros(instant) * F.lit(_MICROSECOND)
     return F.when(text.rlike(_EXPORT_TIME), F.translate(text, "/", "-").try_cast("timestamp_ntz"))
 
 

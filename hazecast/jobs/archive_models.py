@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 
 from hazecast.concurrency import map_concurrently
-from hazecast.models.ensemble import Ensemble, Models, fit_ensemble, load_models, save_models
+from hazecast.models.ensemble import Ensemble, Models, fit_ensemble
 from hazecast.models.settings import DEFAULT_SETTINGS, Settings
+from hazecast.models.storage import load_models, save_models
 from hazecast.models.training_table import TrainingTable, load_training_table, store_training_table
 from hazecast.operators.grid import TRAINING_GRID, FeatureGrid
 from hazecast.schema import POLLUTANTS, TABLES
@@ -51,7 +52,8 @@ class ArchiveModels:
         table = self.table()
 
         def fit_and_save(pollutant: str) -> Ensemble:
-            model = fit_ensemble(table.examples(pollutant), self._settings[pollutant])
+            settings = self._settings[pollutant]
+            model = fit_ensemble(table.examples(pollutant, settings), settings)
             save_models(self._spark, {pollutant: model}, self.model_folder(pollutant))
             return model
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.dates import period_start, timestamp_literal
 from hazecast.operators.alignment import align_pollutants
+from hazecast.operators.imputation import fit_means
 from hazecast.operators.observations import complete_observations
 from hazecast.operators.readings import accepted_readings
 from hazecast.schema import POLLUTANTS, READING_COLUMNS, ROW_ORDER, schema_of
 from hazecast.sources import versions
-from hazecast.sources.stored_table import StoredTable
+from hazecast.sources.stored_table import StoredTable, by_period
 from hazecast.sources.tables import small_table
 
 _HISTORY = "batch_start date, n_received long, n_observations long, n_sites long, " + ", ".join(
@@ -33,15 +34,18 @@ class ObservationStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
-        partition = period_start("date_start", period)
+        layout = by_period("date_start", period)
         arrived = schema_of(*READING_COLUMNS, "received_at")
         self._spark = spark
-        self._readings = StoredTable(spark, f"{folder}/readings", arrived, partition)
-        self._aligned = StoredTable(spark, f"{folder}/aligned", schema_of(*ROW_ORDER), partition)
+        self._readings = StoredTable(spark, f"{folder}/readings", arrived, layout)
+        self._aligned = StoredTable(spark, f"{folder}/aligned", schema_of(*ROW_ORDER), layout)
         self._ledger = f"{folder}/batches"
 
     def refresh(self, readings: DataFrame, batch_period: str = "quarter") -> None:
-        """Take in what was received since the last refresh, one ``batch_period`` at a time."""
+        """Take in what was received since the last refresh, one ``batch_period`` at a time.
+
+        A reading is new if its ``received_at`` is later than any that was taken in before.
+        """
         finished = self._batches()
         pending = (
             readings.where(_received_after(finished[-1]["until"] if finished else None))
@@ -57,9 +61,10 @@ class ObservationStore:
 
     def read(self) -> DataFrame:
         """The current observations. A pollutant that has had no value yet is null."""
-        finished = self._batches()
-        means = {p: finished[-1][f"mean_{p}"] for p in POLLUTANTS} if finished else {}
-        return complete_observations(self._aligned.read(), means)
+        aligned, finished = self._aligned.read(), self._batches()
+        if not finished or finished[-1]["until"] != self._aligned.last_batch:
+            return complete_observations(aligned, fit_means(aligned))
+        return complete_observations(aligned, {p: finished[-1][f"mean_{p}"] for p in POLLUTANTS})
 
     def history(self) -> DataFrame:
         """One row per finished batch, describing the store as that batch left it."""

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.functions.dates import period_start
 from hazecast.functions.statistics import finite_or_null
 from hazecast.operators.ordering import ascending
 from hazecast.operators.series import first_rows
 from hazecast.schema import schema_of
-from hazecast.sources.stored_table import StoredTable
+from hazecast.sources.stored_table import StoredTable, by_period
 
 _KEY = ("pollutant", "site_code", "date_start")
 _VALUES = ("valeur", "code_quality", "unit_measure")
@@ -25,7 +24,7 @@ class CurrentReadings:
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
-        self._table = StoredTable(spark, folder, _STORED, period_start("date_start", period))
+        self._table = StoredTable(spark, folder, _STORED, by_period("date_start", period))
 
     def load(self, readings: DataFrame) -> None:
         """Write the initial table from the raw feed. Once that is done, this does nothing."""

@@ -1,22 +1,21 @@
-"""A fitted model of one pollutant: fitting it, applying it, saving and loading it."""
+"""A fitted model of one pollutant: fitting it and applying it."""
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.concurrency import map_concurrently
-from hazecast.models.inputs import Manifest, load_manifest, save_manifest
-from hazecast.models.settings import LABEL, VECTOR, Boosting, Settings, from_record, to_record
+from hazecast.models.inputs import Manifest
+from hazecast.models.settings import LABEL, VECTOR, Settings
 from hazecast.models.training_table import Examples
+from hazecast.operators.grid import FeatureGrid
 from hazecast.operators.reshape import stack_pollutants
 from hazecast.schema import require_columns
-from hazecast.sources import files, versions
 
 Trees = GBTRegressionModel | RandomForestRegressionModel
 
@@ -26,6 +25,7 @@ class Ensemble:
     """The trees that predict ``pollutant`` from ``inputs``, in one or more MLlib models."""
 
     pollutant: str
+    grid: FeatureGrid
     inputs: tuple[str, ...]
     settings: Settings
     train_mean: float
@@ -40,16 +40,17 @@ class Ensemble:
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """Add the unclipped prediction, which is null where an input is null."""
         complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.inputs))
-        predicted = self.predict_assembled(self.assemble(rows), output).drop(VECTOR)
-        return predicted.withColumn(output, F.when(complete, F.col(output)))
+        return self.predict_assembled(self.assemble(rows), output, complete).drop(VECTOR)
 
-    def predict_assembled(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
-        """Add the prediction to rows that already have their input vector."""
+    def predict_assembled(
+        self, rows: DataFrame, output: str = "predicted", only: Column | None = None
+    ) -> DataFrame:
+        """Add the prediction to rows that already have their input vector, or ``only`` to some."""
         outputs = [part.getPredictionCol() for part in self.parts]
         for part in self.parts:
             rows = part.transform(rows)
         mean = sum(F.col(name) * share for name, share in zip(outputs, self.shares))
-        return rows.withColumn(output, mean).drop(*outputs)
+        return rows.withColumn(output, mean if only is None else F.when(only, mean)).drop(*outputs)
 
     @property
     def shares(self) -> list[float]:
@@ -72,7 +73,9 @@ def fit_ensemble(examples: Examples, settings: Settings, only: Column | None = N
 
     parts = map_concurrently(rows.sparkSession, fit, enumerate(settings.estimators()))
     train_mean = rows.agg(F.avg(LABEL)).first()[0]
-    return Ensemble(examples.pollutant, examples.inputs, settings, train_mean, tuple(parts))
+    return Ensemble(
+        examples.pollutant, examples.grid, examples.inputs, settings, train_mean, tuple(parts)
+    )
 
 
 def manifest_of(models: Models) -> Manifest:
@@ -80,6 +83,14 @@ def manifest_of(models: Models) -> Manifest:
     return {pollutant: model.inputs for pollutant, model in models.items()}
 
 
+def grid_of(models: Models) -> FeatureGrid:
+    """The feature grid on which all of the models were trained."""
+    grids = {model.grid for model in models.values()}
+    if len(grids) != 1:
+        raise ValueError("the models must have been trained on one and the same feature grid")
+    return grids.pop()
+
+
 def predict_all(models: Models, rows: DataFrame) -> DataFrame:
     """Add ``pred_<pollutant>`` for every model, in a single pass over the rows."""
     for pollutant, model in models.items():
@@ -103,44 +114,3 @@ def scored_pairs(models: Models, rows: DataFrame, **features: str) -> DataFrame:
         }
 
     return stack_pollutants(predict_all(models, rows), [], pair_of, models)
-
-
-def write_model(spark: SparkSession, model: Ensemble, version: versions.Version) -> None:
-    """Write one model's trees and settings into a version that is being published."""
-    folder = version.path("models", model.pollutant)
-    numbers = range(len(model.parts))
-    map_concurrently(spark, lambda n: model.parts[n].save(f"{folder}/part{n}"), numbers)
-    card = {
-        "settings": to_record(model.settings),
-        "train_mean": model.train_mean,
-        "n_parts": len(model.parts),
-    }
-    files.create_text(spark, f"{folder}/card.json", json.dumps(card, indent=1))
-
-
-def write_inputs(spark: SparkSession, models: Models, version: versions.Version) -> None:
-    """Write which models a version holds, and the ordered inputs of each."""
-    save_manifest(spark, manifest_of(models), version.path("inputs.json"))
-
-
-def save_models(spark: SparkSession, models: Models, folder: str, **details: object) -> None:
-    """Publish ``models`` as the current content of a model folder, noting ``details`` with them."""
-    with versions.publish(spark, folder, **details) as version:
-        map_concurrently(spark, lambda model: write_model(spark, model, version), models.values())
-        write_inputs(spark, models, version)
-
-
-def load_models(spark: SparkSession, folder: str) -> Models:
-    """Load the models that were last published in ``folder``, with their ordered inputs."""
-    version = versions.current(spark, folder)
-    manifest = load_manifest(spark, version.path("inputs.json"))
-
-    def load(pollutant: str) -> Ensemble:
-        card = json.loads(files.read_text(spark, version.path("models", pollutant, "card.json")))
-        settings = from_record(card["settings"])
-        kind = GBTRegressionModel if isinstance(settings, Boosting) else RandomForestRegressionModel
-        paths = [version.path("models", pollutant, f"part{n}") for n in range(card["n_parts"])]
-        parts = tuple(map_concurrently(spark, kind.load, paths))
-        return Ensemble(pollutant, tuple(manifest[pollutant]), settings, card["train_mean"], parts)
-
-    return dict(zip(manifest, map_concurrently(spark, load, manifest)))

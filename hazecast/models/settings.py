@@ -27,6 +27,7 @@ class Boosting:
 
     # A fit is a long chain of short jobs, so several are needed to keep the executors busy.
     concurrent_fits: ClassVar[int] = 6
+    min_rows_per_task: ClassVar[int] = 25_000
 
     def estimators(self) -> list[Estimator]:
         """The one estimator that grows all trees."""
@@ -57,6 +58,8 @@ class Forest:
 
     # A forest's groves already run side by side, and a fitted forest is large.
     concurrent_fits: ClassVar[int] = 2
+    # Every task sends a histogram for every open node, and deep trees have very many.
+    min_rows_per_task: ClassVar[int] = 125_000
 
     def estimators(self) -> list[Estimator]:
         """One estimator per grove of trees, each of which sees all rows.

@@ -8,16 +8,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.models.inputs import model_inputs
-from hazecast.models.settings import LABEL, VECTOR
+from hazecast.models.settings import LABEL, VECTOR, Settings
 from hazecast.operators.features import split_feature_matrix
 from hazecast.operators.grid import TRAINING_GRID, FeatureGrid
 from hazecast.operators.splits import DEFAULT_SPLIT, SplitRule, split_observations
 from hazecast.sources import versions
 from hazecast.sources.scratch import cut_lineage
 
-# Fitting runs one job per tree level. Smaller tasks do not repay their overhead, and larger ones
-# crowd an executor's cache.
-_MIN_ROWS_PER_TASK = 25_000
+# Larger tasks would crowd an executor's cache.
 _MAX_ROWS_PER_TASK = 500_000
 
 # Fits overlap to hide the pauses between their jobs, but each caches its own copy of the rows.
@@ -30,6 +28,7 @@ class Examples:
     """One pollutant's training rows: ``fold``, ``date_start``, the label and the input vector."""
 
     pollutant: str
+    grid: FeatureGrid
     inputs: tuple[str, ...]
     rows: DataFrame
     n_folds: int
@@ -55,8 +54,8 @@ class TrainingTable:
         """The rows that no model is fitted on."""
         return self.rows.where("split = 'test'")
 
-    def examples(self, pollutant: str) -> Examples:
-        """Lay out a pollutant's training rows for fitting.
+    def examples(self, pollutant: str, settings: Settings) -> Examples:
+        """Lay out a pollutant's training rows in tasks of a size that suits ``settings``.
 
         The layout is fixed by ``row_no`` and then stored, so that a seed draws the same rows in
         every run, and again when a lost executor's share is recomputed.
@@ -65,17 +64,17 @@ class TrainingTable:
             raise ValueError(f"{self.n_train} training rows are too few for {self.n_folds} folds")
         inputs = model_inputs(pollutant, self.grid)
         assembler = VectorAssembler(inputCols=list(inputs), outputCol=VECTOR)
-        rows = (
+        rows = cut_lineage(
             assembler.transform(self.rows.where("split = 'train'"))
-            .repartition(self._n_tasks(), "row_no")
+            .repartition(self._n_tasks(settings), "row_no")
             .sortWithinPartitions("row_no")
             .selectExpr("fold", "date_start", f"{pollutant} AS {LABEL}", VECTOR)
         )
-        return Examples(pollutant, inputs, cut_lineage(rows), self.n_folds, self.fit_slots)
+        return Examples(pollutant, self.grid, inputs, rows, self.n_folds, self.fit_slots)
 
-    def _n_tasks(self) -> int:
+    def _n_tasks(self, settings: Settings) -> int:
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.n_train / _MIN_ROWS_PER_TASK))
+        worthwhile = min(cores, math.ceil(self.n_train / settings.min_rows_per_task))
         return max(worthwhile, math.ceil(self.n_train / _MAX_ROWS_PER_TASK))
 
 
@@ -97,12 +96,9 @@ def store_training_table(
 def load_training_table(spark: SparkSession, folder: str) -> TrainingTable:
     """Read the table that was last published in ``folder``."""
     version = versions.current(spark, folder)
-    grid = {
-        name: tuple(value) if isinstance(value, list) else value
-        for name, value in version.details["grid"].items()
-    }
+    grid = FeatureGrid.from_record(version.details["grid"])
     sizes = version.details["sizes"]
     cache_rows = spark.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE
     n_slots = min(max(cache_rows // max(sizes["n_train"], 1), _FEWEST_FITS), _MOST_FITS)
     rows = spark.read.parquet(version.path("rows"))
-    return TrainingTable(rows, FeatureGrid(**grid), **sizes, fit_slots=BoundedSemaphore(n_slots))
+    return TrainingTable(rows, grid, **sizes, fit_slots=BoundedSemaphore(n_slots))

@@ -1,5 +1,6 @@
 """Which series features exist, and what they are called."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 # The trailing mean, sample standard deviation, maximum and minimum, in model input order.
@@ -26,6 +27,12 @@ class FeatureGrid:
         if any(size < 2 for size in self.windows + self.spans):
             raise ValueError("windows and spans must cover at least two rows")
 
+    @classmethod
+    def from_record(cls, record: Mapping) -> "FeatureGrid":
+        """The grid whose fields were stored as JSON."""
+        sizes = {family: tuple(record[family]) for family in ("lags", "windows", "diffs", "spans")}
+        return cls(**sizes, causal=record["causal"])
+
     @property
     def suffixes(self) -> list[str]:
         """The feature names without their pollutant, in model input order."""

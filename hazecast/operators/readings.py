@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.statistics import finite_or_null, is_finite
 from hazecast.operators.ordering import descending
 from hazecast.operators.series import series_blocks
-from hazecast.operators.skew import find_hot_keys, lookup_small
+from hazecast.operators.skew import lookup_small
 from hazecast.schema import ACCEPTED_QUALITY, POLLUTANTS, READING_COLUMNS, SERIES, require_columns
 
 _POINT = (*SERIES, "date_start")

@@ -122,7 +122,7 @@ def _number_long_series(rows: DataFrame, keys: Sequence[str], order: Sequence[Co
 
 def _cut_blocks(numbered: DataFrame, history: int) -> DataFrame:
     """Put each row into its own block, and a copy into any that starts within ``history`` rows."""
-    block_rows = max(min_hot_rows(numbered.sparkSession), 4 * history)
+    block_rows = max(min_hot_rows(numbered.sparkSession) // 2, 4 * history, 1)
     home = F.expr(f"(seq - 1) div {block_rows}")
     furthest = F.expr(f"(seq - 1 + {history}) div {block_rows}")
     blocks = numbered.withColumn(BLOCK, F.explode(F.sequence(home, furthest)))

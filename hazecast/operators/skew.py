@@ -13,6 +13,8 @@ _MIN_HOT_ROWS = 20_000
 
 _MIN_BUCKETS = 4096
 _BUCKETS_PER_TASK = 4
+# Pieces reach their tasks by hash, so they are kept small enough for a few to meet.
+_PIECES_PER_TASK = 4
 
 _SMALL_TABLE_ROWS = 10_000
 
@@ -43,7 +45,7 @@ class HotKeys:
         if not self:
             return F.lit(1)
         entries = ", ".join(
-            f"{bucket}, {math.ceil(rows / self.row_limit)}"
+            f"{bucket}, {math.ceil(_PIECES_PER_TASK * rows / self.row_limit)}"
             for bucket, rows in self.rows_by_bucket.items()
         )
         return F.when(self.matches, F.expr(f"map({entries})")[self.bucket]).otherwise(1)

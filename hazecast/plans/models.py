@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.concurrency import map_concurrently
 from hazecast.functions.statistics import r2
 from hazecast.jobs.archive_models import ArchiveModels
-from hazecast.jobs.forecast import ForecastOrder, load_forecasts, publish_forecasts
+from hazecast.jobs.forecast import load_forecasts, publish_forecasts
 from hazecast.jobs.train import DEFAULT_RECIPE, Recipe, load_metrics, run_training
 from hazecast.jobs.workflow import Folders, run_workflow, workflow_summary
 from hazecast.models import inspection, validation
-from hazecast.models.ensemble import predict_all, save_models, scored_pairs
-from hazecast.models.forecasting import forecast_ahead
+from hazecast.models.ensemble import predict_all, scored_pairs
+from hazecast.models.forecasting import Forecaster, forecast_ahead
 from hazecast.models.settings import DEFAULT_SETTINGS, Boosting, Settings
+from hazecast.models.storage import save_models
 from hazecast.operators.features import split_feature_matrix
 from hazecast.operators.grid import CAUSAL_GRID, TRAINING_GRID, FeatureGrid
 from hazecast.operators.observations import prepare_observations
@@ -103,9 +104,12 @@ def cross_validate_models(
 ) -> DataFrame:
     """The scores of each pollutant's model on every fold of the training rows."""
     table = archive_models(spark, data_dir).table()
-    trials = map_concurrently(
-        spark, lambda p: validation.cross_validate(table.examples(p), settings[p]), settings
-    )
+
+    def validate(pollutant: str) -> validation.Trial:
+        chosen = settings[pollutant]
+        return validation.cross_validate(table.examples(pollutant, chosen), chosen)
+
+    trials = map_concurrently(spark, validate, settings)
     records = (
         {**asdict(fold), "pollutant": pollutant, "cv_r2": trial.cv_r2}
         for pollutant, trial in zip(settings, trials)
@@ -123,7 +127,7 @@ def grid_search_boosted(
 ) -> DataFrame:
     """All candidates' fold scores. The winner is refitted, scored on the holdout and saved."""
     table = archive_models(spark, data_dir).table()
-    search = validation.grid_search(table.examples(pollutant), candidates)
+    search = validation.grid_search(table.examples(pollutant, candidates[0]), candidates)
     test_r2 = search.model.predict(table.holdout).agg(r2(pollutant)).first()[0]
     folder = output_folder(spark, output, f"tuned-{pollutant}")
     save_models(spark, {pollutant: search.model}, folder, cv_r2=search.best.cv_r2, test_r2=test_r2)
@@ -149,7 +153,7 @@ def forward_backtest(
     settings: SettingsByPollutant = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fold scores over an expanding window, in which no model has seen later rows."""
-    examples = archive_models(spark, data_dir).table().examples(pollutant)
+    examples = archive_models(spark, data_dir).table().examples(pollutant, settings[pollutant])
     trial = validation.backtest(examples, settings[pollutant])
     return small_table(spark, map(asdict, trial.folds), _BACKTEST)
 
@@ -187,9 +191,9 @@ def forecast_with_advisories(
     """Run the forecast job on the archive's models, and return the forecasts that it wrote."""
     store = archive_models(spark, data_dir, settings)
     requests = read_table(spark, data_dir, "forecast_requests")
-    order = ForecastOrder(requests, store.archive, read_table(spark, data_dir, "thresholds"))
+    forecaster = Forecaster(store.load(), read_table(spark, data_dir, "thresholds"))
     folder = fresh_folder(spark, "forecasts")
-    publish_forecasts(store.load(), order, folder)
+    publish_forecasts(forecaster, store.archive, requests, folder)
     return load_forecasts(spark, folder)
 
 

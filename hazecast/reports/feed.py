@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from hazecast.functions.dates import period_start, seconds_between
 from hazecast.functions.statistics import finite_or_null
 from hazecast.operators.alignment import key_multiplicities
-from hazecast.operators.ordering import ascending
 from hazecast.operators.reshape import stack_pollutants
 from hazecast.operators.series import block_window, own_rows, series_blocks
 from hazecast.operators.skew import lookup
@@ -95,7 +94,7 @@ def quality_coverage(readings: DataFrame) -> DataFrame:
 def cadence_and_gaps(measured: DataFrame) -> DataFrame:
     """Per series: its most frequent step between readings, and the steps longer than that."""
     times = measured.select(*SERIES, "date_start")
-    blocks = series_blocks(times, SERIES, ascending(["date_start"]), history=1, one_per="date_start")
+    blocks = series_blocks(times, SERIES, [F.asc("date_start")], history=1, one_per="date_start")
     steps = own_rows(blocks.withColumn("previous", F.lag("date_start").over(block_window(SERIES))))
 
     # Different steps must add up to the series' span, so even a dense series has few of them.

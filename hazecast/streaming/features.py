@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hazecast.functions.dates import period_start
 from hazecast.operators.grid import SERVING_GRID, WINDOW_STATISTICS, FeatureGrid
 from hazecast.operators.readings import latest_deliveries, measured_readings
 from hazecast.operators.skew import lookup
@@ -18,7 +17,7 @@ from hazecast.operators.summaries import (
 )
 from hazecast.schema import SERIES, schema_of
 from hazecast.sources.scratch import cut_lineage
-from hazecast.sources.stored_table import StoredTable
+from hazecast.sources.stored_table import StoredTable, by_hash, by_period
 from hazecast.streaming.base import BatchedTable
 
 _VALUES = ["valeur"]
@@ -48,8 +47,8 @@ class LiveFeatures(BatchedTable):
             valeur_recent=T.ArrayType(T.DoubleType()),
             **{f"valeur_decayed{span}": T.DoubleType() for span in grid.spans},
         )
-        by_time = period_start("date_start", period)
-        by_site = F.pmod(F.xxhash64("site_code"), F.lit(site_buckets))
+        by_time = by_period("date_start", period)
+        by_site = by_hash("site_code", site_buckets)
         self._grid = grid
         self._history = StoredTable(spark, f"{folder}/history", _HISTORY, by_time)
         self._summaries = StoredTable(spark, f"{folder}/summaries", summary, by_site)

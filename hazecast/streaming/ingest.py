@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hazecast.functions.dates import period_start
 from hazecast.operators.readings import accepted_readings
 from hazecast.schema import ACCEPTED_QUALITY, READINGS, TABLES
 from hazecast.sources import exports
-from hazecast.sources.stored_table import StoredTable
+from hazecast.sources.stored_table import StoredTable, by_period
 from hazecast.sources.tables import small_table
 from hazecast.streaming.base import BatchedTable, LiveTable
 
@@ -47,8 +46,8 @@ class ReadingIngest(BatchedTable):
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
         super().__init__(spark, folder)
-        partition = period_start("date_start", period)
-        self._table = StoredTable(spark, f"{folder}/readings", READINGS, partition)
+        layout = by_period("date_start", period)
+        self._table = StoredTable(spark, f"{folder}/readings", READINGS, layout)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         accepted = accepted_readings(batch)

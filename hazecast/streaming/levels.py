@@ -8,7 +8,7 @@ from hazecast.functions.dates import period_start
 from hazecast.functions.statistics import mean_exceeds
 from hazecast.operators.readings import measured_readings, with_threshold
 from hazecast.schema import POLLUTANTS, SERIES, schema_of
-from hazecast.sources.stored_table import StoredTable
+from hazecast.sources.stored_table import StoredTable, by_period
 from hazecast.streaming.base import BatchedTable
 
 _SITE_TIME = ("site_code", "date_start")
@@ -39,8 +39,8 @@ class LiveAlignment(BatchedTable):
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
         super().__init__(spark, folder)
-        partition = period_start("date_start", period)
-        self._table = StoredTable(spark, f"{folder}/aligned", _SIDE_BY_SIDE, partition)
+        layout = by_period("date_start", period)
+        self._table = StoredTable(spark, f"{folder}/aligned", _SIDE_BY_SIDE, layout)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         placed = {}
@@ -80,10 +80,10 @@ class LiveExceedances(BatchedTable):
         self, spark: SparkSession, folder: str, thresholds: DataFrame, period: str = "month"
     ):
         super().__init__(spark, folder)
-        partition = period_start("reading_day", period)
+        layout = by_period("reading_day", period)
         self._thresholds = thresholds
-        self._totals = StoredTable(spark, f"{folder}/totals", _DAY_TOTALS, partition)
-        self._alerts = StoredTable(spark, f"{folder}/alerts", _ALERTS, partition)
+        self._totals = StoredTable(spark, f"{folder}/totals", _DAY_TOTALS, layout)
+        self._alerts = StoredTable(spark, f"{folder}/alerts", _ALERTS, layout)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changes = measured_readings(batch).select(

@@ -12,7 +12,6 @@ from hazecast.plans import preparation_sql, serving_sql, streams_sql
 from hazecast.schema import POLLUTANTS
 from hazecast.sources.tables import table_path
 from hazecast.streaming.levels import LiveAlignment
-from hazecast.streaming.serving import LiveForecasts
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import write_table
 from tests.rows import column, reading
@@ -34,11 +33,11 @@ def test_the_stages_one_by_one_and_as_a_service(spark, command, tiny_dir, tmp_pa
     data, models, candidates = (tmp_path / name for name in ("data", "models", "candidates.json"))
     stump = {"kind": "boosting", "n_trees": 1, "max_depth": 1}
     candidates.write_text(json.dumps(dict.fromkeys(POLLUTANTS, [stump])))
-    recipe, causal = ["--causal", "--candidates", candidates], ["--features", "causal"]
+    recipe = ["--causal", "--candidates", candidates]
 
     assert json.loads(command("prepare", feed, data))["n_sites"] > 0
     assert "cv_r2" in command("train", feed, models, *recipe)
-    output = command("forecast", models, data, requests, tmp_path / "once", *causal)
+    output = command("forecast", models, data, requests, tmp_path / "once")
     forecasts = spark.read.parquet(f"{output}/forecasts")
     assert forecasts.where("status = 'ok'").count() > 0
     assert spark.read.parquet(f"{output}/sites").first().marker.startswith("Localité : ")
@@ -47,8 +46,8 @@ def test_the_stages_one_by_one_and_as_a_service(spark, command, tiny_dir, tmp_pa
     assert command("obsolete", models) == ""
     assert_same_rows(load_forecasts(spark, f"{tmp_path}/forecasts"), forecasts)
 
-    command("serve", models, data, requests, tmp_path / "live", *causal)
-    served = LiveForecasts.answers(spark, f"{tmp_path}/live").read()
+    command("serve", models, data, requests, tmp_path / "live")
+    served = spark.read.parquet(f"{tmp_path}/live/answers")
     assert_same_rows(served, forecasts.select(*served.columns))
 
 

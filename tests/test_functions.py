@@ -42,6 +42,13 @@ def test_only_real_times_in_the_export_format_are_parsed(spark):
     assert dict(texts.select("text", dates.parse_timestamp(F.col("text"))).collect()) == expected
 
 
+def test_times_in_another_format_are_parsed_without_a_zone(spark):
+    expected = {"30/03/2025 02:30": datetime(2025, 3, 30, 2, 30), "31/02/2025 00:00": None}
+    texts = small_table(spark, ({"text": text} for text in expected), "text string")
+    parsed = dates.parse_timestamp(F.col("text"), "dd/MM/yyyy HH:mm")
+    assert dict(texts.select("text", parsed).collect()) == expected
+
+
 def test_non_finite_numbers_become_null(spark):
     values = [1.5, -1e308, math.nan, math.inf, -math.inf, None]
     rows = small_table(spark, ({"x": x} for x in values), "x double")

@@ -4,9 +4,11 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hazecast.jobs.train import load_metrics
 from hazecast.jobs.workflow import Folders, run_workflow, workflow_summary
+from hazecast.models.forecasting import Forecaster
 from hazecast.models.settings import Boosting
 from hazecast.plans import features_sql, models, serving_sql, streams
 from hazecast.plans.common_sql import R2, RMSE, numbered, split
@@ -19,6 +21,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.faults import stopped_before_marking
 from tests.inbox import Inbox
 from tests.quick_models import QUICK_BOOSTING, QUICK_RECIPE, QUICK_SETTINGS
+from tests.rows import table
 
 
 @pytest.fixture(scope="module")
@@ -106,9 +109,9 @@ def test_the_search_and_the_backtest_report_their_folds(spark, tiny_dir):
 
 
 def test_importances_are_ranked_shares(spark, odd_dir):
-    table = models.feature_importances(spark, odd_dir, QUICK_SETTINGS).toPandas()
-    assert len(table) == 212
-    for pollutant, inputs in table.groupby("pollutant"):
+    shares = models.feature_importances(spark, odd_dir, QUICK_SETTINGS).toPandas()
+    assert len(shares) == 212
+    for pollutant, inputs in shares.groupby("pollutant"):
         ranked = inputs.sort_values(["importance", "input_no"], ascending=[False, True])
         assert ranked.importance_rank.tolist() == list(range(1, len(inputs) + 1))
         assert inputs.zero_filled.sum() == 7
@@ -175,15 +178,33 @@ def test_streamed_requests_get_the_batch_answers_once(spark, forecasts, odd_dir,
     assert_same_rows(whole, forecasts.select(*whole.columns))
 
     store = models.archive_models(spark, odd_dir, QUICK_SETTINGS)
-    live = LiveForecasts(spark, f"{tmp_path}/live", store.load(), read_thresholds(spark))
+    forecaster = Forecaster(store.load(), read_thresholds(spark))
+    live = LiveForecasts(spark, f"{tmp_path}/live", forecaster)
     live.publish_snapshot(store.archive)
     inbox = Inbox(spark, odd_dir, "forecast_requests", tmp_path / "inbox")
-    inbox.deliver(0, 1, 2)
-    with stopped_before_marking("/answers/v000002"):
-        live.catch_up(inbox.stream)
+    inbox.deliver(1)
+    live.catch_up(inbox.stream)
+    # As after a stop between writing a batch and recording it, Spark now sends that batch again.
+    for record in (tmp_path / "live/progress/commits").iterdir():
+        record.unlink()
+    inbox.deliver(0, 2)
     assert_same_rows(live.catch_up(inbox.stream), whole)
 
 
+def test_without_zero_filling_a_forecast_sees_what_training_saw(spark, tiny_dir):
+    store = models.archive_models(spark, tiny_dir, QUICK_SETTINGS)
+    fitted = store.load(["pm10"])
+    last = store.table().rows.where("site_code = 'S0000000'").orderBy(F.desc("row_no")).limit(1)
+    row = fitted["pm10"].predict(last).first()
+    history = store.archive.where("site_code = 'S0000000'").withColumn("site_name", F.lit("it"))
+    request = {"request_id": 1, "site_name": "it", "forecast_date": row.date_start.date()}
+
+    forecaster = Forecaster(fitted, read_thresholds(spark), zero_fill=False)
+    requests = table(spark, "forecast_requests", [request])
+    answer = forecaster.answer(requests, forecaster.snapshot(history)).first()
+    assert answer.predicted == pytest.approx(row.predicted)
+
+
 def test_a_stopped_workflow_resumes_and_ends_like_an_unbroken_one(spark, tiny_dir, tmp_path):
     folders = Folders(*(f"{tmp_path}/{name}" for name in ("data", "models", "forecasts")))
 

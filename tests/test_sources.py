@@ -14,7 +14,7 @@ from hazecast.schema import READINGS, MissingColumnsError
 from hazecast.sources import exports, files, versions
 from hazecast.sources.csv_files import read_csv, write_csv
 from hazecast.sources.scratch import fresh_folder
-from hazecast.sources.stored_table import StoredTable, obsolete_paths
+from hazecast.sources.stored_table import Partitioning, StoredTable, by_hash, obsolete_paths
 from hazecast.sources.tables import read_parquet, read_table, read_thresholds, small_table
 from tests.comparison import assert_same_rows
 from tests.faults import stopped_before_marking
@@ -121,8 +121,9 @@ def test_a_fingerprint_changes_with_the_files(spark, tmp_path):
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     def reopened():
-        return StoredTable(spark, str(tmp_path), spark.range(1).schema, F.col("id") % 3)
+        return StoredTable(spark, str(tmp_path), spark.range(1).schema, thirds)
 
+    thirds = Partitioning("thirds", F.col("id") % 3)
     changes = spark.range(8).where("id IN (1, 2, 5, 7)")
     reopened().append(spark.range(6), batch=0)
     reopened().append(spark.range(6), batch=0)
@@ -134,13 +135,16 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert [Path(path).name for path in obsolete] == ["part=1", "part=2"]
 
 
-def test_a_second_writer_is_refused_rather_than_overwritten(spark, tmp_path):
-    first, second = (
-        StoredTable(spark, str(tmp_path), spark.range(1).schema, F.lit(0)) for _ in range(2)
-    )
+def test_a_second_writer_or_another_partitioning_is_refused(spark, tmp_path):
+    def opened(n_buckets):
+        return StoredTable(spark, str(tmp_path), spark.range(1).schema, by_hash("id", n_buckets))
+
+    first, second = opened(2), opened(2)
     first.append(spark.range(2))
     with pytest.raises(RuntimeError, match="another job"):
         second.append(spark.range(5))
+    with pytest.raises(ValueError, match="partitioned by 2 buckets"):
+        opened(3).append(spark.range(5))
     first.append(spark.range(1))
     assert column(first.read(), "id", "id") == [0, 0, 1]
 
