@@ -16,8 +16,6 @@ TUNING = {
     # Batches repeat the same wide plans. These two let them share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Boosting submits thousands of small stages, and each one allocates a whole block.
-    "spark.broadcast.blockSize": "256k",
 }
 
 
