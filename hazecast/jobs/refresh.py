@@ -77,7 +77,7 @@ class ObservationStore:
     def _take_in(self, readings: DataFrame, until: str) -> None:
         arrived = _received_after(self._readings.last_batch) & ~_received_after(until)
         accepted = accepted_readings(readings.where(arrived), keep=["received_at"])
-        self._readings.append(accepted, until)
+        self._readings.merge(accepted, until)
 
         periods = self._readings.written_since(self._aligned.last_batch)
         self._aligned.replace(periods, align_pollutants(self._readings.read(periods)), until)

@@ -11,40 +11,40 @@ from hazecast.sources.stored_table import StoredTable, by_period
 
 _KEY = ("pollutant", "site_code", "date_start")
 _VALUES = ("valeur", "code_quality", "unit_measure")
-_STORED = schema_of(*_KEY, *_VALUES, "revision_id", "revised_at", "withdrawn")
+_STORED = schema_of(*_KEY, *_VALUES, "received_at", "revision_id", "revised_at", "withdrawn")
 _INITIAL_LOAD = 0
 
 
 class CurrentReadings:
     """One reading per pollutant, site code and time, partitioned by ``period`` of that time.
 
-    Each row remembers the revision that made it, and a withdrawn key stays behind as a hidden
-    row. An older revision therefore loses whenever it arrives, and the table does not depend on
-    how revisions are batched, ordered or repeated.
+    Each row remembers the delivery or revision that made it, and a withdrawn key stays behind as
+    a hidden row. An older revision therefore loses whenever it arrives, and the table does not
+    depend on how revisions are batched, ordered or repeated.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
-        self._table = StoredTable(spark, folder, _STORED, by_period("date_start", period))
+        self._table = StoredTable(spark, folder, _STORED, by_period("date_start", period), _winners)
 
     def load(self, readings: DataFrame) -> None:
         """Write the initial table from the raw feed. Once that is done, this does nothing."""
-        clean = readings.withColumn("valeur", finite_or_null("valeur"))
-        precedence = [
-            F.desc("received_at"),
-            F.desc_nulls_last("valeur"),
-            *ascending(["code_quality", "unit_measure"]),
-        ]
-        self._table.append(first_rows(clean, _KEY, precedence, 1).to(_STORED), _INITIAL_LOAD)
+        self._table.merge(_as_stored(readings), _INITIAL_LOAD)
 
     def revise(self, revisions: DataFrame) -> None:
-        """Merge a batch of revisions, rewriting only the periods that it touches."""
-        if not self._table.has_applied(_INITIAL_LOAD):
-            raise RuntimeError("load the readings before revising them")
-        changes = revisions.withColumn("valeur", finite_or_null("valeur"))
-        precedence = [F.desc_nulls_last("revised_at"), F.desc("revision_id")]
-        self._table.upsert(changes, _KEY, lambda rows: first_rows(rows, _KEY, precedence, 1))
+        """Merge a batch of corrections, backfills and withdrawals."""
+        self._table.merge(_as_stored(revisions))
 
     def read(self) -> DataFrame:
         """The current readings; ``revision_id`` is null where none was ever revised."""
         current = self._table.read().where("withdrawn IS NOT TRUE")
         return current.select(*_KEY, *_VALUES, "revision_id")
+
+
+def _as_stored(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("valeur", finite_or_null("valeur")).to(_STORED)
+
+
+def _winners(rows: DataFrame) -> DataFrame:
+    """Per key the latest revision or, without any, the latest delivery. Nulls always lose."""
+    greatest = map(F.desc_nulls_last, ("revised_at", "revision_id", "received_at", "valeur"))
+    return first_rows(rows, _KEY, [*greatest, *ascending(["code_quality", "unit_measure"])], 1)

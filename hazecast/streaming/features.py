@@ -50,12 +50,14 @@ class LiveFeatures(BatchedTable):
         by_time = by_period("date_start", period)
         by_site = by_hash("site_code", site_buckets)
         self._grid = grid
-        self._history = StoredTable(spark, f"{folder}/history", _HISTORY, by_time)
+        self._history = StoredTable(
+            spark, f"{folder}/history", _HISTORY, by_time, latest_deliveries
+        )
         self._summaries = StoredTable(spark, f"{folder}/summaries", summary, by_site)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = cut_lineage(latest_deliveries(measured_readings(batch)))
-        self._history.upsert(arrived, [*SERIES, "date_start"], latest_deliveries, batch_id)
+        self._history.merge(arrived, batch_id)
         if not self._summaries.has_applied(batch_id):
             buckets = self._summaries.partitions_of(arrived)
             advanced = self._advance(self._summaries.read(buckets), arrived)
@@ -77,8 +79,8 @@ class LiveFeatures(BatchedTable):
         parts = [unchanged, begun, extended]
         disturbed = series.where("since <= date_start").select(*SERIES)
         if not disturbed.isEmpty():
-            history = lookup(self._history.read(), disturbed, SERIES, "left_semi")
-            parts.append(self._summarise(history))
+            history = lookup(self._history.read_unreduced(), disturbed, SERIES, "left_semi")
+            parts.append(self._summarise(latest_deliveries(history)))
         return reduce(DataFrame.union, (part.select(*stored.columns) for part in parts))
 
     def _summarise(self, readings: DataFrame) -> DataFrame:

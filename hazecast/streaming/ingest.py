@@ -47,13 +47,10 @@ class ReadingIngest(BatchedTable):
     def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
         super().__init__(spark, folder)
         layout = by_period("date_start", period)
-        self._table = StoredTable(spark, f"{folder}/readings", READINGS, layout)
+        self._table = StoredTable(spark, f"{folder}/readings", READINGS, layout, DataFrame.distinct)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        accepted = accepted_readings(batch)
-        periods = () if self._table.is_empty else self._table.partitions_of(accepted)
-        unseen = accepted.distinct().subtract(self._table.read(periods))
-        self._table.append(unseen, batch_id)
+        self._table.merge(accepted_readings(batch), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()

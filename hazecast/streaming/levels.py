@@ -12,7 +12,7 @@ from hazecast.sources.stored_table import StoredTable, by_period
 from hazecast.streaming.base import BatchedTable
 
 _SITE_TIME = ("site_code", "date_start")
-_SIDE_BY_SIDE = schema_of(
+_ALIGNED = schema_of(
     *_SITE_TIME,
     *POLLUTANTS,
     **{f"{pollutant}_received_at": T.TimestampNTZType() for pollutant in POLLUTANTS},
@@ -40,7 +40,7 @@ class LiveAlignment(BatchedTable):
     def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
         super().__init__(spark, folder)
         layout = by_period("date_start", period)
-        self._table = StoredTable(spark, f"{folder}/aligned", _SIDE_BY_SIDE, layout)
+        self._table = StoredTable(spark, f"{folder}/aligned", _ALIGNED, layout, _latest_of_each)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         placed = {}
@@ -49,7 +49,7 @@ class LiveAlignment(BatchedTable):
             placed[pollutant] = F.when(matches, F.col("valeur"))
             placed[f"{pollutant}_received_at"] = F.when(matches, F.col("received_at"))
         readings = measured_readings(batch).where(F.col("pollutant").isin(*POLLUTANTS))
-        self._table.upsert(readings.withColumns(placed), _SITE_TIME, _latest_of_each, batch_id)
+        self._table.merge(readings.withColumns(placed), batch_id)
 
     def read(self) -> DataFrame:
         present = sum(F.col(pollutant).isNotNull().cast("int") for pollutant in POLLUTANTS)
@@ -82,7 +82,7 @@ class LiveExceedances(BatchedTable):
         super().__init__(spark, folder)
         layout = by_period("reading_day", period)
         self._thresholds = thresholds
-        self._totals = StoredTable(spark, f"{folder}/totals", _DAY_TOTALS, layout)
+        self._totals = StoredTable(spark, f"{folder}/totals", _DAY_TOTALS, layout, _add_up)
         self._alerts = StoredTable(spark, f"{folder}/alerts", _ALERTS, layout)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -93,7 +93,7 @@ class LiveExceedances(BatchedTable):
             F.col("valeur").alias("total"),
             F.col("valeur").alias("day_max"),
         )
-        self._totals.upsert(changes, _DAY, _add_up, batch_id)
+        self._totals.merge(changes, batch_id)
 
         periods = self._totals.written_since(self._alerts.last_batch)
         days = with_threshold(self._totals.read(periods), self._thresholds)

@@ -1,6 +1,5 @@
 """Jobs that change stored output: reruns, revisions and refreshes, with stops in between."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from hazecast.jobs.prepare import load_observations, run_preparation
@@ -38,16 +37,13 @@ def test_revisions_may_be_batched_reordered_repeated_and_stopped(spark, odd_dir,
 
     readings = read_table(spark, odd_dir, "readings")
     revisions = read_table(spark, odd_dir, "reading_revisions")
-    with pytest.raises(RuntimeError, match="load the readings"):
-        reopened().revise(revisions)
-
     reopened().load(readings)
     before = reopened().read().toArrow()
     with stopped_before_marking(str(tmp_path)):
         reopened().revise(revisions)
     assert_same_rows(reopened().read(), before)
 
-    for remainder in (2, 0, 1, 2):
+    for remainder in (2, 0, 2, 2, 1, 0):
         reopened().revise(revisions.where(F.col("revision_id") % 3 == remainder))
     reopened().load(readings)
     assert_same_rows(reopened().read(), run_sql(preparation_sql.REVISED_READINGS, odd_dir))

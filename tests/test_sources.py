@@ -1,7 +1,7 @@
 """Reading and writing: CSV, export folders, versioned folders and stored tables."""
 
+import shutil
 from datetime import datetime
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -119,20 +119,30 @@ def test_a_fingerprint_changes_with_the_files(spark, tmp_path):
     assert files.fingerprint(spark, str(tmp_path)) != before
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def test_merges_add_up_once_each_and_rewrite_few_layers(spark, tmp_path):
+    def ones(*ids):
+        return small_table(spark, ({"id": key, "n": 1} for key in ids), "id long, n long")
+
     def reopened():
-        return StoredTable(spark, str(tmp_path), spark.range(1).schema, thirds)
+        halves = Partitioning("halves", F.col("id") % 2)
+        return StoredTable(spark, str(tmp_path), ones().schema, halves, add_up)
+
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    reopened().merge(ones(0, 1, 2), batch=0)
+    for batch in (1, 2, 3, 3, 4, 5, 6, 2):
+        reopened().merge(ones(2), batch)
+    assert sorted(reopened().read().collect()) == [(0, 1), (1, 1), (2, 7)]
+    layers = versions.current(spark, str(tmp_path)).details["layers"]
+    sizes = [(layer["part"], layer["n_batches"]) for layer in layers]
+    assert sizes == [("1", 1), ("0", 4), ("0", 2), ("0", 1)]
 
-    thirds = Partitioning("thirds", F.col("id") % 3)
-    changes = spark.range(8).where("id IN (1, 2, 5, 7)")
-    reopened().append(spark.range(6), batch=0)
-    reopened().append(spark.range(6), batch=0)
-    reopened().upsert(changes, ["id"], lambda rows: rows.where("id = 7"), batch=1)
-    assert column(reopened().read(), "id", "id") == [0, 3, 4, 7]
-    rewritten = Path(versions.current(spark, str(tmp_path)).path("rows"))
-    assert [part.name for part in rewritten.glob("part=*")] == ["part=1"]
-    obsolete = obsolete_paths(spark, str(tmp_path))
-    assert [Path(path).name for path in obsolete] == ["part=1", "part=2"]
+    reopened().replace(["0"], ones(), batch=7)
+    for path in obsolete_paths(spark, str(tmp_path)):
+        shutil.rmtree(path)
+    assert reopened().read().collect() == [(1, 1)]
+    assert [part.name for part in tmp_path.glob("*/rows/part=*")] == ["part=1"]
 
 
 def test_a_second_writer_or_another_partitioning_is_refused(spark, tmp_path):
@@ -140,12 +150,12 @@ def test_a_second_writer_or_another_partitioning_is_refused(spark, tmp_path):
         return StoredTable(spark, str(tmp_path), spark.range(1).schema, by_hash("id", n_buckets))
 
     first, second = opened(2), opened(2)
-    first.append(spark.range(2))
+    first.merge(spark.range(2))
     with pytest.raises(RuntimeError, match="another job"):
-        second.append(spark.range(5))
+        second.merge(spark.range(5))
     with pytest.raises(ValueError, match="partitioned by 2 buckets"):
-        opened(3).append(spark.range(5))
-    first.append(spark.range(1))
+        opened(3).merge(spark.range(5))
+    first.merge(spark.range(1))
     assert column(first.read(), "id", "id") == [0, 0, 1]
 
 
