@@ -88,6 +88,8 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError("the keys must have the same types on both sides, in order to hash alike")
     if hot is None:
         hot = find_hot_keys(rows, keys)
     if not hot:

@@ -8,8 +8,9 @@ from hazecast.functions.wording import concentration
 from hazecast.models.forecasting import with_advisories
 from hazecast.reports import accuracy
 from hazecast.reports.accuracy import RUN
+from hazecast.sources import versions
 from hazecast.sources.csv_files import read_csv, write_csv
-from hazecast.sources.scratch import output_folder
+from hazecast.sources.scratch import fresh_folder
 from hazecast.sources.tables import read_table
 
 
@@ -31,10 +32,10 @@ def prediction_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each run's scores per pollutant as a CSV metrics table, and return that table."""
-    folder = output_folder(spark, output, "metrics")
     scores = accuracy.scores(_log(spark, data_dir))
-    write_csv(scores, folder)
-    return read_csv(spark, folder, scores.schema)
+    with versions.publish(spark, output or fresh_folder(spark, "scores")) as version:
+        write_csv(scores, version.path("metrics"))
+    return read_csv(spark, version.path("metrics"), scores.schema)
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:

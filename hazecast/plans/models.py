@@ -29,7 +29,7 @@ from hazecast.reports.accuracy import verify_forecasts
 from hazecast.schema import POLLUTANTS
 from hazecast.sources import files
 from hazecast.sources.feed import Feed
-from hazecast.sources.scratch import application_folder, fresh_folder, output_folder
+from hazecast.sources.scratch import application_folder, fresh_folder
 from hazecast.sources.tables import read_table, small_table, table_path
 
 SettingsByPollutant = Mapping[str, Settings]
@@ -129,7 +129,7 @@ def grid_search_boosted(
     table = archive_models(spark, data_dir).table()
     search = validation.grid_search(table.examples(pollutant, candidates[0]), candidates)
     test_r2 = search.model.predict(table.holdout).agg(r2(pollutant)).first()[0]
-    folder = output_folder(spark, output, f"tuned-{pollutant}")
+    folder = output or fresh_folder(spark, f"tuned-{pollutant}")
     save_models(spark, {pollutant: search.model}, folder, cv_r2=search.best.cv_r2, test_r2=test_r2)
     records = (
         {

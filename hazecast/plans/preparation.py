@@ -12,9 +12,9 @@ from hazecast.operators.observations import count_by_site
 from hazecast.operators.readings import accepted_readings
 from hazecast.reports import feed
 from hazecast.schema import KEYS
-from hazecast.sources import csv_files, exports
+from hazecast.sources import csv_files, exports, versions
 from hazecast.sources.feed import Feed
-from hazecast.sources.scratch import cut_lineage, output_folder
+from hazecast.sources.scratch import cut_lineage, fresh_folder
 from hazecast.sources.tables import read_table, table_path
 
 
@@ -49,7 +49,7 @@ def prepare_observations_from_files(
 
 
 def _prepare(spark: SparkSession, source: Feed, output: str | None) -> DataFrame:
-    folder = output_folder(spark, output, "observations")
+    folder = output or fresh_folder(spark, "observations")
     run_preparation(spark, source, folder)
     return load_observations(spark, folder)
 
@@ -60,7 +60,8 @@ def _export_feed(data_dir: str) -> Feed:
 
 def read_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The well-formed lines of the raw exports as typed readings; the others are quarantined."""
-    return _export_feed(data_dir).read(spark, output_folder(spark, output, "quarantine"))
+    with versions.publish(spark, output or fresh_folder(spark, "exports")) as version:
+        return _export_feed(data_dir).read(spark, version.path("quarantine"))
 
 
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def impute_from_training_rows(
     aligned = cut_lineage(align_pollutants(spark, data_dir))
     marked = imputation.mark_training_period(aligned)
     means = imputation.fit_means(marked.where("is_train"))
-    imputation.save_means(spark, means, output_folder(spark, output, "fill-values"))
+    imputation.save_means(spark, means, output or fresh_folder(spark, "fill-values"))
     return imputation.fill_gaps(marked, means)
 
 
@@ -101,10 +102,10 @@ def observations_csv_round_trip(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The archive after a hand-over between stages: written as CSV and read back."""
-    folder = output_folder(spark, output, "handover")
     archive = read_table(spark, data_dir, "observation_archive")
-    csv_files.write_observations(with_calendar(archive), folder)
-    return csv_files.read_observations(spark, folder)
+    with versions.publish(spark, output or fresh_folder(spark, "handover")) as version:
+        csv_files.write_observations(with_calendar(archive), version.path("observations"))
+    return csv_files.read_observations(spark, version.path("observations"))
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def upsert_reading_revisions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the current readings, merge all revisions into them, and return what is left."""
-    table = CurrentReadings(spark, output_folder(spark, output, "current-readings"))
+    table = CurrentReadings(spark, output or fresh_folder(spark, "current-readings"))
     table.load(read_table(spark, data_dir, "readings"))
     table.revise(read_table(spark, data_dir, "reading_revisions"))
     return table.read()
@@ -131,6 +132,6 @@ def refresh_observations(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Feed an observation store quarter by quarter of arrival, and describe it after each."""
-    store = ObservationStore(spark, output_folder(spark, output, "observation-store"))
+    store = ObservationStore(spark, output or fresh_folder(spark, "observation-store"))
     store.refresh(read_table(spark, data_dir, "readings"))
     return store.history()

@@ -9,7 +9,8 @@ from hazecast.operators.grid import SERVING_GRID
 from hazecast.operators.reshape import conform_features
 from hazecast.reports.training_data import serving_gaps
 from hazecast.schema import POLLUTANTS
-from hazecast.sources.scratch import cut_lineage, output_folder
+from hazecast.sources import versions
+from hazecast.sources.scratch import cut_lineage, fresh_folder
 from hazecast.sources.tables import read_table
 
 
@@ -28,12 +29,12 @@ def site_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_site_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The archive's site names and codes as dense ids, and decoded again from stored mappings."""
-    folder = output_folder(spark, output, "labels")
     rows = _archive(spark, data_dir).select("date_start", "site_name", "site_code")
-    mappings = [
-        labels.store_labels(rows, column, f"{folder}/{column}")
-        for column in ("site_name", "site_code")
-    ]
+    with versions.publish(spark, output or fresh_folder(spark, "labels")) as version:
+        mappings = [
+            labels.store_labels(rows, column, version.path(column))
+            for column in ("site_name", "site_code")
+        ]
     decoded = labels.decode_labels(cut_lineage(labels.encode_labels(rows, mappings)), mappings)
     return decoded.select("date_start", "site_name_id", "site_code_id", "site_name", "site_code")
 

@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 # None of these changes a result; the library runs on any session.
 TUNING = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Long-running streams would otherwise pile up intermediate results.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down building wide plans.

@@ -1,14 +1,11 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder to outlive executors."""
 
-import logging
 import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,10 +37,3 @@ def application_folder(spark: SparkSession, name: str) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A folder that nothing has used before."""
     return application_folder(spark, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def output_folder(spark: SparkSession, chosen: str | None, name: str) -> str:
-    """The folder that the caller has ``chosen``, or else a fresh one, whose location is logged."""
-    folder = chosen or fresh_folder(spark, name)
-    log.info("%s: %s", name, folder)
-    return folder

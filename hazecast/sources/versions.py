@@ -6,6 +6,7 @@ output for every reader, a stopped run leaves it in place, and nothing is ever d
 """
 
 import json
+import logging
 import re
 import secrets
 from collections.abc import Iterator
@@ -17,6 +18,8 @@ from pyspark.sql import SparkSession
 
 from hazecast.sources import files
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_FINISHED.json"
 _NAME = re.compile(r"v([0-9]+)-[0-9a-f]+")
 
@@ -69,6 +72,7 @@ def publish(spark: SparkSession, root: str, **details: Any) -> Iterator[Version]
     version = Version(root, f"v{number:06d}-{secrets.token_hex(3)}", details)
     yield version
     files.create_text(spark, version.path(_MARKER), json.dumps(version.details, indent=1))
+    log.info("published %s", version.path())
 
 
 def record(spark: SparkSession, root: str, **details: Any) -> Version:

@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from hazecast.operators.skew import MIN_HOT_ROWS_SETTING
 from hazecast.session import build_session
 from tests.odd_tables import write_odd_tables
+from tests.plan_checks import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -64,10 +64,9 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small data take the paths of large data: split keys, many tasks, no broadcasts."""
-    configure(MIN_HOT_ROWS_SETTING, 3)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    """Make small data take the paths of large data for the length of one test."""
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture(params=["small", "large"])

@@ -1,4 +1,4 @@
-"""Reading physical plans."""
+"""Provoking and reading the physical plans of large data."""
 
 import contextlib
 import io
@@ -6,6 +6,15 @@ import re
 
 from pyspark.sql import DataFrame
 
+from hazecast.operators.skew import MIN_HOT_ROWS_SETTING
+
+# Small data takes the paths of large data with these: split keys, many tasks, no broadcasts.
+AS_IF_LARGE = {
+    MIN_HOT_ROWS_SETTING: 3,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 _FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 

@@ -48,6 +48,12 @@ def test_missing_and_non_finite_keys_match(spark):
     assert aligned(spark, records).select("latitude", "no2", "o3").collect() == [(None, 2.0, 1.0)]
 
 
+def test_the_two_zeros_are_one_key(spark, either_size):
+    records = [reading("o3", 1.0, longitude=zero) for zero in (0.0, -0.0) * 5]
+    rows = aligned(spark, [*records, reading("no2", 2.0, longitude=-0.0)])
+    assert rows.select("no2", "o3").collect() == [(2.0, 1.0)] * 10
+
+
 def test_units_separate_rows_only_while_they_are_a_key(spark):
     records = [reading("co", 1.0, unit_measure="mg/m³"), reading("no2", 2.0)]
     assert aligned(spark, records).count() == 2

@@ -59,6 +59,11 @@ def test_lookup_spreads_the_hot_key(spark, skewed):
     assert largest_share(lookup(skewed, table, ["key"])) < 1 / 4
 
 
+def test_keys_that_would_hash_differently_are_refused(spark, skewed):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(skewed, spark.range(3).selectExpr("int(id) AS key"), ["key"])
+
+
 def test_a_table_is_broadcast_only_if_it_proves_small(spark, skewed):
     small, large = (spark.range(n).toDF("key") for n in (100, 50_000))
     assert "BroadcastHashJoin" in plan_of(lookup_small(skewed, small, ["key"]))
