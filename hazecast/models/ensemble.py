@@ -4,13 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.concurrency import map_concurrently
-from hazecast.models.inputs import Manifest
+from hazecast.models.inputs import Manifest, input_vector
 from hazecast.models.settings import LABEL, VECTOR, Settings
 from hazecast.models.training_table import Examples
 from hazecast.operators.grid import FeatureGrid
@@ -34,8 +33,7 @@ class Ensemble:
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the input vector. Inputs are taken by name, and a missing one is an error."""
         require_columns(rows, self.inputs, f"the input of the {self.pollutant} model")
-        assembler = VectorAssembler(inputCols=list(self.inputs), outputCol=VECTOR)
-        return assembler.setHandleInvalid("keep").transform(rows)
+        return rows.withColumn(VECTOR, input_vector(self.inputs))
 
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """Add the unclipped prediction, which is null where an input is null."""

@@ -4,10 +4,10 @@ import math
 from dataclasses import asdict, dataclass
 from threading import BoundedSemaphore
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hazecast.models.inputs import model_inputs
+from hazecast.models.inputs import input_vector, model_inputs
 from hazecast.models.settings import LABEL, VECTOR, Settings
 from hazecast.operators.features import split_feature_matrix
 from hazecast.operators.grid import TRAINING_GRID, FeatureGrid
@@ -63,12 +63,12 @@ class TrainingTable:
         if self.n_train < self.n_folds:
             raise ValueError(f"{self.n_train} training rows are too few for {self.n_folds} folds")
         inputs = model_inputs(pollutant, self.grid)
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol=VECTOR)
+        label, vector = F.col(pollutant).alias(LABEL), input_vector(inputs).alias(VECTOR)
         rows = cut_lineage(
-            assembler.transform(self.rows.where("split = 'train'"))
+            self.rows.where("split = 'train'")
             .repartition(self._n_tasks(settings), "row_no")
             .sortWithinPartitions("row_no")
-            .selectExpr("fold", "date_start", f"{pollutant} AS {LABEL}", VECTOR)
+            .select("fold", "date_start", label, vector)
         )
         return Examples(pollutant, self.grid, inputs, rows, self.n_folds, self.fit_slots)
 
@@ -89,7 +89,9 @@ def store_training_table(
     split = split_observations(observations, grid.warmup, rule)
     sizes = {"n_train": split.n_train, "n_test": split.n_test, "n_folds": rule.n_folds}
     with versions.publish(spark, folder, grid=asdict(grid), sizes=sizes) as version:
-        split_feature_matrix(split, grid).write.parquet(version.path("rows"))
+        # Dictionaries gain little on computed numbers, and double the cost of writing them.
+        writer = split_feature_matrix(split, grid).write.option("parquet.enable.dictionary", False)
+        writer.parquet(version.path("rows"))
     return load_training_table(spark, folder)
 
 
