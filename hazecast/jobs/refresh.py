@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hazecast.functions.dates import period_start, timestamp_literal
 from hazecast.operators.alignment import align_pollutants
-from hazecast.operators.imputation import fit_means
+from hazecast.operators.imputation import fit_means, mean_of_totals, partial_totals
 from hazecast.operators.observations import complete_observations
 from hazecast.operators.readings import accepted_readings
 from hazecast.schema import POLLUTANTS, READING_COLUMNS, ROW_ORDER, schema_of
@@ -15,6 +16,13 @@ from hazecast.sources import versions
 from hazecast.sources.stored_table import StoredTable, by_period
 from hazecast.sources.tables import small_table
 
+_TOTALS = schema_of(
+    "date_start",
+    "site_code",
+    n_rows=T.LongType(),
+    **{f"n_{pollutant}": T.LongType() for pollutant in POLLUTANTS},
+    **{f"sum_{pollutant}": T.DoubleType() for pollutant in POLLUTANTS},
+)
 _HISTORY = "batch_start date, n_received long, n_observations long, n_sites long, " + ", ".join(
     f"mean_{pollutant} double" for pollutant in POLLUTANTS
 )
@@ -23,12 +31,14 @@ _HISTORY = "batch_start date, n_received long, n_observations long, n_sites long
 class ObservationStore:
     """Observations that equal a full preparation of all readings received so far.
 
-    A batch passes through three parts of the store, each of which remembers the last arrival time
+    A batch passes through four parts of the store, each of which remembers the last arrival time
     it has taken in, so a stopped refresh goes on where it was:
 
     - ``readings`` keeps what was accepted, which late readings must be combined with.
     - ``aligned`` keeps the observations with their gaps. Only the ``period`` partitions for which
       readings arrived are aligned again.
+    - ``totals`` keeps counts and sums per period and site, from which the means follow without
+      reading the observations of other periods.
     - ``batches`` records the finished batches with their means. Gaps are filled on reading, or
       else every change of a mean would rewrite the whole table.
     """
@@ -39,6 +49,8 @@ class ObservationStore:
         self._spark = spark
         self._readings = StoredTable(spark, f"{folder}/readings", arrived, layout)
         self._aligned = StoredTable(spark, f"{folder}/aligned", schema_of(*ROW_ORDER), layout)
+        self._totals = StoredTable(spark, f"{folder}/totals", _TOTALS, layout)
+        self._period_start = layout.column.cast("timestamp_ntz").alias("date_start")
         self._ledger = f"{folder}/batches"
 
     def refresh(self, readings: DataFrame, batch_period: str = "quarter") -> None:
@@ -82,11 +94,15 @@ class ObservationStore:
         periods = self._readings.written_since(self._aligned.last_batch)
         self._aligned.replace(periods, align_pollutants(self._readings.read(periods)), until)
 
+        periods = self._aligned.written_since(self._totals.last_batch)
+        groups = self._aligned.read(periods).groupBy(self._period_start, "site_code")
+        self._totals.replace(periods, groups.agg(*partial_totals()), until)
+
     def _describe(self) -> dict:
-        summary = self._aligned.read().agg(
-            F.count("*").alias("n_observations"),
+        summary = self._totals.read().agg(
+            F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_observations"),
             F.count_distinct("site_code").alias("n_sites"),
-            *(F.avg(pollutant).alias(f"mean_{pollutant}") for pollutant in POLLUTANTS),
+            *(mean_of_totals(pollutant).alias(f"mean_{pollutant}") for pollutant in POLLUTANTS),
         )
         return summary.first().asDict()
 

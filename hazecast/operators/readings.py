@@ -51,11 +51,7 @@ def reading_blocks(measured: DataFrame, history: int) -> DataFrame:
     return series_blocks(rows, SERIES, order, history, one_per="date_start")
 
 
-def with_threshold(rows: DataFrame, thresholds: DataFrame, unit: bool = False) -> DataFrame:
-    """Add the ``threshold`` of each row's pollutant, and drop pollutants that have none.
-
-    With ``unit``, the threshold's ``unit_measure`` is added too.
-    """
-    added = ["threshold", "unit_measure"] if unit else ["threshold"]
-    joined = lookup_small(rows, thresholds.select("pollutant", *added), ["pollutant"])
-    return joined.select(*rows.columns, *added)
+def with_threshold(rows: DataFrame, thresholds: DataFrame, *also: str) -> DataFrame:
+    """Add each pollutant's ``threshold`` and its columns ``also``; drop pollutants without one."""
+    joined = lookup_small(rows, thresholds.select("pollutant", "threshold", *also), ["pollutant"])
+    return joined.select(*rows.columns, "threshold", *also)

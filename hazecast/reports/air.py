@@ -26,7 +26,7 @@ def latest_means(observations: DataFrame, thresholds: DataFrame, n_rows: int = 7
         F.max("date_start").alias("latest_at"), *(F.avg(p).alias(p) for p in POLLUTANTS)
     )
     means = sites.unpivot(["site_code", "latest_at"], list(POLLUTANTS), "pollutant", mean)
-    limited = with_threshold(means.select(*SERIES, "latest_at", mean), thresholds, unit=True)
+    limited = with_threshold(means.select(*SERIES, "latest_at", mean), thresholds, "unit_measure")
     return limited.withColumn("exceeded", mean_exceeds(mean))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.dates import period_start, seconds_between
 from hazecast.functions.statistics import finite_or_null
 from hazecast.operators.alignment import key_multiplicities
+from hazecast.operators.imputation import mean_of_totals, partial_totals
 from hazecast.operators.reshape import stack_pollutants
 from hazecast.operators.series import block_window, own_rows, series_blocks
 from hazecast.operators.skew import lookup
@@ -47,13 +48,8 @@ def repeated_keys(accepted: DataFrame) -> DataFrame:
 
 def imputed_shares(aligned: DataFrame) -> DataFrame:
     """Per site and pollutant: how much of its series is the network mean, and the effect of it."""
-    measured = [F.count(p).alias(f"n_{p}") for p in POLLUTANTS]
-    totals = [F.sum(p).alias(f"sum_{p}") for p in POLLUTANTS]
-    sites = cut_lineage(
-        aligned.groupBy("site_code").agg(F.count("*").alias("n_rows"), *measured, *totals)
-    )
-    means = sites.selectExpr(*(f"try_divide(sum(sum_{p}), sum(n_{p})) {p}" for p in POLLUTANTS))
-    fill_values = means.first()
+    sites = cut_lineage(aligned.groupBy("site_code").agg(*partial_totals()))
+    fill_values = sites.agg(*(mean_of_totals(p).alias(p) for p in POLLUTANTS)).first()
 
     def describe(pollutant: str) -> dict[str, Column]:
         n_rows, total = F.col("n_rows"), F.col(f"sum_{pollutant}")

@@ -42,7 +42,10 @@ class ExportIngest(LiveTable):
 
 
 class ReadingIngest(BatchedTable):
-    """The accepted readings of the five pollutants, each stored once however often it is sent."""
+    """The accepted readings of the five pollutants, each held once however often it is sent.
+
+    A repeat from a later batch is never read, and leaves the files when its layer is folded.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
         super().__init__(spark, folder)

@@ -59,7 +59,7 @@ def test_a_refresh_that_is_stopped_at_every_step_equals_a_full_preparation(
     early = readings.where("received_at < TIMESTAMP_NTZ '2025-03-31 00:00:00'")
     with stopped_before_marking("/aligned/"):
         reopened().refresh(early, "year")
-    for step in ("/readings/", "/batches/"):
+    for step in ("/readings/", "/totals/", "/batches/"):
         with stopped_before_marking(step):
             reopened().refresh(readings, "year")
     reopened().refresh(readings, "year")
