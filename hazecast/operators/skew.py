@@ -56,19 +56,28 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    weight: Column | str | None = None,
+    min_rows: int | None = None,
+) -> HotKeys:
     """Find the keys that hold more than a shuffle partition's fair share of ``rows``.
 
     This scans the key columns once. Rows are counted per hash bucket rather than per key, so what
     is shuffled and collected depends on the number of partitions, not on the data.
+
+    Each row stands for ``weight`` rows, by default one. ``min_rows`` lowers the size from which a
+    key is worth splitting, for rows that are heavier than readings.
     """
     spark = rows.sparkSession
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(_MIN_BUCKETS, _BUCKETS_PER_TASK * n_tasks)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    size = F.count("*") if weight is None else F.sum(weight)
+    sizes = dict(rows.groupBy(bucket).agg(size).collect())
     fair_share = math.ceil(_BUCKETS_PER_TASK * sum(sizes.values()) / n_buckets)
-    row_limit = max(min_hot_rows(spark), fair_share)
+    row_limit = max(min(min_hot_rows(spark), min_rows or math.inf), fair_share)
     crowded = {number: size for number, size in sorted(sizes.items()) if size > row_limit}
     return HotKeys(bucket, row_limit, crowded)
 

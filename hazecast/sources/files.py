@@ -32,11 +32,16 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all. It must not exist yet."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. It must not exist yet."""
     system, location = _locate(spark, path)
     draft = location.suffix(".draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):

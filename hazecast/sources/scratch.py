@@ -29,6 +29,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, name: str = "rows") -> DataFrame:
+    """Like ``cut_lineage``, but as Parquet, so that each later use reads only its own columns."""
+    folder = fresh_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def application_folder(spark: SparkSession, name: str) -> str:
     """A folder that every call with this ``name`` shares while the application lives."""
     return f"{_shared_folder(spark)}/hazecast/{spark.sparkContext.applicationId}/{name}"
