@@ -4,7 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
-from itertools import pairwise
+from itertools import pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 from hazecast.sources import files
 from hazecast.sources.scratch import fresh_folder
@@ -54,12 +55,13 @@ def map_batches(
 
 
 def slices(
-    batches: Batches, column: str = "text", n_bytes: int = SLICE_BYTES
+    batches: Batches, column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces of about ``n_bytes`` of ``column``. No row is ever cut."""
+    """The same rows in pieces of about ``limit`` bytes or elements of ``column``. No row is cut."""
     for batch in batches:
-        starts = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
-        for start, stop in pairwise(run_bounds(starts // n_bytes)):
+        measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        starts = bounds_of(measure(batch[column]).fill_null(0).to_numpy())[:-1]
+        for start, stop in pairwise(run_bounds(starts // limit)):
             yield batch.slice(start, stop - start)
 
 
@@ -138,3 +140,9 @@ def list_array(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArra
 def python_values(values: pa.Array) -> list:
     """Strings or binaries as Python objects, several times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def hash_values(values: pa.Array, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each non-null string or binary."""
+    contents = python_values(values.cast(pa.large_binary()))
+    return np.fromiter(map(xxh3_64_intdigest, contents, repeat(seed)), np.uint64, len(values))

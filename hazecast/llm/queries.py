@@ -8,11 +8,17 @@ operators themselves for the texts and ids.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm import language, main_text, neighbours, packing, sharding
+from hazecast.llm import language, lm_scoring, main_text, neighbours, packing, sharding
+from hazecast.llm.chunk_encoding import encode_documents
+from hazecast.llm.exact_dedup import exact_duplicates
+from hazecast.llm.line_dedup import drop_repeated_lines
+from hazecast.llm.minhash import MinHash
+from hazecast.llm.near_dedup import near_duplicates
 from hazecast.llm.texts import id_and_text
 from hazecast.llm.tokenizing import vocabulary_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 N_SHARDS = 40
@@ -50,6 +56,45 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_languages(docs, model).drop("text", "lang")
 
 
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document encoded and decoded again: its token count, and digests of ids and text."""
+    path = vocabulary_path(WORD_TOKENIZER, tokenizer_dir)
+    return encode_documents(read_documents(spark, data_dir), path, decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "reused_bytes",
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once long lines that five share stay only in the last."""
+    docs = read_documents(spark, data_dir)
+    cleaned = drop_repeated_lines(docs, min_length=40, min_documents=5, keep="last")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's log10 probability under models that never saw the held-out fifth."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(5, 1)
+    path = vocabulary_path(PIECE_VOCABULARY, tokenizer_dir)
+    model = lm_scoring.train_unigram_model(docs.where(~held_out), path)
+    return lm_scoring.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in the training sequences, with a checksum of its ids."""
     path = vocabulary_path(WORD_TOKENIZER, tokenizer_dir)
@@ -64,6 +109,17 @@ def packed_sequences(
     return sequence_layout(read_documents(spark, data_dir), tokenizer_dir)
 
 
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the first one with the same text but for white space."""
+    groups = exact_duplicates(read_documents(spark, data_dir))
+    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the first one linked to it by 80% overlaps of four-word shingles."""
+    return near_duplicates(read_documents(spark, data_dir), MinHash(shingle_words=4))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a uniform shuffle into 40 shards of equally many rows."""
     described = id_and_text(read_documents(spark, data_dir)).select(

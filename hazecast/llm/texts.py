@@ -16,12 +16,18 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _text(text_col: str) -> Column:
+    return F.coalesce(column_named(text_col).cast("string"), F.lit("")).alias("text")
+
+
+def text_only(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Just ``text``, with null as empty text."""
+    return docs.select(_text(text_col))
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Just ``doc_id`` and ``text``, with null as empty text, so that no other column can clash."""
-    return docs.select(
-        column_named(id_col).cast("long").alias("doc_id"),
-        F.coalesce(column_named(text_col).cast("string"), F.lit("")).alias("text"),
-    )
+    return docs.select(column_named(id_col).cast("long").alias("doc_id"), _text(text_col))
 
 
 def with_row_key(texts: DataFrame) -> DataFrame:

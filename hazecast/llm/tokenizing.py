@@ -63,6 +63,7 @@ class Codec:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self.n_ids = self._tokenizer.get_vocab_size()
         self._merge_letters = self._tokenizer.model.tokenize
         self._ids_of_word: dict[str, bytes] = {}
         added = self._tokenizer.get_added_tokens_decoder().values()
@@ -73,6 +74,13 @@ class Codec:
         """The packed ids of one text."""
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def encode_phrase(self, content: bytes) -> bytes:
+        """The packed ids of a few words in UTF-8."""
+        if not self._by_word:
+            return self.encode_one(content.decode())
+        words = map(bytes.decode, content.split())
+        return b"".join([self._ids_of_word.get(word) or self._learn(word) for word in words])
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each non-null text."""
         if not self._by_word:
@@ -112,8 +120,7 @@ class Codec:
 
     @cached_property
     def _tokens(self) -> pa.Array:
-        n_ids = max(self._tokenizer.get_vocab().values()) + 1
-        return pa.array(map(self._tokenizer.id_to_token, range(n_ids)), pa.string())
+        return pa.array(map(self._tokenizer.id_to_token, range(self.n_ids)), pa.string())
 
 
 @lru_cache(maxsize=1)
