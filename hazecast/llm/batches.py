@@ -1,59 +1,19 @@
-"""Running NumPy code over Arrow batches inside tasks, with bounded memory."""
+"""Arrow batches of bounded size, and runs of values within them as NumPy arrays."""
 
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from collections.abc import Iterator, Sequence
 from itertools import pairwise, repeat
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from hazecast.sources import files
-from hazecast.sources.scratch import fresh_folder
-
-Batches = Iterable[pa.RecordBatch]
+from hazecast.executors import Batches
 
 # Working arrays take some tens of bytes per byte of text.
 SLICE_BYTES = 2 << 20
 
 
-@cache
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, whether or not it is installed there."""
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return  # It was submitted as an archive, which Spark ships itself.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{fresh_folder(spark, package.name)}.zip"
-    files.create_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(spark, path))
-
-
-def map_batches(
-    rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str
-) -> DataFrame:
-    """Apply ``work`` to each partition. It yields lists of columns in the order of ``schema``."""
-    ship_library(rows.sparkSession)
-    columns = StructType.fromDDL(schema)
-    target = to_arrow_schema(columns)
-
-    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for values in work(batch for batch in batches if batch.num_rows):
-            yield pa.record_batch(list(values), schema=target)
-
-    return rows.mapInArrow(run, columns)
-
-
 def slices(
     batches: Batches, column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

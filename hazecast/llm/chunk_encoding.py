@@ -21,14 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import (
-    Batches,
-    binary_array,
-    map_batches,
-    python_values,
-    raw_bytes,
-    slices,
-)
+from hazecast.executors import Batches, map_batches
+from hazecast.llm.batches import binary_array, python_values, raw_bytes, slices
 from hazecast.llm.joins import annotate, hot_keys, screen
 from hazecast.llm.texts import ROW_KEY, column_named, id_and_text, with_row_key
 from hazecast.llm.tokenizing import broadcast_tokenizer, load_codec, unpack_ids

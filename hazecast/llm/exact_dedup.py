@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import Batches, byte_matrix, map_batches, run_bounds, whole_groups
+from hazecast.executors import Batches, map_batches
+from hazecast.llm.batches import byte_matrix, run_bounds, whole_groups
 from hazecast.llm.joins import hot_keys, salted_join, screen
 from hazecast.llm.perfect_hash import PerfectHash
 from hazecast.llm.texts import id_and_text, with_row_key
@@ -187,27 +188,34 @@ def _look_up(prints: DataFrame, index: DigestIndex) -> DataFrame:
 def _confirm_bytes(claims: DataFrame, texts: DataFrame, history: DigestIndex | None) -> DataFrame:
     """Check that repeats and their winner hold a single text, and regroup by text where not."""
     contested = claims.where("group_size > 1 OR NOT row_key.doc_id <=> keep_id")
-    contestants = (
-        screen(texts, contested, ["row_key"])[0]
-        .join(contested.select("row_key", "digest").distinct(), "row_key")
-        .withColumn("is_past", F.lit(False))
+    present = screen(texts, contested, ["row_key"])[0].join(
+        contested.select("row_key", "digest").distinct(), "row_key"
     )
+    past = winners = present.limit(0)
     if history:
+        past = history.texts.withColumn("digest", history.digest(normalised(F.col("text"))))
         located = contested.select(F.col("keep_id").alias("doc_id"), "digest")
-        past = screen(history.texts, located, ["doc_id"])[0].withColumns(
-            {"digest": history.digest(normalised(F.col("text"))), "is_past": F.lit(True)}
-        )
-        contestants = contestants.unionByName(past.join(located.distinct(), ["doc_id", "digest"]))
-    contestants = contestants.withColumn("text", normalised(F.col("text")))
+        winners = screen(past, located, ["doc_id"])[0].join(located.distinct(), ["doc_id", "digest"])
 
+    n_texts = _by_text(_contestants(present, winners)).groupBy("digest").count()
+    clashes = store(n_texts.where("count > 1").drop("count"), "clashes")
+    if clashes.isEmpty():
+        return claims
+    clashing = store(salted_join(_contestants(present, past), clashes, ["digest"]), "clashing")
+    regrouped = salted_join(clashing.where("NOT is_past"), _by_text(clashing), ["digest", "text"])
+    undisputed = salted_join(claims, clashes, ["digest"], "left_anti")
+    return undisputed.unionByName(regrouped.select(*claims.columns))
+
+
+def _contestants(present: DataFrame, past: DataFrame) -> DataFrame:
+    marked = past.withColumn("is_past", F.lit(True))
+    both = present.withColumn("is_past", F.lit(False)).unionByName(marked)
+    return both.withColumn("text", normalised(F.col("text")))
+
+
+def _by_text(contestants: DataFrame) -> DataFrame:
     past_id = F.when(F.col("is_past"), F.col("doc_id"))
-    by_text = contestants.groupBy("digest", "text").agg(
+    return contestants.groupBy("digest", "text").agg(
         F.coalesce(F.min(past_id), F.min("doc_id")).alias("keep_id"),
         F.count_if(~F.col("is_past")).alias("group_size"),
     )
-    clashes = store(by_text.groupBy("digest").count().where("count > 1").drop("count"), "clashes")
-    if clashes.isEmpty():
-        return claims
-    clashing = salted_join(contestants.where("NOT is_past"), clashes, ["digest"], "left_semi")
-    regrouped = salted_join(clashing, by_text, ["digest", "text"]).select(*claims.columns)
-    return salted_join(claims, clashes, ["digest"], "left_anti").unionByName(regrouped)

@@ -4,12 +4,13 @@ Each language has a codeword (Dietterich and Bakiri, 1995). Each bit has a linea
 hashed character n-grams that tells the languages with a 1 from those with a 0. A text gets the
 language whose codeword has the least loss against the classifiers' margins. Each bit's loss is
 weighted by how often that classifier is right on that language (Escalera, Pujol and Radeva, 2010).
-A text is ambiguous if a second codeword is almost as near.
+A text is ambiguous if a second codeword is almost as near, or if none is near at all.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import (
-    Batches,
-    bounds_of,
-    map_batches,
-    python_values,
-    ship_library,
-    slices,
-    sum_runs,
-)
+from hazecast.executors import Batches, map_batches, ship_library
+from hazecast.llm.batches import bounds_of, python_values, slices, sum_runs
 from hazecast.llm.texts import Words, column_named, split_words
 
 UNDETERMINED = "und"
@@ -44,6 +38,8 @@ _SMOOTHING = 0.01
 _NEUTRAL_NGRAMS = 12
 # The log-odds of a bit for a typical text of the language that is hardest for it.
 _TYPICAL_MARGIN = 4.0
+# A text that says nothing has a loss of log 2 against every codeword; a typical one has 0.02.
+_FAR_LOSS = 0.4
 
 _VERDICT = "lang_pred string, score double, ambiguous boolean"
 
@@ -67,22 +63,24 @@ class LanguageModel:
             sums[:, bit] = words.sum_by_text(sum_runs(weights.take(buckets), bounds))
         return sums / (n_ngrams + _NEUTRAL_NGRAMS)[:, None], n_ngrams > 0
 
-    def decode(self, margins: np.ndarray) -> np.ndarray:
-        """Per text, each language's share of belief, from its codeword's weighted logistic loss."""
-        losses = np.logaddexp(0, -margins) @ (self.loss_weights * (self.codewords > 0)).T
-        losses += np.logaddexp(0, margins) @ (self.loss_weights * (self.codewords < 0)).T
-        # Two codewords differ in about half of the bits, so twice the loss gives log-odds.
-        belief = np.exp(-2 * (losses - losses.min(axis=1, keepdims=True)))
-        return belief / belief.sum(axis=1, keepdims=True)
+    def losses(self, margins: np.ndarray) -> np.ndarray:
+        """Per text and language, the weighted logistic loss of the margins against its codeword."""
+        against_ones = np.logaddexp(0, -margins) @ (self.loss_weights * (self.codewords > 0)).T
+        return against_ones + np.logaddexp(0, margins) @ (self.loss_weights * (self.codewords < 0)).T
 
     def classify(self, texts: pa.Array, min_lead: float) -> pa.StructArray:
         """The verdict on each non-null text."""
         margins, has_letter = self.margins(texts)
-        belief = self.decode(margins) * has_letter[:, None]
+        losses = self.losses(margins)
+        least = losses.min(axis=1)
+        # Two codewords differ in about half of the bits, so twice the loss gives log-odds.
+        odds = np.exp(-2 * (losses - least[:, None]))
+        belief = odds / odds.sum(axis=1, keepdims=True) * has_letter[:, None]
         runner_up, best = np.sort(np.pad(belief, ((0, 0), (1, 0))), axis=1)[:, -2:].T
-        choice = np.where(has_letter, belief.argmax(axis=1), len(self.languages))
+        choice = np.where(has_letter, losses.argmin(axis=1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED]).take(choice)
-        verdict = [names, pa.array(best), pa.array(best - runner_up < min_lead)]
+        ambiguous = (best - runner_up < min_lead) | (least > _FAR_LOSS) | ~has_letter
+        verdict = [names, pa.array(best), pa.array(ambiguous)]
         return pa.StructArray.from_arrays(verdict, ["lang_pred", "score", "ambiguous"])
 
 
@@ -96,8 +94,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the whole texts of about ``rows_per_language`` rows of each language at most.
 
-    The id only decides which rows are drawn. Rows whose text or label is null teach nothing. If no
-    row is left, the model knows no language and calls every text undetermined.
+    The id only decides which rows are drawn. Rows without a label or without a letter teach nothing.
+    If no row is left, the model knows no language and calls every text undetermined.
     """
     text, label = (column_named(name).cast("string") for name in (text_col, label_col))
     draw = F.pmod(F.xxhash64(F.lit(seed), column_named(id_col), text), 1 << 40) / (1 << 40)
@@ -106,18 +104,18 @@ def train_language_model(
     sizes = dict(labelled.groupBy("label").count().orderBy("label").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label_col} has more than {MAX_LANGUAGES} values")
-    languages = tuple(sizes)
+    shares = F.lit([rows_per_language / size for size in sizes.values()]).cast("array<double>")
+    sample = _numbered(labelled, tuple(sizes)).where(F.col("draw") < shares[F.col("language")])
+    counts = _count_ngrams(sample, len(sizes))
+
+    has_ngrams = counts.any(axis=1)
+    languages = tuple(compress(sizes, has_ngrams))
     codewords = make_codewords(len(languages), seed)
     if not languages:
         return LanguageModel(languages, codewords, np.zeros((0, _N_BUCKETS)), codewords)
-
-    number = (F.array_position(F.lit(list(languages)), F.col("label")) - 1).cast("int")
-    share = F.get(F.lit([rows_per_language / size for size in sizes.values()]), number)
-    sample = labelled.where(F.col("text").isNotNull() & (F.col("draw") < share))
-    sample = sample.select(number.alias("language"), "text")
-    weights = _bit_weights(_count_ngrams(sample, len(languages)), codewords)
+    weights = _bit_weights(counts[has_ngrams], codewords)
     model = LanguageModel(languages, codewords, weights, np.ones(codewords.shape))
-    accuracy = _bit_accuracy(sample, model)
+    accuracy = _bit_accuracy(_numbered(sample, languages), model)
     return replace(model, loss_weights=accuracy / accuracy.sum(axis=1, keepdims=True))
 
 
@@ -126,9 +124,9 @@ def language_verdict(
 ) -> Column:
     """A struct of ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``, from the whole text.
 
-    A text is ambiguous if its score leads the next language's by less than ``min_lead``; ties go to
-    the first language by name. A text that is null or has no letter is ``und`` and ambiguous, with
-    a score of 0.
+    A text is ambiguous if its score leads the next language's by less than ``min_lead``, or if it
+    is far from all codewords, as mixed and unknown languages are. Ties go to the first language by
+    name. A text that is null or has no letter is ``und`` and ambiguous, with a score of 0.
     """
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(True)).cast(f"struct<{_VERDICT}>")
@@ -200,6 +198,13 @@ def _ngram_buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return buckets.ravel()[kept].astype(np.intp), kept.searchsorted(word_starts * _LONGEST_NGRAM)
 
 
+def _numbered(labelled: DataFrame, languages: tuple[str, ...]) -> DataFrame:
+    """The rows that have a text and one of the ``languages``, with its number as ``language``."""
+    position = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("label"))
+    numbered = labelled.withColumn("language", F.when(position > 0, position - 1).cast("int"))
+    return numbered.where("language IS NOT NULL AND text IS NOT NULL")
+
+
 def _count_ngrams(sample: DataFrame, n_languages: int) -> np.ndarray:
     def count(batches: Batches) -> Iterator[list]:
         for batch in slices(batches):

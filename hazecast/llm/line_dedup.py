@@ -22,12 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.executors import Batches, map_batches
 from hazecast.llm.batches import (
-    Batches,
     binary_array,
     hash_values,
     list_array,
-    map_batches,
     raw_bytes,
     run_bounds,
     run_numbers,

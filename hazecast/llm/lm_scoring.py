@@ -21,7 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import Batches, bounds_of, list_array, map_batches, slices
+from hazecast.executors import Batches, map_batches
+from hazecast.llm.batches import bounds_of, list_array, slices
 from hazecast.llm.joins import salted_join
 from hazecast.llm.lattice import load_vocabulary
 from hazecast.llm.texts import id_and_text, split_words, text_only

@@ -16,7 +16,8 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import Batches, map_batches, python_values, slices
+from hazecast.executors import Batches, map_batches
+from hazecast.llm.batches import python_values, slices
 from hazecast.llm.markup import Token, read_tokens
 from hazecast.llm.texts import column_named
 
@@ -76,7 +77,7 @@ def weights_from_counts(counts: Counter) -> Weights:
     for zone in _ZONES:
         for role, prior in _PRIOR_CHANCES.items():
             if zone == "outside":
-                prior = min(prior, 0.02)
+                prior = _LEAST_CHANCE
             elif zone == "inside" and role != "furniture word":
                 prior = 0.995
             within, beyond = counts[zone, role, True], counts[zone, role, False]

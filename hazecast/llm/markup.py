@@ -11,7 +11,8 @@ from html import unescape
 from typing import NamedTuple
 
 # Element names of the HTML standard, by the part that they play here.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID = frozenset("area br col embed hr img input param source track wbr".split())
+_METADATA = frozenset("head meta link base".split())
 _NOT_MARKUP = "script style title textarea noscript iframe noframes xmp".split()
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote address figure figcaption br hr".split())
 _LISTS = frozenset("ul ol li dl dt dd table caption thead tbody tfoot tr td th summary".split())
@@ -39,6 +40,8 @@ _TAG = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits are enough to tell that a numeric reference is out of range.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -96,7 +99,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple]]:
     elements, events, n_open, position = [root], [], Counter(), 0
 
     def add_text(raw: str) -> None:
-        text = unescape(raw)
+        text = unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
         n_words = len(text.split())
         current.n_words += n_words
         current.has_prose |= n_words > 0
@@ -114,9 +117,9 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple]]:
         if tag.start() > position:
             add_text(html[position : tag.start()])
         position = tag.end()
-        if not tag["name"]:
+        name, attributes = (tag["name"] or "").lower(), tag["attributes"]
+        if not name or name in _METADATA:
             continue
-        name, attributes = tag["name"].lower(), tag["attributes"]
         if tag["close"] and n_open[name]:
             close(name)
             continue

@@ -22,12 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.executors import Batches, map_batches
 from hazecast.llm.batches import (
-    Batches,
     binary_rows,
     byte_matrix,
     list_array,
-    map_batches,
     python_values,
     slices,
     whole_groups,

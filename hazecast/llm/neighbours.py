@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import Batches, binary_rows, byte_matrix, map_batches, run_bounds
+from hazecast.executors import Batches, map_batches
+from hazecast.llm.batches import binary_rows, byte_matrix, run_bounds
 from hazecast.llm.texts import column_named
 from hazecast.sources.scratch import store
 
@@ -121,7 +122,7 @@ def search(
 
     A query meets all vectors of its own dimension except those with its own id, and gets fewer than
     ``k`` rows only if there are no more. Unusable queries (see ``build_index``) and empty tables give
-    no rows. Rows that share an id are separate candidates, but count as one query.
+    no rows. Of rows that share an id and a dimension, only the one with the least vector counts.
     """
     asked = _usable(queries, id_col, vector_col)
     n_index_blocks = math.ceil(index.rows.count() / block_rows) or 1
@@ -152,6 +153,7 @@ def _nearest_in_block(
 ) -> Iterator[pa.RecordBatch]:
     if not queries.num_rows or not block.num_rows:
         return
+    queries, block = _one_per_id(queries), _one_per_id(block)
     query_ids, ids = queries["vec_id"].to_numpy(), block["vec_id"].to_numpy()
     asked, originals = (_matrix(side["vector"].combine_chunks()) for side in (queries, block))
     scale, shift, spread = (block[name].to_numpy() for name in ("scale", "shift", "spread"))
@@ -182,6 +184,16 @@ def _nearest_in_block(
         yield pa.record_batch([some_ids[rows[best]], ids[columns[best]], scores[best]], _MATCHES)
 
 
+def _one_per_id(block: pa.Table) -> pa.Table:
+    """All rows of an id lie in the same block, so their repeats can be removed without a shuffle."""
+    ids = block["vec_id"].to_numpy()
+    if len(np.unique(ids)) == len(ids):
+        return block
+    components = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    order = np.lexsort([*components.T[::-1], ids])
+    return block.take(order[run_bounds(ids[order])[:-1]])
+
+
 def _cosines(left: np.ndarray, right: np.ndarray, at_left: np.ndarray, at_right: np.ndarray):
     """The exact cosines of chosen pairs of rows. Equal vectors get bit-for-bit equal results."""
     scores = np.empty(len(at_left))

@@ -19,15 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import (
-    Batches,
-    binary_array,
-    bounds_of,
-    map_batches,
-    raw_bytes,
-    run_numbers,
-    slices,
-)
+from hazecast.executors import Batches, map_batches
+from hazecast.llm.batches import binary_array, bounds_of, raw_bytes, run_numbers, slices
 from hazecast.llm.numbering import count_at_most, number_in_groups
 from hazecast.llm.texts import column_named, id_and_text
 from hazecast.llm.tokenizing import ID_TYPE, broadcast_tokenizer, load_codec
