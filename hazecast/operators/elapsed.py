@@ -1,6 +1,6 @@
 """Trailing counts and means over whole days of elapsed time."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,80 +11,92 @@ from hazecast.operators.skew import find_hot_keys
 from hazecast.schema import SERIES
 
 _SECONDS_PER_DAY = 86_400
-_MOST_SLOTS = 1_440
-
-# Values beyond this are summed apart, or one of them would swamp every later running total.
-_EXTREME = 1e6
-_TOTALS = ("n", "ordinary", "extreme")
+_SLOTS_PER_PIECE = 24
 
 
 def elapsed_time_means(measured: DataFrame, days: Sequence[int]) -> DataFrame:
     """For each reading, ``n_<D>d`` and ``mean_<D>d`` over the D days that end with it.
 
-    A range frame would be summed anew for every row, which is quadratic on a dense series; here
-    a window is the difference of two running totals.
+    A range frame would be summed anew for every row, which is quadratic on a dense series. Here
+    time is cut into periods of D days, so that a window is the end of one period plus the start of
+    the next. Both are running totals, and no value outside a window ever enters its sum.
 
-    A hot series is cut by time of day. Since windows span whole days, both ends of a window fall
-    into the reading's own slot. Of every other slot it covers only entire days, so their share
-    comes from a small table of totals per day and slot, and no reading is copied.
+    A hot series is cut by time of day, finely enough to spread even one that reports in a single
+    hour. Since windows span whole days, both ends of a window fall into the reading's own slot. All
+    between comes from a small table of totals per day and slot, so no reading is copied.
     """
     hot = find_hot_keys(measured, SERIES)
-    n_slots = F.least(hot.pieces, F.lit(_MOST_SLOTS))
-    is_extreme = F.abs("valeur") > _EXTREME
-    points = latest_deliveries(measured).withColumns(
-        {
-            "slot": F.floor(second_of_day("date_start") * n_slots / _SECONDS_PER_DAY),
-            "n": F.lit(1),
-            "ordinary": F.when(is_extreme, 0.0).otherwise(F.col("valeur")),
-            "extreme": F.when(is_extreme, F.col("valeur")).otherwise(0.0),
-        }
-    )
-    in_slot = _trailing_totals([*SERIES, "slot"], "date_start", days)
-    own_totals = {name: F.expr(sql) for name, sql in in_slot.items()}
+    points = latest_deliveries(measured).selectExpr(*SERIES, "date_start", "valeur", "1L AS n")
+    totals = _window_ends(points.where(~hot.matches), SERIES, "date_start", {d: d for d in days})
 
     if hot:
-        cell = period_start("date_start", "day").cast("timestamp_ntz") + F.expr(
-            "slot * INTERVAL 1 MINUTE"
+        width = F.ceil(_SECONDS_PER_DAY / (hot.pieces * _SLOTS_PER_PIECE))
+        midnight = period_start("date_start", "day").cast("timestamp_ntz")
+        dense = (
+            points.where(hot.matches)
+            .withColumn("slot", F.floor(second_of_day("date_start") / width))
+            .withColumn("cell", midnight + F.expr("slot * INTERVAL 1 SECOND"))
         )
-        dense = points.where(hot.matches).withColumn("cell", cell)
+        cell = [*SERIES, "cell"]
+        cells = dense.groupBy(*cell).agg(F.sum("valeur").alias("valeur"), F.sum("n").alias("n"))
+        names = [f"{total}_{d}d" for d in days for total in ("n", "valeur")]
+        between = _window_ends(cells, SERIES, "cell", {d: d for d in days}, upto="1 PRECEDING")
         whole = (
-            dense.withColumns(own_totals)
-            .join(_other_slots(dense, days), [*SERIES, "slot", "cell"])
-            .withColumns({name: F.col(name) + F.col(f"other_{name}") for name in in_slot})
+            _window_ends(dense, [*SERIES, "slot"], "date_start", dict.fromkeys(days, 1))
+            .join(between.select(*cell, F.struct(*names).alias("between")), cell)
+            .withColumns({name: F.col(name) + F.col("between")[name] for name in names})
         )
-        totals = points.where(~hot.matches).withColumns(own_totals)
         totals = totals.unionByName(whole.select(*totals.columns))
-    else:
-        totals = points.withColumns(own_totals)
 
     results = []
     for d in days:
-        results += [f"n_{d}d", f"(ordinary_{d}d + extreme_{d}d) / n_{d}d AS mean_{d}d"]
+        results += [f"n_{d}d", f"valeur_{d}d / n_{d}d AS mean_{d}d"]
     return totals.selectExpr(*SERIES, "date_start", "valeur", *results)
 
 
-def _trailing_totals(partition: Sequence[str], moment: str, days: Sequence[int]) -> dict[str, str]:
-    """SQL for each total over the rows later than D days before this one, up to this one."""
-    upto = (
-        f"PARTITION BY {', '.join(partition)} ORDER BY {moment} "
-        "RANGE BETWEEN UNBOUNDED PRECEDING AND"
-    )
-    return {
-        f"{total}_{d}d": (
-            f"sum({total}) OVER ({upto} CURRENT ROW)"
-            f" - coalesce(sum({total}) OVER ({upto} INTERVAL {d} DAYS PRECEDING), 0)"
-        )
-        for d in days
-        for total in _TOTALS
-    }
+def _window_ends(
+    rows: DataFrame,
+    keys: Sequence[str],
+    moment: str,
+    periods: Mapping[int, int],
+    upto: str = "CURRENT ROW",
+) -> DataFrame:
+    """Add ``n_<D>d`` and ``valeur_<D>d``: the totals in the first and last period of each window.
 
+    ``periods`` gives, for each window of D days, the length of a period in days.
+    """
+    series, parts, ends = f"PARTITION BY {', '.join(keys)}", [], []
+    lengths = sorted(set(periods.values()))
+    for k in lengths:
+        forwards = f"{series}, _period{k} ORDER BY {moment} ROWS BETWEEN UNBOUNDED PRECEDING AND {upto}"
+        backwards = f"{series}, _period{k} ORDER BY {moment} DESC ROWS UNBOUNDED PRECEDING"
+        for total in ("n", "valeur"):
+            parts.append(f"coalesce(sum({total}) OVER ({forwards}), 0) AS _{total}_so_far{k}")
+            ends.append(f"sum({total}) OVER ({backwards}) AS {total}_to_end{k}")
+    numbers = [f"floor(unix_date(date({moment})) / {k}) AS _period{k}" for k in lengths]
+    own = ", ".join([*(f"_period{k}" for k in lengths), *ends])
+    in_order = f"{series} ORDER BY {moment}"
 
-def _other_slots(dense: DataFrame, days: Sequence[int]) -> DataFrame:
-    """Per day and slot, what the other slots add to the windows of its readings."""
-    cell = (*SERIES, "slot", "cell")
-    cells = dense.groupBy(*cell).agg(*(F.sum(total).alias(total) for total in _TOTALS))
-    everywhere = _trailing_totals(SERIES, "cell", days)
-    in_slot = _trailing_totals([*SERIES, "slot"], "cell", days)
-    return cells.selectExpr(
-        *cell, *(f"({everywhere[name]}) - ({in_slot[name]}) AS other_{name}" for name in in_slot)
+    starts, totals = [], []
+    for d, k in periods.items():
+        outside = f"{in_order} RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL {d} DAYS PRECEDING"
+        # The window's first row follows the last one outside it.
+        starts.append(f"coalesce(last(_next) OVER ({outside}), _first) AS _start{d}")
+        is_in_first_period = f"_start{d}._period{k} = _period{k} - {d // k}"
+        totals += [
+            f"_{total}_so_far{k} + if({is_in_first_period}, _start{d}.{total}_to_end{k}, 0)"
+            f" AS {total}_{d}d"
+            for total in ("n", "valeur")
+        ]
+    neighbours = (
+        f"lead(_own) OVER ({in_order}) AS _next",
+        f"nth_value(_own, 1) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS _first",
+    )
+    return (
+        rows.repartition(*keys)
+        .selectExpr("*", *numbers)
+        .selectExpr("*", *parts, f"struct({own}) AS _own")
+        .selectExpr("*", *neighbours)
+        .selectExpr("*", *starts)
+        .selectExpr(*rows.columns, *totals)
     )

@@ -19,10 +19,8 @@ from hazecast.schema import OBSERVATION_COLUMNS, POLLUTANTS, ROW_ORDER
 
 MATRIX_COLUMNS = (*OBSERVATION_COLUMNS, "jour_annee")
 
-# Fourteen orders of magnitude below what a double can tell apart from a weight of 1.
-_VANISHED_WEIGHT = 1e-30
-# Values are scaled up by no more than this, which leaves half of a double's range to them.
-_LARGEST_GAIN = 1e150
+# Within one stretch of rows, weights differ by no more than this factor.
+_STRETCH_RANGE = 1e-200
 
 
 def history_needed(grid: FeatureGrid) -> int:
@@ -58,8 +56,8 @@ def add_features(
 
 
 def _memory(span: int) -> int:
-    """After how many rows a value's weight in an exponential mean has vanished."""
-    return math.ceil(math.log(_VANISHED_WEIGHT, decay(span)))
+    """After how many rows a value's weight in an exponential mean is exactly 0 as a double."""
+    return math.ceil(math.log(math.ulp(0.0), decay(span)))
 
 
 def _with_exponential_means(
@@ -67,47 +65,62 @@ def _with_exponential_means(
 ) -> DataFrame:
     """Add ``_<value>_mean<span>``, in constant time per row.
 
-    With decay r, the weighted sum at step j is r^j times the running sum of x·r^-j. That gain
-    would overflow on a long series, so it restarts with every stretch of rows, and the sum that
-    the previous stretch ended on is carried over. A stretch is long enough for the weight of
-    anything still older to have vanished.
+    With decay r, the weighted sum at a row is a running sum of x·r^k, divided by the row's own r^k,
+    where k counts the rows still to come. That factor would underflow on a long series, so k restarts
+    with every stretch of rows. The last row of each stretch adds up what all earlier stretches ended
+    on, as far back as any weight is left, and carries that into the next one.
     """
-    longest = max(map(_memory, spans), default=0)
-    # Spans share a stretch length, and with it a sort, wherever their gain allows.
-    lengths = {
-        span: longest if decay(span) ** longest > 1 / _LARGEST_GAIN else _memory(span)
-        for span in spans
-    }
-    positions = [f"(seq - 1) div {n} AS _stretch{n}" for n in sorted(set(lengths.values()))]
-    sums, means = [], []
-    for span, length in lengths.items():
-        r, gain, weight = f"{decay(span)!r}D", f"_gain{span}", f"_weight{span}"
-        positions.append(f"pow({r}, -((seq - 1) % {length})) AS {gain}")
-        positions.append(f"(1 - pow({r}, seq)) / (1 - {r}) AS {weight}")
-        so_far = f"PARTITION BY {partition}, _stretch{length} ORDER BY seq ROWS UNBOUNDED PRECEDING"
-        before = (
-            f"PARTITION BY {partition} ORDER BY seq "
-            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        )
+    if not spans:
+        return blocks
+    # All spans share the stretches of the shortest, and with them a sort.
+    length = math.floor(math.log(_STRETCH_RANGE, decay(min(spans))))
+    series = f"PARTITION BY {partition} ORDER BY seq"
+    so_far = f"PARTITION BY {partition}, _stretch ORDER BY seq ROWS UNBOUNDED PRECEDING"
+    factors, sums, chained, means = [f"(seq - 1) div {length} AS _stretch"], [], [], []
+    names, n_back = [], {span: _memory(span) // length + 1 for span in spans}
+    for span in spans:
+        r, factor, weight = f"{decay(span)!r}D", f"_factor{span}", f"_weight{span}"
+        factors.append(f"pow({r}, pmod(-seq, {length})) AS {factor}")
+        factors.append(f"(1 - pow({r}, seq)) / (1 - {r}) AS {weight}")
+        fading = [f"{decay(span) ** (length * back)!r}D" for back in range(n_back[span] + 1)]
         for value in values:
             own = f"_{value}_sum{span}"
-            sums.append(f"sum({value} * {gain}) OVER ({so_far}) / {gain} AS {own}")
-            carried = f"last(if(seq % {length} = 0, {own}, NULL), true) OVER ({before})"
-            total = f"{own} + coalesce({carried}, 0) * {r} / {gain}"
+            names.append(own)
+            sums.append(f"sum({value} * {factor}) OVER ({so_far}) / {factor} AS {own}")
+            terms = (f"nvl(_end{back}.{own}, 0D) * {fading[back]}" for back in range(n_back[span]))
+            chained.append(f"{' + '.join(terms)} AS {own}")
+            total = f"{own} + nvl(_carried.{own}, 0D) * ({fading[1]} / {factor})"
             means.append(f"({total}) / {weight} AS _{value}_mean{span}")
-    positioned = blocks.selectExpr("*", *positions)
-    return positioned.selectExpr("*", *sums).selectExpr(*blocks.columns, *means)
 
+    at_end = f"if(seq % {length} = 0, struct({{}}), NULL)".format
+    earlier_ends = (
+        f"lag(_end0, {length * back}) OVER ({series}) AS _end{back}"
+        for back in range(1, max(n_back.values()))
+    )
+    before = f"{series} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carried = f"last({at_end(', '.join(chained))}, true) OVER ({before}) AS _carried"
+    return (
+        blocks.selectExpr("*", *factors)
+        .selectExpr("*", *sums)
+        .selectExpr("*", f"{at_end(', '.join(names))} AS _end0")
+        .selectExpr("*", *earlier_ends)
+        .selectExpr("*", carried)
+        .selectExpr(*blocks.columns, *means)
+    )
 
-def site_blocks(observations: DataFrame, grid: FeatureGrid) -> DataFrame:
+
+def site_blocks(observations: DataFrame, grid: FeatureGrid, carry: Sequence[str] = ()) -> DataFrame:
     """Each site code's observations, in blocks that have the history which ``grid`` needs."""
-    rows = observations.select(*ROW_ORDER)
-    return series_blocks(rows, ["site_code"], ascending(ROW_ORDER), history_needed(grid))
+    columns = [*ROW_ORDER, *carry]
+    rows = observations.select(*columns)
+    return series_blocks(rows, ["site_code"], ascending(columns), history_needed(grid))
 
 
-def site_features(observations: DataFrame, grid: FeatureGrid = TRAINING_GRID) -> DataFrame:
-    """Every observation that has a site code, with its ``seq`` and its site's features."""
-    return own_rows(add_features(site_blocks(observations, grid), ["site_code"], grid))
+def site_features(
+    observations: DataFrame, grid: FeatureGrid = TRAINING_GRID, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Every observation that has a site code, with its ``seq``, features and ``carry`` columns."""
+    return own_rows(add_features(site_blocks(observations, grid, carry), ["site_code"], grid))
 
 
 def feature_matrix(observations: DataFrame, grid: FeatureGrid = TRAINING_GRID) -> DataFrame:
