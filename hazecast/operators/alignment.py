@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.operators.skew import find_hot_keys, lookup
+from hazecast.operators.skew import find_hot_keys, lookup, min_hot_rows
 from hazecast.schema import KEYS, POLLUTANTS
 from hazecast.sources.scratch import cut_lineage
 
@@ -19,6 +19,9 @@ def align_pollutants(
     The result is that of a full outer join of the pollutants in which null keys match: two pm10
     and three no2 readings of one key give six rows, and an absent pollutant is null. Gathering
     each key's values and exploding them takes one shuffle where the joins would take four.
+
+    A key with too many readings is gathered in pieces, and one with too many combinations is dealt
+    out over all tasks before it is exploded.
     """
     readings = accepted.select(*keys, "pollutant", "valeur")
     readings = readings.where(F.col("pollutant").isin(*pollutants))
@@ -31,6 +34,10 @@ def align_pollutants(
     else:
         gathered = readings.groupBy(*keys).agg(*_value_lists(pollutants))
 
+    row_limit = min_hot_rows(accepted.sparkSession)
+    n_combinations = F.expr(" * ".join(f"greatest(size({p}), 1D)" for p in pollutants))
+    prolific = _deal_out(gathered.where(n_combinations > row_limit), keys, pollutants, row_limit)
+    gathered = gathered.where(n_combinations <= row_limit).unionByName(prolific)
     for pollutant in pollutants:
         gathered = gathered.withColumn(pollutant, F.explode_outer(pollutant))
     return gathered.withColumns({p: F.nanvl(F.col(p), F.lit(None)) for p in pollutants})
@@ -42,6 +49,28 @@ def _value_lists(pollutants: Sequence[str]) -> list[Column]:
     return [F.collect_list(F.when(F.col("pollutant") == p, value)).alias(p) for p in pollutants]
 
 
+def _deal_out(
+    gathered: DataFrame, keys: Sequence[str], pollutants: Sequence[str], row_limit: int
+) -> DataFrame:
+    """Slice each key's lists so that no row stands for more than ``row_limit`` combinations.
+
+    The lists are sorted first, so that a retried task cuts the same slices.
+    """
+    room, steps = str(row_limit), []
+    for p in pollutants:
+        steps.append(f"int(greatest(least(size({p}), {room}), 1)) AS _{p}_step")
+        room += f" DIV _{p}_step"
+    rows = gathered.selectExpr(*keys, *(f"sort_array({p}) AS _{p}" for p in pollutants), *steps)
+    for p in pollutants:
+        starts = f"sequence(1, greatest(size(_{p}), 1), _{p}_step)"
+        rows = rows.selectExpr("*", f"explode({starts}) AS _{p}_start")
+    starts = [f"_{p}_start" for p in pollutants]
+    slices = (f"slice(_{p}, _{p}_start, _{p}_step) AS {p}" for p in pollutants)
+    # The number is given, or Spark would merge these small rows into one task again.
+    n_tasks = int(gathered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.selectExpr(*keys, *starts, *slices).repartition(n_tasks, *keys, *starts).drop(*starts)
+
+
 def _gather_in_pieces(
     readings: DataFrame, keys: Sequence[str], pollutants: Sequence[str], row_limit: int
 ) -> DataFrame:
@@ -61,7 +90,7 @@ def _gather_in_pieces(
     sizes = tickets.groupBy("key", "pollutant").count()
     layout = sizes.groupBy("key").agg(
         F.max(F.struct("count", "pollutant"))["pollutant"].alias("dealt"),
-        F.least(F.max("count"), F.ceil(F.product("count") / row_limit)).alias("pieces"),
+        F.ceil(F.max("count") / row_limit).alias("pieces"),
     )
     is_dealt = F.col("pollutant") == F.col("dealt")
     targets = F.when(is_dealt, F.array(F.pmod(F.xxhash64("ticket"), "pieces"))).otherwise(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hazecast.operators.alignment import align_pollutants
 from hazecast.operators.components import component_roots
 from hazecast.operators.ordering import ascending, descending, nth_time, number_rows
 from hazecast.operators.series import (
@@ -21,7 +22,7 @@ from hazecast.operators.skew import MIN_HOT_ROWS_SETTING, find_hot_keys, lookup,
 from hazecast.sources.tables import small_table
 from tests.comparison import assert_same_rows
 from tests.plan_checks import plan_of
-from tests.rows import column, hour
+from tests.rows import column, hour, reading, table
 
 N_ROWS = 9000
 
@@ -136,3 +137,14 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     rows = small_table(spark, ({"a": a, "b": b} for a, b in edges * 2), "a int, b int")
     expected = [(n, min(group)) for group in (chain, star, cycle) for n in group if n != min(group)]
     assert sorted(component_roots(rows).collect()) == sorted(expected)
+
+
+def test_few_readings_with_very_many_combinations_are_spread(spark):
+    four = ("pm2_5", "pm10", "no2", "o3")
+    records = [reading(pollutant, float(value)) for pollutant in four for value in range(50)]
+    aligned = align_pollutants(table(spark, "readings", records))
+    assert largest_share(aligned) < 1 / 4
+    number = "bigint(((pm2_5 * 50 + pm10) * 50 + no2) * 50 + o3)"
+    checks = ("count(*)", "bit_xor(xxhash64(id))")
+    expected = spark.range(50**4).selectExpr(*checks).first()
+    assert aligned.selectExpr(f"{number} AS id").selectExpr(*checks).first() == expected
