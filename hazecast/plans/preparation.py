@@ -101,8 +101,8 @@ def observation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def observations_csv_round_trip(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The archive after a hand-over between stages: written as CSV and read back."""
-    archive = read_table(spark, data_dir, "observation_archive")
+    """The archive written as CSV and read back, in the plain form where empty text is null."""
+    archive = read_table(spark, data_dir, "observation_archive").replace("", None)
     with versions.publish(spark, output or fresh_folder(spark, "handover")) as version:
         csv_files.write_observations(with_calendar(archive), version.path("observations"))
     return csv_files.read_observations(spark, version.path("observations"))
