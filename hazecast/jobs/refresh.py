@@ -1,28 +1,30 @@
 """Keeping observations current as readings arrive, without preparing everything again."""
 
 from datetime import date
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hazecast.functions.dates import period_start, timestamp_literal
+from hazecast.functions.dates import period_start
 from hazecast.operators.alignment import align_pollutants
-from hazecast.operators.imputation import fit_means, mean_of_totals, partial_totals
+from hazecast.operators.imputation import fit_means, mean_of_totals
 from hazecast.operators.observations import complete_observations
 from hazecast.operators.readings import accepted_readings
-from hazecast.schema import POLLUTANTS, READING_COLUMNS, ROW_ORDER, schema_of
+from hazecast.schema import KEYS, POLLUTANTS, READING_COLUMNS, ROW_ORDER, schema_of
 from hazecast.sources import versions
+from hazecast.sources.scratch import store
 from hazecast.sources.stored_table import StoredTable, by_period
 from hazecast.sources.tables import small_table
 
-_TOTALS = schema_of(
-    "date_start",
-    "site_code",
-    n_rows=T.LongType(),
+_DELIVERED = (*READING_COLUMNS, "received_at")
+_SUMS = {
+    "n_rows": T.LongType(),
     **{f"n_{pollutant}": T.LongType() for pollutant in POLLUTANTS},
     **{f"sum_{pollutant}": T.DoubleType() for pollutant in POLLUTANTS},
-)
+}
 _HISTORY = "batch_start date, n_received long, n_observations long, n_sites long, " + ", ".join(
     f"mean_{pollutant} double" for pollutant in POLLUTANTS
 )
@@ -31,85 +33,142 @@ _HISTORY = "batch_start date, n_received long, n_observations long, n_sites long
 class ObservationStore:
     """Observations that equal a full preparation of all readings received so far.
 
-    A batch passes through four parts of the store, each of which remembers the last arrival time
-    it has taken in, so a stopped refresh goes on where it was:
+    A batch passes through five parts of the store. Each remembers the last batch that it has taken
+    in, so a stopped refresh goes on where it was, and each writes only what the batch changes:
 
-    - ``readings`` keeps what was accepted, which late readings must be combined with.
-    - ``aligned`` keeps the observations with their gaps. Only the ``period`` partitions for which
-      readings arrived are aligned again.
-    - ``totals`` keeps counts and sums per period and site, from which the means follow without
-      reading the observations of other periods.
+    - ``arrivals`` keeps every delivered row by time of arrival, to tell new rows from known ones.
+    - ``readings`` keeps the accepted ones by time of measurement, to be combined with late ones.
+    - ``aligned`` keeps the observations with their gaps, and their number of ``copies``. Only the
+      keys that a batch touches are aligned again; their earlier rows are taken back by negative
+      numbers of copies.
+    - ``totals`` keeps counts and sums per site, from which the means follow.
     - ``batches`` records the finished batches with their means. Gaps are filled on reading, or
       else every change of a mean would rewrite the whole table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
-        layout = by_period("date_start", period)
-        arrived = schema_of(*READING_COLUMNS, "received_at")
+        by_arrival, by_time = by_period("received_at", period), by_period("date_start", period)
+        delivered = schema_of(*_DELIVERED, batch=T.IntegerType())
+        aligned = schema_of(*ROW_ORDER, copies=T.LongType())
+        totals = schema_of("date_start", "site_code", **_SUMS)
         self._spark = spark
-        self._readings = StoredTable(spark, f"{folder}/readings", arrived, layout)
-        self._aligned = StoredTable(spark, f"{folder}/aligned", schema_of(*ROW_ORDER), layout)
-        self._totals = StoredTable(spark, f"{folder}/totals", _TOTALS, layout)
-        self._period_start = layout.column.cast("timestamp_ntz").alias("date_start")
+        self._arrivals = StoredTable(spark, f"{folder}/arrivals", delivered, by_arrival)
+        self._readings = StoredTable(spark, f"{folder}/readings", delivered, by_time)
+        self._aligned = StoredTable(spark, f"{folder}/aligned", aligned, by_time, _net_copies)
+        by_year = by_period("date_start", "year")
+        self._totals = StoredTable(spark, f"{folder}/totals", totals, by_year, _add_up)
         self._ledger = f"{folder}/batches"
 
     def refresh(self, readings: DataFrame, batch_period: str = "quarter") -> None:
-        """Take in what was received since the last refresh, one ``batch_period`` at a time.
+        """Take in the readings that the store lacks, one ``batch_period`` of arrival at a time.
 
-        A reading is new if its ``received_at`` is later than any that was taken in before.
+        ``readings`` may be the whole feed or only its latest deliveries, with any arrival times.
+        A row is known if the store holds as many copies of it, arrival time included. Days of
+        arrival whose checksum is unchanged are passed over without comparing their rows.
         """
-        finished = self._batches()
-        pending = (
-            readings.where(_received_after(finished[-1]["until"] if finished else None))
-            .groupBy(period_start("received_at", batch_period))
-            .agg(F.count("*"), F.max("received_at"))
-        )
-        for start, n_received, last_arrival in sorted(pending.collect()):
-            until = last_arrival.isoformat(" ", "microseconds")
-            self._take_in(readings, until)
-            batch = {"batch_start": start.isoformat(), "until": until, "n_received": n_received}
-            finished = [*finished, {**batch, **self._describe()}]
-            versions.record(self._spark, self._ledger, batches=finished)
+        self._finish_batch()
+        known = self._state()["days"]
+        changed = [day for day in _days(readings, batch_period) if known.get(day.day) != day.tally]
+        for start, days in groupby(changed, lambda day: day.batch_start):
+            names = [day.day for day in days]
+            on_these_days = period_start("received_at", "day").isin(*map(date.fromisoformat, names))
+            new = readings.where(on_these_days).select(*_DELIVERED)
+            if known.keys() & names:
+                stored = self._arrivals.read(self._arrivals.partitions_of(new))
+                new = store(new.exceptAll(stored.where(on_these_days).select(*_DELIVERED)))
+                if new.isEmpty():
+                    continue
+            batch = (self._arrivals.last_batch or 0) + 1
+            self._arrivals.merge(new.withColumn("batch", F.lit(batch)), batch, batch_start=start)
+            self._finish_batch()
 
     def read(self) -> DataFrame:
         """The current observations. A pollutant that has had no value yet is null."""
-        aligned, finished = self._aligned.read(), self._batches()
-        if not finished or finished[-1]["until"] != self._aligned.last_batch:
-            return complete_observations(aligned, fit_means(aligned))
-        return complete_observations(aligned, {p: finished[-1][f"mean_{p}"] for p in POLLUTANTS})
+        copies = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+        aligned, state = self._aligned.read().withColumn("copies", copies), self._state()
+        is_described = state["batch"] == self._aligned.last_batch
+        return complete_observations(aligned, state["means"] if is_described else fit_means(aligned))
 
     def history(self) -> DataFrame:
-        """One row per finished batch, describing the store as that batch left it."""
+        """One row per period of arrival, describing the store as its last batch left it."""
         records = (
-            {**batch, "batch_start": date.fromisoformat(batch["batch_start"])}
-            for batch in self._batches()
+            {**record, "batch_start": date.fromisoformat(start)}
+            for start, record in self._state()["history"].items()
         )
         return small_table(self._spark, records, _HISTORY)
 
-    def _take_in(self, readings: DataFrame, until: str) -> None:
-        arrived = _received_after(self._readings.last_batch) & ~_received_after(until)
-        accepted = accepted_readings(readings.where(arrived), keep=["received_at"])
-        self._readings.merge(accepted, until)
-
-        periods = self._readings.written_since(self._aligned.last_batch)
-        self._aligned.replace(periods, align_pollutants(self._readings.read(periods)), until)
-
-        periods = self._aligned.written_since(self._totals.last_batch)
-        groups = self._aligned.read(periods).groupBy(self._period_start, "site_code")
-        self._totals.replace(periods, groups.agg(*partial_totals()), until)
+    def _finish_batch(self) -> None:
+        """Carry the last batch of ``arrivals`` through the other parts, unless that is done."""
+        batch, state = self._arrivals.last_batch, self._state()
+        if batch == state["batch"]:
+            return
+        arrived = self._arrivals.last_written().where(F.col("batch") == batch)
+        accepted = accepted_readings(arrived, keep=["received_at", "batch"])
+        if not self._totals.has_applied(batch):
+            earlier = self._readings.matching(accepted, KEYS).where(F.col("batch") < batch)
+            changes = store(_realigned(store(earlier, "earlier"), accepted), "realigned")
+            self._readings.merge(accepted, batch)
+            self._aligned.merge(changes, batch)
+            self._totals.merge(_totals_of(changes), batch)
+
+        for day in _days(arrived, "day"):
+            before = state["days"].get(day.day, [0, 0])
+            state["days"][day.day] = [old + new for old, new in zip(before, day.tally)]
+        start, summary = self._arrivals.notes["batch_start"], self._describe()
+        n_received = state["history"].get(start, {}).get("n_received", 0) + arrived.count()
+        state["history"][start] = {"n_received": n_received, **summary}
+        means = {pollutant: summary[f"mean_{pollutant}"] for pollutant in POLLUTANTS}
+        versions.record(self._spark, self._ledger, **{**state, "batch": batch, "means": means})
 
     def _describe(self) -> dict:
-        summary = self._totals.read().agg(
+        summary = self._totals.read_unreduced().agg(
             F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_observations"),
             F.count_distinct("site_code").alias("n_sites"),
             *(mean_of_totals(pollutant).alias(f"mean_{pollutant}") for pollutant in POLLUTANTS),
         )
         return summary.first().asDict()
 
-    def _batches(self) -> list[dict]:
+    def _state(self) -> dict:
         version = versions.latest(self._spark, self._ledger)
-        return version.details["batches"] if version else []
+        return version.details if version else {"batch": None, "means": {}, "days": {}, "history": {}}
+
+
+class _Day(NamedTuple):
+    """A day of arrival, the start of its batch, and the count and checksum of its readings."""
+
+    day: str
+    batch_start: str
+    tally: list[int]
+
+
+def _days(readings: DataFrame, batch_period: str) -> list[_Day]:
+    periods = (period_start("received_at", period).cast("string") for period in ("day", batch_period))
+    checksum = F.sum(F.xxhash64(*_DELIVERED).cast("decimal(20)"))
+    tallies = readings.groupBy(*periods).agg(F.count("*"), checksum).collect()
+    return sorted(_Day(day, start, [n, int(total)]) for day, start, n, total in tallies)
+
+
+def _realigned(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """By how many ``copies`` observations change when ``arrived`` joins its keys' earlier readings."""
+    gone = align_pollutants(earlier).withColumn("copies", F.lit(-1))
+    come = align_pollutants(earlier.unionByName(arrived)).withColumn("copies", F.lit(1))
+    return _net_copies(gone.union(come))
+
+
+def _net_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*ROW_ORDER).agg(F.sum("copies").alias("copies")).where("copies != 0")
+
+
+def _totals_of(changes: DataFrame) -> DataFrame:
+    return changes.selectExpr(
+        "CAST(trunc(date(date_start), 'year') AS timestamp_ntz) AS date_start",
+        "site_code",
+        "copies AS n_rows",
+        *(f"if({p} IS NULL, 0, copies) AS n_{p}" for p in POLLUTANTS),
+        *(f"{p} * copies AS sum_{p}" for p in POLLUTANTS),
+    )
 
 
-def _received_after(moment: str | None) -> Column:
-    return F.lit(True) if moment is None else F.col("received_at") > timestamp_literal(moment)
+def _add_up(totals: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in _SUMS)
+    return totals.groupBy("date_start", "site_code").agg(*sums)

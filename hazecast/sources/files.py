@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -16,6 +16,26 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder. If ``target`` is an existing folder, it is moved into that."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if not system.rename(_locate(spark, path)[1], location) and not system.exists(location):
+        raise OSError(f"{path} could not be moved to {target}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)

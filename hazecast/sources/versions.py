@@ -1,16 +1,20 @@
 """Output folders that change in one step.
 
-Every run writes a new numbered version, such as ``<root>/v000001-9f2c41``, and ends by creating
-a marker file in it. Readers take the highest marked version. A rerun thus replaces the earlier
-output for every reader, a stopped run leaves it in place, and nothing is ever deleted.
+Every run writes into a folder of its own, such as ``<root>/v000001-9f2c41``, and ends by moving a
+marker to ``<root>/_finished/v000001``. Readers follow the highest marker. A rerun thus replaces the
+earlier output for every reader, a stopped run leaves it in place, and nothing is ever deleted.
+
+Markers are numbered without gaps, so the highest is found in a few probes however many there are.
+Of two runs that race for a number only one gets it, wherever folders are renamed atomically.
 """
 
 import json
 import logging
 import re
 import secrets
+from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -24,6 +28,10 @@ _MARKER = "_FINISHED.json"
 _NAME = re.compile(r"v([0-9]+)-[0-9a-f]+")
 
 
+class ConcurrentChangeError(RuntimeError):
+    """Another job has published the version that this one was about to."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One run's output. ``details`` is the small JSON record kept in its marker."""
@@ -32,27 +40,45 @@ class Version:
     name: str
     details: dict[str, Any]
 
+    @property
+    def number(self) -> int:
+        """Its place among the finished versions, from 1."""
+        return number_of(self.name)
+
     def path(self, *parts: str) -> str:
         """The location of something inside this version."""
         return "/".join((self.root, self.name, *parts))
 
 
 def version_names(spark: SparkSession, root: str) -> list[str]:
-    """The names of all versions, finished or not, oldest first."""
-    return sorted(filter(_NAME.fullmatch, files.list_names(spark, root)), key=_number)
+    """The names of all versions, finished or not, oldest first. This lists the whole folder."""
+    return sorted(filter(_NAME.fullmatch, files.list_names(spark, root)), key=number_of)
 
 
-def _number(name: str) -> int:
+def number_of(name: str) -> int:
+    """The number that the version of this name has, or tried to get."""
     return int(_NAME.fullmatch(name)[1])
 
 
+def numbered(spark: SparkSession, root: str, number: int) -> Version:
+    """The finished version ``number``, which must exist."""
+    marker = files.read_text(spark, f"{_marker_folder(root, number)}/{_MARKER}")
+    if marker is None:
+        raise FileNotFoundError(f"{root} has no version {number}")
+    return Version(root, **json.loads(marker))
+
+
 def latest(spark: SparkSession, root: str) -> Version | None:
     """The newest finished version, if there is one."""
-    for name in reversed(version_names(spark, root)):
-        marker = files.read_text(spark, f"{root}/{name}/{_MARKER}")
-        if marker is not None:
-            return Version(root, name, json.loads(marker))
-    return None
+
+    def is_free(number: int) -> bool:
+        return not files.exists(spark, f"{_marker_folder(root, number)}/{_MARKER}")
+
+    beyond = 1
+    while not is_free(beyond):
+        beyond *= 2
+    last = bisect_left(range(beyond), True, beyond // 2 + 1, beyond, key=is_free) - 1
+    return numbered(spark, root, last) if last else None
 
 
 def current(spark: SparkSession, root: str) -> Version:
@@ -63,15 +89,27 @@ def current(spark: SparkSession, root: str) -> Version:
     return version
 
 
-@contextmanager
-def publish(spark: SparkSession, root: str, **details: Any) -> Iterator[Version]:
+def publish(spark: SparkSession, root: str, **details: Any) -> AbstractContextManager[Version]:
     """Yield a new version to write into. It becomes current if the block ends without error."""
-    names = version_names(spark, root)
-    number = _number(names[-1]) + 1 if names else 1
+    return publish_after(spark, root, latest(spark, root), **details)
+
+
+@contextmanager
+def publish_after(
+    spark: SparkSession, root: str, previous: Version | None, **details: Any
+) -> Iterator[Version]:
+    """Like ``publish``, for output that builds on ``previous`` and must follow it directly."""
+    number = previous.number + 1 if previous else 1
     # The random part keeps two runs that start together out of each other's files.
     version = Version(root, f"v{number:06d}-{secrets.token_hex(3)}", details)
     yield version
-    files.create_text(spark, version.path(_MARKER), json.dumps(version.details, indent=1))
+    marker = json.dumps({"name": version.name, "details": version.details}, indent=1)
+    draft = version.path(f"_marker-{version.name}")
+    files.create_text(spark, f"{draft}/{_MARKER}", marker)
+    # A folder that is moved onto an existing one ends up inside it, and leaves its marker alone.
+    files.move(spark, draft, _marker_folder(root, number))
+    if numbered(spark, root, number).name != version.name:
+        raise ConcurrentChangeError(f"another job has changed {root} in the meantime")
     log.info("published %s", version.path())
 
 
@@ -79,3 +117,7 @@ def record(spark: SparkSession, root: str, **details: Any) -> Version:
     """Publish a version that consists of its ``details`` alone."""
     with publish(spark, root, **details) as version:
         return version
+
+
+def _marker_folder(root: str, number: int) -> str:
+    return f"{root}/_finished/v{number:06d}"

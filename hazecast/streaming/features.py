@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from hazecast.operators.grid import SERVING_GRID, WINDOW_STATISTICS, FeatureGrid
 from hazecast.operators.readings import latest_deliveries, measured_readings
-from hazecast.operators.skew import lookup
+from hazecast.operators.skew import find_hot_keys, lookup
 from hazecast.operators.summaries import (
     extend_summaries,
     summarise_series,
@@ -16,8 +16,8 @@ from hazecast.operators.summaries import (
     with_latest_features,
 )
 from hazecast.schema import SERIES, schema_of
-from hazecast.sources.scratch import cut_lineage
-from hazecast.sources.stored_table import StoredTable, by_hash, by_period
+from hazecast.sources.scratch import cut_lineage, store
+from hazecast.sources.stored_table import StoredTable, by_hash, latest_batch_wins
 from hazecast.streaming.base import BatchedTable
 
 _VALUES = ["valeur"]
@@ -29,59 +29,62 @@ class LiveFeatures(BatchedTable):
 
     Readings that follow a series' last one extend its stored summary. Only a series that gets a
     late or corrected reading is summarised again, from the history that is kept for this case.
+    Both tables are dealt into ``site_buckets``, so a late reading has only its site's bucket read,
+    and a batch writes only the summaries that it changes.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        period: str = "month",
-        site_buckets: int = 8,
+        site_buckets: int = 32,
         grid: FeatureGrid = SERVING_GRID,
     ):
         super().__init__(spark, folder)
         summary = schema_of(
             *SERIES,
             "date_start",
+            batch=T.LongType(),
             n_rows=T.LongType(),
             valeur_recent=T.ArrayType(T.DoubleType()),
             **{f"valeur_decayed{span}": T.DoubleType() for span in grid.spans},
         )
-        by_time = by_period("date_start", period)
-        by_site = by_hash("site_code", site_buckets)
+        by_site, newest = by_hash("site_code", site_buckets), latest_batch_wins(*SERIES)
         self._grid = grid
         self._history = StoredTable(
-            spark, f"{folder}/history", _HISTORY, by_time, latest_deliveries
+            spark, f"{folder}/history", _HISTORY, by_site, latest_deliveries
         )
-        self._summaries = StoredTable(spark, f"{folder}/summaries", summary, by_site)
+        self._summaries = StoredTable(spark, f"{folder}/summaries", summary, by_site, newest)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = cut_lineage(latest_deliveries(measured_readings(batch)))
         self._history.merge(arrived, batch_id)
         if not self._summaries.has_applied(batch_id):
-            buckets = self._summaries.partitions_of(arrived)
-            advanced = self._advance(self._summaries.read(buckets), arrived)
-            self._summaries.replace(buckets, advanced, batch_id)
+            changed = self._advance(arrived).withColumn("batch", F.lit(batch_id).cast("long"))
+            self._summaries.merge(changed, batch_id)
 
-    def _advance(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The ``stored`` summaries after the readings that have ``arrived``."""
+    def _advance(self, arrived: DataFrame) -> DataFrame:
+        """The new summaries of the series for which readings have ``arrived``."""
         news = self._summarise(arrived)
         if self._summaries.is_empty:
             return news
-        later = F.struct(*summary_columns(_VALUES, self._grid)).alias("later")
-        series = cut_lineage(stored.join(news.select(*SERIES, "since", later), [*SERIES], "full"))
+        columns = summary_columns(_VALUES, self._grid)
+        news = news.select(*SERIES, "since", F.struct(*columns).alias("later"))
+        series = cut_lineage(news.join(self._summaries.matching(arrived, SERIES), [*SERIES], "left"))
 
-        unchanged = series.where("later IS NULL")
         begun = series.where("n_rows IS NULL").select(*SERIES, "later.*")
         extended = extend_summaries(
             series.where("since > date_start"), F.col("later"), _VALUES, self._grid
         )
-        parts = [unchanged, begun, extended]
-        disturbed = series.where("since <= date_start").select(*SERIES)
-        if not disturbed.isEmpty():
-            history = lookup(self._history.read_unreduced(), disturbed, SERIES, "left_semi")
-            parts.append(self._summarise(latest_deliveries(history)))
-        return reduce(DataFrame.union, (part.select(*stored.columns) for part in parts))
+        parts = [begun, extended]
+        disturbed = series.where("since <= date_start")
+        if buckets := self._history.partitions_of(disturbed):
+            # The summaries know how long each series is, which spares a scan of the history.
+            hot = find_hot_keys(disturbed, SERIES, "n_rows")
+            nearby = self._history.read_unreduced(buckets)
+            history = lookup(nearby, disturbed.select(*SERIES), SERIES, "left_semi", hot)
+            parts.append(self._summarise(store(latest_deliveries(history), "disturbed")))
+        return reduce(DataFrame.union, (part.select(*SERIES, *columns) for part in parts))
 
     def _summarise(self, readings: DataFrame) -> DataFrame:
         since = F.min("date_start").alias("since")

@@ -8,7 +8,8 @@ from hazecast.functions.dates import period_start
 from hazecast.functions.statistics import mean_exceeds
 from hazecast.operators.readings import measured_readings, with_threshold
 from hazecast.schema import POLLUTANTS, SERIES, schema_of
-from hazecast.sources.stored_table import StoredTable, by_period
+from hazecast.sources.scratch import store
+from hazecast.sources.stored_table import StoredTable, by_period, latest_batch_wins
 from hazecast.streaming.base import BatchedTable
 
 _SITE_TIME = ("site_code", "date_start")
@@ -28,6 +29,7 @@ _ALERTS = schema_of(
     day_mean=T.DoubleType(),
     day_max=T.DoubleType(),
     threshold=T.DoubleType(),
+    batch=T.LongType(),
 )
 
 
@@ -73,7 +75,8 @@ def _latest_of_each(rows: DataFrame) -> DataFrame:
 class LiveExceedances(BatchedTable):
     """The sites and days whose mean is above the threshold.
 
-    Totals are kept for all days, so that a late reading can raise an alert or withdraw one.
+    Totals are kept for all days, so that a late reading can raise an alert or withdraw one. A
+    batch writes only the days that it touches. A withdrawn alert is a newer row below the threshold.
     """
 
     def __init__(
@@ -83,25 +86,32 @@ class LiveExceedances(BatchedTable):
         layout = by_period("reading_day", period)
         self._thresholds = thresholds
         self._totals = StoredTable(spark, f"{folder}/totals", _DAY_TOTALS, layout, _add_up)
-        self._alerts = StoredTable(spark, f"{folder}/alerts", _ALERTS, layout)
+        newest = latest_batch_wins(*_DAY)
+        self._alerts = StoredTable(spark, f"{folder}/alerts", _ALERTS, layout, newest)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = measured_readings(batch).select(
+        if self._alerts.has_applied(batch_id):
+            return
+        readings = measured_readings(batch).select(
             *SERIES,
             period_start("date_start", "day").alias("reading_day"),
             F.lit(1).alias("n_readings"),
             F.col("valeur").alias("total"),
             F.col("valeur").alias("day_max"),
         )
+        changes = store(_add_up(readings), "day-changes")
         self._totals.merge(changes, batch_id)
 
-        periods = self._totals.written_since(self._alerts.last_batch)
-        days = with_threshold(self._totals.read(periods), self._thresholds)
-        means = days.withColumn("day_mean", F.col("total") / F.col("n_readings"))
-        self._alerts.replace(periods, means.where(mean_exceeds("day_mean")), batch_id)
+        arrived = changes.select(*_DAY, F.col("n_readings").alias("n_arrived"))
+        days = self._totals.matching(changes, _DAY).join(arrived, [*_DAY])
+        means = with_threshold(days, self._thresholds).withColumns(
+            {"day_mean": F.col("total") / F.col("n_readings"), "batch": F.lit(batch_id)}
+        )
+        may_have_had_alert = F.col("n_readings") > F.col("n_arrived")
+        self._alerts.merge(means.where(mean_exceeds("day_mean") | may_have_had_alert), batch_id)
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().where(mean_exceeds("day_mean")).drop("batch")
 
 
 def _add_up(totals: DataFrame) -> DataFrame:

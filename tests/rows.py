@@ -1,8 +1,12 @@
 """Shorthand for building small inputs. All sites and values are made up."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from hazecast.schema import POLLUTANTS, TABLES
+from hazecast.sources import versions
 from hazecast.sources.tables import small_table
 
 ORIGIN = datetime(2025, 1, 1)
@@ -38,6 +42,21 @@ def table(spark, name: str, records):
     return small_table(spark, records, TABLES[name])
 
 
+def network(spark):
+    """Two days of hourly no2 readings above the threshold, at 30 sites."""
+    records = (reading("no2", 50.0, at, site_code=f"S{n}") for n in range(30) for at in range(48))
+    return table(spark, "readings", records)
+
+
+def rows_written(spark, folder: Path) -> dict[str, int]:
+    """How many rows the last version of each stored table in ``folder`` holds."""
+    last = {part.name: Path(versions.current(spark, str(part)).path()) for part in folder.iterdir()}
+    return {
+        name: sum(pq.read_metadata(file).num_rows for file in path.rglob("*.parquet"))
+        for name, path in last.items()
+    }
+
+
 def column(rows, name: str, order: str | None = None) -> list:
     """One column's values, in the order of the column ``order``."""
     ordered = rows.orderBy(order) if order else rows

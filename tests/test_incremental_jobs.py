@@ -1,17 +1,21 @@
 """Jobs that change stored output: reruns, revisions and refreshes, with stops in between."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from hazecast.jobs.prepare import load_observations, run_preparation
 from hazecast.jobs.refresh import ObservationStore
 from hazecast.jobs.revisions import CurrentReadings
+from hazecast.operators.observations import prepare_observations
 from hazecast.plans import preparation_sql
+from hazecast.schema import POLLUTANTS
 from hazecast.sources.csv_files import read_csv
 from hazecast.sources.feed import Feed
 from hazecast.sources.tables import read_table, table_path
 from tests.comparison import assert_same_rows, run_sql
 from tests.faults import stopped_before_marking
-from tests.rows import column, hour, reading, table
+from tests.odd_tables import write_table
+from tests.rows import column, hour, network, reading, rows_written, table
 
 
 def test_a_rerun_replaces_the_observations_and_reports_on_them(spark, odd_dir, tmp_path):
@@ -80,3 +84,41 @@ def test_late_readings_join_their_keys_and_move_the_fill_value(spark, tmp_path):
     store.refresh(table(spark, "readings", first + late))
     assert sorted(store.read().select("no2", "o3").collect()) == [(1, 10), (1, 30), (2, 20)]
     assert column(store.history(), "n_observations", "batch_start") == [0, 2, 3]
+
+
+@pytest.mark.parametrize("whole_feed", [True, False])
+def test_deliveries_with_equal_or_earlier_arrival_times_count(spark, tmp_path, whole_feed):
+    first = [reading(pollutant, 1.0, received_at=hour(100)) for pollutant in POLLUTANTS]
+    second = [reading("o3", 2.0, 1, received_at=hour(100)), reading("o3", 3.0, received_at=hour(9))]
+    second += first[:1] * whole_feed
+    store = ObservationStore(spark, str(tmp_path))
+    store.refresh(table(spark, "readings", first))
+    for _ in range(2):
+        store.refresh(table(spark, "readings", first * whole_feed + second))
+    everything = table(spark, "readings", first + second)
+    assert_same_rows(store.read(), prepare_observations(everything).observations)
+    assert column(store.history(), "n_received") == [everything.count()]
+
+
+def test_one_late_reading_rewrites_only_its_own_key(spark, tmp_path):
+    store = ObservationStore(spark, str(tmp_path))
+    store.refresh(network(spark))
+    late = table(spark, "readings", [reading("o3", 5.0, received_at=hour(30))])
+    store.refresh(network(spark).union(late))
+    expected = {"arrivals": 1, "readings": 1, "aligned": 2, "totals": 1, "batches": 0}
+    assert rows_written(spark, tmp_path) == expected
+    assert store.read().count() == network(spark).count()
+
+
+def test_empty_text_survives_the_hand_over(spark, tmp_path):
+    records = [
+        reading(pollutant, 1.0, **{name: blank})
+        for pollutant in POLLUTANTS
+        for name in ("site_code", "site_name", "unit_measure")
+        for blank in ("", None)
+    ]
+    write_table(tmp_path / "feed.parquet", "readings", records)
+    run_preparation(spark, Feed(f"{tmp_path}/feed.parquet"), f"{tmp_path}/data")
+    exact = prepare_observations(table(spark, "readings", records)).observations
+    assert exact.where("'' IN (site_code, site_name, unit_measure)").count() == 3
+    assert_same_rows(load_observations(spark, f"{tmp_path}/data"), exact)

@@ -1,14 +1,18 @@
 """Reading and writing: CSV, export folders, versioned folders and stored tables."""
 
 import shutil
+from contextlib import suppress
 from datetime import datetime
+from threading import Barrier
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hazecast.concurrency import map_concurrently
 from hazecast.plans import monitoring, preparation
 from hazecast.schema import READINGS, MissingColumnsError
 from hazecast.sources import exports, files, versions
@@ -26,7 +30,7 @@ AWKWARD_TEXT = st.text(st.sampled_from(list('ab ,;"\\\r\n\t#é\U0001f3ed\N{BOM}\
 
 
 @settings(max_examples=4, deadline=None, database=None)
-@example([(datetime(2025, 3, 30, 2, 30, 0, 1), text, 5e-324) for text in ("\r\n", '""', "null")])
+@example([(datetime(2025, 3, 30, 2, 30, 0, 1), text, 5e-324) for text in ("\r\n", '""', "", "null")])
 @given(
     st.lists(
         st.tuples(
@@ -44,7 +48,7 @@ def test_csv_gives_back_exactly_what_was_written(spark, rows):
     folder = fresh_folder(spark, "csv")
     write_csv(small_table(spark, records, schema), folder)
     back = read_csv(spark, folder, schema).toArrow().sort_by("n").to_pylist()
-    assert back == [{**record, "text": record["text"] or None} for record in records]
+    assert back == records
 
 
 def test_csv_with_other_headers_is_refused(spark, tmp_path):
@@ -135,8 +139,8 @@ def test_merges_add_up_once_each_and_rewrite_few_layers(spark, tmp_path):
         reopened().merge(ones(2), batch)
     assert sorted(reopened().read().collect()) == [(0, 1), (1, 1), (2, 7)]
     layers = versions.current(spark, str(tmp_path)).details["layers"]
-    sizes = [(layer["part"], layer["n_batches"]) for layer in layers]
-    assert sizes == [("1", 1), ("0", 4), ("0", 2), ("0", 1)]
+    parts = [layer["part"] for layer in layers]
+    assert parts.count("1") == 1 and parts.count("0") <= 3
 
     reopened().replace(["0"], ones(), batch=7)
     for path in obsolete_paths(spark, str(tmp_path)):
@@ -145,6 +149,39 @@ def test_merges_add_up_once_each_and_rewrite_few_layers(spark, tmp_path):
     assert [part.name for part in tmp_path.glob("*/rows/part=*")] == ["part=1"]
 
 
+def test_small_batches_never_rewrite_a_large_layer(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), spark.range(1).schema, by_hash("id", 1))
+    stored.merge(spark.range(50_000))
+    for n_batches in range(1, 6):
+        stored.merge(spark.range(1))
+        assert stored.last_written().count() <= n_batches
+    assert stored.read().count() == 50_005
+
+
+def test_the_current_version_is_found_in_a_few_probes(spark, tmp_path):
+    root = str(tmp_path)
+    for run in range(1, 41):
+        assert versions.record(spark, root, run=run).number == run
+    with patch.object(files, "list_names") as listing:
+        with patch.object(files, "exists", wraps=files.exists) as probe:
+            assert versions.current(spark, root).details == {"run": 40}
+    assert probe.call_count <= 12 and not listing.called
+
+
+def test_only_one_of_racing_writers_commits(spark, tmp_path):
+    root, all_written = str(tmp_path), Barrier(6)
+
+    def commits(writer):
+        with suppress(versions.ConcurrentChangeError):
+            with versions.publish(spark, root, writer=writer):
+                all_written.wait()
+            return writer
+
+    for _ in range(5):
+        winners = list(filter(None, map_concurrently(spark, commits, range(1, 7))))
+        assert winners == [versions.current(spark, root).details["writer"]]
+
+
 def test_a_second_writer_or_another_partitioning_is_refused(spark, tmp_path):
     def opened(n_buckets):
         return StoredTable(spark, str(tmp_path), spark.range(1).schema, by_hash("id", n_buckets))
