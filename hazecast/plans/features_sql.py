@@ -111,3 +111,24 @@ BASELINE_SCORES = f"""
     FROM (SELECT *, unnest(['lag1', 'lag7', 'mean28']) AS baseline, unnest(guesses) AS predicted
           FROM guessed SEMI JOIN (FROM ({_SPLIT}) WHERE split = 'test') USING (site_code, seq))
     GROUP BY ALL"""
+
+_ALL_INPUTS = list(dict.fromkeys(name for pollutant in FIVE for name in model_inputs(pollutant)))
+_AS_VALUES = f"""{calendar("date_start")}, unnest({_ALL_INPUTS}) AS feature,
+    unnest([{", ".join(_ALL_INPUTS)}]::DOUBLE[]) AS x"""
+
+INPUT_DRIFT = f"""
+    WITH before AS (
+        SELECT feature, count(*) AS n_old, avg(x) AS old_mean, stddev_pop(x) AS old_std,
+               min(x) AS low, max(x) AS high
+        FROM (SELECT {_AS_VALUES} FROM ({split(_FEATURED)}) WHERE split = 'train') GROUP BY ALL),
+    after AS (
+        SELECT feature, count(*) AS n_new, avg(x) AS new_mean, stddev_pop(x) AS new_std,
+               count(*) FILTER (low - x > 1e-5) AS n_below,
+               count(*) FILTER (x - high > 1e-5) AS n_above
+        FROM (SELECT {_AS_VALUES} FROM ({split(featured(numbered(f"({prepared()})")))}))
+        LEFT JOIN before USING (feature) GROUP BY ALL)
+    SELECT feature, coalesce(n_old, 0) AS n_old, coalesce(n_new, 0) AS n_new, old_mean, new_mean,
+           old_std, new_std, if(old_std > 1e-5, (new_mean - old_mean) / old_std, NULL) AS mean_shift,
+           coalesce(n_below, 0) AS n_below, coalesce(n_above, 0) AS n_above
+    FROM (SELECT unnest({_ALL_INPUTS}) AS feature)
+    LEFT JOIN before USING (feature) LEFT JOIN after USING (feature)"""

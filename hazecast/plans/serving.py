@@ -39,6 +39,13 @@ def encode_site_labels(spark: SparkSession, data_dir: str, output: str | None =
     return decoded.select("date_start", "site_name_id", "site_code_id", "site_name", "site_code")
 
 
+def site_history(spark: SparkSession, data_dir: str, site_name: str | None = None) -> DataFrame:
+    """The whole numbered history of one site name, by default the first of the directory."""
+    archive = _archive(spark, data_dir)
+    name = sites.first_site_name(archive) if site_name is None else site_name
+    return sites.site_history(archive, name)
+
+
 def requested_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered history of every site that a forecast was requested for."""
     return sites.requested_history(_archive(spark, data_dir), _requests(spark, data_dir))

@@ -28,6 +28,10 @@ SITE_LABELS = f"""
     SELECT date_start, {each(_LABEL_ID, ("site_name", "site_code"))}, site_name, site_code
     FROM observation_archive"""
 
+FIRST_SITE_HISTORY = f"""
+    SELECT seq, {ROW_ORDER} FROM ({_BY_NAME})
+    WHERE site_name = (SELECT site_name FROM ({SITE_DIRECTORY}) WHERE list_no = 1)"""
+
 REQUESTED_HISTORY = f"""
     SELECT seq, {ROW_ORDER}, seq = max(seq) OVER (PARTITION BY site_name) AS is_latest
     FROM ({_BY_NAME}) WHERE site_name IN (SELECT site_name FROM forecast_requests)"""

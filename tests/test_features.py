@@ -16,6 +16,7 @@ from hazecast.operators.features import feature_matrix, site_features, split_fea
 from hazecast.operators.grid import CAUSAL_GRID, SERVING_GRID, TRAINING_GRID, FeatureGrid
 from hazecast.operators.reshape import conform_features
 from hazecast.operators.sites import site_history, site_snapshot
+from hazecast.operators.skew import MIN_HOT_ROWS_SETTING, min_hot_rows
 from hazecast.operators.splits import SplitRule, split_observations
 from hazecast.schema import POLLUTANTS
 from hazecast.sources.tables import small_table
@@ -59,6 +60,20 @@ def test_exponential_means_hold_on_a_long_series_with_spikes(spark, either_size)
         np.testing.assert_allclose(rows[f"co_ewm{span}"], expected, rtol=1e-9)
 
 
+@pytest.mark.parametrize("spans", [(7, 14, 28), (2, 60)])
+def test_exponential_means_never_forget_a_huge_value(spark, either_size, configure, spans):
+    n_rows, spikes = 50_000, {966: 9.99e37, 12_000: 1e300, 33_000: 1e290, 41_000: 1e60}
+    if min_hot_rows(spark) > 3:
+        configure(MIN_HOT_ROWS_SETTING, n_rows)
+    values = np.full(n_rows, 10.0)
+    values[list(spikes)] = list(spikes.values())
+    rows = site_features(series(spark, values), FeatureGrid(spans=spans)).orderBy("seq")
+    means = rows.select(*(f"co_ewm{span}" for span in spans)).toArrow()
+    for span in spans:
+        expected = pd.Series(values).ewm(span=span).mean()
+        np.testing.assert_allclose(means[f"co_ewm{span}"], expected, rtol=1e-9)
+
+
 def test_a_site_loses_its_first_28_rows(spark):
     sites = [series(spark, noise(n), site_code=f"S{n}") for n in (28, 29, 40)]
     matrix = feature_matrix(sites[0].union(sites[1]).union(sites[2]))
@@ -86,13 +101,13 @@ def test_a_name_under_two_codes_is_one_site(spark):
     observations = table(spark, "observation_archive", records)
     (site,) = site_snapshot(observations).collect()
     assert (site.n_rows, site.latitude, site.o3, site.o3_lag1, site.o3_lag7) == (4, 0, 3, 2, None)
-    assert column(site_history(observations, "Pont"), "o3") == [0, 1, 2, 3]
+    assert column(site_history(observations, "Pont"), "o3", "seq") == [0, 1, 2, 3]
 
 
-def test_elapsed_time_means_recover_from_an_extreme_value(spark, either_size):
-    chance = random.Random(5)
-    hours = sorted({chance.randrange(4000) / 4 for _ in range(600)} | {0, 72, 144})
-    values = {at: 1e18 if at == 72 else chance.uniform(0, 50) for at in hours}
+def test_elapsed_time_means_recover_from_extreme_values(spark, either_size):
+    chance, extremes = random.Random(5), {72: 1e18, 200: 9.99e37, 500: 5e6, 600.5 + 2**-10: 1e30}
+    hours = sorted({chance.randrange(4000) / 4 for _ in range(600)} | {0, 144, 600.5, *extremes})
+    values = {at: extremes.get(at) or chance.uniform(0, 50) for at in hours}
     readings = table(spark, "readings", (reading("o3", v, at) for at, v in values.items()))
     result = elapsed_time_means(readings, [3]).orderBy("date_start").toArrow()
     windows = [[values[h] for h in hours if at - 72 < h <= at] for at in hours]
