@@ -1,10 +1,11 @@
 """Provoking and reading the physical plans of large data."""
 
 import contextlib
-import io
 import re
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame
+from pyspark.sql.classic import dataframe
 
 from hazecast.operators.skew import MIN_HOT_ROWS_SETTING
 
@@ -19,10 +20,8 @@ _FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPa
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    """What ``explain`` prints."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    """What ``explain`` prints, without going through the output that all threads share."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def assert_scalable(rows: DataFrame) -> None:
@@ -30,3 +29,24 @@ def assert_scalable(rows: DataFrame) -> None:
     plan = plan_of(rows)
     assert not [node for node in _FORBIDDEN if node in plan]
     assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plan)
+
+
+@contextlib.contextmanager
+def checking_intermediate_plans():
+    """Apply ``assert_scalable`` to every plan that is checkpointed, written or collected."""
+
+    def checked(action):
+        def check_and_act(rows):
+            assert_scalable(rows)
+            return action(rows)
+
+        return check_and_act
+
+    frame = dataframe.DataFrame
+    with patch.multiple(
+        frame,
+        checkpoint=checked(frame.checkpoint),
+        collect=checked(frame.collect),
+        write=property(checked(frame.write.fget)),
+    ):
+        yield
