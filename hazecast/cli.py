@@ -9,17 +9,21 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazecast.jobs.archive_models import ArchiveModels
 from hazecast.jobs.forecast import run_forecast
 from hazecast.jobs.prepare import load_observations, run_preparation
 from hazecast.jobs.refresh import ObservationStore
+from hazecast.jobs.retrain import run_retraining
 from hazecast.jobs.revisions import CurrentReadings
+from hazecast.jobs.score import run_scoring
 from hazecast.jobs.train import DEFAULT_RECIPE, Recipe, load_metrics, run_training
+from hazecast.jobs.tune import run_tuning
 from hazecast.jobs.workflow import Folders, run_workflow, workflow_summary
 from hazecast.models.forecasting import Forecaster
-from hazecast.models.settings import from_record
+from hazecast.models.settings import expand_grid, from_record
 from hazecast.models.storage import load_models
 from hazecast.operators.grid import CAUSAL_GRID, TRAINING_GRID
-from hazecast.schema import TABLES
+from hazecast.schema import POLLUTANTS, TABLES
 from hazecast.session import build_session
 from hazecast.sources import versions
 from hazecast.sources.feed import FORMS, Feed
@@ -64,6 +68,7 @@ _OPTIONS = {
     "source": {"help": "folder in which Parquet files arrive"},
     "query": {"type": _ready_made_query, "help": "such as monitoring.exceedance_episodes"},
     "tables": {"help": "folder of the Parquet input tables"},
+    "pollutant": {"choices": POLLUTANTS, "help": "whose model to tune"},
     "folder": {"help": "a folder that holds versions"},
     "--form": {"choices": FORMS, "default": "readings", "help": "how the readings are delivered"},
     "--time-format": {"help": "Spark pattern of the exports' times, such as 'dd/MM/yyyy HH:mm'"},
@@ -72,6 +77,7 @@ _OPTIONS = {
     "--causal": {"action": "store_true", "help": "keep each row's own value out of its features"},
     "--all-inputs": {"action": "store_true", "help": "compute every model input; set none to 0"},
     "--period": {"choices": ("day", "week", "month"), "default": "month", "help": "partition size"},
+    "--site-buckets": {"type": int, "default": 32, "help": "partitions of the live features"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
 }
 
@@ -88,6 +94,29 @@ def train(spark: SparkSession, args: Arguments) -> None:
     load_metrics(spark, args.models).show(truncate=False, vertical=True)
 
 
+def fit(spark: SparkSession, args: Arguments) -> None:
+    """Fit and save one model per pollutant on prepared observations, without cross-validation."""
+    print(", ".join(_archive_models(spark, args).fit()))
+
+
+def tune(spark: SparkSession, args: Arguments) -> None:
+    """Choose one pollutant's settings by cross-validation, and save the winner."""
+    candidates = _recipe(args).candidates[args.pollutant]
+    table = _archive_models(spark, args).table
+    for record in run_tuning(table, args.pollutant, candidates, args.models):
+        print(json.dumps(record, default=str))
+
+
+def retrain(spark: SparkSession, args: Arguments) -> None:
+    """Fit new models on new readings, and publish those that beat the saved ones."""
+    run_retraining(spark, _feed(args), args.models).show()
+
+
+def score(spark: SparkSession, args: Arguments) -> None:
+    """Set new readings beside what saved models predict for them."""
+    print(run_scoring(spark, args.models, _feed(args), args.output).path())
+
+
 def forecast(spark: SparkSession, args: Arguments) -> None:
     """Answer forecast requests with saved models."""
     version = run_forecast(
@@ -103,7 +132,7 @@ def forecast(spark: SparkSession, args: Arguments) -> None:
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Prepare, train and forecast, skipping the stages that are up to date."""
-    folders = Folders(*(f"{args.output}/{stage}" for stage in ("data", "models", "forecasts")))
+    folders = Folders.below(args.output)
     run_workflow(spark, _feed(args), args.requests, folders, args.thresholds, _recipe(args))
     workflow_summary(spark, folders).orderBy("pollutant", "status").show()
 
@@ -130,7 +159,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         "readings": lambda: ReadingIngest(spark, args.output, args.period),
         "alignment": lambda: LiveAlignment(spark, args.output, args.period),
         "exceedances": lambda: LiveExceedances(spark, args.output, thresholds, args.period),
-        "features": lambda: LiveFeatures(spark, args.output, args.period),
+        "features": lambda: LiveFeatures(spark, args.output, args.site_buckets),
         "scores": lambda: LiveScores(spark, args.output),
     }
     _follow(tables[args.kind](), args, _STREAMS[args.kind])
@@ -161,11 +190,15 @@ def obsolete(spark: SparkSession, args: Arguments) -> None:
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     prepare: "feed output --form --time-format",
     train: "feed models --form --time-format --candidates --causal",
+    fit: "observations models --candidates --causal",
+    tune: "pollutant observations models --candidates --causal",
+    retrain: "feed models --form --time-format",
+    score: "models feed output --form --time-format",
     forecast: "models observations requests output --thresholds --all-inputs",
     run: "feed requests output --form --time-format --thresholds --candidates --causal",
     refresh: "readings output --period",
     revise: "readings revisions output --period",
-    stream: "kind source output --thresholds --period --every",
+    stream: "kind source output --thresholds --period --site-buckets --every",
     serve: "models observations source output --thresholds --all-inputs --every",
     query: "query tables output",
     obsolete: "folder",
@@ -187,11 +220,19 @@ def _observations(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, TABLES["observation_archive"])
 
 
+def _archive_models(spark: SparkSession, args: Arguments) -> ArchiveModels:
+    recipe = _recipe(args)
+    first = {pollutant: candidates[0] for pollutant, candidates in recipe.candidates.items()}
+    return ArchiveModels(_observations(spark, args.observations), args.models, recipe.grid, first)
+
+
 def _recipe(args: Arguments) -> Recipe:
     candidates = dict(DEFAULT_RECIPE.candidates)
     if args.candidates:
-        for pollutant, records in json.loads(args.candidates.read_text()).items():
-            candidates[pollutant] = tuple(map(from_record, records))
+        for pollutant, choices in json.loads(args.candidates.read_text()).items():
+            is_grid = isinstance(choices, dict)
+            listed = expand_grid(choices, pollutant) if is_grid else map(from_record, choices)
+            candidates[pollutant] = tuple(listed)
     return Recipe(candidates, CAUSAL_GRID if args.causal else TRAINING_GRID)
 
 

@@ -1,71 +1,59 @@
-"""Models of an observation archive, fitted when they are first needed and saved for later use."""
+"""Models of an observation archive, kept in a model folder and fitted when they are needed."""
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
+from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
-from hazecast.concurrency import map_concurrently
-from hazecast.models.ensemble import Ensemble, Models, fit_ensemble
+from hazecast.models.ensemble import Models, fit_models
 from hazecast.models.settings import DEFAULT_SETTINGS, Settings
-from hazecast.models.storage import load_models, save_models
-from hazecast.models.training_table import TrainingTable, load_training_table, store_training_table
+from hazecast.models.storage import load_models, save_models, saved_pollutants
+from hazecast.models.training_table import TrainingTable, store_training_table
 from hazecast.operators.grid import TRAINING_GRID, FeatureGrid
-from hazecast.schema import POLLUTANTS, TABLES
-from hazecast.sources import files, versions
-from hazecast.sources.tables import read_parquet
+from hazecast.schema import POLLUTANTS
+from hazecast.sources.scratch import fresh_folder
 
+# Fits that run side by side in one application take turns to add their models to a folder.
+_publishing = Lock()
 
-class ArchiveModels:
-    """The training table and the models that belong to the archive at ``archive_path``.
 
-    They are kept below ``root``, under names that change with the archive's files, the grid and
-    the settings, so nothing stale is ever loaded. Each pollutant has a model folder of its own.
-    """
+class ArchiveModels:
+    """The models that the observations in ``archive`` yield, saved in the model folder ``folder``."""
 
     def __init__(
         self,
-        spark: SparkSession,
-        archive_path: str,
-        root: str,
+        archive: DataFrame,
+        folder: str,
         grid: FeatureGrid = TRAINING_GRID,
         settings: Mapping[str, Settings] = DEFAULT_SETTINGS,
     ):
-        self.archive = read_parquet(spark, archive_path, TABLES["observation_archive"])
-        self._spark = spark
+        self.archive = archive
+        self.folder = folder
+        self._spark = archive.sparkSession
         self._grid = grid
         self._settings = settings
-        self._folder = f"{root}/{files.digest(files.fingerprint(spark, archive_path), grid)}"
 
+    @cached_property
     def table(self) -> TrainingTable:
-        """The archive's training table, stored first if need be."""
-        folder = f"{self._folder}/training-table"
-        if versions.latest(self._spark, folder) is None:
-            return store_training_table(self.archive, folder, self._grid)
-        return load_training_table(self._spark, folder)
-
-    def model_folder(self, pollutant: str) -> str:
-        """Where the model of ``pollutant`` is saved."""
-        return f"{self._folder}/{pollutant}-{files.digest(self._settings[pollutant])}"
+        """The archive's training table, which this object shares with no other."""
+        folder = fresh_folder(self._spark, "training-table")
+        return store_training_table(self.archive, folder, self._grid)
 
     def fit(self, pollutants: Sequence[str] = POLLUTANTS) -> Models:
-        """Fit the models of ``pollutants`` and save them in place of any earlier ones."""
-        table = self.table()
-
-        def fit_and_save(pollutant: str) -> Ensemble:
-            settings = self._settings[pollutant]
-            model = fit_ensemble(table.examples(pollutant, settings), settings)
-            save_models(self._spark, {pollutant: model}, self.model_folder(pollutant))
-            return model
-
-        return dict(zip(pollutants, map_concurrently(self._spark, fit_and_save, pollutants)))
+        """Fit the models of ``pollutants`` and publish them together, in place of earlier ones."""
+        models = fit_models(self.table, {p: self._settings[p] for p in pollutants})
+        with _publishing:
+            save_models(self._spark, models, self.folder)
+        return models
+
+    def complete(self, pollutants: Sequence[str] = POLLUTANTS) -> None:
+        """Fit those models of ``pollutants`` that the folder lacks."""
+        saved = saved_pollutants(self._spark, self.folder)
+        if absent := [pollutant for pollutant in pollutants if pollutant not in saved]:
+            self.fit(absent)
 
     def load(self, pollutants: Sequence[str] = POLLUTANTS) -> Models:
         """Load the saved models of ``pollutants``, after fitting those that are absent."""
-        absent = [p for p in pollutants if not versions.latest(self._spark, self.model_folder(p))]
-        if absent:
-            self.fit(absent)
-
-        def load_one(pollutant: str) -> Ensemble:
-            return load_models(self._spark, self.model_folder(pollutant))[pollutant]
-
-        return dict(zip(pollutants, map_concurrently(self._spark, load_one, pollutants)))
+        self.complete(pollutants)
+        return load_models(self._spark, self.folder, pollutants)

@@ -1,34 +1,39 @@
 """A fitted model of one pollutant: fitting it and applying it."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.concurrency import map_concurrently
+from hazecast.models.boosting import BoostedTrees
+from hazecast.models.forest import ForestTrees
 from hazecast.models.inputs import Manifest, input_vector
-from hazecast.models.settings import LABEL, VECTOR, Settings
-from hazecast.models.training_table import Examples
+from hazecast.models.settings import VECTOR, Boosting, Settings
+from hazecast.models.training_table import Examples, TrainingTable
 from hazecast.operators.grid import FeatureGrid
 from hazecast.operators.reshape import stack_pollutants
 from hazecast.schema import require_columns
 
-Trees = GBTRegressionModel | RandomForestRegressionModel
+Trees = BoostedTrees | ForestTrees
 
 
 @dataclass(frozen=True)
 class Ensemble:
-    """The trees that predict ``pollutant`` from ``inputs``, in one or more MLlib models."""
+    """The trees that predict ``pollutant`` from ``inputs``.
+
+    They were fitted on ``n_train`` rows in ``n_tasks`` partitions, which their random draws follow.
+    """
 
     pollutant: str
     grid: FeatureGrid
     inputs: tuple[str, ...]
     settings: Settings
+    trees: Trees
     train_mean: float
-    parts: tuple[Trees, ...]
+    n_train: int
+    n_tasks: int
 
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the input vector. Inputs are taken by name, and a missing one is an error."""
@@ -38,42 +43,37 @@ class Ensemble:
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """Add the unclipped prediction, which is null where an input is null."""
         complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.inputs))
-        return self.predict_assembled(self.assemble(rows), output, complete).drop(VECTOR)
+        predicted = self.trees.predict(self.assemble(rows), output).drop(VECTOR)
+        return predicted.withColumn(output, F.when(complete, F.col(output)))
+
 
-    def predict_assembled(
-        self, rows: DataFrame, output: str = "predicted", only: Column | None = None
-    ) -> DataFrame:
-        """Add the prediction to rows that already have their input vector, or ``only`` to some."""
-        outputs = [part.getPredictionCol() for part in self.parts]
-        for part in self.parts:
-            rows = part.transform(rows)
-        mean = sum(F.col(name) * share for name, share in zip(outputs, self.shares))
-        return rows.withColumn(output, mean if only is None else F.when(only, mean)).drop(*outputs)
+Models = Mapping[str, Ensemble]
 
-    @property
-    def shares(self) -> list[float]:
-        """Each part's share of the trees."""
-        sizes = [part.getNumTrees for part in self.parts]
-        return [size / sum(sizes) for size in sizes]
 
+def learner_of(settings: Settings) -> type[Trees]:
+    """The kind of trees that ``settings`` describe."""
+    return BoostedTrees if isinstance(settings, Boosting) else ForestTrees
 
-Models = Mapping[str, Ensemble]
+
+def fit_ensemble(
+    examples: Examples, settings: Settings, folds: Collection[int] | None = None
+) -> Ensemble:
+    """Fit on the training rows of all sites together, or only on some ``folds`` of them."""
+    rows = examples.rows if folds is None else examples.rows.where(F.col("fold").isin(*folds))
+    with examples.fit_slots:
+        trees = learner_of(settings).fit(rows, settings)
+    fitted = examples.extent(folds)
+    sizes = fitted.label_sum / fitted.n_rows, fitted.n_rows, examples.n_tasks
+    return Ensemble(examples.pollutant, examples.grid, examples.inputs, settings, trees, *sizes)
 
 
-def fit_ensemble(examples: Examples, settings: Settings, only: Column | None = None) -> Ensemble:
-    """Fit on the training rows of all sites together, or ``only`` on some of their folds."""
-    rows = examples.rows if only is None else examples.rows.where(only)
+def fit_models(table: TrainingTable, settings: Mapping[str, Settings]) -> Models:
+    """Fit each pollutant's model on all training rows, side by side."""
 
-    def fit(numbered: tuple[int, Estimator]) -> Trees:
-        number, estimator = numbered
-        with examples.fit_slots:
-            return estimator.setPredictionCol(f"_part{number}").fit(rows)
+    def fit(pollutant: str) -> Ensemble:
+        return fit_ensemble(table.examples(pollutant), settings[pollutant])
 
-    parts = map_concurrently(rows.sparkSession, fit, enumerate(settings.estimators()))
-    train_mean = rows.agg(F.avg(LABEL)).first()[0]
-    return Ensemble(
-        examples.pollutant, examples.grid, examples.inputs, settings, train_mean, tuple(parts)
-    )
+    return dict(zip(settings, map_concurrently(table.rows.sparkSession, fit, settings)))
 
 
 def manifest_of(models: Models) -> Manifest:
@@ -89,10 +89,10 @@ def grid_of(models: Models) -> FeatureGrid:
     return grids.pop()
 
 
-def predict_all(models: Models, rows: DataFrame) -> DataFrame:
-    """Add ``pred_<pollutant>`` for every model, in a single pass over the rows."""
+def predict_all(models: Models, rows: DataFrame, prefix: str = "pred") -> DataFrame:
+    """Add ``<prefix>_<pollutant>`` for every model, in a single pass over the rows."""
     for pollutant, model in models.items():
-        rows = model.predict(rows, f"pred_{pollutant}")
+        rows = model.predict(rows, f"{prefix}_{pollutant}")
     return rows
 
 

@@ -1,18 +1,15 @@
-"""What kind of ensemble each pollutant gets, and how that maps onto MLlib estimators."""
+"""What kind of ensemble each pollutant gets, and grids of such settings."""
 
 import json
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, fields, replace
+from itertools import product
 from typing import ClassVar
 
-from pyspark.ml import Estimator
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-
 LABEL = "actual"
 VECTOR = "_inputs"
 
-_TREES_PER_GROVE = 40
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -25,63 +22,38 @@ class Boosting:
     max_bins: int = 128
     seed: int = 42
 
-    # A fit is a long chain of short jobs, so several are needed to keep the executors busy.
-    concurrent_fits: ClassVar[int] = 6
-    min_rows_per_task: ClassVar[int] = 25_000
-
-    def estimators(self) -> list[Estimator]:
-        """The one estimator that grows all trees."""
-        # MLlib fits each tree to twice the residual, so its step is half the usual rate.
-        estimator = GBTRegressor(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            maxIter=self.n_trees,
-            stepSize=self.learning_rate / 2,
-            maxDepth=self.max_depth,
-            subsamplingRate=self.subsample,
-            maxBins=self.max_bins,
-            seed=self.seed,
-        )
-        return [estimator]
+    family: ClassVar[str] = "boosted"
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest of bootstrapped regression trees."""
+    """A random forest of bootstrapped regression trees.
+
+    Each split tries ``inputs_per_split`` inputs: a number, ``"sqrt"`` or ``"all"``. A row counts
+    towards the two minimum sizes as often as the bootstrap drew it.
+    """
 
     n_trees: int = 300
     max_depth: int = 15
     min_leaf_rows: int = 2
-    inputs_per_split: str = "sqrt"
+    min_split_rows: int = 5
+    inputs_per_split: int | str = "sqrt"
     max_bins: int = 32
     seed: int = 42
 
-    # A forest's groves already run side by side, and a fitted forest is large.
-    concurrent_fits: ClassVar[int] = 2
-    # Every task sends a histogram for every open node, and deep trees have very many.
-    min_rows_per_task: ClassVar[int] = 125_000
-
-    def estimators(self) -> list[Estimator]:
-        """One estimator per grove of trees, each of which sees all rows.
-
-        The trees are independent, so the groves together are the forest. MLlib ships all trees
-        under construction with every job; groves keep that small, and overlap in time.
-        """
-        return [
-            RandomForestRegressor(
-                featuresCol=VECTOR,
-                labelCol=LABEL,
-                numTrees=min(_TREES_PER_GROVE, self.n_trees - first),
-                maxDepth=self.max_depth,
-                minInstancesPerNode=self.min_leaf_rows,
-                featureSubsetStrategy=self.inputs_per_split,
-                maxBins=self.max_bins,
-                cacheNodeIds=True,
-                # MLlib adds the partition number to the seed, so groves need seeds far apart.
-                seed=self.seed + (first << 20),
-            )
-            for first in range(0, self.n_trees, _TREES_PER_GROVE)
-        ]
+    family: ClassVar[str] = "forest"
+
+    def __post_init__(self) -> None:
+        # One task holds the histograms of a tree's whole level.
+        if not (1 <= self.max_depth <= 18 and 2 <= self.max_bins <= 256):
+            raise ValueError("a forest has 1 to 18 levels and 2 to 256 bins")
+        if self.n_trees < 1 or self.min_leaf_rows < 1:
+            raise ValueError("a forest needs at least one tree, and a leaf at least one row")
+
+    def n_candidates(self, n_inputs: int) -> int:
+        """How many of ``n_inputs`` inputs each split tries."""
+        named = {"sqrt": math.ceil(math.sqrt(n_inputs)), "all": n_inputs}
+        return min(int(named.get(self.inputs_per_split, self.inputs_per_split)), n_inputs)
 
 
 Settings = Boosting | Forest
@@ -98,6 +70,28 @@ DEFAULT_SETTINGS: Mapping[str, Settings] = {
 _KINDS = {"boosting": Boosting, "forest": Forest}
 
 
+def expand_grid(grid: Mapping[str, Mapping[str, Sequence]], pollutant: str) -> list[Settings]:
+    """One candidate per combination in a grid such as ``{"forest": {"max_depth": [7, 15]}}``.
+
+    Other settings are the pollutant's own if it has that family, else the family's defaults. The
+    simpler candidates come first: boosted before forest, then fewer trees, then less depth.
+    """
+    bases = {base.family: base for base in (Boosting(), Forest(), DEFAULT_SETTINGS[pollutant])}
+    if not grid or grid.keys() - bases.keys():
+        raise ValueError(f"a grid needs one or more of the families {', '.join(bases)}")
+    candidates = []
+    for family, lists in grid.items():
+        known = [field.name for field in fields(bases[family])]
+        for name, values in lists.items():
+            if name not in known:
+                raise ValueError(f"{family} has no setting {name!r}; it has {', '.join(known)}")
+            if not isinstance(values, list | tuple) or not values:
+                raise ValueError(f"{family}'s {name} needs a list of one or more values")
+        choices = (dict(zip(lists, values)) for values in product(*lists.values()))
+        candidates += [replace(bases[family], **choice) for choice in choices]
+    return sorted(dict.fromkeys(candidates), key=lambda c: (c.family, c.n_trees, c.max_depth))
+
+
 def to_record(settings: Settings) -> dict:
     """The settings as plain values, with their ``kind``."""
     return {"kind": type(settings).__name__.lower(), **asdict(settings)}

@@ -1,66 +1,99 @@
 """Model folders.
 
 A version holds ``inputs.json`` with each model's ordered input names, and ``models/<pollutant>``
-with the trees in MLlib's format and a ``card.json`` that says how they were trained.
+with the trees and a ``card.json`` that says how they were trained. A model that a version takes
+over unchanged stays where it is; the version's marker then says from which one it is ``borrowed``.
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
 from hazecast.concurrency import map_concurrently
-from hazecast.models.ensemble import Ensemble, Models, manifest_of
-from hazecast.models.inputs import load_manifest, save_manifest
-from hazecast.models.settings import Boosting, from_record, to_record
+from hazecast.models.ensemble import Ensemble, Models, learner_of, manifest_of
+from hazecast.models.inputs import Manifest, load_manifest, save_manifest
+from hazecast.models.settings import from_record, to_record
 from hazecast.operators.grid import FeatureGrid
 from hazecast.sources import files, versions
 
 
+class IncompleteModelsError(FileNotFoundError):
+    """A model folder lacks the model of some pollutant."""
+
+
 def write_model(spark: SparkSession, model: Ensemble, version: versions.Version) -> None:
     """Write one model's trees and settings into a version that is being published."""
     folder = version.path("models", model.pollutant)
-    numbers = range(len(model.parts))
-    map_concurrently(spark, lambda n: model.parts[n].save(f"{folder}/part{n}"), numbers)
+    model.trees.save(spark, f"{folder}/trees")
     card = {
         "grid": asdict(model.grid),
         "settings": to_record(model.settings),
         "train_mean": model.train_mean,
-        "n_parts": len(model.parts),
+        "n_train": model.n_train,
+        "n_tasks": model.n_tasks,
     }
     files.create_text(spark, f"{folder}/card.json", json.dumps(card, indent=1))
 
 
-def write_inputs(spark: SparkSession, models: Models, version: versions.Version) -> None:
-    """Write which models a version holds, and the ordered inputs of each."""
-    save_manifest(spark, manifest_of(models), version.path("inputs.json"))
+def write_inputs(
+    spark: SparkSession,
+    models: Models,
+    version: versions.Version,
+    others_from: versions.Version | None = None,
+) -> None:
+    """Write which models a version holds: its own, and all others of an earlier version."""
+    earlier = _manifest(spark, others_from)
+    version.details["borrowed"] = {p: _home(others_from, p) for p in earlier if p not in models}
+    save_manifest(spark, {**earlier, **manifest_of(models)}, version.path("inputs.json"))
 
 
-def save_models(spark: SparkSession, models: Models, folder: str, **details: object) -> None:
-    """Publish ``models`` as the current content of a model folder, noting ``details`` with them."""
-    with versions.publish(spark, folder, **details) as version:
+def save_models(
+    spark: SparkSession, models: Models, folder: str, **details: object
+) -> versions.Version:
+    """Publish ``models`` beside the folder's models of other pollutants, noting ``details``."""
+    earlier = versions.latest(spark, folder)
+    with versions.publish_after(spark, folder, earlier, **details) as version:
         map_concurrently(spark, lambda model: write_model(spark, model, version), models.values())
-        write_inputs(spark, models, version)
+        write_inputs(spark, models, version, earlier)
+    return version
+
 
+def saved_pollutants(spark: SparkSession, folder: str) -> list[str]:
+    """The pollutants for which ``folder`` holds a current model."""
+    return list(_manifest(spark, versions.latest(spark, folder)))
 
-def load_models(spark: SparkSession, folder: str) -> Models:
-    """Load the models that were last published in ``folder``, with their ordered inputs."""
-    version = versions.current(spark, folder)
-    manifest = load_manifest(spark, version.path("inputs.json"))
+
+def load_models(
+    spark: SparkSession,
+    folder: str,
+    pollutants: Sequence[str] | None = None,
+    number: int | None = None,
+) -> Models:
+    """Load the models of ``pollutants``, by default all, from the current version or ``number``."""
+    version = versions.numbered(spark, folder, number) if number else versions.current(spark, folder)
+    manifest = _manifest(spark, version)
+    wanted = list(manifest if pollutants is None else pollutants)
+    if absent := [pollutant for pollutant in wanted if pollutant not in manifest]:
+        raise IncompleteModelsError(f"{folder} has no model for {', '.join(absent)}")
 
     def load(pollutant: str) -> Ensemble:
-        card = json.loads(files.read_text(spark, version.path("models", pollutant, "card.json")))
-        settings = from_record(card["settings"])
-        kind = GBTRegressionModel if isinstance(settings, Boosting) else RandomForestRegressionModel
-        paths = [version.path("models", pollutant, f"part{n}") for n in range(card["n_parts"])]
-        return Ensemble(
-            pollutant=pollutant,
-            grid=FeatureGrid.from_record(card["grid"]),
-            inputs=tuple(manifest[pollutant]),
-            settings=settings,
-            train_mean=card["train_mean"],
-            parts=tuple(map_concurrently(spark, kind.load, paths)),
-        )
-
-    return dict(zip(manifest, map_concurrently(spark, load, manifest)))
+        path = f"{folder}/{_home(version, pollutant)}/models/{pollutant}"
+        text = files.read_text(spark, f"{path}/card.json")
+        if text is None:
+            raise IncompleteModelsError(f"{path} is missing")
+        card = json.loads(text)
+        settings, grid = from_record(card.pop("settings")), FeatureGrid.from_record(card.pop("grid"))
+        trees = learner_of(settings).load(spark, f"{path}/trees", settings)
+        return Ensemble(pollutant, grid, tuple(manifest[pollutant]), settings, trees, **card)
+
+    return dict(zip(wanted, map_concurrently(spark, load, wanted)))
+
+
+def _manifest(spark: SparkSession, version: versions.Version | None) -> Manifest:
+    return load_manifest(spark, version.path("inputs.json")) if version else {}
+
+
+def _home(version: versions.Version, pollutant: str) -> str:
+    return version.details["borrowed"].get(pollutant, version.name)

@@ -1,39 +1,59 @@
 """The stored feature table from which all five models learn."""
 
 import math
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
+from datetime import datetime
 from threading import BoundedSemaphore
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.models.inputs import input_vector, model_inputs
-from hazecast.models.settings import LABEL, VECTOR, Settings
+from hazecast.models.settings import LABEL, VECTOR
 from hazecast.operators.features import split_feature_matrix
 from hazecast.operators.grid import TRAINING_GRID, FeatureGrid
 from hazecast.operators.splits import DEFAULT_SPLIT, SplitRule, split_observations
 from hazecast.sources import versions
 from hazecast.sources.scratch import cut_lineage
 
-# Larger tasks would crowd an executor's cache.
-_MAX_ROWS_PER_TASK = 500_000
+# A task sends histograms of a fixed size, so few rows are not worth one; many crowd its cache.
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 25_000, 500_000
+_FEWEST_TASKS, _MOST_SMALL_TASKS = 2, 256
 
 # Fits overlap to hide the pauses between their jobs, but each caches its own copy of the rows.
 _CACHED_ROWS_PER_CORE = 1_000_000
 _FEWEST_FITS, _MOST_FITS = 2, 40
 
 
+class Extent(NamedTuple):
+    """The size, label total and time span of some training rows."""
+
+    n_rows: int
+    label_sum: float
+    earliest: datetime
+    latest: datetime
+
+
 @dataclass(frozen=True)
 class Examples:
-    """One pollutant's training rows: ``fold``, ``date_start``, the label and the input vector."""
+    """One pollutant's training rows: ``row_no``, ``fold``, the label and the input vector."""
 
     pollutant: str
     grid: FeatureGrid
     inputs: tuple[str, ...]
     rows: DataFrame
-    n_folds: int
+    n_tasks: int
+    folds: tuple[Extent, ...]
     fit_slots: BoundedSemaphore
 
+    def extent(self, folds: Collection[int] | None = None) -> Extent:
+        """Some folds taken together, by default all."""
+        chosen = self.folds if folds is None else [self.folds[fold] for fold in folds]
+        sizes, sums, starts, ends = zip(*chosen)
+        return Extent(sum(sizes), math.fsum(sums), min(starts), max(ends))
+
 
 @dataclass(frozen=True)
 class TrainingTable:
@@ -54,28 +74,32 @@ class TrainingTable:
         """The rows that no model is fitted on."""
         return self.rows.where("split = 'test'")
 
-    def examples(self, pollutant: str, settings: Settings) -> Examples:
-        """Lay out a pollutant's training rows in tasks of a size that suits ``settings``.
+    @property
+    def n_tasks(self) -> int:
+        """Into how many partitions the training rows are dealt: it follows their number alone."""
+        small = min(math.ceil(self.n_train / _MIN_ROWS_PER_TASK), _MOST_SMALL_TASKS)
+        return max(_FEWEST_TASKS, small, math.ceil(self.n_train / _MAX_ROWS_PER_TASK))
+
+    def examples(self, pollutant: str) -> Examples:
+        """Lay out a pollutant's training rows for fitting.
 
         The layout is fixed by ``row_no`` and then stored, so that a seed draws the same rows in
-        every run, and again when a lost executor's share is recomputed.
+        every run, on any cluster, and again when a lost executor's share is recomputed.
         """
         if self.n_train < self.n_folds:
             raise ValueError(f"{self.n_train} training rows are too few for {self.n_folds} folds")
-        inputs = model_inputs(pollutant, self.grid)
+        inputs, training = model_inputs(pollutant, self.grid), self.rows.where("split = 'train'")
         label, vector = F.col(pollutant).alias(LABEL), input_vector(inputs).alias(VECTOR)
         rows = cut_lineage(
-            self.rows.where("split = 'train'")
-            .repartition(self._n_tasks(settings), "row_no")
+            training.repartition(self.n_tasks, "row_no")
             .sortWithinPartitions("row_no")
-            .select("fold", "date_start", label, vector)
+            .select("row_no", "fold", label, vector)
         )
-        return Examples(pollutant, self.grid, inputs, rows, self.n_folds, self.fit_slots)
-
-    def _n_tasks(self, settings: Settings) -> int:
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.n_train / settings.min_rows_per_task))
-        return max(worthwhile, math.ceil(self.n_train / _MAX_ROWS_PER_TASK))
+        by_fold = training.groupBy("fold").agg(
+            F.count("*"), F.sum(pollutant), F.min("date_start"), F.max("date_start")
+        )
+        folds = tuple(Extent(*row[1:]) for row in sorted(by_fold.collect()))
+        return Examples(pollutant, self.grid, inputs, rows, self.n_tasks, folds, self.fit_slots)
 
 
 def store_training_table(

@@ -1,8 +1,8 @@
 """Queries that fit, validate, inspect and apply the models.
 
-Queries that exist to fit models always fit them. The others load what the running application
-has saved for the same input files, and fit only what is absent. Each takes other ``settings`` or
-another ``recipe`` as an optional argument.
+Queries that exist to fit models always fit them. The others load saved models, and fit only what
+is absent. Name a ``model_folder`` to keep models beyond the application; without one they lie in
+its scratch space. Each query also takes other ``settings`` or another ``recipe``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,23 +11,24 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.concurrency import map_concurrently
-from hazecast.functions.statistics import r2
 from hazecast.jobs.archive_models import ArchiveModels
 from hazecast.jobs.forecast import load_forecasts, publish_forecasts
+from hazecast.jobs.retrain import run_retraining
+from hazecast.jobs.score import load_scores, run_scoring
 from hazecast.jobs.train import DEFAULT_RECIPE, Recipe, load_metrics, run_training
+from hazecast.jobs.tune import run_tuning
 from hazecast.jobs.workflow import Folders, run_workflow, workflow_summary
-from hazecast.models import inspection, validation
+from hazecast.models import horizon, inspection, validation
 from hazecast.models.ensemble import predict_all, scored_pairs
 from hazecast.models.forecasting import Forecaster, forecast_ahead
-from hazecast.models.settings import DEFAULT_SETTINGS, Boosting, Settings
-from hazecast.models.storage import save_models
+from hazecast.models.settings import DEFAULT_SETTINGS, Boosting, Settings, expand_grid
 from hazecast.operators.features import split_feature_matrix
 from hazecast.operators.grid import CAUSAL_GRID, TRAINING_GRID, FeatureGrid
 from hazecast.operators.observations import prepare_observations
 from hazecast.operators.splits import split_observations
 from hazecast.reports.accuracy import verify_forecasts
 from hazecast.schema import POLLUTANTS
-from hazecast.sources import files
+from hazecast.sources import files, versions
 from hazecast.sources.feed import Feed
 from hazecast.sources.scratch import application_folder, fresh_folder
 from hazecast.sources.tables import read_table, small_table, table_path
@@ -42,6 +43,11 @@ BOOSTING_CANDIDATES = (
     Boosting(n_trees=100, learning_rate=0.05, max_depth=5),
 )
 
+FAMILY_GRID = {
+    "boosted": {"n_trees": [100], "max_depth": [5]},
+    "forest": {"n_trees": [100, 300], "max_depth": [7, 15]},
+}
+
 _FOLD_SCORES = (
     "pollutant string, fold int, n_fit long, n_scored long,"
     " label_variance double, rmse double, r2 double, cv_r2 double"
@@ -50,6 +56,10 @@ _TRIALS = (
     "candidate int, fold int, n_trees int, learning_rate double, max_depth int,"
     " n_scored long, r2 double, cv_r2 double, is_best boolean, test_r2 double"
 )
+_FAMILY_TRIALS = (
+    "family string, n_trees int, max_depth int, fold int, n_scored long, label_variance double,"
+    " rmse double, r2 double, cv_r2 double, is_best boolean, train_r2 double, test_r2 double"
+)
 _BACKTEST = (
     "fold int, n_fit long, n_scored long, fit_until timestamp_ntz, scored_from timestamp_ntz,"
     " baseline_rmse double, rmse double, r2 double"
@@ -60,54 +70,73 @@ def archive_models(
     spark: SparkSession,
     data_dir: str,
     settings: SettingsByPollutant = DEFAULT_SETTINGS,
+    model_folder: str | None = None,
     grid: FeatureGrid = TRAINING_GRID,
 ) -> ArchiveModels:
-    """The models of the data folder's archive, as this application keeps them."""
-    path = table_path(data_dir, "observation_archive")
-    return ArchiveModels(spark, path, application_folder(spark, "archive-models"), grid, settings)
+    """The models of the data folder's archive.
+
+    The default folder changes with the archive's files, the grid and the settings, so that nothing
+    stale is ever loaded from it.
+    """
+    if model_folder is None:
+        origin = files.fingerprint(spark, table_path(data_dir, "observation_archive"))
+        model_folder = application_folder(spark, f"models-{files.digest(origin, grid, settings)}")
+    archive = read_table(spark, data_dir, "observation_archive")
+    return ArchiveModels(archive, model_folder, grid, settings)
 
 
 def fit_boosted_models(
-    spark: SparkSession, data_dir: str, settings: SettingsByPollutant = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: SettingsByPollutant = DEFAULT_SETTINGS,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Fit and save the boosted models of pm2_5, no2 and o3, and predict the holdout."""
-    store = archive_models(spark, data_dir, settings)
-    return scored_pairs(store.fit(_STANDARD_BOOSTED), store.table().holdout).drop("split")
+    store = archive_models(spark, data_dir, settings, model_folder)
+    return scored_pairs(store.fit(_STANDARD_BOOSTED), store.table.holdout).drop("split")
 
 
 def fit_pm10_forest(
-    spark: SparkSession, data_dir: str, settings: SettingsByPollutant = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: SettingsByPollutant = DEFAULT_SETTINGS,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Fit and save the pm10 forest, and predict the holdout."""
-    store = archive_models(spark, data_dir, settings)
-    return scored_pairs(store.fit(["pm10"]), store.table().holdout).drop("pollutant", "split")
+    store = archive_models(spark, data_dir, settings, model_folder)
+    return scored_pairs(store.fit(["pm10"]), store.table.holdout).drop("pollutant", "split")
 
 
 def fit_co_boosted(
-    spark: SparkSession, data_dir: str, settings: SettingsByPollutant = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: SettingsByPollutant = DEFAULT_SETTINGS,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Fit and save the co model, and predict all rows, since few holdout rows measure co."""
-    store = archive_models(spark, data_dir, settings)
-    return scored_pairs(store.fit(["co"]), store.table().rows).drop("pollutant")
+    store = archive_models(spark, data_dir, settings, model_folder)
+    return scored_pairs(store.fit(["co"]), store.table.rows).drop("pollutant")
 
 
 def train_causal_models(
-    spark: SparkSession, data_dir: str, settings: SettingsByPollutant = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: SettingsByPollutant = DEFAULT_SETTINGS,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Fit and save true one-step-ahead models, and predict the holdout beside the last value."""
-    store = archive_models(spark, data_dir, settings, CAUSAL_GRID)
-    return scored_pairs(store.fit(), store.table().holdout, previous="lag1").drop("split")
+    store = archive_models(spark, data_dir, settings, model_folder, CAUSAL_GRID)
+    return scored_pairs(store.fit(), store.table.holdout, previous="lag1").drop("split")
 
 
 def cross_validate_models(
     spark: SparkSession, data_dir: str, settings: SettingsByPollutant = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The scores of each pollutant's model on every fold of the training rows."""
-    table = archive_models(spark, data_dir).table()
+    table = archive_models(spark, data_dir).table
 
     def validate(pollutant: str) -> validation.Trial:
-        chosen = settings[pollutant]
-        return validation.cross_validate(table.examples(pollutant, chosen), chosen)
+        return validation.cross_validate(table.examples(pollutant), settings[pollutant])
 
     trials = map_concurrently(spark, validate, settings)
     records = (
@@ -123,27 +152,26 @@ def grid_search_boosted(
     data_dir: str,
     pollutant: str = "o3",
     candidates: Sequence[Boosting] = BOOSTING_CANDIDATES,
-    output: str | None = None,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """All candidates' fold scores. The winner is refitted, scored on the holdout and saved."""
-    table = archive_models(spark, data_dir).table()
-    search = validation.grid_search(table.examples(pollutant, candidates[0]), candidates)
-    test_r2 = search.model.predict(table.holdout).agg(r2(pollutant)).first()[0]
-    folder = output or fresh_folder(spark, f"tuned-{pollutant}")
-    save_models(spark, {pollutant: search.model}, folder, cv_r2=search.best.cv_r2, test_r2=test_r2)
-    records = (
-        {
-            **asdict(fold),
-            **asdict(trial.settings),
-            "candidate": number,
-            "cv_r2": trial.cv_r2,
-            "is_best": trial is search.best,
-            "test_r2": test_r2 if trial is search.best else None,
-        }
-        for number, trial in enumerate(search.trials, 1)
-        for fold in trial.folds
-    )
-    return small_table(spark, records, _TRIALS)
+    table = archive_models(spark, data_dir).table
+    folder = model_folder or fresh_folder(spark, f"tuned-{pollutant}")
+    return small_table(spark, run_tuning(table, pollutant, candidates, folder), _TRIALS)
+
+
+def select_model_family(
+    spark: SparkSession,
+    data_dir: str,
+    pollutant: str = "co",
+    grid: Mapping[str, Mapping[str, Sequence]] = FAMILY_GRID,
+    model_folder: str | None = None,
+) -> DataFrame:
+    """The fold scores of all boosted and forest settings in a grid. The winner is refitted and saved."""
+    candidates = expand_grid(grid, pollutant)
+    table = archive_models(spark, data_dir).table
+    folder = model_folder or fresh_folder(spark, f"tuned-{pollutant}")
+    return small_table(spark, run_tuning(table, pollutant, candidates, folder), _FAMILY_TRIALS)
 
 
 def forward_backtest(
@@ -153,31 +181,40 @@ def forward_backtest(
     settings: SettingsByPollutant = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fold scores over an expanding window, in which no model has seen later rows."""
-    examples = archive_models(spark, data_dir).table().examples(pollutant, settings[pollutant])
+    examples = archive_models(spark, data_dir).table.examples(pollutant)
     trial = validation.backtest(examples, settings[pollutant])
     return small_table(spark, map(asdict, trial.folds), _BACKTEST)
 
 
 def feature_importances(
-    spark: SparkSession, data_dir: str, settings: SettingsByPollutant = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: SettingsByPollutant = DEFAULT_SETTINGS,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """The inputs of the five models, ranked by how much the models rely on them."""
-    return inspection.importances(spark, archive_models(spark, data_dir, settings).load())
+    return inspection.importances(spark, archive_models(spark, data_dir, settings, model_folder).load())
 
 
 def boosting_curve(
-    spark: SparkSession, data_dir: str, settings: SettingsByPollutant = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: SettingsByPollutant = DEFAULT_SETTINGS,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """How the errors of the pm2_5, no2 and o3 models fall as trees are added."""
-    store = archive_models(spark, data_dir, settings)
-    return inspection.learning_curves(store.load(_STANDARD_BOOSTED), store.table())
+    store = archive_models(spark, data_dir, settings, model_folder)
+    return inspection.learning_curves(store.load(_STANDARD_BOOSTED), store.table)
 
 
 def predict_all_pollutants(
-    spark: SparkSession, data_dir: str, settings: SettingsByPollutant = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: SettingsByPollutant = DEFAULT_SETTINGS,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Apply the archive's models to the observations of the new readings, without fitting them."""
-    models = archive_models(spark, data_dir, settings).load()
+    models = archive_models(spark, data_dir, settings, model_folder).load()
     observations = prepare_observations(read_table(spark, data_dir, "readings")).observations
     matrix = split_feature_matrix(split_observations(observations, TRAINING_GRID.warmup))
     return predict_all(models, matrix).select(
@@ -186,10 +223,13 @@ def predict_all_pollutants(
 
 
 def forecast_with_advisories(
-    spark: SparkSession, data_dir: str, settings: SettingsByPollutant = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: SettingsByPollutant = DEFAULT_SETTINGS,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Run the forecast job on the archive's models, and return the forecasts that it wrote."""
-    store = archive_models(spark, data_dir, settings)
+    store = archive_models(spark, data_dir, settings, model_folder)
     requests = read_table(spark, data_dir, "forecast_requests")
     forecaster = Forecaster(store.load(), read_table(spark, data_dir, "thresholds"))
     folder = fresh_folder(spark, "forecasts")
@@ -198,10 +238,13 @@ def forecast_with_advisories(
 
 
 def forecast_verification(
-    spark: SparkSession, data_dir: str, settings: SettingsByPollutant = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: SettingsByPollutant = DEFAULT_SETTINGS,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """The requested forecasts beside what their sites later measured on those days."""
-    forecasts = forecast_with_advisories(spark, data_dir, settings)
+    forecasts = forecast_with_advisories(spark, data_dir, settings, model_folder)
     return verify_forecasts(forecasts, read_table(spark, data_dir, "readings"))
 
 
@@ -210,35 +253,78 @@ def recursive_forecast(
     data_dir: str,
     n_steps: int = 5,
     settings: SettingsByPollutant = DEFAULT_SETTINGS,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Every site's next observations, by feeding the causal models their own predictions."""
-    store = archive_models(spark, data_dir, settings, CAUSAL_GRID)
+    store = archive_models(spark, data_dir, settings, model_folder, CAUSAL_GRID)
     return forecast_ahead(store.archive, store.load(), n_steps)
 
 
+def horizon_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    n_steps: int = 7,
+    settings: SettingsByPollutant = DEFAULT_SETTINGS,
+    model_folder: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """The error at each step of recursive forecasts from every holdout row, whose pairs are kept."""
+    store = archive_models(spark, data_dir, settings, model_folder, CAUSAL_GRID)
+    pairs = horizon.replay_forecasts(store.archive, store.load(), n_steps)
+    with versions.publish(spark, output or fresh_folder(spark, "horizon")) as version:
+        pairs.write.parquet(version.path("pairs"))
+    return horizon.errors_by_step(spark.read.parquet(version.path("pairs")))
+
+
+def score_new_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    settings: SettingsByPollutant = DEFAULT_SETTINGS,
+    model_folder: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the scoring job on the raw exports with the archive's models, and return its scores."""
+    store = archive_models(spark, data_dir, settings, model_folder)
+    store.complete()
+    feed = Feed(table_path(data_dir, "export_files"), "export-table")
+    folder = output or fresh_folder(spark, "scores")
+    run_scoring(spark, store.folder, feed, folder)
+    return load_scores(spark, folder)
+
+
+def retrain_and_promote(
+    spark: SparkSession,
+    data_dir: str,
+    settings: SettingsByPollutant = DEFAULT_SETTINGS,
+    model_folder: str | None = None,
+) -> DataFrame:
+    """Publish the archive's models, then replace each that one of the new readings beats."""
+    folder = model_folder or fresh_folder(spark, "models")
+    archive_models(spark, data_dir, settings, folder).complete()
+    return run_retraining(spark, Feed(table_path(data_dir, "readings")), folder)
+
+
 def train_pollutant_models(
-    spark: SparkSession, data_dir: str, recipe: Recipe = DEFAULT_RECIPE
+    spark: SparkSession,
+    data_dir: str,
+    recipe: Recipe = DEFAULT_RECIPE,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Run the training job on the raw readings, and return the metrics that it wrote."""
-    folder = _feed_model_folder(spark, data_dir)
+    folder = model_folder or fresh_folder(spark, "models")
     run_training(spark, Feed(table_path(data_dir, "readings")), folder, recipe)
     return load_metrics(spark, folder)
 
 
 def prepare_train_forecast(
-    spark: SparkSession, data_dir: str, recipe: Recipe = DEFAULT_RECIPE
+    spark: SparkSession, data_dir: str, recipe: Recipe = DEFAULT_RECIPE, output: str | None = None
 ) -> DataFrame:
     """Run all three stages on the raw readings, and summarise the forecasts.
 
-    The model folder is that of ``train_pollutant_models``, whose finished work is not repeated.
+    Only an ``output`` that the caller names is resumed; otherwise every stage runs.
     """
-    run = fresh_folder(spark, "workflow")
-    folders = Folders(f"{run}/data", _feed_model_folder(spark, data_dir), f"{run}/forecasts")
+    folders = Folders.below(output or fresh_folder(spark, "workflow"))
     feed = Feed(table_path(data_dir, "readings"))
     requests = table_path(data_dir, "forecast_requests")
     run_workflow(spark, feed, requests, folders, table_path(data_dir, "thresholds"), recipe)
     return workflow_summary(spark, folders)
-
-
-def _feed_model_folder(spark: SparkSession, data_dir: str) -> str:
-    return application_folder(spark, f"feed-models/{files.digest(data_dir)}")

@@ -12,6 +12,7 @@ from hazecast.plans import preparation_sql, serving_sql, streams_sql
 from hazecast.schema import POLLUTANTS
 from hazecast.sources.tables import table_path
 from hazecast.streaming.levels import LiveAlignment
+from hazecast.streaming.serving import LiveForecasts
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import write_table
 from tests.rows import column, reading
@@ -47,10 +48,23 @@ def test_the_stages_one_by_one_and_as_a_service(spark, command, tiny_dir, tmp_pa
     assert_same_rows(load_forecasts(spark, f"{tmp_path}/forecasts"), forecasts)
 
     command("serve", models, data, requests, tmp_path / "live")
-    served = spark.read.parquet(f"{tmp_path}/live/answers")
+    served = LiveForecasts(spark, f"{tmp_path}/live", forecaster=None).read()
     assert_same_rows(served, forecasts.select(*served.columns))
 
 
+def test_a_model_folder_is_fitted_tuned_retrained_and_applied(spark, command, tiny_dir, tmp_path):
+    archive, feed = (table_path(tiny_dir, name) for name in ("observation_archive", "readings"))
+    models, candidates = tmp_path / "models", tmp_path / "candidates.json"
+    grid = {"boosted": {"n_trees": [1], "max_depth": [1, 2]}}
+    candidates.write_text(json.dumps(dict.fromkeys(POLLUTANTS, grid)))
+
+    assert command("fit", archive, models, "--candidates", candidates) == ", ".join(POLLUTANTS)
+    assert len(command("tune", "o3", archive, models, "--candidates", candidates).split("\n")) == 10
+    assert "promoted" in command("retrain", feed, models)
+    output = command("score", models, feed, tmp_path / "scored")
+    assert spark.read.parquet(f"{output}/prediction_log").first().run_id == 3
+
+
 def test_commands_that_keep_a_table_current(spark, command, odd_dir, tmp_path):
     readings = table_path(odd_dir, "readings")
     command("revise", readings, table_path(odd_dir, "reading_revisions"), tmp_path / "revised")

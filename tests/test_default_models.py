@@ -1,13 +1,16 @@
-"""The default ensembles clearly beat the training mean on the sample network."""
+"""The default ensembles clearly beat the training mean on the sample network.
+
+The forest is always fitted. The boosted models take minutes, so they run only with ``-m full_size``.
+"""
 
 import pytest
+from pyspark.sql import functions as F
 
 from hazecast.functions.statistics import rmse
+from hazecast.operators.reshape import stack_pollutants
 from hazecast.plans import models
 from tests.rows import column
 
-pytestmark = pytest.mark.full_size
-
 
 @pytest.fixture
 def data_dir(data_root):
@@ -19,6 +22,7 @@ def worst_error_ratio(pairs, *groups):
     return max(column(pairs.groupBy(*groups).agg(ratio), "ratio"))
 
 
+@pytest.mark.full_size
 def test_the_boosted_models(spark, data_dir):
     assert worst_error_ratio(models.fit_boosted_models(spark, data_dir), "pollutant") < 0.6
 
@@ -27,5 +31,49 @@ def test_the_forest(spark, data_dir):
     assert worst_error_ratio(models.fit_pm10_forest(spark, data_dir)) < 0.6
 
 
+@pytest.mark.full_size
 def test_the_co_model(spark, data_dir):
     assert worst_error_ratio(models.fit_co_boosted(spark, data_dir).where("split = 'train'")) < 0.8
+
+
+@pytest.mark.full_size
+@pytest.mark.parametrize("query", [models.train_causal_models, models.score_new_deliveries])
+def test_harder_predictions_still_beat_the_mean(spark, data_dir, query):
+    pairs = query(spark, data_dir).where("pollutant != 'co' AND predicted IS NOT NULL")
+    assert worst_error_ratio(pairs, "pollutant") < 1
+
+
+@pytest.mark.full_size
+def test_the_archives_models_predict_the_next_year(spark, data_dir):
+    saved = models.archive_models(spark, data_dir).load()
+
+    def pair_of(p):
+        mean = F.lit(saved[p].train_mean)
+        return {"actual": F.col(p), "predicted": F.col(f"pred_{p}"), "train_mean": mean}
+
+    pairs = stack_pollutants(models.predict_all_pollutants(spark, data_dir), [], pair_of)
+    assert worst_error_ratio(pairs.where("pollutant != 'co'"), "pollutant") < 1
+
+
+@pytest.mark.full_size
+def test_more_trees_lower_the_training_error(spark, data_dir):
+    curve = models.boosting_curve(spark, data_dir).toPandas().set_index(["n_trees", "pollutant"])
+    assert (curve.train_rmse[200] < curve.train_rmse[10]).all()
+    assert (curve.train_rmse[200] < curve.train_std[200]).all()
+
+
+BARS = {
+    models.train_pollutant_models: "pollutant = 'co' OR rmse < 0.6 * baseline_rmse",
+    models.retrain_and_promote: "pollutant = 'co' OR new_rmse < 0.6 * baseline_rmse",
+    models.cross_validate_models: "pollutant = 'co' OR cv_r2 > 0.6",
+    models.grid_search_boosted: "NOT is_best OR least(cv_r2, test_r2) > 0.6",
+    models.select_model_family: "NOT is_best OR train_r2 > 0.36",
+    models.forward_backtest: "n_fit < 5000 OR rmse < baseline_rmse",
+    models.horizon_backtest: "pollutant = 'co' OR step_no > 1 OR rmse < baseline_rmse",
+}
+
+
+@pytest.mark.full_size
+@pytest.mark.parametrize("query", BARS, ids=lambda query: query.__name__)
+def test_reported_scores_clear_their_bar(spark, data_dir, query):
+    assert query(spark, data_dir).selectExpr(f"every(({BARS[query]}) IS TRUE)").first()[0]

@@ -1,0 +1,68 @@
+"""The level-wise forest against trees that are grown node by node."""
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
+
+from hazecast.models import forest
+from hazecast.models.forest import ForestTrees
+from hazecast.models.settings import LABEL, VECTOR, Forest
+from hazecast.sources.scratch import cut_lineage
+from tests.rows import column
+
+RANDOM = np.random.default_rng(3)
+INPUTS = RANDOM.integers(12, size=(600, 4)).astype(float)
+LABELS = INPUTS[:, 0] ** 2 - 5 * INPUTS[:, 1] + RANDOM.normal(size=600)
+
+
+def examples(spark, labels=LABELS):
+    columns = {"row_no": range(len(labels)), LABEL: labels, VECTOR: list(INPUTS[: len(labels)])}
+    rows = spark.createDataFrame(pa.table(columns)).withColumn(VECTOR, array_to_vector(VECTOR))
+    return cut_lineage(rows.repartition(3, "row_no").sortWithinPartitions("row_no"))
+
+
+def predictions(trees, rows):
+    return column(trees.predict(rows, "predicted"), "predicted", "row_no")
+
+
+def by_recursion(drawn, settings, depth=0):
+    """The leaf value of each drawn row, found by trying every cut of every node."""
+    labels = LABELS[drawn]
+    cuts = [INPUTS[drawn, n] <= value for n in range(4) for value in range(12)]
+    cuts = [left for left in cuts if min(left.sum(), (~left).sum()) >= settings.min_leaf_rows]
+    if depth == settings.max_depth or len(drawn) < settings.min_split_rows or not cuts:
+        return dict.fromkeys(drawn, labels.mean())
+    best = min(cuts, key=lambda left: sum(labels[s].var() * s.sum() for s in (left, ~left)))
+    left, right = (by_recursion(drawn[side], settings, depth + 1) for side in (best, ~best))
+    return left | right
+
+
+def test_each_tree_takes_the_best_cuts_of_its_bootstrap(spark):
+    settings, rows = Forest(n_trees=3, max_depth=7, inputs_per_split="all"), examples(spark)
+    tasks = np.array(column(rows.withColumn("task", F.spark_partition_id()), "task", "row_no"))
+    for number, tree in enumerate(ForestTrees.fit(rows, settings).trees):
+        drawn = []
+        for task in range(3):
+            own = np.flatnonzero(tasks == task)
+            drawn += list(np.repeat(own, forest.bootstrap(settings, number, task, len(own))))
+        expected = by_recursion(np.array(drawn), settings)
+        leaves = tree.descend(INPUTS, np.array(list(expected)), settings.max_depth)
+        np.testing.assert_allclose(tree.value[leaves], list(expected.values()), atol=1e-4)
+
+
+def test_growing_in_groves_gives_the_same_forest(spark, monkeypatch):
+    settings, rows = Forest(n_trees=6, max_depth=3), examples(spark)
+    at_once = ForestTrees.fit(rows, settings)
+    monkeypatch.setattr(forest, "_NODES_PER_GROVE", 64)
+    assert predictions(ForestTrees.fit(rows, settings), rows) == predictions(at_once, rows)
+    assert len({tree.value.tobytes() for tree in at_once.trees}) == 6
+    assert at_once.importances().argsort()[-2:].tolist() == [1, 0]
+
+
+def test_equal_labels_are_never_split_and_come_back_exactly(spark):
+    rows = examples(spark, [0.441279] * 50)
+    fitted = ForestTrees.fit(rows, Forest(n_trees=7))
+    assert {len(tree.value) for tree in fitted.trees} == {1}
+    assert set(predictions(fitted, rows)) == {0.441279}

@@ -1,17 +1,19 @@
 """The model queries and jobs from end to end, with small ensembles."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hazecast.jobs import workflow
 from hazecast.jobs.train import load_metrics
 from hazecast.jobs.workflow import Folders, run_workflow, workflow_summary
 from hazecast.models.forecasting import Forecaster
 from hazecast.models.settings import Boosting
 from hazecast.plans import features_sql, models, serving_sql, streams
-from hazecast.plans.common_sql import R2, RMSE, numbered, split
+from hazecast.plans.common_sql import R2, RMSE, VALUES, numbered, split
 from hazecast.schema import POLLUTANTS
 from hazecast.sources import versions
 from hazecast.sources.feed import Feed
@@ -73,6 +75,13 @@ def test_causal_models_predict_their_holdout_and_beyond(spark, odd_dir):
     pairs = models.train_causal_models(spark, odd_dir, QUICK_SETTINGS)
     expected = holdout_of(labelled_rows(odd_dir, POLLUTANTS, warmup=29))
     assert_same_rows(pairs.drop("predicted", "previous"), expected)
+    lagged = f"""
+        SELECT *, lag([{VALUES}]) OVER (PARTITION BY site_code ORDER BY seq) AS earlier
+        FROM ({numbered()})"""
+    previous = f"""
+        SELECT unnest({list(POLLUTANTS)}) AS pollutant, row_no, unnest(earlier) AS previous
+        FROM ({split(lagged, 29)}) WHERE split = 'test'"""
+    assert_same_rows(pairs.select("pollutant", "row_no", "previous"), run_sql(previous, odd_dir))
 
     steps = models.recursive_forecast(spark, odd_dir, 2, QUICK_SETTINGS).toPandas()
     assert len(steps) == 2 * run_sql(serving_sql.SITE_DIRECTORY, odd_dir).num_rows
@@ -194,7 +203,7 @@ def test_streamed_requests_get_the_batch_answers_once(spark, forecasts, odd_dir,
 def test_without_zero_filling_a_forecast_sees_what_training_saw(spark, tiny_dir):
     store = models.archive_models(spark, tiny_dir, QUICK_SETTINGS)
     fitted = store.load(["pm10"])
-    last = store.table().rows.where("site_code = 'S0000000'").orderBy(F.desc("row_no")).limit(1)
+    last = store.table.rows.where("site_code = 'S0000000'").orderBy(F.desc("row_no")).limit(1)
     row = fitted["pm10"].predict(last).first()
     history = store.archive.where("site_code = 'S0000000'").withColumn("site_name", F.lit("it"))
     request = {"request_id": 1, "site_name": "it", "forecast_date": row.date_start.date()}
@@ -223,7 +232,9 @@ def test_a_stopped_workflow_resumes_and_ends_like_an_unbroken_one(spark, tiny_di
 
     metrics = models.train_pollutant_models(spark, tiny_dir, QUICK_RECIPE)
     assert_same_rows(load_metrics(spark, folders.models), metrics)
-    unbroken = models.prepare_train_forecast(spark, tiny_dir, QUICK_RECIPE)
+    with patch.object(workflow, "train_into", wraps=workflow.train_into) as training:
+        unbroken = models.prepare_train_forecast(spark, tiny_dir, QUICK_RECIPE)
+    training.assert_called_once()
     assert_same_rows(workflow_summary(spark, folders), unbroken)
 
     published = versions.current(spark, folders.models)
