@@ -1,56 +1,215 @@
-"""Gradient-boosted trees, fitted by MLlib."""
+"""Gradient boosting in which one Spark job grows one tree level of several fits at once.
 
-from dataclasses import dataclass
+Boosting is a chain of hundreds of short passes, so most of its time goes into starting jobs. The
+folds of a cross-validation, the candidates of a search and the refits therefore share each pass.
+Every task sums its own rows' residuals into histograms per node, input and bin. Only those are
+gathered, and their size does not depend on the number of rows.
+
+Between passes a task's binned rows and residuals stay cached as NumPy blocks. That is why they are
+an RDD: a DataFrame would be planned and converted anew for every pass.
+"""
+
+import gc
+import math
+from collections.abc import Collection, Iterator, Sequence
+from functools import cache, partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from hazecast.concurrency import map_concurrently
+from hazecast.executors import ship_library
 from hazecast.models.settings import LABEL, VECTOR, Boosting
+from hazecast.models.trees import Scales, Tree, Trees, best_cuts
+
+# Finished trees travel with each pass until they are worked into the cached residuals.
+_PASSES_PER_UPDATE = 15
+_PASSES_PER_CHECKPOINT = 10 * _PASSES_PER_UPDATE
+_MOST_GATHERED_AT_ONCE = 16
+
+
+class _Block(NamedTuple):
+    """One task's rows of one fit. Residuals are in units of the labels' spread."""
+
+    bins: np.ndarray
+    residuals: np.ndarray
+
+    def after(self, trees: Sequence[Tree], depth: int) -> "_Block":
+        rows = np.arange(len(self.bins))
+        explained = sum(tree.value[tree.descend(self.bins, rows, depth)] for tree in trees)
+        return _Block(self.bins, self.residuals - explained)
+
+
+class _Request(NamedTuple):
+    """What a fit wants from a pass: histograms for some ``nodes`` of its tree ``number``."""
+
+    settings: Boosting
+    pending: Sequence[Tree]
+    number: int
+    tree: Tree
+    level: int
+    nodes: np.ndarray
+
+    def answer(self, block: _Block, task: int) -> np.ndarray:
+        """Counts and sums of the subsample's residuals, by node, bin and input."""
+        bins, residuals = block.after(self.pending, self.settings.max_depth)
+        random = np.random.default_rng([self.settings.seed, self.number, task])
+        rows = np.flatnonzero(random.random(len(bins)) < self.settings.subsample)
+        reached, n_inputs = self.tree.descend(bins, rows, self.level), bins.shape[1]
+        histograms = np.empty((2, len(self.nodes), self.settings.max_bins * n_inputs))
+        for counts, sums, node in zip(*histograms, self.nodes):
+            own = rows[reached == node]
+            cells = (bins[own] * np.intp(n_inputs) + np.arange(n_inputs)).ravel()
+            counts[:] = np.bincount(cells, minlength=len(counts))
+            sums[:] = np.bincount(cells, np.repeat(residuals[own], n_inputs), len(sums))
+        return histograms.reshape(2, len(self.nodes), -1, n_inputs)
+
+
+class _Fit:
+    """One ensemble under construction. Until it is finished, thresholds are bin numbers."""
+
+    def __init__(self, settings: Boosting, scales: Scales):
+        self._settings = settings
+        self._scales = scales
+        self._trees: list[Tree] = []
+        self._gains = np.zeros((settings.n_trees, len(scales.edges)))
+        self._n_applied = 0
+        self._start_tree()
+
+    @property
+    def is_finished(self) -> bool:
+        return len(self._trees) == self._settings.n_trees
+
+    def request(self) -> _Request:
+        """Of two siblings only the smaller is asked for; the other is the rest of their parent."""
+        pending, nodes = self._trees[self._n_applied :], self._open[self._asked]
+        return _Request(self._settings, pending, len(self._trees), self._tree, self._level, nodes)
+
+    def mark_applied(self) -> None:
+        self._n_applied = len(self._trees)
+
+    def grow(self, answer: np.ndarray) -> None:
+        totals = answer = answer.cumsum(axis=2)
+        if self._level:
+            totals = np.repeat(self._parents - answer, 2, axis=1)
+            totals[:, self._asked] = answer
+        cuts, first_child = best_cuts(*totals, min_leaf=1, min_split=2), len(self._tree.left)
+        steps = cuts.means * self._settings.learning_rate
+        self._tree = self._tree.split(self._open[cuts.places], cuts.candidate, cuts.upto, steps)
+        np.add.at(self._gains[len(self._trees)], cuts.candidate, cuts.gain)
+        self._level += 1
+        self._open = np.arange(first_child, len(self._tree.left))
+        self._asked = 2 * np.arange(len(cuts.places)) + (cuts.sizes[1::2] < cuts.sizes[::2])
+        self._parents = totals[:, cuts.places]
+        if self._level == self._settings.max_depth or not len(self._open):
+            self._trees.append(self._tree)
+            self._start_tree()
+
+    def result(self) -> Trees:
+        """The trees in the units of inputs and labels. The first one also adds the mean."""
+        scales, members = self._scales, []
+        for tree in self._trees:
+            cuts, threshold = np.isfinite(tree.threshold), tree.threshold.copy()
+            threshold[cuts] = scales.edges[tree.input[cuts], threshold[cuts].astype(int)]
+            value = tree.value * scales.spread + (0 if members else scales.mean)
+            members.append(tree._replace(threshold=threshold, value=value))
+        return Trees(members, self._gains, self._settings)
+
+    def _start_tree(self) -> None:
+        self._tree, self._level, self._parents = Tree.of_leaves(np.zeros(1)), 0, None
+        self._open = self._asked = np.zeros(1, np.intp)
+
+
+def fit_boosted(rows: DataFrame, wanted: Sequence[tuple[Boosting, Collection[int]]]) -> list[Trees]:
+    """For each of the ``wanted`` settings and folds, the ensemble that those folds' rows give.
+
+    The partitions and order of ``rows`` must be fixed, since the subsamples follow them. No fit
+    affects another.
+    """
+    ship_library(rows.sparkSession)
+
+    def measure(fit: tuple[Boosting, Collection[int]]) -> Scales:
+        settings, folds = fit
+        return Scales.measure(rows.where(F.col("fold").isin(*folds)), settings.max_bins)
+
+    scales = map_concurrently(rows.sparkSession, measure, wanted)
+    fits = [_Fit(settings, own) for (settings, _), own in zip(wanted, scales)]
+    selections = [(list(folds), own) for (_, folds), own in zip(wanted, scales)]
+    examples = rows.select("fold", LABEL, VECTOR).rdd
+    blocks = _cached(examples.mapPartitionsWithIndex(partial(_make_blocks, selections)))
+    n_tasks = blocks.getNumPartitions()
+
+    for n_passes in count(1):
+        growing = {number: fit for number, fit in enumerate(fits) if not fit.is_finished}
+        if not growing:
+            break
+        earlier = blocks
+        if n_passes % _PASSES_PER_UPDATE == 0:
+            blocks = _cached(blocks.map(partial(_update, _requests(growing))))
+            for fit in growing.values():
+                fit.mark_applied()
+        if n_passes % _PASSES_PER_CHECKPOINT == 0:
+            blocks.checkpoint()
+        answers = _gather(blocks.map(partial(_answer, _requests(growing))), n_tasks)
+        for number, fit in growing.items():
+            fit.grow(answers[number])
+        if earlier is not blocks:
+            earlier.unpersist()
+    blocks.unpersist()
+    return [fit.result() for fit in fits]
+
+
+def _cached(blocks: RDD) -> RDD:
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _requests(fits: dict[int, _Fit]) -> dict[int, _Request]:
+    return {number: fit.request() for number, fit in fits.items()}
+
 
-_PREDICTION = "_boosted"
+def _make_blocks(selections: list, task: int, rows: Iterator[Row]) -> Iterator[tuple[int, dict]]:
+    compact = [(fold, label, np.array(vector, np.float32)) for fold, label, vector in rows]
+    if compact:
+        folds, labels, inputs = map(np.array, zip(*compact))
+        blocks = {}
+        for number, (own_folds, scales) in enumerate(selections):
+            own = np.isin(folds, own_folds)
+            residuals = (labels[own] - scales.mean) / scales.spread
+            blocks[number] = _Block(scales.bins(inputs[own]), residuals)
+        yield task, blocks
 
 
-def estimator(settings: Boosting) -> GBTRegressor:
-    """MLlib's form of the settings. It fits each tree to twice the residual, so its step is half."""
-    return GBTRegressor(
-        featuresCol=VECTOR,
-        labelCol=LABEL,
-        predictionCol=_PREDICTION,
-        maxIter=settings.n_trees,
-        stepSize=settings.learning_rate / 2,
-        maxDepth=settings.max_depth,
-        subsamplingRate=settings.subsample,
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-    )
+def _update(requests: dict[int, _Request], held: tuple[int, dict]) -> tuple[int, dict]:
+    task, blocks = held
+    return task, {n: blocks[n].after(r.pending, r.settings.max_depth) for n, r in requests.items()}
 
 
-@dataclass(frozen=True)
-class BoostedTrees:
-    """A fitted boosted ensemble."""
+def _answer(requests: dict[int, _Request], held: tuple[int, dict]) -> tuple[int, dict]:
+    _spare_loaded_modules()
+    task, blocks = held
+    return task, {n: request.answer(blocks[n], task) for n, request in requests.items()}
 
-    model: GBTRegressionModel
 
-    @classmethod
-    def fit(cls, rows: DataFrame, settings: Boosting) -> "BoostedTrees":
-        """Fit on rows whose partitions and order are fixed, since the subsamples follow them."""
-        return cls(estimator(settings).fit(rows))
+@cache
+def _spare_loaded_modules() -> None:
+    """A worker collects garbage after every task. Searching its modules would outlast a pass."""
+    gc.freeze()
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, settings: Boosting) -> "BoostedTrees":
-        """Read what ``save`` wrote."""
-        return cls(GBTRegressionModel.read().session(spark).load(path))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the trees in MLlib's format."""
-        self.model.write().session(spark).save(path)
+def _gather(answers: RDD, n_tasks: int) -> dict[int, np.ndarray]:
+    """The sum of all tasks' histograms. Those of many tasks are first added up in groups."""
+    if n_tasks > _MOST_GATHERED_AT_ONCE:
+        n_groups = math.isqrt(n_tasks)
+        groups = answers.groupBy(lambda answer: answer[0] % n_groups, n_groups)
+        answers = groups.mapValues(_add_in_order)
+    return _add_in_order(answers.collect())
 
-    def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the ensemble's value for each row's input vector."""
-        predicted = self.model.transform(rows)
-        return predicted.withColumn(output, predicted[_PREDICTION]).drop(_PREDICTION)
 
-    def importances(self) -> np.ndarray:
-        """Each input's share of the error that the trees removed."""
-        return self.model.featureImportances.toArray()
+def _add_in_order(answers) -> dict[int, np.ndarray]:
+    """A fixed order makes the sums, and so the trees, the same in every run."""
+    parts = [part for _, part in sorted(answers, key=lambda answer: answer[0])]
+    return {number: sum(part[number] for part in parts) for number in parts[0]}

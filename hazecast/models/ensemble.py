@@ -1,22 +1,29 @@
 """A fitted model of one pollutant: fitting it and applying it."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.concurrency import map_concurrently
-from hazecast.models.boosting import BoostedTrees
-from hazecast.models.forest import ForestTrees
+from hazecast.models.boosting import fit_boosted
+from hazecast.models.forest import fit_forest
 from hazecast.models.inputs import Manifest, input_vector
 from hazecast.models.settings import VECTOR, Boosting, Settings
 from hazecast.models.training_table import Examples, TrainingTable
+from hazecast.models.trees import Trees
 from hazecast.operators.grid import FeatureGrid
 from hazecast.operators.reshape import stack_pollutants
 from hazecast.schema import require_columns
 
-Trees = BoostedTrees | ForestTrees
+# Settings, and the folds to fit them on.
+Fit = tuple[Settings, Collection[int]]
+
+# Each boosted fit caches its own binned rows, and each forest has its trees broadcast.
+_BOOSTED_AT_ONCE = 18
+_FORESTS_AT_ONCE = 3
 
 
 @dataclass(frozen=True)
@@ -50,21 +57,38 @@ class Ensemble:
 Models = Mapping[str, Ensemble]
 
 
-def learner_of(settings: Settings) -> type[Trees]:
-    """The kind of trees that ``settings`` describe."""
-    return BoostedTrees if isinstance(settings, Boosting) else ForestTrees
+def fit_ensembles(examples: Examples, fits: Sequence[Fit]) -> list[Ensemble]:
+    """One model per fit, on the rows of all sites together. Boosted fits share their passes."""
+    spark = examples.rows.sparkSession
+    boosted = [number for number, (settings, _) in enumerate(fits) if isinstance(settings, Boosting)]
+    forests = [number for number in range(len(fits)) if number not in boosted]
+
+    def grow_boosted() -> list[Trees]:
+        groups = batched((fits[number] for number in boosted), _BOOSTED_AT_ONCE)
+        return [trees for group in groups for trees in fit_boosted(examples.rows, group)]
+
+    def grow_forest(number: int) -> Trees:
+        settings, folds = fits[number]
+        return fit_forest(examples.rows.where(F.col("fold").isin(*folds)), settings, examples.n_tasks)
+
+    def grow_forests() -> list[Trees]:
+        return map_concurrently(spark, grow_forest, forests, _FORESTS_AT_ONCE)
+
+    grown = map_concurrently(spark, lambda grow: grow(), (grow_boosted, grow_forests))
+    models = {}
+    for number, trees in zip(boosted + forests, chain(*grown)):
+        fitted = examples.extent(fits[number][1])
+        sizes = fitted.label_sum / fitted.n_rows, fitted.n_rows, examples.n_tasks
+        identity = examples.pollutant, examples.grid, examples.inputs
+        models[number] = Ensemble(*identity, trees.settings, trees, *sizes)
+    return [models[number] for number in range(len(fits))]
 
 
 def fit_ensemble(
     examples: Examples, settings: Settings, folds: Collection[int] | None = None
 ) -> Ensemble:
-    """Fit on the training rows of all sites together, or only on some ``folds`` of them."""
-    rows = examples.rows if folds is None else examples.rows.where(F.col("fold").isin(*folds))
-    with examples.fit_slots:
-        trees = learner_of(settings).fit(rows, settings)
-    fitted = examples.extent(folds)
-    sizes = fitted.label_sum / fitted.n_rows, fitted.n_rows, examples.n_tasks
-    return Ensemble(examples.pollutant, examples.grid, examples.inputs, settings, trees, *sizes)
+    """Fit on all training rows, or only on some ``folds`` of them."""
+    return fit_ensembles(examples, [(settings, folds or range(len(examples.folds)))])[0]
 
 
 def fit_models(table: TrainingTable, settings: Mapping[str, Settings]) -> Models:

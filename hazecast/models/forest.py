@@ -3,61 +3,29 @@
 Each task sends its own rows down the trees so far, and sums them into histograms per open node,
 candidate input and bin. The histograms are shuffled by tree and added up, and the best cuts become
 the next level. No task ever sees more than its share of the rows.
-
-MLlib's forest follows the same plan, but serialises every node as Java objects into every job, on
-the one thread that schedules all jobs. With hundreds of deep trees that takes minutes, and stalls
-the other fits. Here a tree is four flat arrays.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.executors import Batches, map_batches, ship_library
+from hazecast.executors import Batches, map_batches
 from hazecast.models.settings import LABEL, VECTOR, Forest
+from hazecast.models.trees import Scales, Tree, Trees, arrays_of, best_cuts, matrix_of
 
 # So many nodes at most are grown, and so broadcast, at a time. A node takes 18 bytes.
-_NODES_PER_GROVE = 4_000_000
-# The bins of each input are quantiles of about so many rows.
-_QUANTILE_ROWS = 10_000
-# Gains below this share of the labels' variance are rounding noise.
-_LEAST_GAIN = 1e-10
-
-_TREE = "input array<short>, threshold array<float>, left array<int>, value array<double>"
-_GROWTH = f"{_TREE}, open_nodes array<int>, gains array<double>"
-
-
-class Tree(NamedTuple):
-    """Nodes in level order. The right child follows the ``left`` one; a leaf points to itself."""
+_NODES_PER_GROVE = 8_000_000
 
-    input: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    value: np.ndarray
-
-    @classmethod
-    def of_leaves(cls, values: np.ndarray, first: int = 0) -> "Tree":
-        """Unconnected leaves, numbered from ``first``."""
-        n = len(values)
-        own = np.arange(first, first + n, dtype=np.int32)
-        return cls(np.zeros(n, np.int16), np.full(n, np.inf, np.float32), own, values)
-
-    def descend(self, inputs: np.ndarray, rows: np.ndarray, n_levels: int) -> np.ndarray:
-        """The node that each of the ``rows`` of ``inputs`` reaches."""
-        flat, starts, nodes = inputs.ravel(), rows * inputs.shape[1], np.zeros(len(rows), np.intp)
-        column, left = self.input.astype(np.intp), self.left.astype(np.intp)
-        for _ in range(n_levels):
-            nodes = left[nodes] + (flat[starts + column[nodes]] > self.threshold[nodes])
-        return nodes
+_GROWTH = (
+    "input array<short>, threshold array<float>, left array<int>, value array<double>,"
+    " open_nodes array<int>, gains array<double>"
+)
 
 
 class _Growth(NamedTuple):
@@ -68,81 +36,22 @@ class _Growth(NamedTuple):
     gains: np.ndarray
 
 
-@dataclass(frozen=True, eq=False)
-class ForestTrees:
-    """A fitted forest."""
-
-    trees: list[Tree]
-    gains: np.ndarray
-    settings: Forest
-
-    @classmethod
-    def fit(cls, rows: DataFrame, settings: Forest) -> "ForestTrees":
-        """Fit on rows whose partitions and order are fixed, since the bootstrap follows them."""
-        rows, label = rows.withColumn("task", F.spark_partition_id()), F.col(LABEL)
-        n_rows, n_tasks, lowest, highest = rows.agg(
-            F.count("*"), F.count_distinct("task"), F.min(label), F.max(label)
-        ).first()
-        # Single precision hides the order in which the tasks' sums happen to be merged.
-        mean, spread = rows.agg(F.avg(label).cast("float"), F.std(label).cast("float")).first()
-        inputs = vector_to_array(VECTOR, "float32").alias("inputs")
-        is_drawn = F.pmod(F.xxhash64("row_no"), n_rows) < _QUANTILE_ROWS
-        edges = _bin_edges(rows.where(is_drawn).select(inputs), settings.max_bins)
-        grower = _Grower(settings, edges, spread or 1.0, lowest, highest)
-        examples = rows.select("task", LABEL, inputs)
-
-        root = Tree.of_leaves(np.clip([mean], lowest, highest))
-        seedling = _Growth(root, np.zeros(1, np.int32), np.zeros(len(edges)))
-        per_grove = max(_NODES_PER_GROVE // min(2 << settings.max_depth, 2 * n_rows), 1)
-        grown: list[_Growth] = []
-        for first in range(0, settings.n_trees, per_grove):
-            grove = dict.fromkeys(range(first, min(first + per_grove, settings.n_trees)), seedling)
-            for level in range(settings.max_depth):
-                growing = {number: one for number, one in grove.items() if len(one.open_nodes)}
-                if growing:
-                    grove |= _grow_level(examples, growing, level, grower, n_tasks)
-            grown += grove.values()
-        return cls([one.tree for one in grown], np.stack([one.gains for one in grown]), settings)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, settings: Forest) -> "ForestTrees":
-        """Read what ``save`` wrote."""
-        rows = spark.read.parquet(path).toArrow().sort_by("number")
-        trees = [Tree(*arrays) for arrays in zip(*(_arrays(rows, name) for name in Tree._fields))]
-        return cls(trees, np.stack(_arrays(rows, "gains")), settings)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write one Parquet row per tree."""
-        columns = dict(zip(Tree._fields, map(list, zip(*self.trees))))
-        rows = pa.table({"number": range(len(self.trees)), **columns, "gains": list(self.gains)})
-        spark.createDataFrame(rows).write.parquet(path)
+def fit_forest(rows: DataFrame, settings: Forest, n_tasks: int) -> Trees:
+    """Fit on rows whose ``n_tasks`` partitions and order are fixed: the bootstrap follows them."""
+    scales = Scales.measure(rows, settings.max_bins)
+    examples = rows.select(F.spark_partition_id().alias("task"), LABEL, VECTOR)
+    root = Tree.of_leaves(np.array([scales.mean]))
+    seedling = _Growth(root, np.zeros(1, np.int32), np.zeros(len(scales.edges)))
+    per_grove = max(_NODES_PER_GROVE // min(2 << settings.max_depth, 2 * scales.n_rows), 1)
 
-    def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the mean of the trees' values for each row's input vector."""
-        ship_library(rows.sparkSession)
-        trees, depth = self._shared_trees, self.settings.max_depth
-
-        @F.arrow_udf("double")
-        def forest_mean(vectors: pa.Array) -> pa.Array:
-            if not len(vectors):
-                return pa.array([], pa.float64())
-            inputs, everything = _matrix(vectors), np.arange(len(vectors))
-            values = (tree.value[tree.descend(inputs, everything, depth)] for tree in trees.value)
-            # Adding up differences keeps the mean of equal values exact.
-            first = next(values)
-            return pa.array(first + sum(value - first for value in values) / len(trees.value))
-
-        return rows.withColumn(output, forest_mean(vector_to_array(VECTOR, "float32")))
-
-    def importances(self) -> np.ndarray:
-        """Each input's share of the error that a tree removed, averaged over the trees."""
-        totals = self.gains.sum(axis=1, keepdims=True)
-        return (self.gains / np.where(totals > 0, totals, 1)).mean(axis=0)
-
-    @cached_property
-    def _shared_trees(self) -> Broadcast:
-        """Sent once however often it is applied. Its size is bounded by the settings."""
-        return SparkSession.active().sparkContext.broadcast(self.trees)
+    grown: list[_Growth] = []
+    for first in range(0, settings.n_trees, per_grove):
+        grove = dict.fromkeys(range(first, min(first + per_grove, settings.n_trees)), seedling)
+        for level in range(settings.max_depth):
+            if growing := {number: one for number, one in grove.items() if len(one.open_nodes)}:
+                grove |= _grow_level(examples, growing, level, _Grower(settings, scales), n_tasks)
+        grown += grove.values()
+    return Trees([one.tree for one in grown], np.stack([one.gains for one in grown]), settings)
 
 
 @dataclass(frozen=True)
@@ -150,15 +59,12 @@ class _Grower:
     """The arithmetic of one level. Labels are summed as distances from their node's value."""
 
     settings: Forest
-    edges: np.ndarray
-    label_spread: float
-    lowest_label: float
-    highest_label: float
+    scales: Scales
 
     def candidates(self, number: int, level: int, n_nodes: int) -> np.ndarray:
         """The inputs that each open node may be split on: the same in every task."""
         random = np.random.default_rng([self.settings.seed, 0, number, level])
-        n_inputs = len(self.edges)
+        n_inputs = len(self.scales.edges)
         chosen = np.empty((self.settings.n_candidates(n_inputs), n_nodes), np.intp)
         # Floyd's sampling without replacement.
         for slot, last in enumerate(range(n_inputs - len(chosen), n_inputs)):
@@ -182,7 +88,7 @@ class _Grower:
         slots = np.arange(len(candidates))[:, None] * n_open + places
         in_bin = bins.ravel()[rows * bins.shape[1] + candidates.ravel()[slots]]
         cells = (in_bin * np.intp(candidates.size) + slots).ravel()
-        distances = (labels[rows] - tree.value[growth.open_nodes][places]) / self.label_spread
+        distances = (labels[rows] - tree.value[growth.open_nodes][places]) / self.scales.spread
         n_cells = self.settings.max_bins * candidates.size
         counts, sums = (
             np.bincount(cells, np.tile(weights, len(candidates)), n_cells)
@@ -204,29 +110,14 @@ class _Grower:
             counts[upto] += counts[upto - 1]
             sums[upto] += sums[upto - 1]
 
-        # One column per node, and one row per bin and candidate.
-        n_left, sum_left = (total.reshape(-1, candidates.shape[1]) for total in (counts, sums))
-        n_all, sum_all = np.maximum(n_left[-1], 1), sum_left[-1]
-        n_right = n_all - n_left
-        gains = (sum_left - n_left * (sum_all / n_all)) ** 2 / np.maximum(n_left * n_right, 1)
-        gains *= np.minimum(n_left, n_right) >= self.settings.min_leaf_rows
-        best, best_gain = gains.argmax(axis=0), gains.max(axis=0) * n_all
-        places = np.flatnonzero((best_gain > _LEAST_GAIN) & (n_all >= self.settings.min_split_rows))
-        cut, nodes = (best[places], places), growth.open_nodes[places]
-        upto, slot = np.divmod(best[places], len(candidates))
-        chosen = candidates[slot, places]
-
-        sizes = np.column_stack([n_left[cut], n_right[cut]]).ravel()
-        shifts = np.column_stack([sum_left[cut], sum_all[places] - sum_left[cut]]).ravel() / sizes
-        values = np.repeat(growth.tree.value[nodes], 2) + shifts * self.label_spread
-        children = Tree.of_leaves(
-            np.clip(values, self.lowest_label, self.highest_label), len(growth.tree.left)
-        )
-        tree = Tree(*map(np.concatenate, zip(growth.tree, children)))
-        tree.input[nodes], tree.threshold[nodes] = chosen, self.edges[chosen, upto]
-        tree.left[nodes] = children.left[::2]
-        removed = np.bincount(chosen, best_gain[places], len(self.edges))
-        still_open = children.left[sizes >= self.settings.min_split_rows]
+        by_node = (np.moveaxis(total.reshape(-1, *candidates.shape), 2, 0) for total in (counts, sums))
+        cuts = best_cuts(*by_node, self.settings.min_leaf_rows, self.settings.min_split_rows)
+        nodes, chosen = growth.open_nodes[cuts.places], candidates[cuts.candidate, cuts.places]
+        values = np.repeat(growth.tree.value[nodes], 2) + cuts.means * self.scales.spread
+        values = np.clip(values, self.scales.lowest, self.scales.highest)
+        tree = growth.tree.split(nodes, chosen, self.scales.edges[chosen, cuts.upto], values)
+        still_open = tree.left[len(growth.tree.left) :][cuts.sizes >= self.settings.min_split_rows]
+        removed = np.bincount(chosen, cuts.gain, len(growth.gains))
         return _Growth(tree, still_open, growth.gains + removed)
 
 
@@ -246,10 +137,8 @@ def _grow_level(
             return
         rows = pa.Table.from_batches(parts)
         task, labels = rows["task"][0].as_py(), rows[LABEL].to_numpy()
-        inputs = _matrix(rows["inputs"].combine_chunks())
-        bins = np.empty(inputs.shape, np.uint8)
-        for column, edges in enumerate(grower.edges):
-            bins[:, column] = edges.searchsorted(inputs[:, column])
+        inputs = matrix_of(rows[VECTOR].combine_chunks())
+        bins = grower.scales.bins(inputs)
         for number, growth in shared.value.items():
             histogram = grower.histogram(number, growth, level, task, inputs, bins, labels)
             yield [[value] for value in (number, task, *histogram)]
@@ -269,29 +158,8 @@ def _grow_level(
     in_order = by_tree.sortWithinPartitions("number", "task")
     grown = map_batches(in_order, split, f"number int, {_GROWTH}").toArrow()
     shared.destroy()
-    columns = (_arrays(grown, name) for name in grown.column_names[1:])
+    columns = (arrays_of(grown, name) for name in grown.column_names[1:])
     return {
         number: _Growth(Tree(*arrays), open_nodes, gains)
         for number, *arrays, open_nodes, gains in zip(grown["number"].to_pylist(), *columns)
     }
-
-
-def _bin_edges(sample: DataFrame, n_bins: int) -> np.ndarray:
-    """Per input, the upper edges of all bins but the last: quantiles of its distinct values."""
-    values = F.array_sort(F.collect_set("value")).alias("values")
-    quantiles = f"transform(sequence(1, {n_bins - 1}), k -> values[size(values) * k DIV {n_bins}])"
-    edges = (
-        sample.select(F.posexplode("inputs").alias("input", "value"))
-        .groupBy("input")
-        .agg(values)
-        .selectExpr("input", quantiles)
-    )
-    return np.array([row[1] for row in sorted(edges.collect())], np.float32)
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
-def _arrays(rows: pa.Table, name: str) -> list[np.ndarray]:
-    return [np.array(entry.values) for entry in rows[name]]

@@ -3,7 +3,6 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +59,12 @@ def all_inputs(manifest: Manifest) -> list[str]:
 
 
 def input_vector(inputs: Sequence[str]) -> Column:
-    """The columns ``inputs`` as the vector that MLlib takes, with NaN for null.
+    """The columns ``inputs`` as the vector that the trees take, with NaN for null.
 
     Values are cut to single precision. Long runs of one fill value give features that differ only
     in their last bits, by the order of summation, and the trees must not learn to split on that.
     """
-    return array_to_vector(as_array([f"ifnull(float({name}), float('NaN'))" for name in inputs]))
+    return as_array([f"ifnull(float({name}), float('NaN'))" for name in inputs])
 
 
 def manifest_table(spark: SparkSession, manifest: Manifest) -> DataFrame:

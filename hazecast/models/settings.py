@@ -24,6 +24,11 @@ class Boosting:
 
     family: ClassVar[str] = "boosted"
 
+    def __post_init__(self) -> None:
+        # The histograms of a whole level are gathered in one place.
+        if not (1 <= self.max_depth <= 10 and 2 <= self.max_bins <= 256 and self.n_trees >= 1):
+            raise ValueError("boosting needs at least one tree, 1 to 10 levels and 2 to 256 bins")
+
 
 @dataclass(frozen=True)
 class Forest:

@@ -12,9 +12,10 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 
 from hazecast.concurrency import map_concurrently
-from hazecast.models.ensemble import Ensemble, Models, learner_of, manifest_of
+from hazecast.models.ensemble import Ensemble, Models, manifest_of
 from hazecast.models.inputs import Manifest, load_manifest, save_manifest
 from hazecast.models.settings import from_record, to_record
+from hazecast.models.trees import Trees
 from hazecast.operators.grid import FeatureGrid
 from hazecast.sources import files, versions
 
@@ -85,7 +86,7 @@ def load_models(
             raise IncompleteModelsError(f"{path} is missing")
         card = json.loads(text)
         settings, grid = from_record(card.pop("settings")), FeatureGrid.from_record(card.pop("grid"))
-        trees = learner_of(settings).load(spark, f"{path}/trees", settings)
+        trees = Trees.load(spark, f"{path}/trees", settings)
         return Ensemble(pollutant, grid, tuple(manifest[pollutant]), settings, trees, **card)
 
     return dict(zip(wanted, map_concurrently(spark, load, wanted)))

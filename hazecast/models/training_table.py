@@ -4,7 +4,6 @@ import math
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from threading import BoundedSemaphore
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +21,6 @@ from hazecast.sources.scratch import cut_lineage
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 25_000, 500_000
 _FEWEST_TASKS, _MOST_SMALL_TASKS = 2, 256
 
-# Fits overlap to hide the pauses between their jobs, but each caches its own copy of the rows.
-_CACHED_ROWS_PER_CORE = 1_000_000
-_FEWEST_FITS, _MOST_FITS = 2, 40
-
 
 class Extent(NamedTuple):
     """The size, label total and time span of some training rows."""
@@ -46,28 +41,22 @@ class Examples:
     rows: DataFrame
     n_tasks: int
     folds: tuple[Extent, ...]
-    fit_slots: BoundedSemaphore
 
-    def extent(self, folds: Collection[int] | None = None) -> Extent:
-        """Some folds taken together, by default all."""
-        chosen = self.folds if folds is None else [self.folds[fold] for fold in folds]
-        sizes, sums, starts, ends = zip(*chosen)
+    def extent(self, folds: Collection[int]) -> Extent:
+        """Some folds taken together."""
+        sizes, sums, starts, ends = zip(*(self.folds[fold] for fold in folds))
         return Extent(sum(sizes), math.fsum(sums), min(starts), max(ends))
 
 
 @dataclass(frozen=True)
 class TrainingTable:
-    """The usable observations with ``row_no``, ``split``, ``fold`` and every feature by name.
-
-    Every fit on the table holds one of the ``fit_slots`` while it runs.
-    """
+    """The usable observations with ``row_no``, ``split``, ``fold`` and every feature by name."""
 
     rows: DataFrame
     grid: FeatureGrid
     n_train: int
     n_test: int
     n_folds: int
-    fit_slots: BoundedSemaphore
 
     @property
     def holdout(self) -> DataFrame:
@@ -99,7 +88,7 @@ class TrainingTable:
             F.count("*"), F.sum(pollutant), F.min("date_start"), F.max("date_start")
         )
         folds = tuple(Extent(*row[1:]) for row in sorted(by_fold.collect()))
-        return Examples(pollutant, self.grid, inputs, rows, self.n_tasks, folds, self.fit_slots)
+        return Examples(pollutant, self.grid, inputs, rows, self.n_tasks, folds)
 
 
 def store_training_table(
@@ -123,8 +112,4 @@ def load_training_table(spark: SparkSession, folder: str) -> TrainingTable:
     """Read the table that was last published in ``folder``."""
     version = versions.current(spark, folder)
     grid = FeatureGrid.from_record(version.details["grid"])
-    sizes = version.details["sizes"]
-    cache_rows = spark.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE
-    n_slots = min(max(cache_rows // max(sizes["n_train"], 1), _FEWEST_FITS), _MOST_FITS)
-    rows = spark.read.parquet(version.path("rows"))
-    return TrainingTable(rows, grid, **sizes, fit_slots=BoundedSemaphore(n_slots))
+    return TrainingTable(spark.read.parquet(version.path("rows")), grid, **version.details["sizes"])
