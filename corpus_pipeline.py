@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all the documents that the stage before it
 kept. All but the last return those documents' own columns.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +16,12 @@ from hazecast.llm.joins import without
 from hazecast.llm.language import keep_identified, train_language_model
 from hazecast.llm.near_dedup import near_duplicates
 from hazecast.llm.queries import read_documents, sequence_layout
+from hazecast.session import build_session
 from hazecast.sources.scratch import store
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents; drop texts without letters or a clear one."""
+    """Learn the languages from the labelled documents, and drop texts that have no clear one."""
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -55,3 +60,11 @@ def _only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Drop documents by id: rows that share an id go together, and rows without one stay."""
     own_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType)
     return without(docs, store(decisions.where("NOT kept").select(own_id), "dropped"), ["doc_id"])
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the layout of the sequences")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)

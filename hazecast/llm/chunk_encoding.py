@@ -124,7 +124,7 @@ def chunk_bounds(data: np.ndarray, text_bounds: np.ndarray, mean_bytes: int) ->
 
 
 def join_chunks(chunks: Sequence[tuple[bytes, bytes]], encode: Callable[[bytes], bytes]) -> bytes:
-    """The packed ids of a whole text, from its (text, packed ids) chunks that were encoded apart."""
+    """The packed ids of a whole text, from the (text, packed ids) of its chunks."""
     text, ids = bytearray(), bytearray()
     for next_text, next_ids in chunks:
         n_stale, n_next_stale, repaired = _repair(text, ids, next_text, next_ids, encode)

@@ -45,7 +45,7 @@ Digest = Callable[[Column], Column]
 
 @dataclass(frozen=True)
 class DigestIndex:
-    """The ``shards`` of a history, the ``texts`` that their winners' ids locate, and the ``digest``."""
+    """The ``shards`` of a history, the ``texts`` that their winners locate, and the ``digest``."""
 
     shards: DataFrame
     n_shards: int
@@ -89,7 +89,7 @@ def exact_duplicates(
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the ``digest`` of its text.
 
     Texts are equal if they differ only in runs of ASCII white space; null counts as empty. A text
-    that the ``history`` has stays with its winner there. Of other equal texts, the smallest id stays.
+    that the ``history`` has stays with its winner there. Otherwise the smallest id stays.
     ``group_size`` counts the equal rows of ``docs``. Without a history, the earlier half of the ids
     serves as one, so the smallest id stays in every group.
 
@@ -195,7 +195,8 @@ def _confirm_bytes(claims: DataFrame, texts: DataFrame, history: DigestIndex | N
     if history:
         past = history.texts.withColumn("digest", history.digest(normalised(F.col("text"))))
         located = contested.select(F.col("keep_id").alias("doc_id"), "digest")
-        winners = screen(past, located, ["doc_id"])[0].join(located.distinct(), ["doc_id", "digest"])
+        likely = screen(past, located, ["doc_id"])[0]
+        winners = likely.join(located.distinct(), ["doc_id", "digest"])
 
     n_texts = _by_text(_contestants(present, winners)).groupBy("digest").count()
     clashes = store(n_texts.where("count > 1").drop("count"), "clashes")

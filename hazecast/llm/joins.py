@@ -37,7 +37,7 @@ def salted_join(
 
 
 def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows``, without a shuffle, into those that may be ``wanted`` and those that are not."""
+    """Split ``rows``, without a shuffle, into those that may be ``wanted`` and the others."""
     if wanted.count() > _MAX_SCREENED_KEYS:
         return rows, rows.limit(0)
     code = F.xxhash64(*keys)

@@ -46,7 +46,7 @@ _VERDICT = "lang_pred string, score double, ambiguous boolean"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codewords`` (of -1 and 1) and ``loss_weights`` by language, ``weights`` by n-gram bucket."""
+    """``codewords`` of -1 and 1 and ``loss_weights`` by language; n-gram ``weights`` by bit."""
 
     languages: tuple[str, ...]
     codewords: np.ndarray
@@ -66,7 +66,8 @@ class LanguageModel:
     def losses(self, margins: np.ndarray) -> np.ndarray:
         """Per text and language, the weighted logistic loss of the margins against its codeword."""
         against_ones = np.logaddexp(0, -margins) @ (self.loss_weights * (self.codewords > 0)).T
-        return against_ones + np.logaddexp(0, margins) @ (self.loss_weights * (self.codewords < 0)).T
+        against_zeros = np.logaddexp(0, margins) @ (self.loss_weights * (self.codewords < 0)).T
+        return against_ones + against_zeros
 
     def classify(self, texts: pa.Array, min_lead: float) -> pa.StructArray:
         """The verdict on each non-null text."""
@@ -94,7 +95,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the whole texts of about ``rows_per_language`` rows of each language at most.
 
-    The id only decides which rows are drawn. Rows without a label or without a letter teach nothing.
+    The id only decides which rows are drawn. Rows without a label or a letter teach nothing.
     If no row is left, the model knows no language and calls every text undetermined.
     """
     text, label = (column_named(name).cast("string") for name in (text_col, label_col))
@@ -254,6 +255,7 @@ def _bit_accuracy(sample: DataFrame, model: LanguageModel) -> np.ndarray:
         yield [np.arange(right.size), right.ravel()]
 
     accuracy = np.ones(model.codewords.shape)
-    for cell, n in map_batches(sample, hits, "cell long, n long").groupBy("cell").sum("n").collect():
+    partial = map_batches(sample, hits, "cell long, n long")
+    for cell, n in partial.groupBy("cell").sum("n").collect():
         accuracy.ravel()[cell] += n
     return accuracy

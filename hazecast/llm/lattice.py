@@ -85,7 +85,8 @@ class Vocabulary:
                 continue
             node = 0
             for letter in model.id_to_piece(piece).replace(_WORD_START, " "):
-                node = children.setdefault(node << _CODE_POINT_BITS | ord(letter), len(children) + 1)
+                step = node << _CODE_POINT_BITS | ord(letter)
+                node = children.setdefault(step, len(children) + 1)
             piece_at[node] = piece
         self._steps = pd.Index(list(children))
         self._piece_at = np.full(len(children) + 1, -1)

@@ -62,7 +62,7 @@ def drop_repeated_lines(
     """Per row: ``doc_id``, the remaining ``text``, ``n_lines`` before, and ``n_dropped``.
 
     Lines end at a line feed. A line's key is the line without outer ASCII white space and with A-Z
-    in lower case. A key of ``min_length`` code points or more that ``min_documents`` rows hold loses
+    in lower case. A key of at least ``min_length`` code points in ``min_documents`` rows loses
     all its lines, except in the document with the smallest id, or with ``keep="last"`` the largest.
 
     A null or empty text is one empty line. Repeated rows each count as a document and fare alike. A

@@ -186,7 +186,8 @@ def _score_in_place(texts: DataFrame, model: UnigramModel, n_frequent: int) -> D
             found = index.get_indexer(words.distinct.to_numpy(zero_copy_only=False))
             is_rare = found < 0
             marginals = known_marginals[found]
-            marginals[is_rare] = _log_marginals(words.distinct.filter(is_rare), vocabulary, log_probs)
+            distinct_rare = words.distinct.filter(is_rare)
+            marginals[is_rare] = _log_marginals(distinct_rare, vocabulary, log_probs)
             rare_uses = is_rare[words.codes]
             rare_words = words.distinct.take(words.codes[rare_uses])
             yield [

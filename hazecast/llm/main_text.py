@@ -99,7 +99,8 @@ def extract_main_text(
     """
     kept = pages.select(*(column_named(name) for name in keep if name.lower() != "text"))
     html = F.coalesce(column_named(html_col).cast("string"), F.lit(""))
-    rows = pages.select(F.struct(*map(column_named, kept.columns)).alias("kept"), html.alias("html"))
+    carried = F.struct(*map(column_named, kept.columns))
+    rows = pages.select(carried.alias("kept"), html.alias("html"))
 
     def extract(batches: Batches) -> Iterator[list]:
         for batch in slices(batches, "html"):

@@ -14,7 +14,9 @@ from typing import NamedTuple
 _VOID = frozenset("area br col embed hr img input param source track wbr".split())
 _METADATA = frozenset("head meta link base".split())
 _NOT_MARKUP = "script style title textarea noscript iframe noframes xmp".split()
-_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote address figure figcaption br hr".split())
+_PARAGRAPHS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 pre blockquote address figure figcaption br hr".split()
+)
 _LISTS = frozenset("ul ol li dl dt dd table caption thead tbody tfoot tr td th summary".split())
 _CONTAINERS = frozenset("html body div section article main center details fieldset hgroup".split())
 _FURNITURE_BLOCKS = frozenset("nav header footer aside form menu dialog search".split())
@@ -180,7 +182,8 @@ def _settle(elements: list[_Element]) -> None:
         is_headline = element.name == "h1" and parent.marked
         element.furniture = not is_headline and (element.furniture or parent.furniture)
         # A main area yields to the article inside it.
-        declares = element.declares_content and (element.name == "article" or not element.has_article)
+        yields = element.name != "article" and element.has_article
+        declares = element.declares_content and not yields
         element.marked = parent.marked or (declares and not element.furniture)
 
 

@@ -112,4 +112,5 @@ class MinHash:
     @cached_property
     def _multipliers(self) -> np.ndarray:
         n_minima = self.n_bands * self.band_rows + self.n_batches * self.batch_size
-        return np.random.default_rng(self.seed).integers(1 << 32, size=n_minima, dtype=np.uint32) | 1
+        random = np.random.default_rng(self.seed)
+        return random.integers(1 << 32, size=n_minima, dtype=np.uint32) | 1

@@ -195,7 +195,8 @@ def _prune(seats: DataFrame, sketches: DataFrame, method: MinHash) -> DataFrame:
             partners = list_array(batch["doc_id"].take(right[order]), bounds)
             yield [*batch.select(["tile", "doc_id", "label"]).take(involved).columns, partners]
 
-    signed = fetch(seats, sketches.select("doc_id", "n_shingles", "buckets", "signature"), ["doc_id"])
+    needed = sketches.select("doc_id", "n_shingles", "buckets", "signature")
+    signed = fetch(seats, needed, ["doc_id"])
     schema = "tile long, doc_id long, label long, partners array<long>"
     return map_batches(_by_tile(signed), prune, schema)
 

@@ -121,7 +121,7 @@ def search(
     neighbour is missed only if its estimate is more than ``error_width`` standard errors too low.
 
     A query meets all vectors of its own dimension except those with its own id, and gets fewer than
-    ``k`` rows only if there are no more. Unusable queries (see ``build_index``) and empty tables give
+    ``k`` rows only if there are no more. Queries with unusable vectors and empty tables give
     no rows. Of rows that share an id and a dimension, only the one with the least vector counts.
     """
     asked = _usable(queries, id_col, vector_col)
@@ -185,7 +185,7 @@ def _nearest_in_block(
 
 
 def _one_per_id(block: pa.Table) -> pa.Table:
-    """All rows of an id lie in the same block, so their repeats can be removed without a shuffle."""
+    """All rows of an id lie in one block, so their repeats can be removed without a shuffle."""
     ids = block["vec_id"].to_numpy()
     if len(np.unique(ids)) == len(ids):
         return block

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hazecast.executors import Batches, map_batches
 from hazecast.llm.batches import binary_array, bounds_of, raw_bytes, run_numbers, slices
 from hazecast.llm.numbering import count_at_most, number_in_groups
-from hazecast.llm.texts import column_named, id_and_text
+from hazecast.llm.texts import column_named, comparable_columns, id_and_text
 from hazecast.llm.tokenizing import ID_TYPE, broadcast_tokenizer, load_codec
 from hazecast.sources.scratch import store
 
@@ -88,9 +88,14 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     length that is null or outside 1 to ``capacity`` is a ValueError.
     """
     carried = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    row = F.struct(*map(column_named, carried))
-    length, draw = F.col("length").cast("long").alias("length"), F.xxhash64(row).alias("draw")
-    rows = store(pieces.select(length, draw, row.alias("row")), "pieces")
+    content = comparable_columns(pieces, carried)
+    described = pieces.select(
+        F.col("length").cast("long").alias("length"),
+        F.xxhash64(*content).alias("draw"),
+        F.hash(*content).alias("tie"),
+        F.struct(*map(column_named, carried)).alias("row"),
+    )
+    rows = store(described, "pieces")
 
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(valid_length).count().collect())
@@ -99,7 +104,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     plan = rows.sparkSession.createDataFrame(_by_length(plan_sequences(histogram, capacity)))
 
     sized = rows.join(F.broadcast(plan.select("length", "n_pieces")), "length")
-    numbered = number_in_groups(sized, "length", F.col("n_pieces"), F.col("draw"), "row")
+    numbered = number_in_groups(sized, "length", F.col("n_pieces"), F.col("draw"), "tie")
     choice = count_at_most(F.col("ends"), F.col("position"), 4 * capacity)
     placed = numbered.join(F.broadcast(plan.drop("n_pieces")), "length").select(
         "row", "length", "position", F.get("places", choice).alias("place")
@@ -112,7 +117,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its packed ``ids``, and its ``doc_ids`` and ``offsets``."""
+    """One row per sequence: its packed ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts", F.lit(b""), lambda so_far, part: F.concat(so_far, part["ids"]))
     return (

@@ -74,7 +74,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once long lines that five share stay only in the last."""
     docs = read_documents(spark, data_dir)
     cleaned = drop_repeated_lines(docs, min_length=40, min_documents=5, keep="last")
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
 def document_likelihoods(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm.numbering import count_at_most, number_in_groups
-from hazecast.llm.texts import column_named
+from hazecast.llm.texts import column_named, comparable_columns
 
 # The matrix is drawn in one place and broadcast, so the number of partitions is held to this.
 MAX_MATRIX_CELLS = 1 << 20
@@ -41,12 +41,13 @@ def shuffle_into_shards(
     if not 0 < n_shards <= MAX_MATRIX_CELLS:
         raise ValueError(f"the number of shards must lie between 1 and {MAX_MATRIX_CELLS}")
     carried = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
-    identity = [column_named(name) for name in keys or carried]
+    identity, content = (comparable_columns(rows, names) for names in (keys or carried, carried))
     n_rows = rows.count()
     n_sources = min(math.isqrt(n_rows) + 1, MAX_MATRIX_CELLS // n_shards)
     placed = rows.select(
         F.pmod(F.xxhash64(F.lit(seed), F.lit("source"), *identity), n_sources).alias("source"),
         F.xxhash64(F.lit(seed), F.lit("order"), *identity).alias("draw"),
+        F.xxhash64(F.lit("tie"), *content).alias("tie"),
         F.struct(*map(column_named, carried)).alias("row"),
     )
 
@@ -56,7 +57,7 @@ def shuffle_into_shards(
     shard_sizes = n_rows // n_shards + (np.arange(n_shards) < n_rows % n_shards)
     matrix = communication_matrix(source_sizes, shard_sizes, np.random.default_rng(seed))
 
-    local_order = Window.partitionBy("source").orderBy("draw", F.xxhash64(F.to_json("row")))
+    local_order = Window.partitionBy("source").orderBy("draw", "tie")
     shard = count_at_most(F.col("cuts"), F.col("rank"), n_shards)
     dealt = (
         placed.withColumn("rank", F.row_number().over(local_order) - 1)

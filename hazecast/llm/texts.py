@@ -1,5 +1,7 @@
 """The form in which all operators see a corpus, and what they mean by a word."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,12 +12,20 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.batches import bounds_of, sum_runs
 
+ROW_KEY = "row_key struct<doc_id: long, text_hash: long>"
+
 
 def column_named(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def comparable_columns(rows: DataFrame, names: Sequence[str]) -> list[Column]:
+    """Those of the named columns that Spark can hash and order, which maps and variants are not."""
+    types = dict(rows.dtypes)
+    return [column_named(name) for name in names if not re.search(r"map<|variant\b", types[name])]
+
+
 def _text(text_col: str) -> Column:
     return F.coalesce(column_named(text_col).cast("string"), F.lit("")).alias("text")
 
@@ -35,9 +45,6 @@ def with_row_key(texts: DataFrame) -> DataFrame:
     return texts.withColumn("row_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
 
 
-ROW_KEY = "row_key struct<doc_id: long, text_hash: long>"
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of some texts: text ``i`` is ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""
@@ -52,7 +59,7 @@ class Words:
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Split non-null texts at ASCII white space, so that work can be done once per distinct word."""
+    """Split non-null texts at ASCII white space, so that work is done once per distinct word."""
     parts = pc.ascii_split_whitespace(texts)
     flat = parts.flatten()
     is_word = pc.binary_length(flat).to_numpy() > 0

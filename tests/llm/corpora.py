@@ -17,7 +17,8 @@ CLASHING = """row_key digest key row shard slot score kept length label draw sou
 def prose(n_words: int, seed: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
     """Random words of ``letters``, the same for the same seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 9))) for _ in range(n_words))
+    words = (chance.choices(letters, k=chance.randint(2, 9)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 ODD_TEXTS = [
@@ -26,8 +27,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "\n\n",
     "x",
-    "It's   ÉTÉ, İstanbul's ΟΔΟΣ; é ́a 3.14 -- don't!!",
-    "no break line\u0085next \x00 \x1c \U0001f3ed\U0001f3ed 漢字 ▁",
+    "It's   ÉTÉ, İstanbul's ΟΔΟΣ; e\u0301 \u0301a 3.14 -- don't!!",
+    "no\xa0break\u2028line\u0085next \x00 \x1c \U0001f3ed\U0001f3ed 漢字 ▁",
     "<|endoftext|> inside<|startoftext|>a word <0x41> </s>",
     "z" * 6000,
     "again and " * 3000,

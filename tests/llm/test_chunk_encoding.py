@@ -22,7 +22,7 @@ from hazecast.llm.tokenizing import Codec, vocabulary_path
 from hazecast.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, records_of, with_clashes
 
-FRAGMENTS = [*"a Z's.1é́\n\t Σ", " ", "  ", "the", "ing", "'ll", "<|endoftext|>", "!?"]
+FRAGMENTS = [*"a Z's.1é\u0301\n\t\xa0Σ", " ", "  ", "the", "ing", "'ll", "<|endoftext|>", "!?"]
 AWKWARD_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 

@@ -29,11 +29,12 @@ def test_the_hash_is_perfect_minimal_and_small(n_keys):
 
 
 def test_the_sample_documents(spark, corpus_dir, documents):
-    assert_same_rows(queries.exact_copies(spark, corpus_dir), by_sql(EXACT_COPIES, documents=documents))
+    expected = by_sql(EXACT_COPIES, documents=documents)
+    assert_same_rows(queries.exact_copies(spark, corpus_dir), expected)
 
 
 def test_odd_texts_and_a_third_of_copies(spark, either_size):
-    spacings = ["a b", "a \t\r\n b", "a\x0b\x0cb", " a b", "\n a  b", "A b", "a b"]
+    spacings = ["a b", "a \t\r\n b", "a\x0b\x0cb", " a b", "\n a  b", "A b", "a\xa0b"]
     docs = corpus(spark, [*(str(n * (n % 3 > 0)) for n in range(900)), *ODD_TEXTS * 2, *spacings])
     groups = exact_duplicates(with_clashes(docs), shard_keys=10)
     hexed = groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
@@ -44,7 +45,8 @@ def test_odd_texts_and_a_third_of_copies(spark, either_size):
 def test_a_delivery_is_checked_against_a_saved_history(spark, tmp_path, digest):
     history = corpus(spark, [f"old {n % 300}" for n in range(400)], range(1000, 1400))
     index_history(history, digest=digest).save(f"{tmp_path}/index")
-    delivery = corpus(spark, [f"old  {n}" for n in range(50)] + [f"new {n // 2}" for n in range(400)])
+    texts = [f"old  {n}" for n in range(50)] + [f"new {n // 2}" for n in range(400)]
+    delivery = corpus(spark, texts)
     groups = exact_duplicates(delivery, DigestIndex.load(f"{tmp_path}/index", history, digest))
     assert sorted(groups.drop("digest").collect()) == [
         *((n, 1000 + n, 1, False) for n in range(50)),

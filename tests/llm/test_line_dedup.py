@@ -27,12 +27,13 @@ def test_odd_lines_whatever_the_size_of_the_filter(spark, as_if_large, max_filte
     texts = [
         *ODD_TEXTS * 5,
         *(f"{variant}\n{four_times}\n{four_times}\n{lengths}" for variant in variants),
-        f"{NOTICE.upper()}\n {NOTICE}\n{lengths}",
+        f"{NOTICE.upper()}\n\xa0{NOTICE}\n{lengths}",
         f"{unique}\n{NOTICE}",
         f"{NOTICE}\n{NOTICE}",
     ]
     docs = corpus(spark, texts)
-    cleaned = drop_repeated_lines(with_clashes(docs), keep="last", max_filter_bytes=max_filter_bytes)
+    options = {"keep": "last", "max_filter_bytes": max_filter_bytes}
+    cleaned = drop_repeated_lines(with_clashes(docs), **options)
     digests = cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
     assert_same_rows(digests, by_sql(REMAINING_LINES, documents=docs.toArrow()))
 

@@ -34,11 +34,12 @@ def sketches_of_pairs(n_common, n_pairs=1500):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("abAÉé \n\x0b\x1c ", max_size=30), min_size=1, max_size=5))
+@given(st.lists(st.text("abAÉé \n\x0b\x1c\xa0", max_size=30), min_size=1, max_size=5))
 def test_hashed_sets_overlap_as_the_words_do(texts):
     hashed = [set(hashes) for hashes in METHOD.hashed_shingles(pa.array(texts))]
     exact = [METHOD.shingles(text.encode()) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in exact for b in exact]
+    by_hash, by_words = ([len(a & b) for a in sets for b in sets] for sets in (hashed, exact))
+    assert by_hash == by_words
 
 
 @pytest.mark.parametrize(("n_common", "n_surviving"), [(80, 1500), (50, 0)])
@@ -59,7 +60,8 @@ def test_pruning_follows_the_posterior():
 
 
 def test_the_sample_documents(spark, corpus_dir, documents):
-    assert_same_rows(queries.near_copies(spark, corpus_dir), by_sql(NEAR_COPIES, documents=documents))
+    expected = by_sql(NEAR_COPIES, documents=documents)
+    assert_same_rows(queries.near_copies(spark, corpus_dir), expected)
 
 
 def test_chains_crowds_and_odd_texts_in_small_tiles(spark, as_if_large):

@@ -88,14 +88,16 @@ def test_odd_documents_come_back_from_their_sequences(spark, tokenizer, tokenize
 
 
 def test_a_hot_length_is_packed_alike_in_any_layout(spark, as_if_large):
-    pieces = with_clashes(spark.range(3000).selectExpr("id", "if(id % 3 = 0, 7, id % 50 + 1) length"))
+    length = "if(id % 3 = 0, 7, id % 50 + 1) AS length"
+    pieces = with_clashes(spark.range(3000).selectExpr("id", length))
     packed = pack(pieces, 50)
     assert_same_rows(pack(pieces.repartition(5), 50), packed)
     assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
     assert max(sequence_sizes(packed)) == 50 and packed.count() == 3000
 
 
-def test_empty_tables_and_impossible_lengths(spark, tokenizer_path):
+def test_empty_tables_map_columns_and_impossible_lengths(spark, tokenizer_path):
     assert pack(tokenize_into_pieces(corpus(spark, []), tokenizer_path, 8, 0), 8).isEmpty()
+    assert pack(spark.range(3).selectExpr("8 AS length", "map(1, 2) AS tags"), 8).count() == 3
     with pytest.raises(ValueError, match="3 pieces"):
         pack(spark.range(10).selectExpr("nullif(id, 4) AS length"), 8)

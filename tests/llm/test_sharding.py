@@ -21,7 +21,8 @@ def assert_evenly_filled(rows, n_shards):
 
 @pytest.mark.parametrize("unit", [10, 10**10])
 def test_the_matrix_has_exact_margins_and_hypergeometric_cells(unit):
-    sources, shards, random = np.array([1, 0, 3, 2]) * unit, [2 * unit] * 3, np.random.default_rng(0)
+    sources, shards = np.array([1, 0, 3, 2]) * unit, [2 * unit] * 3
+    random = np.random.default_rng(0)
     draws = np.array([communication_matrix(sources, shards, random) for _ in range(1500)])
     assert (draws.sum(axis=2) == sources).all() and (draws.sum(axis=1) == shards).all()
     variance = 3 * unit * (1 / 3) * (2 / 3) * (3 * unit / (6 * unit - 1))
@@ -59,6 +60,7 @@ def test_odd_rows_all_get_a_slot(spark):
         sharded = shuffle_into_shards(docs, n_shards)
         assert_evenly_filled(records_of(sharded, "slot"), n_shards)
         assert_same_rows(sharded.drop("shard", "slot"), docs.drop("shard", "slot"))
+    assert shuffle_into_shards(docs.selectExpr("doc_id", "map(1, 2) AS tags"), 3).count() == 22
     assert shuffle_into_shards(docs.limit(0), 3).isEmpty()
 
 
