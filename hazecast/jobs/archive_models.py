@@ -19,7 +19,7 @@ _publishing = Lock()
 
 
 class ArchiveModels:
-    """The models that the observations in ``archive`` yield, saved in the model folder ``folder``."""
+    """The models that the observations in ``archive`` yield, saved in ``folder``."""
 
     def __init__(
         self,

@@ -87,7 +87,8 @@ class ObservationStore:
         copies = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
         aligned, state = self._aligned.read().withColumn("copies", copies), self._state()
         is_described = state["batch"] == self._aligned.last_batch
-        return complete_observations(aligned, state["means"] if is_described else fit_means(aligned))
+        means = state["means"] if is_described else fit_means(aligned)
+        return complete_observations(aligned, means)
 
     def history(self) -> DataFrame:
         """One row per period of arrival, describing the store as its last batch left it."""
@@ -130,7 +131,8 @@ class ObservationStore:
 
     def _state(self) -> dict:
         version = versions.latest(self._spark, self._ledger)
-        return version.details if version else {"batch": None, "means": {}, "days": {}, "history": {}}
+        empty = {"batch": None, "means": {}, "days": {}, "history": {}}
+        return version.details if version else empty
 
 
 class _Day(NamedTuple):
@@ -142,14 +144,14 @@ class _Day(NamedTuple):
 
 
 def _days(readings: DataFrame, batch_period: str) -> list[_Day]:
-    periods = (period_start("received_at", period).cast("string") for period in ("day", batch_period))
+    periods = (period_start("received_at", unit).cast("string") for unit in ("day", batch_period))
     checksum = F.sum(F.xxhash64(*_DELIVERED).cast("decimal(20)"))
     tallies = readings.groupBy(*periods).agg(F.count("*"), checksum).collect()
     return sorted(_Day(day, start, [n, int(total)]) for day, start, n, total in tallies)
 
 
 def _realigned(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """By how many ``copies`` observations change when ``arrived`` joins its keys' earlier readings."""
+    """By how many ``copies`` observations change when readings join their keys' earlier ones."""
     gone = align_pollutants(earlier).withColumn("copies", F.lit(-1))
     come = align_pollutants(earlier.unionByName(arrived)).withColumn("copies", F.lit(1))
     return _net_copies(gone.union(come))

@@ -1 +1 @@
-"""Tree ensembles on MLlib: their inputs, settings, fitting, validation and storage."""
+"""Tree ensembles: their inputs, settings, fitting, validation and storage."""

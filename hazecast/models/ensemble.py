@@ -60,7 +60,7 @@ Models = Mapping[str, Ensemble]
 def fit_ensembles(examples: Examples, fits: Sequence[Fit]) -> list[Ensemble]:
     """One model per fit, on the rows of all sites together. Boosted fits share their passes."""
     spark = examples.rows.sparkSession
-    boosted = [number for number, (settings, _) in enumerate(fits) if isinstance(settings, Boosting)]
+    boosted = [number for number, fit in enumerate(fits) if isinstance(fit[0], Boosting)]
     forests = [number for number in range(len(fits)) if number not in boosted]
 
     def grow_boosted() -> list[Trees]:
@@ -69,7 +69,8 @@ def fit_ensembles(examples: Examples, fits: Sequence[Fit]) -> list[Ensemble]:
 
     def grow_forest(number: int) -> Trees:
         settings, folds = fits[number]
-        return fit_forest(examples.rows.where(F.col("fold").isin(*folds)), settings, examples.n_tasks)
+        rows = examples.rows.where(F.col("fold").isin(*folds))
+        return fit_forest(rows, settings, examples.n_tasks)
 
     def grow_forests() -> list[Trees]:
         return map_concurrently(spark, grow_forest, forests, _FORESTS_AT_ONCE)

@@ -110,7 +110,8 @@ class _Grower:
             counts[upto] += counts[upto - 1]
             sums[upto] += sums[upto - 1]
 
-        by_node = (np.moveaxis(total.reshape(-1, *candidates.shape), 2, 0) for total in (counts, sums))
+        by_bin = (total.reshape(-1, *candidates.shape) for total in (counts, sums))
+        by_node = (np.moveaxis(total, 2, 0) for total in by_bin)
         cuts = best_cuts(*by_node, self.settings.min_leaf_rows, self.settings.min_split_rows)
         nodes, chosen = growth.open_nodes[cuts.places], candidates[cuts.candidate, cuts.places]
         values = np.repeat(growth.tree.value[nodes], 2) + cuts.means * self.scales.spread

@@ -73,7 +73,7 @@ def load_models(
     number: int | None = None,
 ) -> Models:
     """Load the models of ``pollutants``, by default all, from the current version or ``number``."""
-    version = versions.numbered(spark, folder, number) if number else versions.current(spark, folder)
+    version = versions.numbered(spark, folder, number or versions.current(spark, folder).number)
     manifest = _manifest(spark, version)
     wanted = list(manifest if pollutants is None else pollutants)
     if absent := [pollutant for pollutant in wanted if pollutant not in manifest]:
@@ -85,7 +85,8 @@ def load_models(
         if text is None:
             raise IncompleteModelsError(f"{path} is missing")
         card = json.loads(text)
-        settings, grid = from_record(card.pop("settings")), FeatureGrid.from_record(card.pop("grid"))
+        settings = from_record(card.pop("settings"))
+        grid = FeatureGrid.from_record(card.pop("grid"))
         trees = Trees.load(spark, f"{path}/trees", settings)
         return Ensemble(pollutant, grid, tuple(manifest[pollutant]), settings, trees, **card)
 

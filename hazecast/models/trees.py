@@ -98,7 +98,8 @@ class Scales(NamedTuple):
         """The upper edges of all bins but the last are quantiles of an input's distinct values."""
         # Single precision hides the order in which the tasks' sums happen to be merged.
         moments = F.avg(LABEL).cast("float"), F.std(LABEL).cast("float")
-        n_rows, mean, spread, *ends = rows.agg(F.count("*"), *moments, F.min(LABEL), F.max(LABEL)).first()
+        extent = rows.agg(F.count("*"), *moments, F.min(LABEL), F.max(LABEL))
+        n_rows, mean, spread, *ends = extent.first()
         quantile = f"values[size(values) * k DIV {n_bins}]"
         by_input = (
             rows.where(F.pmod(F.xxhash64("row_no"), n_rows) < _QUANTILE_ROWS)
@@ -145,7 +146,7 @@ class Trees:
         return rows.withColumn(output, self.staged([len(self.members)])[0])
 
     def staged(self, sizes: Sequence[int]) -> Column:
-        """The predictions for the input vector by the first n trees, for each n in rising ``sizes``."""
+        """What the first n trees predict from the input vector, for each n in rising ``sizes``."""
         members, depth = self._shared_members, self.settings.max_depth
         is_averaged = isinstance(self.settings, Forest)
 

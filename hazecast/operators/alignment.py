@@ -68,7 +68,8 @@ def _deal_out(
     slices = (f"slice(_{p}, _{p}_start, _{p}_step) AS {p}" for p in pollutants)
     # The number is given, or Spark would merge these small rows into one task again.
     n_tasks = int(gathered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.selectExpr(*keys, *starts, *slices).repartition(n_tasks, *keys, *starts).drop(*starts)
+    sliced = rows.selectExpr(*keys, *starts, *slices)
+    return sliced.repartition(n_tasks, *keys, *starts).drop(*starts)
 
 
 def _gather_in_pieces(

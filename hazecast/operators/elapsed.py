@@ -68,7 +68,8 @@ def _window_ends(
     series, parts, ends = f"PARTITION BY {', '.join(keys)}", [], []
     lengths = sorted(set(periods.values()))
     for k in lengths:
-        forwards = f"{series}, _period{k} ORDER BY {moment} ROWS BETWEEN UNBOUNDED PRECEDING AND {upto}"
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {upto}"
+        forwards = f"{series}, _period{k} ORDER BY {moment} {frame}"
         backwards = f"{series}, _period{k} ORDER BY {moment} DESC ROWS UNBOUNDED PRECEDING"
         for total in ("n", "valeur"):
             parts.append(f"coalesce(sum({total}) OVER ({forwards}), 0) AS _{total}_so_far{k}")

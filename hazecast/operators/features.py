@@ -66,8 +66,8 @@ def _with_exponential_means(
     """Add ``_<value>_mean<span>``, in constant time per row.
 
     With decay r, the weighted sum at a row is a running sum of x·r^k, divided by the row's own r^k,
-    where k counts the rows still to come. That factor would underflow on a long series, so k restarts
-    with every stretch of rows. The last row of each stretch adds up what all earlier stretches ended
+    where k counts the rows to come. That factor would underflow on a long series, so k restarts
+    with every stretch of rows. Each stretch's last row adds up what all earlier stretches ended
     on, as far back as any weight is left, and carries that into the next one.
     """
     if not spans:

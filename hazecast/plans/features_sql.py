@@ -128,7 +128,8 @@ INPUT_DRIFT = f"""
         FROM (SELECT {_AS_VALUES} FROM ({split(featured(numbered(f"({prepared()})")))}))
         LEFT JOIN before USING (feature) GROUP BY ALL)
     SELECT feature, coalesce(n_old, 0) AS n_old, coalesce(n_new, 0) AS n_new, old_mean, new_mean,
-           old_std, new_std, if(old_std > 1e-5, (new_mean - old_mean) / old_std, NULL) AS mean_shift,
+           old_std, new_std,
+           if(old_std > 1e-5, (new_mean - old_mean) / old_std, NULL) AS mean_shift,
            coalesce(n_below, 0) AS n_below, coalesce(n_above, 0) AS n_above
     FROM (SELECT unnest({_ALL_INPUTS}) AS feature)
     LEFT JOIN before USING (feature) LEFT JOIN after USING (feature)"""

@@ -167,7 +167,7 @@ def select_model_family(
     grid: Mapping[str, Mapping[str, Sequence]] = FAMILY_GRID,
     model_folder: str | None = None,
 ) -> DataFrame:
-    """The fold scores of all boosted and forest settings in a grid. The winner is refitted and saved."""
+    """The fold scores of a grid of boosted and forest settings, whose refitted winner is saved."""
     candidates = expand_grid(grid, pollutant)
     table = archive_models(spark, data_dir).table
     folder = model_folder or fresh_folder(spark, f"tuned-{pollutant}")
@@ -193,7 +193,8 @@ def feature_importances(
     model_folder: str | None = None,
 ) -> DataFrame:
     """The inputs of the five models, ranked by how much the models rely on them."""
-    return inspection.importances(spark, archive_models(spark, data_dir, settings, model_folder).load())
+    store = archive_models(spark, data_dir, settings, model_folder)
+    return inspection.importances(spark, store.load())
 
 
 def boosting_curve(
@@ -268,7 +269,7 @@ def horizon_backtest(
     model_folder: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """The error at each step of recursive forecasts from every holdout row, whose pairs are kept."""
+    """Write recursive forecasts from every holdout row, and return the error at each step."""
     store = archive_models(spark, data_dir, settings, model_folder, CAUSAL_GRID)
     pairs = horizon.replay_forecasts(store.archive, store.load(), n_steps)
     with versions.publish(spark, output or fresh_folder(spark, "horizon")) as version:

@@ -45,7 +45,8 @@ def input_drift(old: DataFrame, new: DataFrame, inputs: Sequence[str]) -> DataFr
 
 def _profile(rows: DataFrame, inputs: Sequence[str], side: str, *extra: Column) -> list[dict]:
     """One record of aggregates per input, in their order; empty records if there are no rows."""
-    values = rows.select(F.posexplode(as_array(inputs).cast("array<double>")).alias("input", "value"))
+    numbers = as_array(inputs).cast("array<double>")
+    values = rows.select(F.posexplode(numbers).alias("input", "value"))
     profiles = values.groupBy("input").agg(
         F.count("*").alias(f"n_{side}"),
         F.avg("value").alias(f"{side}_mean"),

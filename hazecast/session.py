@@ -25,4 +25,7 @@ def build_session(
     conf = SparkConf().setAppName("hazecast").setAll(list({**TUNING, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
+    if master and master.startswith("local["):
+        # This spares short Python tasks a TCP delay. A cluster's socket paths may be too long.
+        conf.setIfMissing("spark.python.unix.domain.socket.enabled", "true")
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder to outlive executors."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 
@@ -16,7 +18,9 @@ def _shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hazecast-"))
+        own_folder = tempfile.mkdtemp(prefix="hazecast-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         return context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)

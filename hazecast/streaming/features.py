@@ -16,7 +16,7 @@ from hazecast.operators.summaries import (
     with_latest_features,
 )
 from hazecast.schema import SERIES, schema_of
-from hazecast.sources.scratch import cut_lineage, store
+from hazecast.sources.scratch import cut_lineage
 from hazecast.sources.stored_table import StoredTable, by_hash, latest_batch_wins
 from hazecast.streaming.base import BatchedTable
 
@@ -70,7 +70,8 @@ class LiveFeatures(BatchedTable):
             return news
         columns = summary_columns(_VALUES, self._grid)
         news = news.select(*SERIES, "since", F.struct(*columns).alias("later"))
-        series = cut_lineage(news.join(self._summaries.matching(arrived, SERIES), [*SERIES], "left"))
+        stored = self._summaries.matching(arrived, SERIES)
+        series = cut_lineage(news.join(stored, [*SERIES], "left"))
 
         begun = series.where("n_rows IS NULL").select(*SERIES, "later.*")
         extended = extend_summaries(
@@ -83,7 +84,7 @@ class LiveFeatures(BatchedTable):
             hot = find_hot_keys(disturbed, SERIES, "n_rows")
             nearby = self._history.read_unreduced(buckets)
             history = lookup(nearby, disturbed.select(*SERIES), SERIES, "left_semi", hot)
-            parts.append(self._summarise(store(latest_deliveries(history), "disturbed")))
+            parts.append(self._summarise(cut_lineage(latest_deliveries(history))))
         return reduce(DataFrame.union, (part.select(*SERIES, *columns) for part in parts))
 
     def _summarise(self, readings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from hazecast.functions.dates import period_start
 from hazecast.functions.statistics import mean_exceeds
 from hazecast.operators.readings import measured_readings, with_threshold
 from hazecast.schema import POLLUTANTS, SERIES, schema_of
-from hazecast.sources.scratch import store
+from hazecast.sources.scratch import cut_lineage
 from hazecast.sources.stored_table import StoredTable, by_period, latest_batch_wins
 from hazecast.streaming.base import BatchedTable
 
@@ -76,7 +76,7 @@ class LiveExceedances(BatchedTable):
     """The sites and days whose mean is above the threshold.
 
     Totals are kept for all days, so that a late reading can raise an alert or withdraw one. A
-    batch writes only the days that it touches. A withdrawn alert is a newer row below the threshold.
+    batch writes only the days that it touches. A newer row below the threshold withdraws an alert.
     """
 
     def __init__(
@@ -99,7 +99,7 @@ class LiveExceedances(BatchedTable):
             F.col("valeur").alias("total"),
             F.col("valeur").alias("day_max"),
         )
-        changes = store(_add_up(readings), "day-changes")
+        changes = cut_lineage(_add_up(readings))
         self._totals.merge(changes, batch_id)
 
         arrived = changes.select(*_DAY, F.col("n_readings").alias("n_arrived"))

@@ -1,6 +1,6 @@
 """The default ensembles clearly beat the training mean on the sample network.
 
-The forest is always fitted. The boosted models take minutes, so they run only with ``-m full_size``.
+The forest is always fitted. The others take minutes, so they run only with ``-m full_size``.
 """
 
 import pytest

@@ -34,7 +34,7 @@ def by_recursion(drawn, settings, targets=LABELS, depth=0):
     if depth == settings.max_depth or len(drawn) < settings.min_split_rows or not cuts:
         return dict.fromkeys(drawn, labels.mean())
     best = min(cuts, key=lambda left: sum(labels[s].var() * s.sum() for s in (left, ~left)))
-    left, right = (by_recursion(drawn[side], settings, targets, depth + 1) for side in (best, ~best))
+    left, right = (by_recursion(drawn[s], settings, targets, depth + 1) for s in (best, ~best))
     return left | right
 
 

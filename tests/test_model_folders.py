@@ -42,14 +42,17 @@ def test_a_new_application_forecasts_from_the_folder(spark, tiny_dir, model_fold
 
 
 def test_deliveries_are_scored_where_they_were_measured(spark, tiny_dir, model_folder, tmp_path):
-    scores = models.score_new_deliveries(spark, tiny_dir, QUICK_SETTINGS, model_folder, str(tmp_path))
-    means = {p: model.train_mean for p, model in load_models(spark, model_folder, POLLUTANTS).items()}
+    folders = model_folder, str(tmp_path)
+    scores = models.score_new_deliveries(spark, tiny_dir, QUICK_SETTINGS, *folders)
+    saved = load_models(spark, model_folder, POLLUTANTS)
+    means = {pollutant: model.train_mean for pollutant, model in saved.items()}
     filled = ", ".join(f"coalesce({p}, '{mean}'::DOUBLE) AS {p}" for p, mean in means.items())
     statement = f"""
         FROM (SELECT site_code, seq, unnest({list(POLLUTANTS)}) AS pollutant, date_start,
                      unnest(measured) AS actual,
                      CASE WHEN seq < 29 THEN 'insufficient_history'
-                          WHEN latitude + longitude IS NULL THEN 'no_location' ELSE 'ok' END AS status,
+                          WHEN latitude + longitude IS NULL THEN 'no_location'
+                          ELSE 'ok' END AS status,
                      unnest({list(means.values())}::DOUBLE[]) AS train_mean
               FROM (SELECT *, row_number() OVER (PARTITION BY site_code ORDER BY {ROW_ORDER}) AS seq
                     FROM (SELECT {SEVEN_KEYS}, [{VALUES}] AS measured, {filled}
@@ -71,7 +74,8 @@ def test_scored_sites_never_affect_each_other(spark, model_folder):
     fitted = load_models(spark, model_folder)
     own = [reading("o3", float(at), at) for at in range(31)]
     others = [reading(pollutant, 900.0, site_code="S2") for pollutant in POLLUTANTS]
-    alone, beside = (score_readings(fitted, table(spark, "readings", r)) for r in (own, own + others))
+    feeds = (table(spark, "readings", records) for records in (own, own + others))
+    alone, beside = (score_readings(fitted, feed) for feed in feeds)
     assert column(alone, "status", "seq") == ["insufficient_history"] * 28 + ["ok"] * 3
     assert_same_rows(beside.where("site_code = 'S1'"), alone)
 
@@ -95,11 +99,15 @@ def test_retraining_serves_the_better_model_of_each_pollutant(spark, tiny_dir, m
         assert row.promoted == (row.new_rmse < row.old_rmse)
         assert row.served_rmse == pytest.approx(min(row.old_rmse, row.new_rmse))
         assert old[row.pollutant].n_train == row.n_train_old != row.n_train_new
-        assert served[row.pollutant].n_train == (row.n_train_new if row.promoted else row.n_train_old)
+        n_train = row.n_train_new if row.promoted else row.n_train_old
+        assert served[row.pollutant].n_train == n_train
 
 
 def test_the_best_family_is_refitted_and_saved(spark, tiny_dir, tmp_path):
-    grid = {"forest": {"n_trees": [3], "max_depth": [4]}, "boosted": {"n_trees": [1], "max_depth": [1]}}
+    grid = {
+        "forest": {"n_trees": [3], "max_depth": [4]},
+        "boosted": {"n_trees": [1], "max_depth": [1]},
+    }
     trials = models.select_model_family(spark, tiny_dir, "no2", grid, str(tmp_path)).toPandas()
     assert trials.groupby("family").fold.apply(sorted).tolist() == [[0, 1, 2, 3, 4]] * 2
     np.testing.assert_allclose(trials.cv_r2, trials.groupby("family").r2.transform("mean"))
@@ -116,7 +124,8 @@ def test_runs_from_every_holdout_row_are_scored_step_by_step(spark, tiny_dir, tm
         WITH series AS ({numbered()}), sides AS ({split("FROM series", 29)}),
         held AS (FROM sides WHERE split = 'test'),
         steps AS (
-            SELECT (later.seq - held.seq + 1)::INT AS step_no, later.o3 AS actual, series.o3 AS before
+            SELECT (later.seq - held.seq + 1)::INT AS step_no,
+                   later.o3 AS actual, series.o3 AS before
             FROM held JOIN held later USING (site_code) JOIN series USING (site_code)
             WHERE later.seq - held.seq BETWEEN 0 AND 2 AND series.seq = held.seq - 1
             QUALIFY step_no = rank() OVER (PARTITION BY site_code, held.seq ORDER BY later.seq))

@@ -30,7 +30,7 @@ AWKWARD_TEXT = st.text(st.sampled_from(list('ab ,;"\\\r\n\t#é\U0001f3ed\N{BOM}\
 
 
 @settings(max_examples=4, deadline=None, database=None)
-@example([(datetime(2025, 3, 30, 2, 30, 0, 1), text, 5e-324) for text in ("\r\n", '""', "", "null")])
+@example([(datetime(2025, 3, 30, 2, 30, 0, 1), t, 5e-324) for t in ("\r\n", '""', "", "null")])
 @given(
     st.lists(
         st.tuples(
