@@ -16,12 +16,21 @@ from hazecast.sources.scratch import fresh_folder
 
 Batches = Iterable[pa.RecordBatch]
 
+# Spark's default of 64 MB is held several times over, outside the heap and in each worker.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 _shipping = Lock()
 _shipped_to: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, whether or not it is installed there."""
+    """Make this library importable on the executors, whether or not it is installed there.
+
+    This also keeps Arrow batches small, unless the session has chosen their size.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     package, application = Path(__file__).resolve().parent, spark.sparkContext.applicationId
     with _shipping:
         # A library that was submitted as an archive is shipped by Spark itself.
@@ -48,5 +57,6 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for values in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(values), schema=target)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, columns)
