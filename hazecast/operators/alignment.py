@@ -25,19 +25,22 @@ def align_pollutants(
     """
     readings = accepted.select(*keys, "pollutant", "valeur")
     readings = readings.where(F.col("pollutant").isin(*pollutants))
-    # A hot key is also hot in its leading columns, which are cheaper to scan.
-    hot = find_hot_keys(readings, keys[:2])
-    if hot:
+    # A key has no more readings than its leading columns, which are cheaper to scan.
+    sizes = readings.groupBy(F.xxhash64(*keys[:2])).count()
+    most_readings = sizes.agg(F.max("count")).first()[0] or 0
+    row_limit = min_hot_rows(accepted.sparkSession)
+    if hot := most_readings > row_limit and find_hot_keys(readings, keys[:2]):
         ordinary = readings.where(~hot.matches).groupBy(*keys).agg(*_value_lists(pollutants))
         crowded = _gather_in_pieces(readings.where(hot.matches), keys, pollutants, hot.row_limit)
         gathered = ordinary.unionByName(crowded)
     else:
         gathered = readings.groupBy(*keys).agg(*_value_lists(pollutants))
 
-    row_limit = min_hot_rows(accepted.sparkSession)
-    n_combinations = F.expr(" * ".join(f"greatest(size({p}), 1D)" for p in pollutants))
-    prolific = _deal_out(gathered.where(n_combinations > row_limit), keys, pollutants, row_limit)
-    gathered = gathered.where(n_combinations <= row_limit).unionByName(prolific)
+    # Readings combine in most ways when they are spread evenly over some number of pollutants.
+    if any((most_readings / n) ** n > row_limit for n in range(1, len(pollutants) + 1)):
+        is_prolific = F.expr(" * ".join(f"greatest(size({p}), 1D)" for p in pollutants)) > row_limit
+        dealt = _deal_out(gathered.where(is_prolific), keys, pollutants, row_limit)
+        gathered = gathered.where(~is_prolific).unionByName(dealt)
     for pollutant in pollutants:
         gathered = gathered.withColumn(pollutant, F.explode_outer(pollutant))
     return gathered.withColumns({p: F.nanvl(F.col(p), F.lit(None)) for p in pollutants})
