@@ -11,7 +11,7 @@ from xxhash import xxh3_64_intdigest
 from hazecast.executors import Batches
 
 # Working arrays take some tens of bytes per byte of text.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(
