@@ -20,7 +20,7 @@ from hazecast.llm.texts import split_words
 ID_TYPE = np.dtype("<u4")
 
 _MAX_FILE_BYTES = 64 << 20
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 340_000
 _LONGEST_CACHED_WORD = 48
 # A tokenizer that encodes this text word by word just as it does whole takes the fast path.
 _PROBE = " It's  two\twords,\n\n3.5 -- (é)\r\nEND?! \x0b\x0c. " + " ".join(
