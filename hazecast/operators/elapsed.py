@@ -1,11 +1,12 @@
 """Trailing counts and means over whole days of elapsed time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.dates import period_start, second_of_day
+from hazecast.operators.exact_sums import FixedPoint
 from hazecast.operators.readings import latest_deliveries
 from hazecast.operators.skew import find_hot_keys
 from hazecast.schema import SERIES
@@ -17,87 +18,67 @@ _SLOTS_PER_PIECE = 24
 def elapsed_time_means(measured: DataFrame, days: Sequence[int]) -> DataFrame:
     """For each reading, ``n_<D>d`` and ``mean_<D>d`` over the D days that end with it.
 
-    A range frame would be summed anew for every row, which is quadratic on a dense series. Here
-    time is cut into periods of D days, so that a window is the end of one period plus the start of
-    the next. Both are running totals, and no value outside a window ever enters its sum.
-
-    A hot series is cut by time of day, finely enough to spread even one that reports in a single
-    hour. Since windows span whole days, both ends of a window fall into the reading's own slot. All
-    between comes from a small table of totals per day and slot, so no reading is copied.
+    A range frame would be summed anew for every row, which is quadratic on a dense series. Here a
+    window is the difference of two running totals, so one sort serves all windows. The totals are
+    exact integers, so a value outside a window leaves no trace in its mean. Values must be finite.
     """
-    hot = find_hot_keys(measured, SERIES)
-    points = latest_deliveries(measured).selectExpr(*SERIES, "date_start", "valeur", "1L AS n")
-    totals = _window_ends(points.where(~hot.matches), SERIES, "date_start", {d: d for d in days})
+    hot, fixed = find_hot_keys(measured, SERIES), FixedPoint.covering(measured, "valeur")
+    digits = {f"digit{n}": digit for n, digit in enumerate(fixed.digits(F.col("valeur")))}
+    amounts = ["n", *digits]
+
+    def points(readings: DataFrame) -> DataFrame:
+        latest = latest_deliveries(readings).selectExpr(*SERIES, "date_start", "valeur", "1L AS n")
+        return latest.withColumns(digits)
 
+    ordinary = points(measured.where(~hot.matches).repartition(*SERIES))
+    totals = ordinary.withColumns(_trailing(amounts, days, SERIES, "date_start"))
     if hot:
         width = F.ceil(_SECONDS_PER_DAY / (hot.pieces * _SLOTS_PER_PIECE))
-        midnight = period_start("date_start", "day").cast("timestamp_ntz")
-        dense = (
-            points.where(hot.matches)
-            .withColumn("slot", F.floor(second_of_day("date_start") / width))
-            .withColumn("cell", midnight + F.expr("slot * INTERVAL 1 SECOND"))
-        )
-        cell = [*SERIES, "cell"]
-        cells = dense.groupBy(*cell).agg(F.sum("valeur").alias("valeur"), F.sum("n").alias("n"))
-        names = [f"{total}_{d}d" for d in days for total in ("n", "valeur")]
-        between = _window_ends(cells, SERIES, "cell", {d: d for d in days}, upto="1 PRECEDING")
-        whole = (
-            _window_ends(dense, [*SERIES, "slot"], "date_start", dict.fromkeys(days, 1))
-            .join(between.select(*cell, F.struct(*names).alias("between")), cell)
-            .withColumns({name: F.col(name) + F.col("between")[name] for name in names})
-        )
+        dense = points(measured.where(hot.matches))
+        whole = _trailing_in_slots(dense, amounts, days, width)
         totals = totals.unionByName(whole.select(*totals.columns))
 
     results = []
     for d in days:
-        results += [f"n_{d}d", f"valeur_{d}d / n_{d}d AS mean_{d}d"]
-    return totals.selectExpr(*SERIES, "date_start", "valeur", *results)
+        n, sums = F.col(f"n_{d}d"), [F.col(f"{digit}_{d}d") for digit in digits]
+        results += [n, fixed.mean(sums, n).alias(f"mean_{d}d")]
+    return totals.select(*SERIES, "date_start", "valeur", *results)
 
 
-def _window_ends(
-    rows: DataFrame,
-    keys: Sequence[str],
-    moment: str,
-    periods: Mapping[int, int],
-    upto: str = "CURRENT ROW",
+def _trailing(
+    amounts: Sequence[str], days: Sequence[int], keys: Sequence[str], moment: str
+) -> dict[str, Column]:
+    """``<amount>_<D>d``: the total of each integer amount over the D days that end with a row."""
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY {moment}"
+    until = f"{in_order} RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    return {
+        f"{amount}_{d}d": F.expr(
+            f"sum({amount}) OVER ({until} CURRENT ROW)"
+            f" - coalesce(sum({amount}) OVER ({until} INTERVAL {d} DAYS PRECEDING), 0)"
+        )
+        for d in days
+        for amount in amounts
+    }
+
+
+def _trailing_in_slots(
+    points: DataFrame, amounts: Sequence[str], days: Sequence[int], width: Column
 ) -> DataFrame:
-    """Add ``n_<D>d`` and ``valeur_<D>d``: the totals in the first and last period of each window.
+    """Add the trailing totals to hot series, cut by time of day into slots of ``width`` seconds.
 
-    ``periods`` gives, for each window of D days, the length of a period in days.
+    Since windows span whole days, both ends of a window fall into the reading's own slot. What the
+    other slots add comes from a small table of totals per day and slot, so no reading is copied.
     """
-    series, parts, ends = f"PARTITION BY {', '.join(keys)}", [], []
-    lengths = sorted(set(periods.values()))
-    for k in lengths:
-        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {upto}"
-        forwards = f"{series}, _period{k} ORDER BY {moment} {frame}"
-        backwards = f"{series}, _period{k} ORDER BY {moment} DESC ROWS UNBOUNDED PRECEDING"
-        for total in ("n", "valeur"):
-            parts.append(f"coalesce(sum({total}) OVER ({forwards}), 0) AS _{total}_so_far{k}")
-            ends.append(f"sum({total}) OVER ({backwards}) AS {total}_to_end{k}")
-    numbers = [f"floor(unix_date(date({moment})) / {k}) AS _period{k}" for k in lengths]
-    own = ", ".join([*(f"_period{k}" for k in lengths), *ends])
-    in_order = f"{series} ORDER BY {moment}"
-
-    starts, totals = [], []
-    for d, k in periods.items():
-        outside = f"{in_order} RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL {d} DAYS PRECEDING"
-        # The window's first row follows the last one outside it.
-        starts.append(f"coalesce(last(_next) OVER ({outside}), _first) AS _start{d}")
-        is_in_first_period = f"_start{d}._period{k} = _period{k} - {d // k}"
-        totals += [
-            f"_{total}_so_far{k} + if({is_in_first_period}, _start{d}.{total}_to_end{k}, 0)"
-            f" AS {total}_{d}d"
-            for total in ("n", "valeur")
-        ]
-    neighbours = (
-        f"lead(_own) OVER ({in_order}) AS _next",
-        f"nth_value(_own, 1) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS _first",
-    )
+    midnight = period_start("date_start", "day").cast("timestamp_ntz")
+    points = points.withColumn("slot", F.floor(second_of_day("date_start") / width))
+    points = points.withColumn("cell", midnight + F.expr("slot * INTERVAL 1 SECOND"))
+    slot, cell = [*SERIES, "slot"], [*SERIES, "slot", "cell"]
+
+    cells = points.groupBy(*cell).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    every, own = (_trailing(amounts, days, keys, "cell") for keys in (SERIES, slot))
+    others = F.struct(*((every[name] - own[name]).alias(name) for name in every))
     return (
-        rows.repartition(*keys)
-        .selectExpr("*", *numbers)
-        .selectExpr("*", *parts, f"struct({own}) AS _own")
-        .selectExpr("*", *neighbours)
-        .selectExpr("*", *starts)
-        .selectExpr(*rows.columns, *totals)
+        points.withColumns(_trailing(amounts, days, slot, "date_start"))
+        .join(cells.select(*cell, others.alias("others")), cell)
+        .withColumns({name: F.col(name) + F.col("others")[name] for name in every})
     )
