@@ -2,10 +2,12 @@
 
 Each task sends its own rows down the trees so far, and sums them into histograms per open node,
 candidate input and bin. The histograms are shuffled by tree and added up, and the best cuts become
-the next level. No task ever sees more than its share of the rows.
+the next level. No task ever sees more than its share of the rows. Deep nodes leave most of their
+cells empty, so only the filled ones are sent and searched.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
@@ -17,16 +19,22 @@ from pyspark.sql import functions as F
 
 from hazecast.executors import Batches, map_batches
 from hazecast.models.settings import LABEL, VECTOR, Forest
-from hazecast.models.trees import Scales, Tree, Trees, arrays_of, best_cuts, matrix_of
+from hazecast.models.trees import Scales, Tree, Trees, arrays_of, best_sparse_cuts, matrix_of
 
 # So many nodes at most are grown, and so broadcast, at a time. A node takes 18 bytes.
 _NODES_PER_GROVE = 8_000_000
 
+# The Poisson distribution function for a mean of 1, as far as single precision tells it from 1.
+_POISSON_STEPS = np.cumsum([[1 / math.e / math.factorial(n)] for n in range(10)], 0, np.float32)
+
 _GROWTH = (
     "input array<short>, threshold array<float>, left array<int>, value array<double>,"
     " open_nodes array<int>, gains array<double>"
 )
 
+# One bit per node, candidate and bin, and the counts and sums of the cells whose bit is set.
+_Histogram = tuple[bytes, bytes, bytes]
+
 
 class _Growth(NamedTuple):
     """A tree, its leaves that may still be split, and the squared error that each input removed."""
@@ -65,54 +73,45 @@ class _Grower:
         """The inputs that each open node may be split on: the same in every task."""
         random = np.random.default_rng([self.settings.seed, 0, number, level])
         n_inputs = len(self.scales.edges)
-        chosen = np.empty((self.settings.n_candidates(n_inputs), n_nodes), np.intp)
+        lasts = np.arange(n_inputs - self.settings.n_candidates(n_inputs), n_inputs)
         # Floyd's sampling without replacement.
-        for slot, last in enumerate(range(n_inputs - len(chosen), n_inputs)):
-            drawn = random.integers(last + 1, size=n_nodes)
-            chosen[slot] = np.where((chosen[:slot] == drawn).any(axis=0), last, drawn)
+        chosen = (random.random((len(lasts), n_nodes)) * (lasts[:, None] + 1)).astype(np.intp)
+        for slot in range(1, len(lasts)):
+            np.putmask(chosen[slot], (chosen[:slot] == chosen[slot]).any(axis=0), lasts[slot])
         return chosen
 
     def histogram(
         self, number: int, growth: _Growth, level: int, task: int, inputs, bins, labels
-    ) -> tuple[bytes, bytes, bytes]:
+    ) -> _Histogram:
         """One task's part of a tree's cells: which are filled, and their counts and sums."""
         tree, n_open = growth.tree, len(growth.open_nodes)
         draws = bootstrap(self.settings, number, task, len(labels))
-        rows = np.flatnonzero(draws)
+        rows = np.flatnonzero(draws > 0)
         place_of_node = np.full(len(tree.left), -1)
         place_of_node[growth.open_nodes] = np.arange(n_open)
         places = place_of_node[tree.descend(inputs, rows, level)]
         rows, places = rows[places >= 0], places[places >= 0]
 
         candidates = self.candidates(number, level, n_open)
-        slots = np.arange(len(candidates))[:, None] * n_open + places
-        in_bin = bins.ravel()[rows * bins.shape[1] + candidates.ravel()[slots]]
-        cells = (in_bin * np.intp(candidates.size) + slots).ravel()
+        in_bin = bins.take(rows * bins.shape[1] + candidates.take(places, axis=1))
+        slots = np.arange(len(candidates))[:, None] + places * len(candidates)
+        cells = (slots * self.settings.max_bins + in_bin).ravel()
+        is_filled = np.zeros(self.settings.max_bins * candidates.size, bool)
+        is_filled[cells] = True
+        ranks = _ranks(is_filled).take(cells).astype(np.intp)
         distances = (labels[rows] - tree.value[growth.open_nodes][places]) / self.scales.spread
-        n_cells = self.settings.max_bins * candidates.size
-        counts, sums = (
-            np.bincount(cells, np.tile(weights, len(candidates)), n_cells)
+        contents = (
+            np.bincount(ranks, np.tile(weights, len(candidates))).astype(np.float32).tobytes()
             for weights in (draws[rows].astype(float), draws[rows] * distances)
         )
-        filled = np.flatnonzero(counts > 0)
-        contents = (part[filled].astype(np.float32).tobytes() for part in (counts, sums))
-        return np.packbits(counts > 0).tobytes(), *contents
+        return np.packbits(is_filled).tobytes(), *contents
 
     def split(self, number: int, growth: _Growth, level: int, histograms) -> _Growth:
         """The tree after each open node has taken the cut that removes the most squared error."""
         candidates = self.candidates(number, level, len(growth.open_nodes))
-        counts, sums = np.zeros((2, self.settings.max_bins, candidates.size))
-        for filled, *contents in histograms:
-            cells = np.flatnonzero(np.unpackbits(np.frombuffer(filled, np.uint8)).view(bool))
-            for total, content in zip((counts, sums), contents):
-                total.ravel()[cells] += np.frombuffer(content, np.float32)
-        for upto in range(1, len(counts)):
-            counts[upto] += counts[upto - 1]
-            sums[upto] += sums[upto - 1]
-
-        by_bin = (total.reshape(-1, *candidates.shape) for total in (counts, sums))
-        by_node = (np.moveaxis(total, 2, 0) for total in by_bin)
-        cuts = best_cuts(*by_node, self.settings.min_leaf_rows, self.settings.min_split_rows)
+        shape = len(growth.open_nodes), len(candidates), self.settings.max_bins
+        limits = self.settings.min_leaf_rows, self.settings.min_split_rows
+        cuts = best_sparse_cuts(*_add_up(histograms), shape, *limits)
         nodes, chosen = growth.open_nodes[cuts.places], candidates[cuts.candidate, cuts.places]
         values = np.repeat(growth.tree.value[nodes], 2) + cuts.means * self.scales.spread
         values = np.clip(values, self.scales.lowest, self.scales.highest)
@@ -124,7 +123,30 @@ class _Grower:
 
 def bootstrap(settings: Forest, number: int, task: int, n_rows: int) -> np.ndarray:
     """How often tree ``number`` draws each row of a task."""
-    return np.random.default_rng([settings.seed, 1, number, task]).poisson(1, n_rows)
+    random = np.random.default_rng([settings.seed, 1, number, task])
+    return (random.random(n_rows, np.float32) >= _POISSON_STEPS).sum(axis=0, dtype=np.uint8)
+
+
+def _ranks(is_filled: np.ndarray) -> np.ndarray:
+    """For each filled cell, how many filled ones precede it. The other entries mean nothing."""
+    cells, ranks = np.flatnonzero(is_filled), np.empty(len(is_filled), np.int32)
+    ranks[cells] = np.arange(len(cells), dtype=np.int32)
+    return ranks
+
+
+def _add_up(histograms: Iterable[_Histogram]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cells that any task filled, with their counts and sums. Parts are added as they come."""
+    is_filled, cells, counts, sums = False, np.zeros(0, np.intp), np.zeros(0), np.zeros(0)
+    for bits, *contents in histograms:
+        is_own = np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool)
+        is_filled = is_own | is_filled
+        ranks = _ranks(is_filled).take(np.append(cells, np.flatnonzero(is_own))).astype(np.intp)
+        counts, sums = (
+            np.bincount(ranks, np.append(total, np.frombuffer(content, np.float32)))
+            for total, content in zip((counts, sums), contents)
+        )
+        cells = np.flatnonzero(is_filled)
+    return cells, counts, sums
 
 
 def _grow_level(

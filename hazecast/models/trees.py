@@ -48,7 +48,8 @@ class Tree(NamedTuple):
         flat, starts, nodes = inputs.ravel(), rows * inputs.shape[1], np.zeros(len(rows), np.intp)
         column, left = self.input.astype(np.intp), self.left.astype(np.intp)
         for _ in range(n_levels):
-            nodes = left[nodes] + (flat[starts + column[nodes]] > self.threshold[nodes])
+            goes_right = flat.take(starts + column.take(nodes)) > self.threshold.take(nodes)
+            nodes = left.take(nodes) + goes_right
         return nodes
 
 
@@ -72,8 +73,7 @@ def best_cuts(n_left: np.ndarray, sum_left: np.ndarray, min_leaf: int, min_split
     n_left, sum_left = (total.reshape(len(total), -1) for total in (n_left, sum_left))
     n_all, sum_all = np.maximum(n_left[:, -1:], 1), sum_left[:, -1:]
     n_right = n_all - n_left
-    gains = (sum_left - n_left * (sum_all / n_all)) ** 2 / np.maximum(n_left * n_right, 1)
-    gains *= np.minimum(n_left, n_right) >= min_leaf
+    gains = _gains_per_row(n_left, n_right, sum_left, sum_all / n_all, min_leaf)
     gain = gains.max(axis=1) * n_all[:, 0]
     places = np.flatnonzero((gain > _LEAST_GAIN) & (n_all[:, 0] >= min_split))
     cut = places, gains.argmax(axis=1)[places]
@@ -83,6 +83,50 @@ def best_cuts(n_left: np.ndarray, sum_left: np.ndarray, min_leaf: int, min_split
     return Cuts(places, candidate, upto, gain[places], sizes, sums / sizes)
 
 
+def best_sparse_cuts(
+    cells: np.ndarray,
+    counts: np.ndarray,
+    sums: np.ndarray,
+    shape: tuple[int, int, int],
+    min_leaf: int,
+    min_split: int,
+) -> Cuts:
+    """Like ``best_cuts``, from the filled ``cells`` of a histogram by node, candidate and bin.
+
+    One running total passes through all nodes, so the sums should be centred on each node.
+    """
+    n_nodes, n_candidates, n_bins = shape
+    bounds = cells.searchsorted(np.arange(n_nodes * n_candidates + 1) * n_bins)
+    n_before, sum_before = (np.append(0, part).cumsum() for part in (counts, sums))
+    n_left, sum_left = (
+        total[1:] - np.repeat(total[bounds[:-1]], np.diff(bounds))
+        for total in (n_before, sum_before)
+    )
+    n_all, sum_all = np.diff(n_before[bounds]), np.diff(sum_before[bounds])
+    n_right = np.repeat(n_all, np.diff(bounds)) - n_left
+    means = np.repeat(sum_all / np.maximum(n_all, 1), np.diff(bounds))
+    gains = _gains_per_row(n_left, n_right, sum_left, means, min_leaf)
+
+    node_bounds, node_sizes = bounds[::n_candidates], n_all[::n_candidates]
+    # The appended zero serves a root whose bootstrap drew no row.
+    best = np.maximum.reduceat(np.append(gains, 0), node_bounds[:-1])
+    places = np.flatnonzero((best * node_sizes > _LEAST_GAIN) & (node_sizes >= min_split))
+    winners = np.flatnonzero(gains == np.repeat(best, np.diff(node_bounds)))
+    cut = winners[winners.searchsorted(node_bounds[places])]
+    slot, upto = np.divmod(cells[cut], n_bins)
+    sizes = np.column_stack([n_left[cut], n_right[cut]]).ravel()
+    halves = np.column_stack([sum_left[cut], sum_all[slot] - sum_left[cut]]).ravel()
+    gain = (best * node_sizes)[places]
+    return Cuts(places, slot % n_candidates, upto, gain, sizes, halves / sizes)
+
+
+def _gains_per_row(n_left, n_right, sum_left, mean, min_leaf: int) -> np.ndarray:
+    """The squared error that cuts remove per row of their node; 0 if a side is too small."""
+    gains = (sum_left - n_left * mean) ** 2 / np.maximum(n_left * n_right, 1)
+    gains *= np.minimum(n_left, n_right) >= min_leaf
+    return gains
+
+
 class Scales(NamedTuple):
     """What a fit first learns of its rows: their labels' extent, and each input's bin ``edges``."""
 

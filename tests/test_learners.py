@@ -51,6 +51,16 @@ def test_each_tree_takes_the_best_cuts_of_its_bootstrap(spark):
         np.testing.assert_allclose(tree.value[leaves], list(expected.values()), atol=1e-4)
 
 
+def test_the_bootstrap_draws_each_row_once_on_average():
+    shares = np.bincount(forest.bootstrap(Forest(), 0, 0, 400_000))[:5] / 400_000
+    np.testing.assert_allclose(shares, np.exp(-1) / [1, 1, 2, 6, 24], atol=0.003)
+
+
+def test_a_tree_whose_bootstrap_draws_no_row_stays_a_leaf(spark):
+    settings, rows = Forest(n_trees=12), examples(spark, [2.5])
+    assert predictions(fit_forest(rows, settings, 3), rows) == [2.5]
+
+
 def test_growing_in_groves_gives_the_same_forest(spark, monkeypatch):
     settings, rows = Forest(n_trees=6, max_depth=3), examples(spark)
     at_once = fit_forest(rows, settings, 3)
