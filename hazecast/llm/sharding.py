@@ -17,8 +17,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hazecast.llm.joins import screen
 from hazecast.llm.numbering import count_at_most, number_in_groups
 from hazecast.llm.texts import column_named, comparable_columns
+from hazecast.sources.scratch import store
 
 # The matrix is drawn in one place and broadcast, so the number of partitions is held to this.
 MAX_MATRIX_CELLS = 1 << 20
@@ -35,29 +37,30 @@ def shuffle_into_shards(
     Shard sizes differ by at most one; with fewer rows than shards, the last shards stay empty.
     All randomness comes from ``seed`` and the ``keys`` that identify a row, by default all columns.
     The result therefore depends neither on the cluster nor on the order of the input, and a retried
-    task repeats it. Null keys are values like any other. Rows with equal keys all get their own
-    slot, but tend to share a shard. An empty table gives an empty result.
+    task repeats it. Null keys are values like any other. Rows with equal keys, and wholly repeated
+    rows, are scattered as independently as the others. An empty table gives an empty result.
     """
     if not 0 < n_shards <= MAX_MATRIX_CELLS:
         raise ValueError(f"the number of shards must lie between 1 and {MAX_MATRIX_CELLS}")
     carried = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
     identity, content = (comparable_columns(rows, names) for names in (keys or carried, carried))
-    n_rows = rows.count()
-    n_sources = min(math.isqrt(n_rows) + 1, MAX_MATRIX_CELLS // n_shards)
-    placed = rows.select(
-        F.pmod(F.xxhash64(F.lit(seed), F.lit("source"), *identity), n_sources).alias("source"),
-        F.xxhash64(F.lit(seed), F.lit("order"), *identity).alias("draw"),
-        F.xxhash64(F.lit("tie"), *content).alias("tie"),
+    keyed = rows.select(
+        F.xxhash64(F.lit(seed), *identity).alias("key"),
+        F.xxhash64(F.lit("content"), *content).alias("content"),
         F.struct(*map(column_named, carried)).alias("row"),
     )
+    n_rows = rows.count()
+    n_sources = min(math.isqrt(n_rows) + 1, MAX_MATRIX_CELLS // n_shards)
+    source = F.pmod(F.xxhash64(F.lit("source"), "key"), n_sources)
+    placed = _told_apart(keyed).withColumn("source", source)
 
     source_sizes = np.zeros(n_sources, np.int64)
-    for source, size in placed.groupBy("source").count().collect():
-        source_sizes[source] = size
+    for number, size in placed.groupBy("source").count().collect():
+        source_sizes[number] = size
     shard_sizes = n_rows // n_shards + (np.arange(n_shards) < n_rows % n_shards)
     matrix = communication_matrix(source_sizes, shard_sizes, np.random.default_rng(seed))
 
-    local_order = Window.partitionBy("source").orderBy("draw", "tie")
+    local_order = Window.partitionBy("source").orderBy("key", "content")
     shard = count_at_most(F.col("cuts"), F.col("rank"), n_shards)
     dealt = (
         placed.withColumn("rank", F.row_number().over(local_order) - 1)
@@ -70,6 +73,23 @@ def shuffle_into_shards(
     return numbered.select("row.*", "shard", F.col("position").alias("slot"))
 
 
+def _told_apart(keyed: DataFrame) -> DataFrame:
+    """Give rows that share a ``key`` new ones, from their ``content`` and their number as a copy.
+
+    Copies are interchangeable, so it does not matter which of them gets which number.
+    """
+    repeated = store(keyed.groupBy("key").count().where("count > 1"), "repeated-keys")
+    most_copies = repeated.agg(F.max("count")).first()[0]
+    if most_copies is None:
+        return keyed
+    likely, others = screen(keyed, repeated, ["key"])
+    mark = F.xxhash64(F.monotonically_increasing_id())
+    marked = store(likely.withColumns({"key": F.xxhash64("key", "content"), "mark": mark}))
+    numbered = number_in_groups(marked, "key", F.lit(most_copies), F.col("mark"))
+    renamed = numbered.withColumn("key", F.xxhash64("key", "position"))
+    return others.unionByName(renamed.select(*keyed.columns))
+
+
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write one Parquet folder per shard, whose files in name order hold the rows in slot order."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")

@@ -64,6 +64,17 @@ def test_odd_rows_all_get_a_slot(spark):
     assert shuffle_into_shards(docs.limit(0), 3).isEmpty()
 
 
+def test_rows_of_one_key_are_scattered_like_all_others(spark):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "id % 2 AS parity")
+    sharded = shuffle_into_shards(rows, 40, keys=["doc_id"])
+    assert_same_rows(shuffle_into_shards(rows.repartition(5), 40, keys=["doc_id"]), sharded)
+    placed = records_of(sharded, "slot")
+    assert_evenly_filled(placed, 40)
+    counts = np.bincount([row["shard"] for row in placed if row["doc_id"] is None], minlength=40)
+    # A third of a shard's 225 rows has a hypergeometric standard deviation of 7.
+    assert counts.sum() == 3000 and 4 < counts.std() < 10
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path, as_if_large):
     write_shards(shuffle_into_shards(spark.range(500), 2), f"{tmp_path}/out")
     files = sorted(tmp_path.glob("out/shard=1/*.parquet"))
