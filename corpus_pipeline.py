@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm.exact_dedup import exact_duplicates
+from hazecast.llm.exact_dedup import drop_exact_duplicates
 from hazecast.llm.joins import without
 from hazecast.llm.language import keep_identified, train_language_model
 from hazecast.llm.near_dedup import near_duplicates
@@ -26,13 +26,21 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the one with the smallest id."""
-    return _only_kept(docs, exact_duplicates(docs))
+    """Of texts that differ only in white space, keep one row: that with the smallest id.
+
+    Null counts as empty text. Of repeated rows one stays, and different texts may share an id.
+    """
+    return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by 80% overlaps of five-word shingles, keep the one with the smallest id."""
-    return _only_kept(docs, near_duplicates(docs))
+    """Of texts linked by 80% overlaps of five-word shingles, keep the one with the smallest id.
+
+    Rows that share an id stay or go together. Rows without an id or without a word stay.
+    """
+    own_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType)
+    dropped = store(near_duplicates(docs).where("NOT kept").select(own_id), "dropped")
+    return without(docs, dropped, ["doc_id"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,12 +64,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Drop documents by id: rows that share an id go together, and rows without one stay."""
-    own_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType)
-    return without(docs, store(decisions.where("NOT kept").select(own_id), "dropped"), ["doc_id"])
-
-
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("tables", help="folder that holds documents.parquet")

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from hazecast.executors import Batches, map_batches
 from hazecast.llm.batches import byte_matrix, run_bounds, whole_groups
-from hazecast.llm.joins import hot_keys, salted_join, screen
+from hazecast.llm.joins import hot_keys, salted_join, screen, without
 from hazecast.llm.perfect_hash import PerfectHash
-from hazecast.llm.texts import id_and_text, with_row_key
+from hazecast.llm.texts import column_named, comparable_columns, id_and_text, with_row_key
 from hazecast.sources.scratch import store
 
 _SHARD = "shard int, level_sizes array<int>, bits binary, digests binary, winners array<long>"
@@ -96,7 +96,41 @@ def exact_duplicates(
     Rows that repeat both id and text fare alike. A row without an id stays only if no equal row has
     one. Other columns are ignored, and an empty table gives an empty result.
     """
-    texts = with_row_key(id_and_text(docs, id_col, text_col))
+    groups = _group_copies(with_row_key(id_and_text(docs, id_col, text_col)), history, shard_keys)
+    return groups.select("row_key.doc_id", "keep_id", "group_size", "kept", "digest")
+
+
+def drop_exact_duplicates(
+    docs: DataFrame,
+    history: DigestIndex | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shard_keys: int = 100_000,
+) -> DataFrame:
+    """Exactly one row, with its columns unchanged, of each text that the ``history`` lacks.
+
+    It is the row that ``exact_duplicates`` keeps. Where it keeps several, because they repeat an id
+    or have none, a hash of their columns chooses. Different texts stay even if they share an id.
+    """
+    whole = F.struct(*map(column_named, docs.columns)).alias("row")
+    draw = F.xxhash64(*comparable_columns(docs, docs.columns)).alias("draw")
+    rows = with_row_key(id_and_text(docs, id_col, text_col, whole, draw))
+    groups = _group_copies(rows.drop("row", "draw"), history, shard_keys)
+    dropped = store(groups.where("NOT kept").select("row_key").distinct(), "dropped")
+    kept = without(rows, dropped, ["row_key"])
+
+    winners = groups.where("kept AND group_size > 1").groupBy("row_key.doc_id", "digest").count()
+    tied = store(winners.where("count > 1").select("doc_id"), "tied-ids")
+    if tied.isEmpty():
+        return kept.select("row.*")
+    likely, others = screen(kept, tied, ["doc_id"])
+    by_text = likely.groupBy("doc_id", normalised(F.col("text")))
+    chosen = by_text.agg(F.min_by("row", "draw").alias("row"))
+    return others.select("row.*").union(chosen.select("row.*"))
+
+
+def _group_copies(texts: DataFrame, history: DigestIndex | None, shard_keys: int) -> DataFrame:
+    """Per row: its ``row_key``, ``digest``, ``keep_id``, ``group_size`` and ``kept``."""
     prints = store(_fingerprints(texts, history.digest if history else sha256), "digests")
     index = history
     if index is None:
@@ -111,13 +145,8 @@ def exact_duplicates(
         F.count("*").alias("group_size"),
     )
     claims = store(salted_join(looked_up.drop("winner"), groups, ["digest"]), "claims")
-    return _confirm_bytes(claims, texts, history).select(
-        "row_key.doc_id",
-        "keep_id",
-        "group_size",
-        F.col("row_key.doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        "digest",
-    )
+    is_kept = F.col("row_key.doc_id").eqNullSafe(F.col("keep_id"))
+    return _confirm_bytes(claims, texts, history).withColumn("kept", is_kept)
 
 
 def _fingerprints(texts: DataFrame, digest: Digest) -> DataFrame:

@@ -35,9 +35,11 @@ def text_only(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(_text(text_col))
 
 
-def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Just ``doc_id`` and ``text``, with null as empty text, so that no other column can clash."""
-    return docs.select(column_named(id_col).cast("long").alias("doc_id"), _text(text_col))
+def id_and_text(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *also: Column
+) -> DataFrame:
+    """Just ``doc_id``, ``text`` with null as empty, and ``also``: no other column can clash."""
+    return docs.select(column_named(id_col).cast("long").alias("doc_id"), _text(text_col), *also)
 
 
 def with_row_key(texts: DataFrame) -> DataFrame:

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast.llm import queries
-from hazecast.llm.exact_dedup import DigestIndex, exact_duplicates, index_history, sha256
+from hazecast.llm.exact_dedup import (
+    DigestIndex,
+    drop_exact_duplicates,
+    exact_duplicates,
+    index_history,
+    sha256,
+)
 from hazecast.llm.perfect_hash import PerfectHash
 from hazecast.llm.queries_sql import EXACT_COPIES
 from tests.comparison import assert_same_rows
@@ -64,3 +70,15 @@ def test_empty_tables_and_repeated_or_missing_ids(spark):
         (None, 1, 4, False),
         (None, None, 1, True),
     ]
+
+
+def test_dropping_leaves_one_whole_row_of_each_text(spark):
+    rows = [(1, "a b"), (1, "a b"), (2, "a  b"), (2, "own"), (None, "a\tb"), (3, None), (4, "")]
+    rows += [(None, "nameless")] * 2
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    docs = docs.selectExpr("*", "map(1, 2) AS row", "'x' AS draw", "7 AS row_key")
+    kept = drop_exact_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    expected = [(None, "nameless"), (1, "a b"), (2, "own"), (3, None)]
+    assert kept.orderBy("doc_id").collect() == [(*row, {1: 2}, "x", 7) for row in expected]
+    assert drop_exact_duplicates(docs.limit(0)).isEmpty()
