@@ -1,8 +1,10 @@
 """Running NumPy code over Arrow batches inside tasks."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from pathlib import Path
 from threading import Lock
 
@@ -46,6 +48,12 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(application)
 
 
+@cache
+def spare_loaded_modules() -> None:
+    """A worker collects garbage after every task. Searching its modules outlasts a short one."""
+    gc.freeze()
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str
 ) -> DataFrame:
@@ -55,6 +63,7 @@ def map_batches(
     target = to_arrow_schema(columns)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        spare_loaded_modules()
         for values in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(values), schema=target)
         pa.default_memory_pool().release_unused()

@@ -9,10 +9,9 @@ Between passes a task's binned rows and residuals stay cached as NumPy blocks. T
 an RDD: a DataFrame would be planned and converted anew for every pass.
 """
 
-import gc
 import math
 from collections.abc import Collection, Iterator, Sequence
-from functools import cache, partial
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hazecast.concurrency import map_concurrently
-from hazecast.executors import ship_library
+from hazecast.executors import ship_library, spare_loaded_modules
 from hazecast.models.settings import LABEL, VECTOR, Boosting
 from hazecast.models.trees import Scales, Tree, Trees, best_cuts
 
@@ -189,17 +188,11 @@ def _update(requests: dict[int, _Request], held: tuple[int, dict]) -> tuple[int,
 
 
 def _answer(requests: dict[int, _Request], held: tuple[int, dict]) -> tuple[int, dict]:
-    _spare_loaded_modules()
+    spare_loaded_modules()
     task, blocks = held
     return task, {n: request.answer(blocks[n], task) for n, request in requests.items()}
 
 
-@cache
-def _spare_loaded_modules() -> None:
-    """A worker collects garbage after every task. Searching its modules would outlast a pass."""
-    gc.freeze()
-
-
 def _gather(answers: RDD, n_tasks: int) -> dict[int, np.ndarray]:
     """The sum of all tasks' histograms. Those of many tasks are first added up in groups."""
     if n_tasks > _MOST_GATHERED_AT_ONCE:
