@@ -15,6 +15,7 @@ The pairs of a bucket are never written out, and no bucket is cut short:
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -39,6 +40,8 @@ from hazecast.operators.skew import lookup
 from hazecast.sources.scratch import store
 
 _BLOCK_BYTES = 8 << 20
+_PIVOT_BLOCK_BYTES = 1 << 20
+_PIVOT_BLOCK_ROWS = 32
 # In a tile, two seats meet unless both are on the same one of its two sides.
 _LEFT, _RIGHT, _BOTH = 1, 2, 3
 
@@ -122,13 +125,23 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
 
 
 def _pivot_seats(members: DataFrame) -> DataFrame:
-    """A tile of two seats for each member and each of its pivots."""
-    pairs = members.where("doc_id != pivot").select("doc_id", "pivot").distinct()
-    seats = pairs.select(
-        F.xxhash64("doc_id", "pivot").alias("tile"),
-        F.explode(F.array("doc_id", "pivot")).alias("doc_id"),
+    """Tiles in which a pivot meets a block of its members, so its text travels once per block.
+
+    A member meets each of its pivots once, in the largest bucket that they share.
+    """
+    pairs = (
+        members.where("doc_id != pivot")
+        .groupBy("doc_id", "pivot")
+        .agg(F.max(F.struct("n", "bucket", "n_bytes")).alias("largest"))
+        .select("doc_id", "pivot", "largest.*")
     )
-    return seats.withColumns({"label": F.col("doc_id"), "side": F.lit(_BOTH), "band": F.lit(0)})
+    # Members of like length arrive at the same power of two, and share those blocks.
+    load = F.col("n") * F.greatest("n_bytes", F.lit(_PIVOT_BLOCK_BYTES // _PIVOT_BLOCK_ROWS))
+    n_blocks = F.pow(2, F.ceil(F.log2(F.ceil(load / _PIVOT_BLOCK_BYTES)))).cast("long")
+    tile = F.xxhash64("bucket", n_blocks, F.pmod(F.xxhash64("doc_id", "pivot"), n_blocks))
+    sides = F.create_map(F.lit(_LEFT), "doc_id", F.lit(_RIGHT), "pivot")
+    seats = pairs.select(tile.alias("tile"), F.explode(sides).alias("side", "doc_id")).distinct()
+    return seats.withColumns({"label": F.col("doc_id"), "band": F.lit(0)})
 
 
 def _remaining_seats(members: DataFrame, roots: DataFrame, block_rows: int) -> DataFrame:
@@ -250,13 +263,17 @@ def _spanning_links(seats: pa.RecordBatch, method: MinHash) -> Iterator[tuple[in
             label = parent[label]
         return label
 
+    @lru_cache(maxsize=2)
+    def shingles(row: int) -> set[tuple[bytes, ...]]:
+        return method.shingles(contents[row].as_py())
+
     def are_similar(a: int, b: int) -> bool:
         """The hashed sets turn most pairs away quickly; the words themselves confirm a link."""
         nearest = hashed[b].take(hashed[b].searchsorted(hashed[a]), mode="clip")
         n_common = np.count_nonzero(nearest == hashed[a])
         if not method.is_similar(n_common, len(hashed[a]), len(hashed[b])):
             return False
-        left, right = (method.shingles(contents[row].as_py()) for row in (a, b))
+        left, right = shingles(a), shingles(b)
         return method.is_similar(len(left & right), len(left), len(right))
 
     for a, (tile, partners) in enumerate(zip(seats["tile"].to_pylist(), seats["partners"])):

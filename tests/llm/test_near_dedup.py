@@ -91,6 +91,22 @@ def test_a_huge_component_takes_seats_in_proportion_to_its_size(spark):
     assert n_seats < 21_000 and largest < 600
 
 
+def test_members_meet_their_pivot_once_and_share_its_seat_in_small_tiles(spark):
+    members = spark.range(20_000).selectExpr(
+        "posexplode(array(7L, 8L)) AS (band, bucket)",
+        "id AS doc_id",
+        "if(id % 100 = 1, 500000L, 100L) AS n_bytes",
+        "0L AS pivot",
+        "20000L AS n",
+    )
+    seats = near_dedup._pivot_seats(members).toPandas()
+    pivots, others = seats[seats.doc_id == 0], seats[seats.doc_id != 0]
+    assert sorted(others.doc_id) == list(range(1, 20_000))
+    assert sorted(pivots.tile) == sorted(set(others.tile)) and len(pivots) < 1500
+    assert others.tile.value_counts().max() < 64
+    assert others[others.doc_id % 100 == 1].tile.value_counts().max() < 4
+
+
 def test_empty_tables_and_repeated_or_missing_ids(spark):
     assert near_duplicates(corpus(spark, [])).isEmpty()
     one, other = prose(200, 1), prose(200, 2)
