@@ -11,6 +11,7 @@ an RDD: a DataFrame would be planned and converted anew for every pass.
 
 import math
 from collections.abc import Collection, Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import count
 from typing import NamedTuple
@@ -30,6 +31,15 @@ _PASSES_PER_UPDATE = 15
 _PASSES_PER_CHECKPOINT = 10 * _PASSES_PER_UPDATE
 _MOST_GATHERED_AT_ONCE = 16
 
+_Wanted = Sequence[tuple[Boosting, Collection[int]]]
+
+
+class _Binning(NamedTuple):
+    """Fits that agree in these share their scales and one copy of the binned rows."""
+
+    folds: tuple[int, ...]
+    max_bins: int
+
 
 class _Block(NamedTuple):
     """One task's rows of one fit. Residuals are in units of the labels' spread."""
@@ -123,23 +133,34 @@ class _Fit:
         self._open = self._asked = np.zeros(1, np.intp)
 
 
-def fit_boosted(rows: DataFrame, wanted: Sequence[tuple[Boosting, Collection[int]]]) -> list[Trees]:
+def fit_boosted(rows: DataFrame, wanted: _Wanted) -> list[Trees]:
     """For each of the ``wanted`` settings and folds, the ensemble that those folds' rows give.
 
     The partitions and order of ``rows`` must be fixed, since the subsamples follow them. No fit
-    affects another.
+    affects another. Of ensembles that differ only in their number of trees, the longest is grown
+    and the others are its first trees.
     """
+
+    def chain(settings: Boosting, folds: Collection[int]) -> tuple:
+        return replace(settings, n_trees=1), frozenset(folds)
+
+    longest = {chain(*fit): fit for fit in sorted(wanted, key=lambda fit: fit[0].n_trees)}
+    grown = dict(zip(longest, _grow_together(rows, list(longest.values()))))
+    return [grown[chain(settings, folds)].first(settings.n_trees) for settings, folds in wanted]
+
+
+def _grow_together(rows: DataFrame, wanted: _Wanted) -> list[Trees]:
     ship_library(rows.sparkSession)
 
-    def measure(fit: tuple[Boosting, Collection[int]]) -> Scales:
-        settings, folds = fit
-        return Scales.measure(rows.where(F.col("fold").isin(*folds)), settings.max_bins)
+    def measure(binning: _Binning) -> Scales:
+        return Scales.measure(rows.where(F.col("fold").isin(*binning.folds)), binning.max_bins)
 
-    scales = map_concurrently(rows.sparkSession, measure, wanted)
-    fits = [_Fit(settings, own) for (settings, _), own in zip(wanted, scales)]
-    selections = [(list(folds), own) for (_, folds), own in zip(wanted, scales)]
+    binnings = [_Binning(tuple(sorted(folds)), settings.max_bins) for settings, folds in wanted]
+    distinct = list(dict.fromkeys(binnings))
+    scales = dict(zip(distinct, map_concurrently(rows.sparkSession, measure, distinct)))
+    fits = [_Fit(settings, scales[binning]) for (settings, _), binning in zip(wanted, binnings)]
     examples = rows.select("fold", LABEL, VECTOR).rdd
-    blocks = _cached(examples.mapPartitionsWithIndex(partial(_make_blocks, selections)))
+    blocks = _cached(examples.mapPartitionsWithIndex(partial(_make_blocks, binnings, scales)))
     n_tasks = blocks.getNumPartitions()
 
     for n_passes in count(1):
@@ -170,16 +191,18 @@ def _requests(fits: dict[int, _Fit]) -> dict[int, _Request]:
     return {number: fit.request() for number, fit in fits.items()}
 
 
-def _make_blocks(selections: list, task: int, rows: Iterator[Row]) -> Iterator[tuple[int, dict]]:
+def _make_blocks(
+    binnings: list[_Binning], scales_of: dict[_Binning, Scales], task: int, rows: Iterator[Row]
+) -> Iterator[tuple[int, dict]]:
     compact = [(fold, label, np.array(vector, np.float32)) for fold, label, vector in rows]
     if compact:
         folds, labels, inputs = map(np.array, zip(*compact))
         blocks = {}
-        for number, (own_folds, scales) in enumerate(selections):
-            own = np.isin(folds, own_folds)
+        for binning, scales in scales_of.items():
+            own = np.isin(folds, binning.folds)
             residuals = (labels[own] - scales.mean) / scales.spread
-            blocks[number] = _Block(scales.bins(inputs[own]), residuals)
-        yield task, blocks
+            blocks[binning] = _Block(scales.bins(inputs[own]), residuals)
+        yield task, {number: blocks[binning] for number, binning in enumerate(binnings)}
 
 
 def _update(requests: dict[int, _Request], held: tuple[int, dict]) -> tuple[int, dict]:

@@ -1,7 +1,7 @@
 """Regression trees as flat arrays: choosing their cuts, applying them and storing them."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -185,6 +185,11 @@ class Trees:
         rows = pa.table({"number": range(len(self.members)), **columns, "gains": list(self.gains)})
         spark.createDataFrame(rows).write.parquet(path)
 
+    def first(self, n_trees: int) -> "Trees":
+        """The ensemble of the first ``n_trees`` trees."""
+        settings = replace(self.settings, n_trees=n_trees)
+        return Trees(self.members[:n_trees], self.gains[:n_trees], settings)
+
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction for each row's input vector."""
         return rows.withColumn(output, self.staged([len(self.members)])[0])

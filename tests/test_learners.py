@@ -96,3 +96,12 @@ def test_fits_that_share_their_passes_do_not_affect_each_other(spark, monkeypatc
     monkeypatch.setattr(boosting, "_MOST_GATHERED_AT_ONCE", 1)
     (alone,) = fit_boosted(rows.where("fold = 1"), [fit])
     assert predictions(alone, rows) == predictions(in_company, rows) != predictions(whole, rows)
+
+
+def test_a_shorter_ensemble_is_taken_from_a_longer_one_and_equals_its_own_fit(spark):
+    rows, fit = examples(spark), (Boosting(n_trees=2), [0, 1])
+    short, long = fit_boosted(rows, [fit, (Boosting(n_trees=3), [1, 0])])
+    (alone,) = fit_boosted(rows, [fit])
+    assert short.members[-1] is long.members[1] and short.settings == alone.settings
+    assert predictions(short, rows) == predictions(alone, rows) != predictions(long, rows)
+    np.testing.assert_array_equal(short.importances(), alone.importances())
