@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.operators.partitions import deal_by_key
 from hazecast.operators.skew import find_hot_keys, lookup, min_hot_rows
 from hazecast.schema import KEYS, POLLUTANTS
 from hazecast.sources.scratch import cut_lineage
@@ -25,19 +26,26 @@ def align_pollutants(
     """
     readings = accepted.select(*keys, "pollutant", "valeur")
     readings = readings.where(F.col("pollutant").isin(*pollutants))
-    # A key has no more readings than its leading columns, which are cheaper to scan.
-    sizes = readings.groupBy(F.xxhash64(*keys[:2])).count()
-    most_readings = sizes.agg(F.max("count")).first()[0] or 0
+    # A key has no more readings or combinations than its hash, which is cheaper to shuffle.
+    factors = (F.greatest(F.count_if(F.col("pollutant") == p), F.lit(1.0)) for p in pollutants)
+    sizes = readings.groupBy(F.xxhash64(*keys)).agg(
+        F.count("*").alias("readings"), math.prod(factors).alias("combinations")
+    )
+    extent = sizes.agg(F.sum("readings"), F.max("readings"), F.max("combinations")).first()
+    n_readings, most_readings, most_combinations = (number or 0 for number in extent)
     row_limit = min_hot_rows(accepted.sparkSession)
+
+    def gather(rows: DataFrame) -> DataFrame:
+        # Making lists before the shuffle saves nothing, and sorts and spills whole input files.
+        return deal_by_key(rows, keys, n_readings).groupBy(*keys).agg(*_value_lists(pollutants))
+
     if hot := most_readings > row_limit and find_hot_keys(readings, keys[:2]):
-        ordinary = readings.where(~hot.matches).groupBy(*keys).agg(*_value_lists(pollutants))
         crowded = _gather_in_pieces(readings.where(hot.matches), keys, pollutants, hot.row_limit)
-        gathered = ordinary.unionByName(crowded)
+        gathered = gather(readings.where(~hot.matches)).unionByName(crowded)
     else:
-        gathered = readings.groupBy(*keys).agg(*_value_lists(pollutants))
+        gathered = gather(readings)
 
-    # Readings combine in most ways when they are spread evenly over some number of pollutants.
-    if any((most_readings / n) ** n > row_limit for n in range(1, len(pollutants) + 1)):
+    if most_combinations > row_limit:
         is_prolific = F.expr(" * ".join(f"greatest(size({p}), 1D)" for p in pollutants)) > row_limit
         dealt = _deal_out(gathered.where(is_prolific), keys, pollutants, row_limit)
         gathered = gathered.where(~is_prolific).unionByName(dealt)
