@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.dates import period_start, second_of_day
+from hazecast.operators.partitions import deal_by_range
 from hazecast.sources.scratch import cut_lineage
 from hazecast.sources.tables import small_table
 
@@ -30,17 +31,18 @@ class Numbered(NamedTuple):
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column], name: str, only: Column | None = None
+    rows: DataFrame, order: Sequence[Column], name: str, only: Column | None = None, n_rows: int = 0
 ) -> Numbered:
     """Number the rows from 1 in ``order``. With ``only``, rows that fail it get a null instead.
 
     The table is sorted into ranges, each range counts its own rows, and the sizes of the earlier
     ranges are added. Equal rows may straddle ranges, so no value can overload a task.
+    Pass ``n_rows`` if the table's size is roughly known, to keep the ranges small.
     """
     counted = F.lit(True) if only is None else F.coalesce(only, F.lit(False))
+    marked = rows.withColumns({"_skipped": ~counted, "_origin": F.spark_partition_id()})
     ranges = cut_lineage(
-        rows.withColumns({"_skipped": ~counted, "_origin": F.spark_partition_id()})
-        .repartitionByRange(*order, "_origin")
+        deal_by_range(marked, [*order, "_origin"], n_rows)
         .drop("_origin")
         .sortWithinPartitions("_skipped", *order)
         .withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.operators.ordering import ascending, number_rows
+from hazecast.operators.partitions import deal_by_key
 from hazecast.operators.skew import HotKeys, find_hot_keys, lookup, min_hot_rows
 
 BLOCK = "_block"
@@ -45,8 +46,10 @@ def series_blocks(
         long_series = rows.where(hot.matches)
         if one_per:
             long_series = first_rows(long_series, [*keys, one_per], order, 1).drop("seq")
-        numbered = _number_long_series(long_series, keys, order).drop("series_length")
-        blocks = blocks.unionByName(_cut_blocks(numbered, history))
+        numbered = _number_long_series(long_series, keys, order, hot.n_hot_rows)
+        blocks = blocks.unionByName(_cut_blocks(numbered.drop("series_length"), history))
+    # Spark drops a constant block number from the windows, and would then shuffle again.
+    blocks = deal_by_key(blocks, [*keys, BLOCK] if hot else keys, hot.n_rows)
 
     # Ordinary series are numbered only now, after the shuffle that the caller's windows need too.
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
@@ -57,8 +60,8 @@ def series_blocks(
 
 
 def numbered_blocks(numbered: DataFrame, keys: Sequence[str], history: int) -> DataFrame:
-    """Like ``series_blocks``, for series that already have their ``seq``."""
-    return _cut_blocks(numbered, history).repartition(*keys, BLOCK)
+    """Like ``series_blocks``, for stored series that already have their ``seq``."""
+    return deal_by_key(_cut_blocks(numbered, history), [*keys, BLOCK], numbered.count())
 
 
 def block_window(keys: Sequence[str]) -> WindowSpec:
@@ -88,11 +91,12 @@ def number_series(
         hot = find_hot_keys(rows, keys)
     series = Window.partitionBy(*keys).orderBy(*order)
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = rows.where(~hot.matches).withColumns(
+    numbered = deal_by_key(rows.where(~hot.matches), keys, hot.n_rows - hot.n_hot_rows).withColumns(
         {"seq": F.row_number().over(series).cast("long"), "series_length": F.count("*").over(whole)}
     )
     if hot:
-        numbered = numbered.unionByName(_number_long_series(rows.where(hot.matches), keys, order))
+        long_series = _number_long_series(rows.where(hot.matches), keys, order, hot.n_hot_rows)
+        numbered = numbered.unionByName(long_series)
     return numbered
 
 
@@ -110,9 +114,11 @@ def _in_some_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
 
 
-def _number_long_series(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def _number_long_series(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n_rows: int
+) -> DataFrame:
     """Lay the series end to end in one global order, then count from each one's first position."""
-    placed = number_rows(rows, [*ascending(keys), *order], "_position").rows
+    placed = number_rows(rows, [*ascending(keys), *order], "_position", n_rows=n_rows).rows
     extents = placed.groupBy(*keys).agg(
         F.min("_position").alias("_first"), F.count("*").alias("series_length")
     )

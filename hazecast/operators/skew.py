@@ -30,10 +30,16 @@ class HotKeys:
     bucket: Column
     row_limit: int
     rows_by_bucket: Mapping[int, int]
+    n_rows: int
 
     def __bool__(self) -> bool:
         return bool(self.rows_by_bucket)
 
+    @property
+    def n_hot_rows(self) -> int:
+        """How many of all ``n_rows`` lie in hot buckets."""
+        return sum(self.rows_by_bucket.values())
+
     @property
     def matches(self) -> Column:
         """Whether a row's key lies in a hot bucket."""
@@ -79,7 +85,7 @@ def find_hot_keys(
     fair_share = math.ceil(_BUCKETS_PER_TASK * sum(sizes.values()) / n_buckets)
     row_limit = max(min(min_hot_rows(spark), min_rows or math.inf), fair_share)
     crowded = {number: size for number, size in sorted(sizes.items()) if size > row_limit}
-    return HotKeys(bucket, row_limit, crowded)
+    return HotKeys(bucket, row_limit, crowded, sum(sizes.values()))
 
 
 def lookup(

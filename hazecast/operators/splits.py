@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hazecast.operators.ordering import ascending, number_rows
 from hazecast.operators.series import number_series
+from hazecast.operators.skew import HotKeys, find_hot_keys
 from hazecast.schema import ROW_ORDER
 
 _CUTOFF_ACCURACY = 10_000
@@ -66,8 +67,10 @@ def split_observations(
     Unusable rows stay, with nulls for these, because later rows' features still look at them.
     Splitting before features are derived keeps the global sort on a dozen columns.
     """
+    hot = find_hot_keys(observations.where("site_code IS NOT NULL"), ["site_code"])
+    order = ascending([*ROW_ORDER, "seq"])
     numbered, n_usable = number_rows(
-        _number_sites(observations), ascending([*ROW_ORDER, "seq"]), "row_no", is_usable(warmup)
+        _number_sites(observations, hot), order, "row_no", is_usable(warmup), hot.n_rows
     )
     n_train = rule.n_train(n_usable)
     folds = " ".join(
@@ -99,6 +102,6 @@ def estimate_cutoffs(
     return folds.select("fold", share.alias("target_share"), "n_usable", "ends_at")
 
 
-def _number_sites(observations: DataFrame) -> DataFrame:
+def _number_sites(observations: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     rows = observations.select(*ROW_ORDER)
-    return number_series(rows, ["site_code"], ascending(ROW_ORDER)).drop("series_length")
+    return number_series(rows, ["site_code"], ascending(ROW_ORDER), hot).drop("series_length")
