@@ -2,15 +2,15 @@
 
 Boosting is a chain of hundreds of short passes, so most of its time goes into starting jobs. The
 folds of a cross-validation, the candidates of a search and the refits therefore share each pass.
-Every task sums its own rows' residuals into histograms per node, input and bin. Only those are
-gathered, and their size does not depend on the number of rows.
+Every task sums its own rows' residuals into histograms per node, input and bin. The executors add
+those up, so what reaches the application does not grow with the number of rows.
 
 Between passes a task's binned rows and residuals stay cached as NumPy blocks. That is why they are
 an RDD: a DataFrame would be planned and converted anew for every pass.
 """
 
 import math
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import count
@@ -18,18 +18,24 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.concurrency import map_concurrently
-from hazecast.executors import ship_library, spare_loaded_modules
-from hazecast.models.settings import LABEL, VECTOR, Boosting
+from hazecast.executors import spare_loaded_modules
+from hazecast.models.blocks import packed_blocks
+from hazecast.models.settings import Boosting
 from hazecast.models.trees import Scales, Tree, Trees, best_cuts
 
 # Finished trees travel with each pass until they are worked into the cached residuals.
 _PASSES_PER_UPDATE = 15
 _PASSES_PER_CHECKPOINT = 10 * _PASSES_PER_UPDATE
-_MOST_GATHERED_AT_ONCE = 16
+_MOST_GATHERED_AT_ONCE, _MOST_ADDED_AT_ONCE = 4, 32
+# A pass over fewer rows is shorter than the start of its task.
+_MIN_ROWS_PER_PACK, _MAX_ROWS_PER_PACK = 150_000, 1_000_000
+_FEWEST_PACKS, _MOST_SMALL_PACKS = 4, 12
+# Up to this size, testing all rows at every node is faster than following each row's path.
+_MOST_NODES_SWEPT = 127
 
 _Wanted = Sequence[tuple[Boosting, Collection[int]]]
 
@@ -42,14 +48,24 @@ class _Binning(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """One task's rows of one fit. Residuals are in units of the labels' spread."""
+    """Some rows of one fit: ``bins`` by input and row, and residuals in units of the spread."""
 
     bins: np.ndarray
     residuals: np.ndarray
 
+    def reached(self, tree: Tree, n_levels: int) -> np.ndarray:
+        """The leaf of each row."""
+        if len(tree.left) > _MOST_NODES_SWEPT:
+            return tree.descend(self.bins.T, np.arange(len(self.residuals)), n_levels)
+        nodes = np.zeros(len(self.residuals), np.uint8)
+        for node in np.flatnonzero(np.isfinite(tree.threshold)).tolist():
+            goes_right = self.bins[tree.input[node]] > int(tree.threshold[node])
+            step = goes_right.view(np.uint8) + (int(tree.left[node]) - node)
+            nodes += step * (nodes == node).view(np.uint8)
+        return nodes
+
     def after(self, trees: Sequence[Tree], depth: int) -> "_Block":
-        rows = np.arange(len(self.bins))
-        explained = sum(tree.value[tree.descend(self.bins, rows, depth)] for tree in trees)
+        explained = sum(tree.value.take(self.reached(tree, depth)) for tree in trees)
         return _Block(self.bins, self.residuals - explained)
 
 
@@ -64,18 +80,20 @@ class _Request(NamedTuple):
     nodes: np.ndarray
 
     def answer(self, block: _Block, task: int) -> np.ndarray:
-        """Counts and sums of the subsample's residuals, by node, bin and input."""
+        """The subsample's counts (real) and residual sums (imaginary), by input, node and bin."""
         bins, residuals = block.after(self.pending, self.settings.max_depth)
         random = np.random.default_rng([self.settings.seed, self.number, task])
-        rows = np.flatnonzero(random.random(len(bins)) < self.settings.subsample)
-        reached, n_inputs = self.tree.descend(bins, rows, self.level), bins.shape[1]
-        histograms = np.empty((2, len(self.nodes), self.settings.max_bins * n_inputs))
-        for counts, sums, node in zip(*histograms, self.nodes):
-            own = rows[reached == node]
-            cells = (bins[own] * np.intp(n_inputs) + np.arange(n_inputs)).ravel()
-            counts[:] = np.bincount(cells, minlength=len(counts))
-            sums[:] = np.bincount(cells, np.repeat(residuals[own], n_inputs), len(sums))
-        return histograms.reshape(2, len(self.nodes), -1, n_inputs)
+        is_drawn = random.random(len(residuals)) < self.settings.subsample
+        first_cell = np.full(len(self.tree.left), -1)
+        first_cell[self.nodes] = np.arange(len(self.nodes)) * self.settings.max_bins
+        firsts = first_cell.take(block.reached(self.tree, self.level))
+        rows = np.flatnonzero(is_drawn & (firsts >= 0))
+        firsts, weights = firsts.take(rows), np.ones(len(rows), complex)
+        weights.imag = residuals.take(rows)
+        histograms = np.zeros((len(bins), len(self.nodes) * self.settings.max_bins), complex)
+        for totals, column in zip(histograms, bins):
+            np.add.at(totals, firsts + column.take(rows), weights)
+        return histograms.reshape(len(bins), len(self.nodes), -1)
 
 
 class _Fit:
@@ -102,7 +120,8 @@ class _Fit:
         self._n_applied = len(self._trees)
 
     def grow(self, answer: np.ndarray) -> None:
-        totals = answer = answer.cumsum(axis=2)
+        by_node = answer.transpose(1, 2, 0)
+        totals = answer = np.stack([by_node.real, by_node.imag]).cumsum(axis=2)
         if self._level:
             totals = np.repeat(self._parents - answer, 2, axis=1)
             totals[:, self._asked] = answer
@@ -122,10 +141,8 @@ class _Fit:
         """The trees in the units of inputs and labels. The first one also adds the mean."""
         scales, members = self._scales, []
         for tree in self._trees:
-            cuts, threshold = np.isfinite(tree.threshold), tree.threshold.copy()
-            threshold[cuts] = scales.edges[tree.input[cuts], threshold[cuts].astype(int)]
             value = tree.value * scales.spread + (0 if members else scales.mean)
-            members.append(tree._replace(threshold=threshold, value=value))
+            members.append(tree.on_inputs(scales.edges)._replace(value=value))
         return Trees(members, self._gains, self._settings)
 
     def _start_tree(self) -> None:
@@ -150,8 +167,6 @@ def fit_boosted(rows: DataFrame, wanted: _Wanted) -> list[Trees]:
 
 
 def _grow_together(rows: DataFrame, wanted: _Wanted) -> list[Trees]:
-    ship_library(rows.sparkSession)
-
     def measure(binning: _Binning) -> Scales:
         return Scales.measure(rows.where(F.col("fold").isin(*binning.folds)), binning.max_bins)
 
@@ -159,9 +174,8 @@ def _grow_together(rows: DataFrame, wanted: _Wanted) -> list[Trees]:
     distinct = list(dict.fromkeys(binnings))
     scales = dict(zip(distinct, map_concurrently(rows.sparkSession, measure, distinct)))
     fits = [_Fit(settings, scales[binning]) for (settings, _), binning in zip(wanted, binnings)]
-    examples = rows.select("fold", LABEL, VECTOR).rdd
-    blocks = _cached(examples.mapPartitionsWithIndex(partial(_make_blocks, binnings, scales)))
-    n_tasks = blocks.getNumPartitions()
+    make_blocks = partial(_make_blocks, binnings, scales)
+    blocks = _cached(packed_blocks(rows, F.col("fold"), make_blocks, _n_packs(rows.count())))
 
     for n_passes in count(1):
         growing = {number: fit for number, fit in enumerate(fits) if not fit.is_finished}
@@ -174,7 +188,7 @@ def _grow_together(rows: DataFrame, wanted: _Wanted) -> list[Trees]:
                 fit.mark_applied()
         if n_passes % _PASSES_PER_CHECKPOINT == 0:
             blocks.checkpoint()
-        answers = _gather(blocks.map(partial(_answer, _requests(growing))), n_tasks)
+        answers = _gather(blocks.mapPartitionsWithIndex(partial(_answer, _requests(growing))))
         for number, fit in growing.items():
             fit.grow(answers[number])
         if earlier is not blocks:
@@ -183,6 +197,12 @@ def _grow_together(rows: DataFrame, wanted: _Wanted) -> list[Trees]:
     return [fit.result() for fit in fits]
 
 
+def _n_packs(n_rows: int) -> int:
+    """It follows the number of rows alone, so that sums are rounded alike on every cluster."""
+    small = min(math.ceil(n_rows / _MIN_ROWS_PER_PACK), _MOST_SMALL_PACKS)
+    return max(_FEWEST_PACKS, small, math.ceil(n_rows / _MAX_ROWS_PER_PACK))
+
+
 def _cached(blocks: RDD) -> RDD:
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -192,17 +212,14 @@ def _requests(fits: dict[int, _Fit]) -> dict[int, _Request]:
 
 
 def _make_blocks(
-    binnings: list[_Binning], scales_of: dict[_Binning, Scales], task: int, rows: Iterator[Row]
-) -> Iterator[tuple[int, dict]]:
-    compact = [(fold, label, np.array(vector, np.float32)) for fold, label, vector in rows]
-    if compact:
-        folds, labels, inputs = map(np.array, zip(*compact))
-        blocks = {}
-        for binning, scales in scales_of.items():
-            own = np.isin(folds, binning.folds)
-            residuals = (labels[own] - scales.mean) / scales.spread
-            blocks[binning] = _Block(scales.bins(inputs[own]), residuals)
-        yield task, {number: blocks[binning] for number, binning in enumerate(binnings)}
+    binnings: list[_Binning], scales_of: dict[_Binning, Scales], folds, labels, inputs
+) -> dict[int, _Block]:
+    blocks = {}
+    for binning, scales in scales_of.items():
+        own = np.isin(folds, binning.folds)
+        residuals = (labels[own] - scales.mean) / scales.spread
+        blocks[binning] = _Block(scales.bins(inputs[own]).T.copy(), residuals)
+    return {number: blocks[binning] for number, binning in enumerate(binnings)}
 
 
 def _update(requests: dict[int, _Request], held: tuple[int, dict]) -> tuple[int, dict]:
@@ -210,22 +227,37 @@ def _update(requests: dict[int, _Request], held: tuple[int, dict]) -> tuple[int,
     return task, {n: blocks[n].after(r.pending, r.settings.max_depth) for n, r in requests.items()}
 
 
-def _answer(requests: dict[int, _Request], held: tuple[int, dict]) -> tuple[int, dict]:
+def _answer(
+    requests: dict[int, _Request], pack: int, held: Iterator[tuple[int, dict]]
+) -> Iterator[tuple[int, dict]]:
     spare_loaded_modules()
-    task, blocks = held
-    return task, {n: request.answer(blocks[n], task) for n, request in requests.items()}
+    parts = ({n: r.answer(blocks[n], task) for n, r in requests.items()} for task, blocks in held)
+    yield pack, _add(parts)
 
 
-def _gather(answers: RDD, n_tasks: int) -> dict[int, np.ndarray]:
-    """The sum of all tasks' histograms. Those of many tasks are first added up in groups."""
-    if n_tasks > _MOST_GATHERED_AT_ONCE:
-        n_groups = math.isqrt(n_tasks)
-        groups = answers.groupBy(lambda answer: answer[0] % n_groups, n_groups)
-        answers = groups.mapValues(_add_in_order)
+def _gather(answers: RDD) -> dict[int, np.ndarray]:
+    """The sum of all tasks' histograms. Of more than a few, only that sum is collected."""
+    n_parts = answers.getNumPartitions()
+    if n_parts > _MOST_GATHERED_AT_ONCE:
+        while n_parts > 1:
+            n_parts = math.ceil(n_parts / _MOST_ADDED_AT_ONCE)
+            answers = answers.partitionBy(n_parts).mapPartitionsWithIndex(_add_group)
     return _add_in_order(answers.collect())
 
 
+def _add_group(group: int, answers: Iterator[tuple[int, dict]]) -> Iterator[tuple[int, dict]]:
+    spare_loaded_modules()
+    yield group, _add_in_order(answers)
+
+
 def _add_in_order(answers) -> dict[int, np.ndarray]:
     """A fixed order makes the sums, and so the trees, the same in every run."""
-    parts = [part for _, part in sorted(answers, key=lambda answer: answer[0])]
-    return {number: sum(part[number] for part in parts) for number in parts[0]}
+    return _add(part for _, part in sorted(answers, key=lambda answer: answer[0]))
+
+
+def _add(parts: Iterable[dict[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    totals = {}
+    for part in parts:
+        for number, histograms in part.items():
+            totals[number] = totals.get(number, 0) + histograms
+    return totals
