@@ -32,3 +32,23 @@ def test_trees_are_saved_and_loaded_in_pieces(spark, monkeypatch, tmp_path):
     loaded = trees.Trees.load(spark, path, settings)
     assert predictions(loaded, rows) == expected
     np.testing.assert_array_equal(loaded.gains, fitted.gains)
+
+
+def test_routes_lead_to_the_nodes_that_comparing_thresholds_reaches():
+    random = np.random.default_rng(7)
+    bins, tree = random.integers(256, size=(4000, 5), dtype=np.uint8), trees.Tree.of_leaves([0.0])
+    rows, leaves = np.arange(0, 4000, 2), np.zeros(1, int)
+    for level in range(12):
+        reached = forest._Routes.of(tree).follow(bins, rows * 5, level)
+        np.testing.assert_array_equal(reached, tree.descend(bins, rows, level))
+        nodes, first = leaves[: len(leaves) * 3 // 4 + 1], len(tree.left)
+        cuts = random.integers(5, size=len(nodes)), random.choice([0, 90, 170, 254], len(nodes))
+        tree = tree.split(nodes, *cuts, np.zeros(2 * len(nodes)))
+        leaves = np.arange(first, len(tree.left))
+
+
+def test_the_bootstrap_keeps_its_rare_high_counts():
+    chances = np.random.default_rng([42, 1, 3, 5]).random(400_000, np.float32)
+    draws = forest.bootstrap(Forest(), 3, 5, len(chances))
+    np.testing.assert_array_equal(draws, (chances >= forest._POISSON_STEPS).sum(axis=0))
+    assert draws.max() >= 7
