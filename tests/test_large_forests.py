@@ -1,14 +1,17 @@
 """Forests of many blocks and many nodes are grown, saved and applied in bounded pieces."""
 
+from datetime import datetime
 from unittest.mock import patch
 
 import numpy as np
 from pyspark import RDD
 
-from hazecast.models import forest, trees
+from hazecast.models import forest, trees, validation
 from hazecast.models.forest import fit_forest
 from hazecast.models.settings import Forest
-from tests.test_learners import examples, predictions
+from hazecast.models.training_table import Examples, Extent
+from hazecast.operators.grid import TRAINING_GRID
+from tests.test_learners import LABELS, examples, predictions
 
 
 def test_blocks_that_share_a_task_keep_their_bootstrap(spark, monkeypatch):
@@ -52,3 +55,24 @@ def test_the_bootstrap_keeps_its_rare_high_counts():
     draws = forest.bootstrap(Forest(), 3, 5, len(chances))
     np.testing.assert_array_equal(draws, (chances >= forest._POISSON_STEPS).sum(axis=0))
     assert draws.max() >= 7
+
+
+def test_forests_that_grow_together_equal_their_own_fits(spark):
+    wanted, rows = [Forest(n_trees=3, max_depth=1), Forest(n_trees=2, max_depth=3)], examples(spark)
+    for settings, fitted in zip(wanted, forest.fit_forests(rows, wanted, 3), strict=True):
+        alone = fit_forest(rows, settings, 3)
+        assert fitted.settings == settings and len(fitted.members) == settings.n_trees
+        np.testing.assert_equal((fitted.members, fitted.gains), (alone.members, alone.gains))
+
+
+def test_a_search_grows_each_level_of_each_tree_once_per_fold(spark):
+    day = datetime(2024, 1, 1)
+    folds = tuple(Extent(300, LABELS[fold::2].sum(), day, day) for fold in (0, 1))
+    laid_out = Examples("co", TRAINING_GRID, tuple("abcd"), examples(spark), 3, folds)
+    candidates = [Forest(n_trees=n, max_depth=depth) for n in (1, 2) for depth in (1, 2)]
+    with patch.object(forest, "_grow_level", wraps=forest._grow_level) as grow:
+        search = validation.grid_search(laid_out, candidates)
+    n_refitted = search.best.settings.n_trees * search.best.settings.max_depth
+    assert sum(len(call.args[1]) for call in grow.call_args_list) == len(folds) * 4 + n_refitted
+    assert [trial.settings for trial in search.trials] == candidates
+    assert len({trial.cv_r2 for trial in search.trials}) == 4
