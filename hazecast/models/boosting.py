@@ -91,8 +91,14 @@ class _Request(NamedTuple):
         firsts, weights = firsts.take(rows), np.ones(len(rows), complex)
         weights.imag = residuals.take(rows)
         histograms = np.zeros((len(bins), len(self.nodes) * self.settings.max_bins), complex)
-        for totals, column in zip(histograms, bins):
-            np.add.at(totals, firsts + column.take(rows), weights)
+        cells = np.empty(len(rows), np.intp)
+        # No row's number wraps; that mode only has the fastest loop.
+        for totals, column in zip(histograms, bins.take(rows, axis=1, mode="wrap")):
+            if len(self.nodes) == 1:
+                cells[:] = column
+            else:
+                np.add(firsts, column, out=cells)
+            np.add.at(totals, cells, weights)
         return histograms.reshape(len(bins), len(self.nodes), -1)
 
 
@@ -204,7 +210,8 @@ def _n_packs(n_rows: int) -> int:
 
 
 def _cached(blocks: RDD) -> RDD:
-    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    """Spark compresses a serialised cache, and every pass would have to unpack all of it again."""
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def _requests(fits: dict[int, _Fit]) -> dict[int, _Request]:

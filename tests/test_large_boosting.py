@@ -1,5 +1,7 @@
 """Boosting over many blocks starts few tasks, and collects one sum per pass."""
 
+from unittest.mock import patch
+
 import numpy as np
 from pyspark import RDD
 
@@ -40,3 +42,10 @@ def test_rows_reach_their_leaves_in_shallow_and_deep_trees():
         tree = tree.split(np.arange(n - 1, 2 * n - 1), *cuts, np.zeros(2 * n))
         expected = tree.descend(bins, np.arange(500), depth)
         np.testing.assert_array_equal(block.reached(tree, depth), expected)
+
+
+def test_passes_read_their_blocks_from_an_uncompressed_cache_that_can_spill(spark):
+    with patch.object(RDD, "persist", autospec=True, side_effect=RDD.persist) as persist:
+        boosting.fit_boosted(examples(spark), [(Boosting(n_trees=1, max_depth=1), [0, 1])])
+    levels = [call.args[1] for call in persist.call_args_list]
+    assert levels and all(level.deserialized and level.useDisk for level in levels)
