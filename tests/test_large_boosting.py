@@ -49,3 +49,16 @@ def test_passes_read_their_blocks_from_an_uncompressed_cache_that_can_spill(spar
         boosting.fit_boosted(examples(spark), [(Boosting(n_trees=1, max_depth=1), [0, 1])])
     levels = [call.args[1] for call in persist.call_args_list]
     assert levels and all(level.deserialized and level.useDisk for level in levels)
+
+
+def test_folds_of_different_sizes_take_their_subsamples_from_one_draw():
+    settings, root = Boosting(), Tree.of_leaves(np.zeros(1))
+    blocks = {n: boosting._Block(np.zeros((1, n), np.uint8), np.arange(n)) for n in (40, 90, 70)}
+    requests = dict.fromkeys(blocks, boosting._Request(settings, [], 6, root, 0, np.zeros(1, int)))
+    with patch.object(np.random, "default_rng", wraps=np.random.default_rng) as seeded:
+        answers = boosting._answer_block(requests, 2, blocks)
+    assert seeded.call_count == 1
+    for n_rows, histograms in answers.items():
+        chances = np.random.default_rng([settings.seed, 6, 2]).random(n_rows)
+        drawn = np.flatnonzero(chances < settings.subsample)
+        assert histograms[0, 0, 0] == complex(len(drawn), drawn.sum())
