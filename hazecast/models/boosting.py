@@ -57,12 +57,7 @@ class _Block(NamedTuple):
         """The leaf of each row."""
         if len(tree.left) > _MOST_NODES_SWEPT:
             return tree.descend(self.bins.T, np.arange(len(self.residuals)), n_levels)
-        nodes = np.zeros(len(self.residuals), np.uint8)
-        for node in np.flatnonzero(np.isfinite(tree.threshold)).tolist():
-            goes_right = self.bins[tree.input[node]] > int(tree.threshold[node])
-            step = goes_right.view(np.uint8) + (int(tree.left[node]) - node)
-            nodes += step * (nodes == node).view(np.uint8)
-        return nodes
+        return tree.sweep(self.bins)
 
     def after(self, trees: Sequence[Tree], depth: int) -> "_Block":
         explained = sum(tree.value.take(self.reached(tree, depth)) for tree in trees)

@@ -1,6 +1,6 @@
 """Regression trees as flat arrays: choosing their cuts, applying them and storing them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import batched, chain
@@ -21,6 +21,8 @@ _QUANTILE_ROWS = 10_000
 _LEAST_GAIN = 1e-10
 # A deep forest outgrows Spark's messages, so trees travel in pieces. A node takes 18 bytes.
 _NODES_PER_PIECE = 1_000_000
+# Up to this size, a tree is applied faster by sweeping its cuts than by descending it.
+_MOST_NODES_SWEPT = 31
 
 
 class Tree(NamedTuple):
@@ -61,6 +63,18 @@ class Tree(NamedTuple):
             nodes = left.take(nodes) + goes_right
         return nodes
 
+    def sweep(self, columns: np.ndarray) -> np.ndarray:
+        """The leaf of each row, from ``columns`` by input and row, in a tree of under 256 nodes.
+
+        All rows are tested at every cut, which in a small tree beats following each one's path.
+        """
+        nodes = np.zeros(columns.shape[1], np.uint8)
+        for node in np.flatnonzero(self.left != np.arange(len(self.left))).tolist():
+            goes_right = columns[self.input[node]] > columns.dtype.type(self.threshold[node])
+            step = goes_right.view(np.uint8) + (int(self.left[node]) - node)
+            nodes += step * (nodes == node).view(np.uint8)
+        return nodes
+
 
 class Cuts(NamedTuple):
     """Of the nodes at ``places``: the best candidate, its last left bin and the error removed.
@@ -216,9 +230,8 @@ class Trees:
 
         @F.arrow_udf("array<double>")
         def tree_predictions(vectors: pa.Array) -> pa.Array:
-            inputs, everything, stages = matrix_of(vectors), np.arange(len(vectors)), []
-            for n, tree in enumerate(chain.from_iterable(piece.value for piece in pieces), 1):
-                value = tree.value[tree.descend(inputs, everything, depth)]
+            members, stages = chain.from_iterable(piece.value for piece in pieces), []
+            for n, value in enumerate(leaf_values(members, matrix_of(vectors), depth), 1):
                 if n == 1:
                     total = value
                 else:
@@ -248,6 +261,16 @@ class Trees:
         return [spark.sparkContext.broadcast(piece) for piece in pieces]
 
 
+def leaf_values(members: Iterable[Tree], inputs: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+    """What each tree in turn gives for the rows of ``inputs``."""
+    everything, columns = np.arange(len(inputs)), np.ascontiguousarray(inputs.T)
+    for tree in members:
+        if len(tree.left) <= _MOST_NODES_SWEPT:
+            yield tree.value.take(tree.sweep(columns))
+        else:
+            yield tree.value.take(tree.descend(inputs, everything, depth))
+
+
 def _pieces(n_trees: int, most_nodes: int) -> list[tuple[int, ...]]:
     """The numbers of the trees that travel together."""
     return list(batched(range(n_trees), max(_NODES_PER_PIECE // most_nodes, 1)))

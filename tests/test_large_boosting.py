@@ -7,7 +7,7 @@ from pyspark import RDD
 
 from hazecast.models import boosting
 from hazecast.models.settings import Boosting, Forest
-from hazecast.models.trees import Tree
+from hazecast.models.trees import Tree, leaf_values
 from hazecast.sources.scratch import cut_lineage
 from tests.test_learners import LABELS, by_recursion, examples, predictions
 
@@ -62,3 +62,15 @@ def test_folds_of_different_sizes_take_their_subsamples_from_one_draw():
         chances = np.random.default_rng([settings.seed, 6, 2]).random(n_rows)
         drawn = np.flatnonzero(chances < settings.subsample)
         assert histograms[0, 0, 0] == complex(len(drawn), drawn.sum())
+
+
+def test_small_trees_are_applied_without_following_each_row():
+    odd = np.array([np.nan, -np.inf, np.inf, -1.5, 0, 0.1, 2], np.float32)
+    inputs = np.random.default_rng(2).choice(odd, (2000, 3))
+    tree = Tree.of_leaves(np.zeros(1)).split([0], [0], [0.1], np.array([1.0, 2.0]))
+    tree = tree.split([1, 2], [1, 2], [-np.inf, np.inf], np.arange(3.0, 7.0))
+    tree = tree.split([4, 5], [2, 1], [np.nan, -1.5], np.arange(7.0, 11.0))
+    expected = tree.value[tree.descend(inputs, np.arange(2000), 3)]
+    with patch.object(Tree, "descend", side_effect=AssertionError):
+        (values,) = leaf_values([tree], inputs, 3)
+    np.testing.assert_array_equal(values, expected)
