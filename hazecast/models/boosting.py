@@ -237,7 +237,7 @@ def _answer(
     requests: dict[int, _Request], pack: int, held: Iterator[tuple[int, dict]]
 ) -> Iterator[tuple[int, dict]]:
     spare_loaded_modules()
-    yield pack, _add(_answer_block(requests, task, blocks) for task, blocks in held)
+    yield pack, _narrowed(_add(_answer_block(requests, task, blocks) for task, blocks in held))
 
 
 def _answer_block(
@@ -262,12 +262,24 @@ def _gather(answers: RDD) -> dict[int, np.ndarray]:
 
 def _add_group(group: int, answers: Iterator[tuple[int, dict]]) -> Iterator[tuple[int, dict]]:
     spare_loaded_modules()
-    yield group, _add_in_order(answers)
+    yield group, _narrowed(_add_in_order(answers))
 
 
 def _add_in_order(answers) -> dict[int, np.ndarray]:
     """A fixed order makes the sums, and so the trees, the same in every run."""
-    return _add(part for _, part in sorted(answers, key=lambda answer: answer[0]))
+    return _add(_widened(part) for _, part in sorted(answers, key=lambda answer: answer[0]))
+
+
+def _narrowed(part: dict[int, np.ndarray]) -> dict[int, tuple]:
+    """Histograms as they travel: counts in the smallest type that holds them, beside their sums."""
+    return {
+        number: (cells.real.astype(np.min_scalar_type(int(cells.real.max()))), cells.imag.copy())
+        for number, cells in part.items()
+    }
+
+
+def _widened(part: dict[int, tuple]) -> dict[int, np.ndarray]:
+    return {number: counts + 1j * sums for number, (counts, sums) in part.items()}
 
 
 def _add(parts: Iterable[dict[int, np.ndarray]]) -> dict[int, np.ndarray]:

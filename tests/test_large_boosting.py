@@ -1,5 +1,6 @@
 """Boosting over many blocks starts few tasks, and collects one sum per pass."""
 
+import pickle
 from unittest.mock import patch
 
 import numpy as np
@@ -74,3 +75,14 @@ def test_small_trees_are_applied_without_following_each_row():
     with patch.object(Tree, "descend", side_effect=AssertionError):
         (values,) = leaf_values([tree], inputs, 3)
     np.testing.assert_array_equal(values, expected)
+
+
+def test_histograms_travel_in_fewer_bytes_and_lose_nothing():
+    random, root = np.random.default_rng(4), Tree.of_leaves(np.zeros(1))
+    requests = {0: boosting._Request(Boosting(subsample=1), [], 0, root, 0, np.zeros(1, int))}
+    for n_rows, most_bytes_per_cell in ((0, 10), (255, 10), (256, 11), (65_536, 13)):
+        blocks = {0: boosting._Block(np.ones((8, n_rows), np.uint8), random.normal(size=n_rows))}
+        sent = list(boosting._answer(requests, 0, iter([(0, blocks)])))
+        assert len(pickle.dumps(sent)) < 8 * 128 * most_bytes_per_cell
+        expected = boosting._answer_block(requests, 0, blocks)
+        np.testing.assert_equal(boosting._add_in_order(sent), expected)
