@@ -76,3 +76,19 @@ def test_a_search_grows_each_level_of_each_tree_once_per_fold(spark):
     assert sum(len(call.args[1]) for call in grow.call_args_list) == len(folds) * 4 + n_refitted
     assert [trial.settings for trial in search.trials] == candidates
     assert len({trial.cv_r2 for trial in search.trials}) == 4
+
+
+def test_wide_levels_are_summed_a_few_nodes_at_a_time_to_the_same_bits(monkeypatch):
+    random, sizes = np.random.default_rng(9), (900, 1, 1300)
+    blocks = [(random.integers(32, size=(9, n), dtype=np.uint8), random.random(n)) for n in sizes]
+    pack, scales = list(enumerate(blocks)), trees.Scales(2201, 0.5, 0.3, 0, 1, np.zeros((9, 31)))
+    grower, root = forest._Grower(Forest(), scales), trees.Tree.of_leaves(np.array([0.5]))
+    growth = forest._Growth(root, np.zeros(1, np.int32), np.zeros(9))
+    for level in range(9):
+        whole = grower.histogram(0, growth, level, pack)
+        with monkeypatch.context() as narrow, patch.object(np, "zeros", wraps=np.zeros) as zeros:
+            narrow.setattr(forest, "_CELLS_AT_ONCE", 300)
+            assert grower.histogram(0, growth, level, pack) == whole
+        assert max(call.args[0] for call in zeros.call_args_list) <= 300
+        growth = growth.after(grower.split(0, growth, level, [whole]))
+    assert len(growth.open_nodes) > 20
