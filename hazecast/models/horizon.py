@@ -10,12 +10,15 @@ from hazecast.models.ensemble import Models, grid_of
 from hazecast.models.forecasting import step_ahead
 from hazecast.operators.features import add_features, history_needed
 from hazecast.operators.grid import FeatureGrid, decay
+from hazecast.operators.partitions import deal_by_key
 from hazecast.operators.reshape import stack_pollutants
 from hazecast.operators.series import numbered_blocks, own_rows
-from hazecast.operators.splits import DEFAULT_SPLIT, SplitRule, split_observations
+from hazecast.operators.splits import DEFAULT_SPLIT, Split, SplitRule, split_observations
 from hazecast.schema import POLLUTANTS
 from hazecast.sources.scratch import store
 
+_RUN = ["site_code", "first_seq"]
+
 
 def replay_forecasts(
     observations: DataFrame, models: Models, n_steps: int, rule: SplitRule = DEFAULT_SPLIT
@@ -25,19 +28,13 @@ def replay_forecasts(
     A run starts at every holdout row and goes on through the rows that directly follow it in its
     series, for ``n_steps`` or until one is not held out. It sees its own predictions in place of
     their values. All runs take each step together, and each needs only a summary of its history.
+    Summaries are wide, so each carries the rows ahead of it, and no step needs a shuffle.
     """
     grid = grid_of(models)
     if not grid.causal or n_steps < 1:
         raise ValueError("replaying forecasts needs causal models and at least one step")
     split = split_observations(observations, grid.warmup, rule)
-    targets = split.rows.where("split = 'test'").select(
-        "site_code",
-        (F.col("seq") - 1).alias("n_rows"),
-        F.col("date_start").alias("expected_at"),
-        "latitude",
-        "longitude",
-        F.struct(*POLLUTANTS).alias("actual"),
-    )
+    starts = _summaries_before_holdout(split.rows, grid).join(_rows_ahead(split, n_steps), _RUN)
 
     def pair_of(pollutant: str) -> dict:
         return {
@@ -48,10 +45,12 @@ def replay_forecasts(
             "train_mean": F.lit(models[pollutant].train_mean),
         }
 
-    runs, steps = store(_summaries_before_holdout(split.rows, grid), "runs"), []
+    runs, steps = store(starts, "runs"), []
     outputs = ["actual", *(f"pred_{pollutant}" for pollutant in POLLUTANTS)]
     for _ in range(n_steps):
-        taken = step_ahead(runs.join(targets, ["site_code", "n_rows"]), models)
+        going_on = runs.withColumn("next", F.get("ahead", 0)).where("next.seq = n_rows + 1")
+        coming = going_on.select(*runs.columns, "next.*")
+        taken = step_ahead(coming.withColumn("ahead", F.slice("ahead", 2, n_steps)), models)
         steps.append(store(taken.select(*runs.columns, *outputs), "runs"))
         runs = steps[-1].drop(*outputs)
     everything = reduce(DataFrame.union, steps)
@@ -68,6 +67,18 @@ def errors_by_step(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _rows_ahead(split: Split, n_steps: int) -> DataFrame:
+    """The holdout rows among the ``n_steps`` rows of a series from each ``first_seq``, in order."""
+    reaching = split.rows.where("split = 'test'").selectExpr(
+        "site_code",
+        f"explode(sequence(seq - {n_steps - 1}, seq)) AS first_seq",
+        "struct(seq, date_start AS expected_at, latitude, longitude,"
+        f" struct({', '.join(POLLUTANTS)}) AS actual) AS target",
+    )
+    by_run = deal_by_key(reaching, _RUN, n_steps * split.n_test).groupBy(*_RUN)
+    return by_run.agg(F.sort_array(F.collect_list("target")).alias("ahead"))
+
+
 def _summaries_before_holdout(numbered: DataFrame, grid: FeatureGrid) -> DataFrame:
     """For each holdout row, the summary of its whole series up to the row before."""
     lags = tuple(range(1, grid.distances[-1] + 2))
