@@ -1,6 +1,7 @@
 """Lags, differences, trailing statistics and exponential means at every row of a series.
 
-All features come from windows over one partitioning, so they share a single shuffle.
+All features come from windows over one partitioning and one order, so they share a single shuffle
+and a single sort. A task would hold all its rows once more for every further sort.
 """
 
 import math
@@ -21,6 +22,8 @@ MATRIX_COLUMNS = (*OBSERVATION_COLUMNS, "jour_annee")
 
 # Within one stretch of rows, weights differ by no more than this factor.
 _STRETCH_RANGE = 1e-200
+# This is the order of ``seq``, but Spark cannot tell, and would sort the widened rows again.
+_BY_STRETCH = "_stretch, seq"
 
 
 def history_needed(grid: FeatureGrid) -> int:
@@ -39,7 +42,7 @@ def add_features(
     The blocks must borrow ``history_needed(grid)`` rows.
     """
     partition = ", ".join((*keys, BLOCK))
-    window = f"PARTITION BY {partition} ORDER BY seq"
+    window = f"PARTITION BY {partition} ORDER BY {_BY_STRETCH if grid.spans else 'seq'}"
 
     def visible(sql: str, distance: int = 0) -> str:
         offset = distance + grid.delay
@@ -63,7 +66,7 @@ def _memory(span: int) -> int:
 def _with_exponential_means(
     blocks: DataFrame, partition: str, spans: Sequence[int], values: Sequence[str]
 ) -> DataFrame:
-    """Add ``_<value>_mean<span>``, in constant time per row.
+    """Add ``_<value>_mean<span>`` and the row's ``_stretch``, in constant time per row.
 
     With decay r, the weighted sum at a row is a running sum of x·r^k, divided by the row's own r^k,
     where k counts the rows to come. That factor would underflow on a long series, so k restarts
@@ -74,7 +77,7 @@ def _with_exponential_means(
         return blocks
     # All spans share the stretches of the shortest, and with them a sort.
     length = math.floor(math.log(_STRETCH_RANGE, decay(min(spans))))
-    series = f"PARTITION BY {partition} ORDER BY seq"
+    series = f"PARTITION BY {partition} ORDER BY {_BY_STRETCH}"
     so_far = f"PARTITION BY {partition}, _stretch ORDER BY seq ROWS UNBOUNDED PRECEDING"
     factors, sums, chained, means = [f"(seq - 1) div {length} AS _stretch"], [], [], []
     names, n_back = [], {span: _memory(span) // length + 1 for span in spans}
@@ -105,7 +108,7 @@ def _with_exponential_means(
         .selectExpr("*", f"{at_end(', '.join(names))} AS _end0")
         .selectExpr("*", *earlier_ends)
         .selectExpr("*", carried)
-        .selectExpr(*blocks.columns, *means)
+        .selectExpr(*blocks.columns, "_stretch", *means)
     )
 
 
