@@ -14,7 +14,7 @@ from hazecast.reports import feed
 from hazecast.schema import KEYS
 from hazecast.sources import csv_files, exports, versions
 from hazecast.sources.feed import Feed
-from hazecast.sources.scratch import cut_lineage, fresh_folder
+from hazecast.sources.scratch import fresh_folder, store
 from hazecast.sources.tables import read_table, table_path
 
 
@@ -79,7 +79,7 @@ def impute_from_training_rows(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Fill gaps with the means of the training period alone, and save those means."""
-    aligned = cut_lineage(align_pollutants(spark, data_dir))
+    aligned = store(align_pollutants(spark, data_dir), "aligned")
     marked = imputation.mark_training_period(aligned)
     means = imputation.fit_means(marked.where("is_train"))
     imputation.save_means(spark, means, output or fresh_folder(spark, "fill-values"))
