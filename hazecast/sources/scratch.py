@@ -36,7 +36,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 def store(rows: DataFrame, name: str = "rows") -> DataFrame:
     """Like ``cut_lineage``, but as Parquet, so that each later use reads only its own columns."""
     folder = fresh_folder(rows.sparkSession, name)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,9 +1,12 @@
 """Aligned readings that are read several times are kept compactly."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from hazecast.operators.observations import prepare_observations
 from hazecast.plans import preparation
 from hazecast.schema import POLLUTANTS
+from hazecast.sources.tables import read_table
 from tests.odd_tables import write_table
 from tests.plan_checks import plan_of
 from tests.rows import reading
@@ -19,3 +22,9 @@ def data_dir(tmp_path):
 def test_filling_from_the_training_period_reads_only_the_columns_that_it_needs(spark, data_dir):
     levels = preparation.impute_from_training_rows(spark, data_dir).select("o3")
     assert "ReadSchema: struct<o3:double>" in plan_of(levels)
+
+
+def test_prepared_observations_are_compressed_with_zstandard(spark, data_dir):
+    paths = prepare_observations(read_table(spark, data_dir, "readings")).observations.inputFiles()
+    files = map(pq.read_metadata, paths)
+    assert {one.row_group(0).column(0).compression for one in files if one.num_rows} == {"ZSTD"}
