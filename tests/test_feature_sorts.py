@@ -5,11 +5,17 @@ import pytest
 from hazecast.operators.features import split_feature_matrix
 from hazecast.operators.grid import TRAINING_GRID
 from hazecast.operators.splits import split_observations
+from hazecast.plans import serving
 from hazecast.sources.tables import read_table
 from tests.odd_tables import write_table
 from tests.plan_checks import plan_of
 from tests.rows import observation
 
+# One sort numbers the rows. Finding where a site's name changes takes another.
+SORTS = {
+    serving.serving_skew: 3,
+}
+
 
 @pytest.fixture
 def data_dir(tmp_path):
@@ -26,3 +32,8 @@ def test_numbered_rows_are_sorted_once_for_all_their_features(spark, data_dir):
     archive = read_table(spark, data_dir, "observation_archive")
     split = split_observations(archive, TRAINING_GRID.warmup)
     assert n_series_sorts(split_feature_matrix(split)) == 1
+
+
+@pytest.mark.parametrize("query", SORTS, ids=lambda query: query.__name__)
+def test_widened_rows_are_not_sorted_again(spark, data_dir, query):
+    assert n_series_sorts(query(spark, data_dir)) == SORTS[query]
