@@ -5,7 +5,7 @@ import pytest
 from hazecast.operators.features import split_feature_matrix
 from hazecast.operators.grid import TRAINING_GRID
 from hazecast.operators.splits import split_observations
-from hazecast.plans import serving
+from hazecast.plans import features, serving
 from hazecast.sources.tables import read_table
 from tests.odd_tables import write_table
 from tests.plan_checks import plan_of
@@ -14,6 +14,7 @@ from tests.rows import observation
 # One sort numbers the rows. Finding where a site's name changes takes another.
 SORTS = {
     serving.serving_skew: 3,
+    features.causal_features: 2,
 }
 
 
