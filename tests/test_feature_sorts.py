@@ -15,6 +15,7 @@ from tests.rows import observation
 SORTS = {
     serving.serving_skew: 3,
     features.causal_features: 2,
+    features.design_matrix: 2,
 }
 
 
