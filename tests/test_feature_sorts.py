@@ -16,6 +16,7 @@ SORTS = {
     serving.serving_skew: 3,
     features.causal_features: 2,
     features.design_matrix: 2,
+    features.feature_manifest: 2,
 }
 
 
