@@ -17,6 +17,7 @@ SORTS = {
     features.causal_features: 2,
     features.design_matrix: 2,
     features.feature_manifest: 2,
+    features.feature_matrix: 2,
 }
 
 
