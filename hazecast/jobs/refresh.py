@@ -109,7 +109,7 @@ class ObservationStore:
             earlier = self._readings.matching(accepted, KEYS).where(F.col("batch") < batch)
             changes = store(_realigned(store(earlier, "earlier"), accepted), "realigned")
             self._readings.merge(accepted, batch)
-            self._aligned.merge(changes, batch)
+            self._aligned.merge(changes, batch, is_reduced=True)
             self._totals.merge(_totals_of(changes), batch)
 
         for day in _days(arrived, "day"):
