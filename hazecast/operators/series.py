@@ -45,7 +45,9 @@ def series_blocks(
     if hot:
         long_series = rows.where(hot.matches)
         if one_per:
-            long_series = first_rows(long_series, [*keys, one_per], order, 1).drop("seq")
+            # Unlike in ``first_rows``, the tasks that sort these rows keep their size.
+            ranked = number_series(long_series, [*keys, one_per], order)
+            long_series = ranked.where("seq = 1").select(*rows.columns)
         numbered = _number_long_series(long_series, keys, order, hot.n_hot_rows)
         blocks = blocks.unionByName(_cut_blocks(numbered.drop("series_length"), history))
     # Spark drops a constant block number from the windows, and would then shuffle again.

@@ -1,5 +1,7 @@
 """More rows make more tasks, not larger ones, whatever the session's shuffle partitions."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,3 +41,13 @@ def test_windows_need_no_further_shuffle(series):
     blocks = series_blocks(series, KEYS, ascending(["value"]), 1)
     lagged = blocks.withColumn("previous", F.lag("value").over(block_window(KEYS)))
     assert plan_of(lagged).count("Exchange") == 1
+
+
+def test_repeats_in_a_long_series_are_dropped_in_small_tasks(spark, configure):
+    configure("spark.hazecast.rowsPerTask", 300)
+    configure("spark.hazecast.minHotRows", 200)
+    rows = spark.range(9000).selectExpr("id div 9000 AS key", "id div 3 AS at", "id AS value")
+    with patch("hazecast.operators.series.number_rows", wraps=number_rows) as numbering:
+        blocks = series_blocks(rows, KEYS, ascending(["at", "value"]), 0, one_per="at")
+    assert largest_task(numbering.call_args.args[0].withColumn("seq", F.lit(1))) < 300
+    assert column(blocks, "value", "seq") == list(range(0, 9000, 3))
