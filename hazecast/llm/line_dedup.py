@@ -3,7 +3,11 @@
 One filter holds the bits that a line's hash has set once, the other those set twice. A line that
 is in two documents has all its bits in the second, so every other line is known to be unique and
 stays where it is. Only the suspects are shuffled. They are counted by their exact text, and one
-document is chosen to keep each. Only documents that lose a line need to be shuffled after that.
+document is chosen to keep each.
+
+The larger a corpus, the more of its documents lose a line. So the most repeated lines, up to
+``max_shared_bytes``, are sent to all tasks and removed where the texts lie. Only documents that
+lose one of the other lines are shuffled.
 
 The filters are built in segments, to which tasks send just the bits that they set. Their size
 follows the corpus up to ``max_filter_bytes``. A fuller filter suspects more lines and so shuffles
@@ -19,26 +23,31 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.executors import Batches, map_batches
 from hazecast.llm.batches import (
     binary_array,
+    bounds_of,
     hash_values,
     list_array,
+    python_values,
     raw_bytes,
     run_bounds,
     run_numbers,
     slices,
+    sum_runs,
 )
-from hazecast.llm.joins import annotate, salted_join
+from hazecast.llm.joins import annotate, salted_join, screen
 from hazecast.llm.texts import ROW_KEY, id_and_text, with_row_key
 from hazecast.sources.scratch import store
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _SEGMENT_BITS = 1 << 16
 _BITS_PER_LINE = 12
+# What a shared line takes in a worker's dictionary besides its text.
+_BYTES_PER_ENTRY = 120
 
 
 @dataclass(frozen=True)
@@ -58,6 +67,7 @@ def drop_repeated_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_filter_bytes: int = 128 << 20,
+    max_shared_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Per row: ``doc_id``, the remaining ``text``, ``n_lines`` before, and ``n_dropped``.
 
@@ -74,28 +84,59 @@ def drop_repeated_lines(
     choose = {"first": F.min, "last": F.max}[keep]
     texts = with_row_key(id_and_text(docs, id_col, text_col))
     suspects = store(suspected_lines(texts, min_length, max_filter_bytes), "suspected-lines")
-    confirmed = (
+    confirmed = store(
         suspects.groupBy("key")
         .agg(F.count("*").alias("n_documents"), choose("row_key.doc_id").alias("keeper"))
-        .where(F.col("n_documents") >= min_documents)
+        .where(F.col("n_documents") >= min_documents),
+        "repeated-lines",
     )
+    is_shared = _most_repeated(confirmed, max_shared_bytes)
+    others = confirmed.where(~is_shared)
     drops = store(
-        salted_join(suspects, confirmed, ["key"])
+        salted_join(screen(suspects, others, ["key"])[0], others, ["key"])
         .where("NOT row_key.doc_id <=> keeper")
         .groupBy("row_key")
-        .agg(F.sort_array(F.flatten(F.collect_set("line_numbers"))).alias("dropped")),
+        .agg(F.flatten(F.collect_set("line_numbers")).alias("dropped")),
         "dropped-lines",
     )
+    return _without_lines(annotate(texts, drops, ["row_key"]), confirmed.where(is_shared))
 
-    lines = annotate(texts, drops, ["row_key"]).withColumn("lines", F.split("text", "\n"))
-    kept_numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    remaining = F.array_join(F.transform(kept_numbers, lambda n: F.col("lines")[n]), "\n")
-    return lines.select(
-        "doc_id",
-        F.when(F.col("dropped").isNull(), F.col("text")).otherwise(remaining).alias("text"),
-        F.size("lines").cast("long").alias("n_lines"),
-        F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
-    )
+
+def _most_repeated(confirmed: DataFrame, max_bytes: int) -> Column:
+    """Whether a line is among those in the most documents, as far as ``max_bytes`` hold them."""
+    # Eight ranks to each doubling of the documents: a few hundred for any corpus.
+    rank = F.floor(8 * F.log2("n_documents"))
+    sizes = confirmed.groupBy(rank).agg(F.sum(F.octet_length("key") + _BYTES_PER_ENTRY))
+    n_bytes = 0
+    for number, size in sorted(sizes.collect(), reverse=True):
+        n_bytes += size
+        if n_bytes > max_bytes:
+            return rank > number
+    return F.lit(True)
+
+
+def _without_lines(texts: DataFrame, shared: DataFrame) -> DataFrame:
+    """Remove the lines numbered in ``dropped``, and the ``shared`` ones outside their keepers."""
+    pairs = shared.select(F.col("key").cast("binary"), "keeper")
+    keepers = texts.sparkSession.sparkContext.broadcast(dict(pairs.collect()))
+
+    def remove(batches: Batches) -> Iterator[list]:
+        keeper_of = keepers.value.get
+        for batch in slices(batches):
+            split = pc.split_pattern(batch["text"], "\n")
+            lines, bounds = split.flatten(), split.offsets.to_numpy().astype(np.int64)
+            n_lines, keys = np.diff(bounds), python_values(_keys_of(lines).cast(pa.large_binary()))
+            holders = np.array(batch["doc_id"].to_pylist(), object).repeat(n_lines)
+            is_lost = np.fromiter(map(keeper_of, keys, holders), object, len(keys)) != holders
+            n_listed = pc.list_value_length(batch["dropped"]).fill_null(0).to_numpy()
+            is_lost[bounds[:-1].repeat(n_listed) + batch["dropped"].flatten().to_numpy()] = True
+            n_dropped = sum_runs(is_lost, bounds)
+            kept = list_array(lines.filter(~is_lost), bounds_of(n_lines - n_dropped))
+            remaining = pc.binary_join(kept, pa.scalar("\n", lines.type))
+            yield [batch["doc_id"], remaining, n_lines, n_dropped]
+
+    schema = "doc_id long, text string, n_lines long, n_dropped long"
+    return map_batches(texts.select("doc_id", "text", "dropped"), remove, schema)
 
 
 def suspected_lines(texts: DataFrame, min_length: int, max_filter_bytes: int) -> DataFrame:
@@ -151,10 +192,14 @@ def _seen_twice(texts: DataFrame, min_length: int, n_segments: int) -> np.ndarra
     return whole.ravel()
 
 
+def _keys_of(lines: pa.Array) -> pa.Array:
+    return pc.ascii_lower(pc.ascii_trim(lines, _WHITE_SPACE))
+
+
 def _long_keys(texts: pa.Array, min_length: int) -> _Keys:
     lines = pc.split_pattern(texts, "\n")
     first_lines = lines.offsets.to_numpy()
-    keys = pc.ascii_lower(pc.ascii_trim(lines.flatten(), _WHITE_SPACE))
+    keys = _keys_of(lines.flatten())
     long_enough = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_length)
     codes = keys.dictionary_encode().indices.to_numpy()[long_enough]
     rows = run_numbers(first_lines)[long_enough]

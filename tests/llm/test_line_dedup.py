@@ -1,9 +1,11 @@
 """Removal of repeated lines against plain SQL."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
-from hazecast.llm import queries
+from hazecast.llm import line_dedup, queries
 from hazecast.llm.line_dedup import drop_repeated_lines, suspected_lines
 from hazecast.llm.queries_sql import REMAINING_LINES
 from hazecast.llm.texts import with_row_key
@@ -49,3 +51,19 @@ def test_the_first_holder_keeps_a_line_whatever_the_ids(spark):
     cleaned = drop_repeated_lines(corpus(spark, texts, [1, 1, 2, 2, None, 2]))
     assert sorted(column(cleaned, "text")) == [*texts[:2], "b", "b", "c", "d"]
     assert drop_repeated_lines(corpus(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("options", "n_joined"),
+    [({}, 0), ({"max_shared_bytes": 200}, 4), ({"max_shared_bytes": 0}, 19)],
+    ids=["all shared", "one shared", "none shared"],
+)
+def test_only_documents_that_lose_an_unshared_line_are_joined(spark, options, n_joined):
+    rarer = "A rarer line, which only five of the documents hold."
+    texts = [f"{n}\n{NOTICE}\n" + (f"{rarer}\n {NOTICE}" if n < 5 else "") for n in range(20)]
+    docs = corpus(spark, [*texts, None, ""])
+    with patch.object(line_dedup, "annotate", wraps=line_dedup.annotate) as join:
+        cleaned = drop_repeated_lines(docs, keep="last", **options)
+    assert join.call_args.args[1].count() == n_joined
+    digests = cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+    assert_same_rows(digests, by_sql(REMAINING_LINES, documents=docs.toArrow()))
