@@ -3,6 +3,8 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from hazecast.models import trees
 from hazecast.models.settings import VECTOR, Forest
@@ -32,3 +34,15 @@ def test_a_loaded_forest_is_not_held_by_the_application(spark, monkeypatch, tmp_
     rows = spark.range(2).selectExpr("id", f"array(float(id)) AS {VECTOR}")
     assert column(loaded.predict(rows, "leaf"), "leaf", "id") == [2**14 - 1, 2**15 - 2]
     np.testing.assert_equal(loaded.first(9).members, forest.members[:9])
+
+
+def test_nodes_are_saved_as_bytes_and_lists_still_load(spark, tmp_path):
+    forest, packed, listed = full_forest(2, 3), str(tmp_path / "packed"), str(tmp_path / "listed")
+    forest.save(spark, packed)
+    assert {dict(spark.read.parquet(packed).dtypes)[name] for name in Tree._fields} == {"binary"}
+    lists = dict(zip(Tree._fields, map(list, zip(*forest.members))))
+    pq.write_table(pa.table({"number": [0, 1], **lists, "gains": list(forest.gains)}), listed)
+    for path in (packed, listed):
+        loaded = list(Trees.load(spark, path, forest.settings).members)
+        np.testing.assert_equal(loaded, forest.members)
+        assert [part.dtype for part in loaded[0]] == [part.dtype for part in forest.members[0]]
