@@ -46,3 +46,11 @@ def test_nodes_are_saved_as_bytes_and_lists_still_load(spark, tmp_path):
         loaded = list(Trees.load(spark, path, forest.settings).members)
         np.testing.assert_equal(loaded, forest.members)
         assert [part.dtype for part in loaded[0]] == [part.dtype for part in forest.members[0]]
+
+
+def test_rows_without_a_vector_get_no_prediction(spark):
+    forest = full_forest(2, 2)
+    vector = f"if(id % 2 = 1, array(float(id - 1)), NULL) AS {VECTOR}"
+    for n_rows, expected in ((5, [None, 3, None, 6, None]), (1, [None])):
+        rows = spark.range(n_rows, numPartitions=1).selectExpr("id", vector)
+        assert column(forest.predict(rows, "leaf"), "leaf", "id") == expected
