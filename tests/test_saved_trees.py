@@ -1,15 +1,20 @@
 """Large ensembles are saved, loaded and applied without needless copies or work."""
 
 import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from hazecast.jobs.score import score_readings
 from hazecast.models import trees
+from hazecast.models.ensemble import Ensemble
 from hazecast.models.settings import VECTOR, Forest
 from hazecast.models.trees import Tree, Trees
-from tests.rows import column
+from hazecast.operators.grid import FeatureGrid
+from hazecast.schema import POLLUTANTS
+from tests.rows import column, reading, table
 
 
 def full_forest(n_trees: int, depth: int) -> Trees:
@@ -54,3 +59,15 @@ def test_rows_without_a_vector_get_no_prediction(spark):
     for n_rows, expected in ((5, [None, 3, None, 6, None]), (1, [None])):
         rows = spark.range(n_rows, numPartitions=1).selectExpr("id", vector)
         assert column(forest.predict(rows, "leaf"), "leaf", "id") == expected
+
+
+def test_only_measured_values_with_enough_history_reach_the_trees(spark):
+    forest, grid = full_forest(1, 1), FeatureGrid(lags=(1,))
+    fitted = grid, ("latitude",), forest.settings, forest, 1.0, 10, 2
+    models = {pollutant: Ensemble(pollutant, *fitted) for pollutant in POLLUTANTS}
+    readings = table(spark, "readings", [reading("no2", 5.0, at) for at in range(3)])
+    with patch.object(Trees, "predict", autospec=True, side_effect=Trees.predict) as predict:
+        scores = score_readings(models, readings)
+    n_asked = [call.args[1].dropna(subset=VECTOR).count() for call in predict.call_args_list]
+    assert n_asked == [2 if pollutant == "no2" else 0 for pollutant in POLLUTANTS]
+    assert column(scores, "predicted", "seq") == [None, 2, 2]
