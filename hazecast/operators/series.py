@@ -81,6 +81,11 @@ def ends_run(value: Column, keys: Sequence[str]) -> Column:
     return ~F.lead(value).over(block_window(keys)).eqNullSafe(value)
 
 
+def is_last_in_block(column: str, keys: Sequence[str]) -> Column:
+    """Whether no later row of the block has the same value in ``column``."""
+    return F.lead("seq").over(Window.partitionBy(*keys, BLOCK, column).orderBy("seq")).isNull()
+
+
 def number_series(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], hot: HotKeys | None = None
 ) -> DataFrame:

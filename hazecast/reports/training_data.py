@@ -7,7 +7,7 @@ from hazecast.functions.statistics import variance
 from hazecast.operators.features import add_features, history_needed, site_blocks
 from hazecast.operators.grid import SERVING_GRID, TRAINING_GRID, FeatureGrid
 from hazecast.operators.reshape import as_array, conform_features, stack, stack_pollutants
-from hazecast.operators.series import ends_run, first_rows, numbered_blocks, own_rows
+from hazecast.operators.series import first_rows, is_last_in_block, numbered_blocks, own_rows
 from hazecast.operators.sites import site_snapshot
 from hazecast.operators.splits import Split
 from hazecast.reports.accuracy import error_summary
@@ -99,11 +99,11 @@ def serving_gaps(
     values = as_array(features)
     site = ["site_name", "site_code"]
 
-    # Only a row after which the name changes can be a name's last, so no other needs features.
+    # Only a name's last row in each block needs features, however often a site's names alternate.
     blocks = site_blocks(observations, trained_on)
-    blocks = blocks.withColumn("may_be_last", ends_run(F.col("site_name"), ["site_code"]))
-    run_ends = own_rows(add_features(blocks, ["site_code"], trained_on)).where("may_be_last")
-    candidates = run_ends.select(*site, F.col("seq").alias("position"), values.alias("trained"))
+    blocks = blocks.withColumn("may_be_last", is_last_in_block("site_name", ["site_code"]))
+    lasts = own_rows(add_features(blocks, ["site_code"], trained_on)).where("may_be_last")
+    candidates = lasts.select(*site, F.col("seq").alias("position"), values.alias("trained"))
     trained = first_rows(candidates, site, [F.desc("position")], 1)
 
     snapshot = conform_features(site_snapshot(observations, served_with), features, keep=site)

@@ -1,15 +1,18 @@
 """A task holds its rows once for every sort, so all features of a series share one."""
 
+from unittest.mock import patch
+
 import pytest
 
 from hazecast.operators.features import split_feature_matrix
 from hazecast.operators.grid import TRAINING_GRID
 from hazecast.operators.splits import split_observations
 from hazecast.plans import features, serving
+from hazecast.reports import training_data
 from hazecast.sources.tables import read_table
 from tests.odd_tables import write_table
 from tests.plan_checks import plan_of
-from tests.rows import observation
+from tests.rows import column, observation, table
 
 # One sort numbers the rows. Finding where a site's name changes takes another.
 SORTS = {
@@ -41,3 +44,10 @@ def test_numbered_rows_are_sorted_once_for_all_their_features(spark, data_dir):
 @pytest.mark.parametrize("query", SORTS, ids=lambda query: query.__name__)
 def test_widened_rows_are_not_sorted_again(spark, data_dir, query):
     assert n_series_sorts(query(spark, data_dir)) == SORTS[query]
+
+
+def test_alternating_names_give_one_wide_row_each(spark):
+    records = [observation(float(at), at, site_name="AB"[at % 2]) for at in range(40)]
+    with patch.object(training_data, "first_rows", wraps=training_data.first_rows) as choose:
+        training_data.serving_gaps(table(spark, "observation_archive", records))
+    assert column(choose.call_args.args[0], "position", "position") == [39, 40]
