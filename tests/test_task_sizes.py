@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast.operators.ordering import ascending, number_rows
-from hazecast.operators.series import block_window, number_series, numbered_blocks, series_blocks
+from hazecast.operators.series import (
+    BLOCK,
+    block_window,
+    number_series,
+    numbered_blocks,
+    series_blocks,
+)
 from tests.plan_checks import plan_of
 from tests.rows import column
 
@@ -51,3 +57,12 @@ def test_repeats_in_a_long_series_are_dropped_in_small_tasks(spark, configure):
         blocks = series_blocks(rows, KEYS, ascending(["at", "value"]), 0, one_per="at")
     assert largest_task(numbering.call_args.args[0].withColumn("seq", F.lit(1))) < 300
     assert column(blocks, "value", "seq") == list(range(0, 9000, 3))
+
+
+def test_a_series_too_long_for_a_task_is_cut_however_small_its_share(spark, configure):
+    configure("spark.hazecast.rowsPerTask", 300)
+    configure("spark.hazecast.minHotRows", 200)
+    rows = spark.range(700_000).selectExpr("greatest(id - 399, 0) AS key", "id AS value")
+    with patch("hazecast.operators.series.deal_by_key", lambda blocks, *_: blocks):
+        longest = series_blocks(rows, KEYS, ascending(["value"]), 0).where("key = 0")
+    assert column(longest.groupBy(BLOCK).count(), "count") == [100] * 4
