@@ -14,7 +14,7 @@ belong to no series and are left out.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.operators.ordering import ascending, number_rows
@@ -50,8 +50,9 @@ def series_blocks(
             long_series = ranked.where("seq = 1").select(*rows.columns)
         numbered = _number_long_series(long_series, keys, order, hot.n_hot_rows)
         blocks = blocks.unionByName(_cut_blocks(numbered.drop("series_length"), history))
+    n_borrowed = hot.n_hot_rows * history // _block_rows(rows.sparkSession, history)
     # Spark drops a constant block number from the windows, and would then shuffle again.
-    blocks = deal_by_key(blocks, [*keys, BLOCK] if hot else keys, hot.n_rows)
+    blocks = deal_by_key(blocks, [*keys, BLOCK] if hot else keys, hot.n_rows + n_borrowed)
 
     # Ordinary series are numbered only now, after the shuffle that the caller's windows need too.
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
@@ -133,9 +134,13 @@ def _number_long_series(
     return lookup(placed, extents, keys).withColumn("seq", seq).drop("_position", "_first")
 
 
+def _block_rows(spark: SparkSession, history: int) -> int:
+    return max(min_hot_rows(spark) // 2, 4 * history, 1)
+
+
 def _cut_blocks(numbered: DataFrame, history: int) -> DataFrame:
     """Put each row into its own block, and a copy into any that starts within ``history`` rows."""
-    block_rows = max(min_hot_rows(numbered.sparkSession) // 2, 4 * history, 1)
+    block_rows = _block_rows(numbered.sparkSession, history)
     home = F.expr(f"(seq - 1) div {block_rows}")
     furthest = F.expr(f"(seq - 1 + {history}) div {block_rows}")
     blocks = numbered.withColumn(BLOCK, F.explode(F.sequence(home, furthest)))

@@ -66,3 +66,11 @@ def test_a_series_too_long_for_a_task_is_cut_however_small_its_share(spark, conf
     with patch("hazecast.operators.series.deal_by_key", lambda blocks, *_: blocks):
         longest = series_blocks(rows, KEYS, ascending(["value"]), 0).where("key = 0")
     assert column(longest.groupBy(BLOCK).count(), "count") == [100] * 4
+
+
+def test_borrowed_rows_count_towards_the_number_of_tasks(spark, configure):
+    configure("spark.hazecast.rowsPerTask", 300)
+    configure("spark.hazecast.minHotRows", 200)
+    rows = spark.range(9000).selectExpr("id div 9000 AS key", "id AS value")
+    blocks = series_blocks(rows, KEYS, ascending(["value"]), 25)
+    assert blocks.count() / blocks.rdd.getNumPartitions() <= 300
