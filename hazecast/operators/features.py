@@ -41,15 +41,15 @@ def add_features(
 
     The blocks must borrow ``history_needed(grid)`` rows.
     """
-    partition = ", ".join((*keys, BLOCK))
-    window = f"PARTITION BY {partition} ORDER BY {_BY_STRETCH if grid.spans else 'seq'}"
+    block = (*keys, BLOCK)
+    window = f"PARTITION BY {', '.join(block)} ORDER BY {_BY_STRETCH if grid.spans else 'seq'}"
 
     def visible(sql: str, distance: int = 0) -> str:
         offset = distance + grid.delay
         return f"lag({sql}, {offset}) OVER ({window})" if offset else sql
 
     row = f"struct({', '.join(values)})"
-    fetched = _with_exponential_means(blocks, partition, grid.spans, values).selectExpr(
+    fetched = _with_exponential_means(blocks, block, grid.spans, values).selectExpr(
         *blocks.columns,
         *(f"{visible(row, k)} AS _back{k}" for k in grid.distances),
         *(f"{visible(f'_{v}_mean{span}')} AS {v}_ewm{span}" for v in values for span in grid.spans),
@@ -64,7 +64,7 @@ def _memory(span: int) -> int:
 
 
 def _with_exponential_means(
-    blocks: DataFrame, partition: str, spans: Sequence[int], values: Sequence[str]
+    blocks: DataFrame, block: Sequence[str], spans: Sequence[int], values: Sequence[str]
 ) -> DataFrame:
     """Add ``_<value>_mean<span>`` and the row's ``_stretch``, in constant time per row.
 
@@ -77,9 +77,10 @@ def _with_exponential_means(
         return blocks
     # All spans share the stretches of the shortest, and with them a sort.
     length = math.floor(math.log(_STRETCH_RANGE, decay(min(spans))))
+    partition = ", ".join(block)
     series = f"PARTITION BY {partition} ORDER BY {_BY_STRETCH}"
     so_far = f"PARTITION BY {partition}, _stretch ORDER BY seq ROWS UNBOUNDED PRECEDING"
-    factors, sums, chained, means = [f"(seq - 1) div {length} AS _stretch"], [], [], []
+    factors, sums, chained, means = [], [], [], []
     names, n_back = [], {span: _memory(span) // length + 1 for span in spans}
     for span in spans:
         r, factor, weight = f"{decay(span)!r}D", f"_factor{span}", f"_weight{span}"
@@ -103,7 +104,10 @@ def _with_exponential_means(
     before = f"{series} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carried = f"last({at_end(', '.join(chained))}, true) OVER ({before}) AS _carried"
     return (
-        blocks.selectExpr("*", *factors)
+        blocks.selectExpr("*", f"(seq - 1) div {length} AS _stretch")
+        # Spark itself would sort only after adding every factor and term to the rows.
+        .sortWithinPartitions(*block, "_stretch", "seq")
+        .selectExpr("*", *factors)
         .selectExpr("*", *sums)
         .selectExpr("*", f"{at_end(', '.join(names))} AS _end0")
         .selectExpr("*", *earlier_ends)

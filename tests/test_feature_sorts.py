@@ -1,5 +1,6 @@
 """A task holds its rows once for every sort, so all features of a series share one."""
 
+import re
 from unittest.mock import patch
 
 import pytest
@@ -51,3 +52,10 @@ def test_alternating_names_give_one_wide_row_each(spark):
     with patch.object(training_data, "first_rows", wraps=training_data.first_rows) as choose:
         training_data.serving_gaps(table(spark, "observation_archive", records))
     assert column(choose.call_args.args[0], "position", "position") == [39, 40]
+
+
+def test_rows_are_sorted_before_the_terms_of_their_means_widen_them(spark, data_dir):
+    for query in (features.feature_manifest, features.feature_matrix):
+        plan = plan_of(query(spark, data_dir), "formatted")
+        widths = re.findall(r"\) Sort\s+Input \[(\d+)\]", plan)
+        assert max(map(int, widths)) <= len(observation(0.0)) + 2
